@@ -50,3 +50,8 @@ def is_filled(text: Column) -> Column:
 
 def has_non_ascii(text: Column) -> Column:
     return F.octet_length(text) > F.length(text)
+
+
+def file_name(uri: Column) -> Column:
+    """The last part of a file's URI, with its percent escapes resolved."""
+    return F.url_decode(replace_each(F.substring_index(uri, "/", -1), {"+": "%2B"}))

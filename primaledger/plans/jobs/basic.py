@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger.operators.cleaning import clean_basic
+from primaledger.operators.naming import OWN_NAMES, Names, to_outside_names, to_own_names
 from primaledger.operators.ranking import largest_first
 from primaledger.operators.summaries import count_by, describe, total_by
 from primaledger.plans.jobs.result import JobResult
@@ -15,20 +16,27 @@ from primaledger.workspace import new_folder
 
 
 def run_basic(
-    spark: SparkSession, input_dir: str, output_dir: str, *, single_csv: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    single_csv: bool = True,
+    names: Names = OWN_NAMES,
 ) -> JobResult:
     """Replace `<output_dir>/records` (Parquet) and `records.csv`, and show four reports.
 
     The exports are parsed once; the reports and the CSV are made from the Parquet table. Without
     `single_csv`, the CSV is a folder of parts, `records_csv`, as suits tables too large to open.
+    Both outputs have their columns renamed by `names`.
     """
-    exports = read_by_position(spark, input_dir, doubled_quotes=False)
-    records = replace_table(clean_basic(exports), f"{output_dir}/records")
+    cleaned = clean_basic(read_by_position(spark, input_dir, doubled_quotes=False))
+    stored = replace_table(to_outside_names(cleaned, names), f"{output_dir}/records")
     if single_csv:
-        write_single_file(records, f"{output_dir}/records.csv")
+        write_single_file(stored, f"{output_dir}/records.csv")
     else:
-        write_report(records, f"{output_dir}/records_csv")
+        write_report(stored, f"{output_dir}/records_csv")
 
+    records = to_own_names(stored, names)
     reports = {
         "columns": describe(records),
         "insurers": count_by(records, ["insurer"]).orderBy(*largest_first("n", "insurer")),

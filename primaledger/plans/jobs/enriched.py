@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger.operators.cleaning import clean_enriched
+from primaledger.operators.naming import OWN_NAMES, Names, to_own_names
 from primaledger.operators.summaries import share_by
 from primaledger.plans.jobs.exports import export_monthly_summary, store_by_quarter
 from primaledger.plans.jobs.result import JobResult
@@ -32,18 +33,21 @@ def run_enriched(
     *,
     view: str = DEFAULT_VIEW,
     cache: bool = True,
+    names: Names = OWN_NAMES,
 ) -> JobResult:
     """Replace `<output_dir>/records` (Parquet by quarter) and `monthly_summary` (CSV).
 
     Shows three reports, and leaves the stored table in the session as `view`. Turn `cache` off if
-    no SQL follows or the table is far larger than the cluster's memory.
+    no SQL follows or the table is far larger than the cluster's memory. Both outputs and the view
+    have their columns renamed by `names`.
     """
     cleaned = clean_enriched(read_by_position(spark, input_dir))
-    records = store_by_quarter(cleaned, f"{output_dir}/records")
-    register_view(records, view, cache=cache)
+    stored = store_by_quarter(cleaned, f"{output_dir}/records", names)
+    register_view(stored, view, cache=cache)
 
+    records = to_own_names(stored, names)
     reports = {
-        "months": export_monthly_summary(records, f"{output_dir}/monthly_summary"),
+        "months": export_monthly_summary(records, f"{output_dir}/monthly_summary", names),
         "top_clients": best_clients(records),
         "payment_shares": share_by(records, ["payment_method"]),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.dates import calendar_parts
 from primaledger.operators.cleaning import clean_basic, clean_enriched
+from primaledger.operators.naming import OWN_NAMES, Names, to_outside_names, to_own_names
 from primaledger.operators.summaries import row_count, total_amount
 from primaledger.plans.reports.periods import MONTH, summarise_months
 from primaledger.sources.csv import read_report, read_single_file, write_report, write_single_file
@@ -13,16 +14,17 @@ from primaledger.sources.tables import read_ledger
 from primaledger.workspace import new_folder
 
 
-def store_by_quarter(records: DataFrame, path: str) -> DataFrame:
+def store_by_quarter(records: DataFrame, path: str, names: Names = OWN_NAMES) -> DataFrame:
     """Replace a table of enriched records with one folder per quarter, and one for undated rows."""
-    return replace_table(records, path, partition_by=["quarter"])
+    return replace_table(to_outside_names(records, names), path, [names.get("quarter", "quarter")])
 
 
-def export_monthly_summary(records: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV of the monthly summary, in time order, and return it as saved."""
-    summary = summarise_months(records).drop("n_amounts")
-    write_report(summary.orderBy(*MONTH), path)
-    return read_report(records.sparkSession, path, summary.schema).orderBy(*MONTH)
+def export_monthly_summary(records: DataFrame, path: str, names: Names = OWN_NAMES) -> DataFrame:
+    """Replace the CSV of the monthly summary, in time order, and return the rows saved."""
+    summary = to_outside_names(summarise_months(records).drop("n_amounts").orderBy(*MONTH), names)
+    write_report(summary, path)
+    saved = read_report(records.sparkSession, path, summary.schema)
+    return to_own_names(saved, names).orderBy(*MONTH)
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

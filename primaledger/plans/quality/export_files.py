@@ -1,11 +1,10 @@
 """Finding the CSV exports that a reader by position would misread."""
 
-import posixpath
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from primaledger.functions.text import file_name
 from primaledger.schema import EXTERNAL_NAMES
 from primaledger.sources.csv import EXPORT_ENCODING
 from primaledger.sources.csv_records import read_pieces, split_cells, unquote
@@ -45,8 +44,8 @@ def audit_exports(spark: SparkSession, folder: str) -> DataFrame:
 def _file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spark lists files without bytes, but never scans them."""
     paths = spark.read.format("binaryFile").load(folder).inputFiles()
-    names = pa.array(map(posixpath.basename, paths), pa.string())
-    return spark.createDataFrame(pa.table({"source_file": names}))
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listing.select(file_name(F.col("path")).alias("source_file"))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

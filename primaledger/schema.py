@@ -30,6 +30,18 @@ EXTERNAL_NAMES = {
 }
 # A message is a record plus the time at which it was sent.
 MESSAGE_KEYS = {"ingested_at": "timestamp", **EXTERNAL_NAMES}
+# The names under which Spanish-language tools expect the cleaned table and the monthly summary.
+SPANISH_NAMES = {
+    **EXTERNAL_NAMES,
+    "year_month": "AnioMes_Registro",
+    "days_to_register": "Dias_Entre_Expedicion_Registro",
+    "quarter": "Trimestre",
+    "year": "Año",
+    "month": "Mes",
+    "n": "Total_Polizas",
+    "total": "Monto_Total",
+    "mean": "Promedio_Monto",
+}
 
 RECORD_COLUMNS = tuple(EXTERNAL_NAMES)
 DATE_COLUMNS = ("registered_on", "issued_on")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger import filesystem
-from primaledger.functions.text import empty_to_null
+from primaledger.functions.text import empty_to_null, file_name
 from primaledger.operators.cleaning import type_cells
 from primaledger.schema import CELLS_SCHEMA, EXTERNAL_NAMES
 from primaledger.sources.csv_records import read_pieces, split_cells, unquote
@@ -47,7 +47,7 @@ def stream_by_position(spark: SparkSession, folder: str, max_batch_bytes: int) -
         .options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
         .csv(folder)
     )
-    return type_cells(cells.withColumn("source_file", F.col("_metadata.file_name")))
+    return type_cells(cells.withColumn("source_file", file_name(F.col("_metadata.file_path"))))
 
 
 def read_by_header(

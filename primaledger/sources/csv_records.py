@@ -11,6 +11,7 @@ which chunks begin inside a quoted cell, and those are joined to the chunk befor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from primaledger.functions.text import file_name
 from primaledger.operators.joins import lookup
 from primaledger.workspace import materialize
 
@@ -53,7 +54,7 @@ def read_pieces(
     files = spark.read.format("binaryFile").load(path)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     pieces = files.where(~is_large).select(
-        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_path").alias("path"),
         F.decode("content", encoding).alias("text"),
         F.lit(None).cast("string").alias("earlier_header"),
     )
@@ -65,7 +66,7 @@ def read_pieces(
     header = F.coalesce(earlier_header, F.get(records, 0))
     body = F.when(earlier_header.isNull(), F.slice(records, 2, F.size(records))).otherwise(records)
     return pieces.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0)).select(
-        "source_file",
+        file_name(F.col("path")).alias("source_file"),
         F.transform(split_cells(header), unquote).alias("header"),
         body.alias("records"),
     )
@@ -130,5 +131,5 @@ def _join_open_chunks(chunks: DataFrame) -> DataFrame:
         .groupBy("path", "piece")
         .agg(_text_in_order("chunk"), F.min_by("earlier_header", "chunk").alias("earlier_header"))
     )
-    columns = [F.substring_index("path", "/", -1).alias("source_file"), "text", "earlier_header"]
+    columns = ["path", "text", "earlier_header"]
     return assigned.where("alone").select(columns).union(joined.select(columns))

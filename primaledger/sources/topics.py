@@ -19,6 +19,7 @@ from primaledger.sources.parquet import read_table
 MAX_BATCH_BYTES = 256 * 2**30
 # monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
+_KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
@@ -125,3 +126,13 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
         F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
         F.col("value").alias("payload"),
     )
+
+
+def topic_at(address: str) -> Topic:
+    """The Kafka topic `kafka://host:port[,host:port]/name`, or else the folder at `address`."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"Expected {_KAFKA_SCHEME}SERVERS/NAME, not {address!r}")
+    return KafkaTopic(servers, name)

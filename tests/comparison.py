@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over the stored tables."""
     with duckdb.connect() as connection:

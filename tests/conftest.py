@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from primaledger.session import session_builder
+from tests.awkward_tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,43 @@ def empty_cache(spark):
     spark.catalog.clearCache()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> Path:
+    """Realistic tables, and then tables full of odd rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
