@@ -17,7 +17,8 @@ _UNITS = 10.0**EXACT_DECIMALS
 
 def round_money(amount: Column) -> Column:
     """Round to cents by the shortest decimal form, halves away from zero: 1.005 gives 1.01."""
-    return F.round(amount, 2)
+    # Most amounts are whole cents already, and can skip round()'s detour through BigDecimal.
+    return F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
 
 
 def to_units(amount: Column) -> Column:

@@ -30,8 +30,10 @@ def repair_enye(text: Column) -> Column:
 
 def keep_characters(text: Column, extra: str = SPANISH_LETTERS) -> Column:
     """Delete every character that is neither ASCII nor in `extra`."""
-    allowed = "".join(rf"\x{{{ord(character):X}}}" for character in extra)
-    return F.regexp_replace(text, rf"[^\p{{ASCII}}{allowed}]", "")
+    # Java tests listed characters faster than ranges, and matches twice as fast as it replaces.
+    allowed = "".join(rf"\x{{{code:X}}}" for code in [*range(128), *map(ord, extra)])
+    is_clean = text.rlike(rf"\A[{allowed}]*\z")
+    return F.when(is_clean, text).otherwise(F.regexp_replace(text, f"[^{allowed}]", ""))
 
 
 def recode_containing(text: Column, labels: Mapping[str, str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.text import file_name
 from primaledger.schema import EXTERNAL_NAMES
 from primaledger.sources.csv import EXPORT_ENCODING
-from primaledger.sources.csv_records import read_pieces, split_cells, unquote
+from primaledger.sources.csv_records import read_pieces, split_cells
 from primaledger.sources.tables import restored_exports, restored_file_id
 
 
@@ -22,7 +22,6 @@ def audit_exports(spark: SparkSession, folder: str) -> DataFrame:
         .when(header != expected, "reordered")
         .otherwise("ok")
     )
-    repeats_header = (unquote(cells[0]) == header[0]) & (F.transform(cells, unquote) == header)
     audited = (
         read_pieces(spark, folder, EXPORT_ENCODING)
         .withColumn("header_status", header_status)
@@ -34,7 +33,7 @@ def audit_exports(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.array_size(cells) < F.size(header)).alias("n_short"),
             F.count_if(F.array_size(cells) > F.size(header)).alias("n_long"),
             F.count_if(record.contains("\n") | record.contains("\r")).alias("n_multiline"),
-            F.count_if(repeats_header).alias("n_repeated_headers"),
+            F.count_if(cells == header).alias("n_repeated_headers"),
         )
     )
     every_file = _file_names(spark, folder).join(audited, "source_file", "left")

@@ -10,7 +10,7 @@ from primaledger import filesystem
 from primaledger.functions.text import empty_to_null, file_name
 from primaledger.operators.cleaning import type_cells
 from primaledger.schema import CELLS_SCHEMA, EXTERNAL_NAMES
-from primaledger.sources.csv_records import read_pieces, split_cells, unquote
+from primaledger.sources.csv_records import read_pieces, split_cells
 from primaledger.sources.parquet import no_rows
 from primaledger.sources.raw_files import join_parts
 from primaledger.workspace import new_folder
@@ -74,10 +74,9 @@ def bind_by_header(pieces: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     records = pieces.select(
         "source_file", "records", *(index_of(text).alias(name) for name, text in headings.items())
     ).select("source_file", *headings, F.explode("records").alias("record"))
-    cells = records.withColumn("cells", split_cells(F.col("record"))).select(
-        "source_file", *(F.get("cells", F.col(name)).alias(name) for name in headings)
+    return records.withColumn("cells", split_cells(F.col("record"))).select(
+        "source_file", *(empty_to_null(F.get("cells", name)).alias(name) for name in headings)
     )
-    return cells.withColumns({name: empty_to_null(unquote(F.col(name))) for name in headings})
 
 
 def write_report(report: DataFrame, path: str) -> None:

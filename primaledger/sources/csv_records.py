@@ -19,23 +19,24 @@ WHOLE_FILE_BYTES = 8 * 2**20
 # A prime, so that chunks do not keep ending mid-record when all records have equally many lines.
 CHUNK_LINES = 2003
 
-# Quotes count only at the start of a cell. Possessive quantifiers keep the matching linear.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,\r\n]*+[,\r\n])*+\z'
+# A quote opens only at the start of a cell. Possessive groups keep the matching linear.
+_QUOTED = r'(?<![^,\r\n])"(?:[^"]+|"")*+'
+_LITERAL_QUOTE = r'(?<=[^,\r\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED}"?|{_LITERAL_QUOTE})++'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|{_QUOTED}"|{_LITERAL_QUOTE})*+\z'
+# Captures a cell that follows a comma; a quoted one keeps only its opening quote.
+_CELL = rf",({_QUOTED}|[^,]*)[^,]*"
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of one record, still in their quotes."""
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+    """The values of a record's cells: without enclosing quotes, and doubled quotes made single."""
 
+    def value(cell: Column) -> Column:
+        unquoted = F.replace(F.substr(cell, F.lit(2)), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
-def unquote(cell: Column) -> Column:
-    """The value of a cell: without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    return F.when(record.contains('"'), F.transform(cells, value)).otherwise(F.split(record, ","))
 
 
 def read_pieces(
@@ -67,7 +68,7 @@ def read_pieces(
     body = F.when(earlier_header.isNull(), F.slice(records, 2, F.size(records))).otherwise(records)
     return pieces.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0)).select(
         file_name(F.col("path")).alias("source_file"),
-        F.transform(split_cells(header), unquote).alias("header"),
+        split_cells(header).alias("header"),
         body.alias("records"),
     )
 
