@@ -28,7 +28,7 @@ from primaledger.streaming.hourly import report_hourly
 from primaledger.streaming.ingest import ingest_exports, ingest_messages
 from primaledger.streaming.latest import upsert_latest
 from primaledger.streaming.replays import drop_replays
-from primaledger.streaming.reports import LIVE_REPORTS, sql_report
+from primaledger.streaming.reports import LIVE_REPORTS, SqlReport
 from primaledger.streaming.sliding import slide_amounts
 
 _CONSUMERS = {
@@ -39,8 +39,8 @@ _CONSUMERS = {
     "latest-records": upsert_latest,
     "sliding-amounts": slide_amounts,
     **{
-        f"hourly-{name.replace('_', '-')}": partial(report_hourly, report=report)
-        for name, report in LIVE_REPORTS.items()
+        f"hourly-{report.name.replace('_', '-')}": partial(report_hourly, report=report)
+        for report in LIVE_REPORTS
     },
 }
 _ARGUMENTS = {
@@ -87,7 +87,7 @@ def _publish(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Show and save the four live reports on every micro-batch of a topic."""
-    reports = LIVE_REPORTS | ({"sql": sql_report(args.view, args.sql)} if args.sql else {})
+    reports = [*LIVE_REPORTS, SqlReport("sql", args.view, args.sql)] if args.sql else LIVE_REPORTS
     job = partial(report_batches, reports=reports, on_error=args.on_error)
     job(_spark(), args.topic, args.output, args.progress, _stop_event(args))
 

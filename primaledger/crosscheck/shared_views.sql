@@ -39,6 +39,30 @@ enriched AS NOT MATERIALIZED (
         month(registered_padded)::INTEGER AS month
     FROM ledger_readings
 ),
+-- Every way in which a date is written, with the day that a person would read in it.
+lenient_days AS NOT MATERIALIZED (
+    SELECT cell,
+        regexp_extract(cell, '^ *([\d/-]+)( \d\d?:\d\d(:\d\d)?)? *$', 1) AS bare,
+        CASE WHEN contains(bare, '0000') THEN NULL
+             WHEN bare SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_strptime(bare, '%Y-%m-%d')
+             WHEN bare SIMILAR TO '\d\d?/\d\d?/\d{4}' THEN try_strptime(bare, '%d/%m/%Y')
+             WHEN bare SIMILAR TO '\d\d?/\d\d?/\d\d'
+             THEN try_strptime(bare[:-3] || '20' || bare[-2:], '%d/%m/%Y')
+        END::DATE AS day
+    FROM (
+        SELECT unnest([registered_on, issued_on]) AS cell FROM policy_income
+        UNION
+        SELECT unnest([registered_on, issued_on]) FROM income_text
+    )
+),
+-- The ledger's premiums, with their day of issue read leniently.
+premiums AS NOT MATERIALIZED (
+    SELECT income_id, insurer_stripped AS insurer, policy_no, day AS issued_on, advisor,
+        client_stripped AS client, net_premium,
+        insurer_stripped IS NOT NULL AND regexp_matches(policy_no, '[1-9]') AS has_policy
+    FROM ledger_readings LEFT JOIN lenient_days ON cell = issued_on
+    WHERE isfinite(net_premium) AND net_premium <> 0
+),
 -- The delivery with one row per cell, and what that cell is as an integer, a day and a number.
 delivery_cells AS NOT MATERIALIZED (
     SELECT row_no, column_name, cell,

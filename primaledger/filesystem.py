@@ -1,14 +1,28 @@
-"""Small questions to, and small files on, any file system that the session can reach."""
+"""Metadata and small files on any file system that the session can reach, through Hadoop's API."""
 
-from py4j.java_gateway import JavaObject
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_FILES_PER_CONCAT = 500
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _java_array(spark: SparkSession, kind: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for index, item in enumerate(items):
+        array[index] = item
+    return array
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -50,14 +64,50 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file. Readers never see it half written."""
-    filesystem, location = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
-    stream = filesystem.create(draft, True)
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}.draft")
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(filesystem, draft, location, overwrite)
+    move_file(spark, draft, path)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in the place of `target`. Outside HDFS, neither may be there for a moment."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    filesystem, location = _locate(spark, source)
+    overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    hadoop.FileUtil.rename(filesystem, location, hadoop.Path(target), overwrite)
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system itself can join files, as HDFS does without copying a byte."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, path: str, prefix: str) -> None:
+    """Make a file out of those beside it whose names start with `prefix`, in name order."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+    filled = [file for file in filesystem.listStatus(location.getParent()) if file.getLen()]
+    by_name = {file.getPath().getName(): file.getPath() for file in filled}
+    parts = [by_name[name] for name in sorted(by_name) if name.startswith(prefix)]
+    for start in range(0, len(parts), _FILES_PER_CONCAT):
+        some = parts[start : start + _FILES_PER_CONCAT]
+        filesystem.concat(location, _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, some))
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """Make a new folder next to a path, hidden from table scans, and remove it after the block."""
+    folder = posixpath.join(posixpath.dirname(beside), f"_staging-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)

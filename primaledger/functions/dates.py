@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
-_DAY_FIRST_PADDED = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+DATE_SHAPE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
+PADDED_DATE_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 _SEND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
@@ -14,7 +14,7 @@ def parse_date(text: Column, *, padded: bool = False) -> Column:
     With `padded`, day and month must have two digits each, so that 5/3/2024 is null.
     """
     year_first = F.array_join(F.reverse(F.split(text, "/")), "-")
-    shape = _DAY_FIRST_PADDED if padded else _DAY_FIRST
+    shape = PADDED_DATE_SHAPE if padded else DATE_SHAPE
     return F.when(text.rlike(shape), year_first.try_cast("date"))
 
 

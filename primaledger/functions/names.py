@@ -11,6 +11,8 @@ _ACCENTED = "ÁÉÍÓÚÜÑÇ"
 _UNACCENTED = "AEIOUUNC"
 # Offices note the client's branch on a line of its own below the name.
 _BRANCH_NOTE = r"[\r\n]\s*(?:SEDE|SUCURSAL|OFICINA)\b[^\r\n]*"
+# A symbol such as ® gains a leading Â when its UTF-8 bytes are read as Latin-1.
+_MISREAD_SYMBOL = r"Â(?=[\xA0-\xBF])"
 
 
 def _misread(text: str) -> str:
@@ -32,7 +34,7 @@ def tidy_name(name: Column) -> Column:
     Branch notes, emoji and control characters are removed.
     """
     repaired = replace_each(F.upper(name), _repairs())
-    bare = F.regexp_replace(repaired, _BRANCH_NOTE, "")
+    bare = F.regexp_replace(repaired, f"{_BRANCH_NOTE}|{_MISREAD_SYMBOL}", "")
     return F.trim(F.regexp_replace(bare, r"[\p{Z}\p{C}\p{So}\uFE0F]+", " "))
 
 

@@ -17,7 +17,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column, default: float | None = None) -> Column:
     """A decimal number, with optional exponent and surrounding spaces, else `default`."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Digits, signs, point and space all sort before ":", which spares words the pattern.
+    number = F.when((text < ":") & text.rlike(_NUMBER), text.try_cast("double"))
     return number if default is None else F.coalesce(number, F.lit(default))
 
 

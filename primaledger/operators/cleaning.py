@@ -4,12 +4,15 @@ They differ on purpose, and so do their figures. None drops or merges a row, eac
 that it does not know alone, and all work on streams as well as on tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.functions.dates import parse_date, year_month
 from primaledger.functions.money import round_money
 from primaledger.functions.numbers import parse_integer, parse_number, zero_to_null
+from primaledger.functions.repairs import repair_date, repair_id, repair_money
 from primaledger.functions.text import (
     empty_to_null,
     keep_characters,
@@ -25,16 +28,29 @@ UNSPECIFIED_METHOD = "NO_ESPECIFICADO"
 _ZERO_IF_MISSING = {"net_premium": 0.0, "expenses": 0.0}
 
 
+def repair_cells(records: DataFrame) -> DataFrame:
+    """Rewrite the id, date and money cells that are text, so that cleaning loses fewer of them."""
+    repairs = (
+        {"income_id": repair_id}
+        | dict.fromkeys(DATE_COLUMNS, repair_date)
+        | dict.fromkeys(MONEY_COLUMNS, repair_money)
+    )
+    return _convert_text(records, repairs)
+
+
 def type_cells(cells: DataFrame) -> DataFrame:
     """Give the record columns that are text the ledger's types; "" and bad cells become null."""
-    readers = {"income_id": parse_integer} | dict.fromkeys(MONEY_COLUMNS, parse_number)
-    return cells.withColumns(
-        {
-            name: readers.get(name, empty_to_null)(F.col(name))
-            for name, data_type in cells.dtypes
-            if name in RECORD_COLUMNS and data_type == "string"
-        }
+    readers = (
+        dict.fromkeys(RECORD_COLUMNS, empty_to_null)
+        | {"income_id": parse_integer}
+        | dict.fromkeys(MONEY_COLUMNS, parse_number)
     )
+    return _convert_text(cells, readers)
+
+
+def _convert_text(rows: DataFrame, by_column: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    names = [name for name, data_type in rows.dtypes if name in by_column and data_type == "string"]
+    return rows.withColumns({name: by_column[name](F.col(name)) for name in names})
 
 
 def clean_basic(records: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from primaledger import filesystem
 from primaledger.workspace import materialize, new_folder
 
-BROADCAST_BYTES = 8 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_LANE = 1_000_000
+# What a row takes in a join's hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(
@@ -23,7 +25,7 @@ def lookup(
     """Left-join `table`, which has one row per key, to `rows`. Null keys match each other.
 
     The table is computed and measured first. It is broadcast if it takes at most `broadcast_bytes`
-    as Parquet; otherwise both sides are shuffled, with frequent keys split into lanes.
+    once unpacked; otherwise both sides are shuffled, with frequent keys split into lanes.
     """
     key = F.struct(*keys).alias("_key")
     values = [name for name in table.columns if name not in keys]
@@ -40,7 +42,14 @@ def _measured(table: DataFrame, limit: int) -> tuple[DataFrame, bool]:
     spark = table.sparkSession
     folder = new_folder(spark, "lookup")
     stored = materialize(table, folder)
-    return stored, filesystem.size_in_bytes(spark, folder) <= limit
+    # The size of the files rules out a large table without a scan, but may hide repeated values.
+    is_small = filesystem.size_in_bytes(spark, folder) <= limit and _unpacked_bytes(stored) <= limit
+    return stored, is_small
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _join_in_lanes(rows: DataFrame, table: DataFrame, rows_per_lane: int) -> DataFrame:

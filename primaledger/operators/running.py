@@ -41,19 +41,26 @@ def with_running_totals(
 
 
 def with_earlier_maximum(
-    rows: DataFrame, column: str, position: str, within: Sequence[str], block_size: int = 2**20
+    rows: DataFrame,
+    column: str,
+    position: str,
+    within: Sequence[str] = (),
+    block_size: int | None = None,
 ) -> DataFrame:
     """Add `earlier_maximum`: the greatest value of `column` at a smaller position in the group.
 
-    `position` is an integer that is unique within a group, so cutting it every `block_size` bounds
-    the blocks without a look at the data.
+    `position` must be unique within a group. If it counts rows, as an offset does, give a
+    `block_size`: cutting it there bounds the blocks without a look at the data.
     """
 
     def inherited(before: WindowSpec, _group: WindowSpec) -> dict[str, Column]:
         return {"earlier_maximum": F.max(F.max(column)).over(before)}
 
     earlier = _in_block([position]).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.withColumn("_block", F.floor(F.col(position) / block_size))
+    if block_size:
+        blocks = rows.withColumn("_block", F.floor(F.col(position) / block_size))
+    else:
+        blocks = _in_sampled_blocks(rows, [*within, position])
     return (
         _with_inherited(blocks, within, inherited)
         .withColumn("earlier_maximum", F.greatest("earlier_maximum", F.max(column).over(earlier)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.money import money_sum
 from primaledger.operators.cleaning import clean_enriched, has_client, has_policy
 from primaledger.operators.components import connected_components
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.joins import lookup
 from primaledger.operators.summaries import total_by
 from primaledger.sources.tables import read_ledger
@@ -15,7 +16,7 @@ from primaledger.workspace import materialize
 def link_clients(records: DataFrame) -> DataFrame:
     """For every named client: the first name, the size and the total amount of its group."""
     policy = F.when(has_policy(), F.struct("insurer", "policy_no")).alias("policy")
-    holdings = materialize(total_by(records.where(has_client()), ["client", policy]))
+    holdings = materialize(total_by(where_cleaned(records, has_client()), ["client", policy]))
     components = connected_components(_links(holdings)).withColumnRenamed("node", "client")
     clients = materialize(
         holdings.groupBy("client")

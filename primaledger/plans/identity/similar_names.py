@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.similarity import one_edit_pairs
 from primaledger.operators.summaries import count_by
 from primaledger.sources.tables import read_ledger
 
 
 def similar_names(records: DataFrame) -> DataFrame:
-    """Each pair of names that one insertion, deletion or replacement makes equal, with their rows."""
-    return one_edit_pairs(count_by(records.where(has_client()), ["client"]), "client").select(
+    """Each pair of names one insertion, deletion or replacement apart, with their rows."""
+    names = count_by(where_cleaned(records, has_client()), ["client"])
+    return one_edit_pairs(names, "client").select(
         F.col("a.client").alias("client_a"),
         F.col("b.client").alias("client_b"),
         F.col("a.n").alias("n_a"),

@@ -1,11 +1,18 @@
-"""What the two name cleanings make of each client spelling."""
+"""The spellings of names: what the two cleanings make of each, and which one is the standard."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from primaledger.functions.names import name_key, tidy_name
 from primaledger.functions.text import keep_characters, repair_enye
-from primaledger.operators.summaries import count_by
+from primaledger.operators.joins import lookup
+from primaledger.operators.summaries import add_counts, count_by
 from primaledger.sources.tables import read_ledger
+from primaledger.workspace import materialize
+
+CATEGORY_COLUMNS = ("insurer", "advisor", "payment_method")
 
 
 def cleaned_spellings(ledger: DataFrame) -> DataFrame:
@@ -15,6 +22,32 @@ def cleaned_spellings(ledger: DataFrame) -> DataFrame:
     )
 
 
+def standardise(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Each `spelling` in the given columns with its `n` rows and its `standard` form.
+
+    Spellings that differ only in case, accents, spacing, symbols or encoding damage share a
+    standard: their commonest tidied form. One without a letter or digit has none.
+    """
+    written = ledger.unpivot([], list(columns), "column_name", "spelling").dropna()
+    spellings = materialize(
+        count_by(written, ["column_name", "spelling"])
+        .withColumn("tidied", tidy_name(F.col("spelling")))
+        .withColumn("name", name_key(F.col("tidied")))
+    )
+    name = ["column_name", "name"]
+    standards = (
+        add_counts(spellings.where(F.col("name") != ""), [*name, "tidied"])
+        .groupBy(name)
+        .agg(F.min(F.struct(-F.col("n"), "tidied"))["tidied"].alias("standard"))
+    )
+    return lookup(spellings, standards, name).drop("tidied", "name")
+
+
 def clean_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client spelling in the ledger beside its repaired and its stripped form."""
     return cleaned_spellings(read_ledger(spark, data_dir))
+
+
+def standard_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One standard form for each insurer, advisor and payment method, however it is written."""
+    return standardise(read_ledger(spark, data_dir))

@@ -1,7 +1,10 @@
 """The basic job: clean the CSV exports leniently, take a first look, and save the records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from primaledger.concurrency import side_by_side
 from primaledger.operators.cleaning import clean_basic
 from primaledger.operators.naming import OWN_NAMES, Names, to_outside_names, to_own_names
 from primaledger.operators.ranking import largest_first
@@ -11,7 +14,7 @@ from primaledger.plans.reports.overview import months_in_order
 from primaledger.sources.csv import read_by_position, write_report, write_single_file
 from primaledger.sources.parquet import replace_table
 from primaledger.sources.tables import restored_exports
-from primaledger.sources.views import preview
+from primaledger.sources.views import Preview, preview_all
 from primaledger.workspace import new_folder
 
 
@@ -31,11 +34,6 @@ def run_basic(
     """
     cleaned = clean_basic(read_by_position(spark, input_dir, doubled_quotes=False))
     stored = replace_table(to_outside_names(cleaned, names), f"{output_dir}/records")
-    if single_csv:
-        write_single_file(stored, f"{output_dir}/records.csv")
-    else:
-        write_report(stored, f"{output_dir}/records_csv")
-
     records = to_own_names(stored, names)
     reports = {
         "columns": describe(records),
@@ -43,10 +41,17 @@ def run_basic(
         "payment_methods": total_by(records, ["payment_method"]),
         "months": months_in_order(records),
     }
-    preview("Column statistics", reports["columns"], truncate=True)
-    preview("Insurers with most records", reports["insurers"], 10)
-    preview("Total amount per payment method", reports["payment_methods"])
-    preview("Records in the first months", reports["months"], 10)
+    previews = [
+        Preview("Column statistics", reports["columns"], truncate=True),
+        Preview("Insurers with most records", reports["insurers"], 10),
+        Preview("Total amount per payment method", reports["payment_methods"]),
+        Preview("Records in the first months", reports["months"], 10),
+    ]
+    if single_csv:
+        export = partial(write_single_file, stored, f"{output_dir}/records.csv")
+    else:
+        export = partial(write_report, stored, f"{output_dir}/records_csv")
+    side_by_side(spark, [export, partial(preview_all, spark, previews)])
     return JobResult(records, reports)
 
 

@@ -10,7 +10,7 @@ from primaledger.plans.jobs.result import JobResult
 from primaledger.plans.reports.clients import best_clients
 from primaledger.sources.csv import read_by_position
 from primaledger.sources.tables import read_ledger, restored_exports
-from primaledger.sources.views import preview, register_view
+from primaledger.sources.views import Preview, preview_all, register_view
 from primaledger.workspace import new_folder
 
 DEFAULT_VIEW = "income_records"
@@ -51,9 +51,12 @@ def run_enriched(
         "top_clients": best_clients(records),
         "payment_shares": share_by(records, ["payment_method"]),
     }
-    preview("Monthly summary", reports["months"])
-    preview("Clients with the highest total amount", reports["top_clients"])
-    preview("Share of each payment method", reports["payment_shares"])
+    previews = [
+        Preview("Monthly summary", reports["months"]),
+        Preview("Clients with the highest total amount", reports["top_clients"]),
+        Preview("Share of each payment method", reports["payment_shares"]),
+    ]
+    preview_all(spark, previews)
     return JobResult(records, reports)
 
 

@@ -21,7 +21,9 @@ def store_by_quarter(records: DataFrame, path: str, names: Names = OWN_NAMES) ->
 
 def export_monthly_summary(records: DataFrame, path: str, names: Names = OWN_NAMES) -> DataFrame:
     """Replace the CSV of the monthly summary, in time order, and return the rows saved."""
-    summary = to_outside_names(summarise_months(records).drop("n_amounts").orderBy(*MONTH), names)
+    # The calendar bounds the number of months, so they always fit one sorted file.
+    months = summarise_months(records).drop("n_amounts").coalesce(1).sortWithinPartitions(*MONTH)
+    summary = to_outside_names(months, names)
     write_report(summary, path)
     saved = read_report(records.sparkSession, path, summary.schema)
     return to_own_names(saved, names).orderBy(*MONTH)

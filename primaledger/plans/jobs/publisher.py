@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from primaledger.operators.cleaning import conform_for_wire
 from primaledger.operators.summaries import row_count
-from primaledger.schema import MESSAGE_KEYS, POSITION_COLUMNS
+from primaledger.schema import MESSAGE_FIELDS, POSITION_COLUMNS
 from primaledger.sources.csv import read_by_header
 from primaledger.sources.messages import decode, encode
 from primaledger.sources.tables import archived_topic, read_delivery, restored_exports
@@ -43,7 +43,7 @@ def _published_archive(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def publish_income_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived exports, and return the messages as a consumer reads them."""
-    return decode(_published_archive(spark, data_dir).read(spark)).select(*MESSAGE_KEYS)
+    return decode(_published_archive(spark, data_dir).read(spark)).select(*MESSAGE_FIELDS)
 
 
 def publish_and_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def encode_messages(
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the archived topic as a typed row; an unreadable one has only nulls."""
     messages = decode(archived_topic(data_dir).read(spark))
-    return messages.select(*POSITION_COLUMNS, "readable", *MESSAGE_KEYS)
+    return messages.select(*POSITION_COLUMNS, "readable", *MESSAGE_FIELDS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts
 from primaledger.functions.numbers import is_finite
 from primaledger.operators.cleaning import clean_enriched
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import total_by
 from primaledger.sources.tables import read_ledger
 
@@ -28,10 +29,11 @@ def forecast_next_year(records: DataFrame, history: range = HISTORY) -> DataFram
     middle_year = (history[0] + history[-1]) / 2
     spread = 12 * sum((year - middle_year) ** 2 for year in history)
 
+    in_history = F.year("registered_on").between(history[0], history[-1])
     months = total_by(
-        records.where(is_finite(F.col("amount"))),
+        where_cleaned(records, in_history & is_finite(F.col("amount"))),
         ["insurer", *calendar_parts("registered_on", "year", "month")],
-    ).where(F.col("year").between(history[0], history[-1]))
+    )
     mean_totals = [
         F.sum(F.when(F.col("month") == month, F.col("total")).otherwise(0)) / len(history)
         for month in range(1, 13)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.numbers import is_finite
 from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import row_count, total_amount
 from primaledger.sources.tables import read_ledger
 from primaledger.workspace import materialize
@@ -23,7 +24,7 @@ def purchase_profiles(records: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Per named client: its `n` purchases up to a day, their `total`, and days since the last."""
     is_purchase = is_finite(F.col("amount")) & (F.col("amount") > 0)
     return (
-        records.where(has_client() & is_purchase & (F.col("registered_on") <= as_of))
+        where_cleaned(records, has_client() & is_purchase & (F.col("registered_on") <= as_of))
         .groupBy("client")
         .agg(
             row_count(),

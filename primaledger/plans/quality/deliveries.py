@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import parse_date
 from primaledger.functions.numbers import parse_integer, parse_number
 from primaledger.functions.text import has_non_ascii, is_filled
-from primaledger.operators.cleaning import clean_basic, clean_enriched, conform_for_wire, type_cells
+from primaledger.operators.cleaning import (
+    clean_basic,
+    clean_enriched,
+    conform_for_wire,
+    repair_cells,
+    type_cells,
+)
 from primaledger.operators.summaries import mean_amount, row_count, total_amount
 from primaledger.schema import DATE_COLUMNS, MONEY_COLUMNS, RECORD_COLUMNS
 from primaledger.sources.parquet import replace_table
@@ -21,6 +27,7 @@ _PARSERS = (
     | dict.fromkeys(MONEY_COLUMNS, parse_number)
 )
 _REQUIRED = ("income_id",)
+_REPAIR_TYPE = "struct<column_name: string, cell: string, repaired: string>"
 
 
 def failed_checks() -> Column:
@@ -49,6 +56,20 @@ def quarantine(cells: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]
     )
 
 
+def list_repairs(cells: DataFrame) -> DataFrame:
+    """One row for each `cell` that `repair_cells` changes into a readable one, `repaired`."""
+
+    def repair(name: str) -> Column:
+        cell, repaired = F.col("original")[name], F.col(name)
+        return F.when(
+            (cell != repaired) & _PARSERS[name](repaired).isNotNull(),
+            F.struct(F.lit(name), cell, repaired).cast(_REPAIR_TYPE),
+        )
+
+    rows = repair_cells(cells.withColumn("original", F.struct(*_PARSERS)))
+    return rows.select("row_no", F.inline(F.array_compact(F.array(*map(repair, _PARSERS)))))
+
+
 def profile_columns(cells: DataFrame) -> DataFrame:
     """Absent, blank, unreadable, non-ASCII and distinct values of each record column.
 
@@ -110,9 +131,13 @@ def compare_cleanings(cells: DataFrame) -> DataFrame:
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivery into accepted and quarantined rows, and say where each row went."""
     accepted, rejected = quarantine(read_delivery(spark, data_dir), new_folder(spark, "validated"))
-    return accepted.select("row_no", F.lit(True).alias("accepted"), F.lit("").alias("reasons")).union(
-        rejected.select("row_no", F.lit(False), "reasons")
-    )
+    passed = accepted.select("row_no", F.lit(True).alias("accepted"), F.lit("").alias("reasons"))
+    return passed.union(rejected.select("row_no", F.lit(False), "reasons"))
+
+
+def repairable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery's ids, dates and money that a cleaning would lose, each with its repair."""
+    return list_repairs(read_delivery(spark, data_dir))
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from primaledger.functions.dates import parse_date
 from primaledger.functions.numbers import is_finite
 from primaledger.functions.text import empty_to_null, keep_characters
 from primaledger.operators.cleaning import clean_enriched
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.joins import lookup
 from primaledger.operators.percentiles import exact_percentiles
 from primaledger.operators.summaries import count_by
@@ -56,23 +57,24 @@ def audit_repeated_ids(ledger: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
+    # Counting reads only the id column; whole rows are compared only where an id repeats.
+    id_counts = count_by(ledger.dropna(subset="income_id"), ["income_id"])
+    repeated = lookup(ledger, id_counts.where(F.col("n") > 1), ["income_id"]).dropna(subset="n")
     fields = [name for name in RECORD_COLUMNS if name != "income_id"]
     return (
-        count_by(ledger.dropna(subset="income_id"), RECORD_COLUMNS)
-        .groupBy("income_id")
+        repeated.distinct()
+        .groupBy("income_id", "n")
         .agg(
-            F.sum("n").alias("n"),
             F.count("*").alias("n_versions"),
             F.concat_ws(",", *(F.when(differs(name), name) for name in fields)).alias("differing"),
         )
-        .where(F.col("n") > 1)
     )
 
 
 def find_outliers(records: DataFrame, spread: float = 3.0) -> DataFrame:
     """Records whose amount is over `spread` interquartile ranges beyond its insurer's quartiles."""
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
-    amounts = records.select("income_id", "insurer", "amount").where(is_finite(amount))
+    amounts = where_cleaned(records, is_finite(amount)).select("income_id", "insurer", "amount")
     quartiles = exact_percentiles(amounts, "amount", {"q1": 0.25, "q3": 0.75}, ["insurer"])
     reach = (q3 - q1) * spread + _FENCE_TOLERANCE
     side = F.when(q1 - amount > reach, "low").when(amount - q3 > reach, "high")

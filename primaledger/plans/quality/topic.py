@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger.functions.dates import parse_send_time, seconds_between
+from primaledger.operators.cleaning import type_cells
 from primaledger.operators.percentiles import exact_percentiles
 from primaledger.operators.running import with_earlier_maximum
 from primaledger.operators.summaries import row_count
-from primaledger.operators.versions import record_versions
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic, read_ledger
 from primaledger.workspace import materialize
 
+# A busy partition is checked for order in blocks of this many offsets, by as many tasks.
+_BLOCK_OFFSETS = 2**16
+
 
 def reconcile(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """Per id on either side: its rows, its decoded messages, and whether their amounts agree.
@@ -32,8 +35,9 @@ def reconcile(ledger: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("amount_differs")
     )
     return (
-        amounts(ledger.dropna(subset="income_id"), True)
-        .union(amounts(record_versions(messages), False))
+        amounts(ledger, True)
+        .union(amounts(type_cells(messages), False))
+        .dropna(subset="income_id")
         .groupBy("income_id", "amount")
         .agg(
             F.count_if("in_ledger").alias("n_ledger"),
@@ -66,7 +70,7 @@ def message_delays(messages: DataFrame, late_after_seconds: float = 600) -> Data
         )
     )
     counts = (
-        with_earlier_maximum(timings, "sent_at", "log_offset", ["topic_partition"])
+        with_earlier_maximum(timings, "sent_at", "log_offset", ["topic_partition"], _BLOCK_OFFSETS)
         .groupBy(keys)
         .agg(
             row_count(),
@@ -81,9 +85,10 @@ def message_delays(messages: DataFrame, late_after_seconds: float = 600) -> Data
 
 def reconcile_messages_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records were lost, added or changed in amount between the ledger and the topic."""
-    return reconcile(read_ledger(spark, data_dir), decode(archived_topic(data_dir).read(spark)))
+    messages = decode(archived_topic(data_dir).read(spark), ["income_id", "amount"])
+    return reconcile(read_ledger(spark, data_dir), messages)
 
 
 def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the archived topic's messages came, to judge what lateness a report must allow."""
-    return message_delays(decode(archived_topic(data_dir).read(spark)))
+    return message_delays(decode(archived_topic(data_dir).read(spark), ["ingested_at"]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.dates import calendar_parts, month_index
 from primaledger.operators.cleaning import clean_enriched
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.percentiles import distribution, percentile
 from primaledger.operators.summaries import row_count, total_amount
 from primaledger.sources.tables import read_ledger
@@ -38,7 +39,7 @@ def rank_advisors_by_month(records: DataFrame) -> DataFrame:
         .rangeBetween(-1, -1)
     )
     return (
-        records.dropna(subset=["registered_on", "advisor"])
+        where_cleaned(records, F.isnotnull("registered_on") & F.isnotnull("advisor"))
         .groupBy(*calendar_parts("registered_on", "year", "month"), "advisor")
         .agg(row_count(), total_amount())
         .withColumn("place", F.rank().over(in_month).cast("bigint"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts
 from primaledger.functions.money import round_money, to_units
 from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.ranking import highest_total_first, top_k
 from primaledger.operators.running import with_running_totals
 from primaledger.operators.summaries import row_count, total_amount, total_by
@@ -21,7 +22,7 @@ def best_clients(records: DataFrame, k: int = 10) -> DataFrame:
 def best_clients_per_insurer(records: DataFrame, k: int = 10) -> DataFrame:
     """The `k` named clients with the highest total at each insurer in each year."""
     totals = (
-        records.where(has_client() & F.col("registered_on").isNotNull() & F.col("amount").isNotNull())
+        where_cleaned(records, has_client() & F.isnotnull("registered_on") & F.isnotnull("amount"))
         .groupBy("insurer", *calendar_parts("registered_on", "year"), "client")
         .agg(row_count(), total_amount())
     )
@@ -32,7 +33,8 @@ def best_clients_per_insurer(records: DataFrame, k: int = 10) -> DataFrame:
 def concentration_curve(records: DataFrame) -> DataFrame:
     """All named clients with a positive total in order, with their share and the running share."""
     total = F.col("total")
-    totals = total_by(records.where(has_client()), ["client"]).where(round_money(total) > 0)
+    named = where_cleaned(records, has_client())
+    totals = total_by(named, ["client"]).where(round_money(total) > 0)
     addends = {"clients": F.lit(1), "income": to_units(total)}
     return with_running_totals(totals, highest_total_first("client"), addends).select(
         "client",

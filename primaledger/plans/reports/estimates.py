@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts
 from primaledger.functions.numbers import is_finite
 from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import row_count
 from primaledger.sources.tables import read_ledger
 
@@ -23,7 +24,7 @@ _SKETCH_LANES = 64
 def estimate_distinct_clients(records: DataFrame) -> DataFrame:
     """Records and estimated clients per insurer and `period`: a year, "undated" or "all"."""
     years = (
-        records.where(has_client())
+        where_cleaned(records, has_client())
         .groupBy("insurer", *calendar_parts("registered_on", "year"))
         .agg(row_count(), F.hll_sketch_agg("client", _HLL_PRECISION).alias("clients"))
     )
@@ -44,7 +45,7 @@ def estimate_amount_quantiles(
     """Per insurer and `pct`: one of its `n` finite amounts that lies at about that percentile."""
     fractions = [percent / 100 for percent in percents]
     return (
-        records.where(is_finite(F.col("amount")))
+        where_cleaned(records, is_finite(F.col("amount")))
         .groupBy("insurer")
         .agg(
             row_count(),
@@ -68,7 +69,7 @@ def estimate_frequent_clients(
     # Those bounds add up over the lanes to half the tolerance of all records.
     tracked, reported = math.ceil(16 / tolerance), math.ceil(4 / tolerance)
     lanes = (
-        records.where(has_client())
+        where_cleaned(records, has_client())
         .groupBy((F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
         .agg(row_count(), F.expr(f"approx_top_k(client, {reported}, {tracked})").alias("counts"))
         .withColumn("n_all", F.sum("n").over(Window.partitionBy()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts, month_index
 from primaledger.functions.money import money_ratio, money_sum
 from primaledger.operators.cleaning import clean_basic, clean_enriched
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import added_amounts, amounts_by, row_count, total_by
 from primaledger.sources.tables import read_ledger
 
@@ -33,7 +34,8 @@ def roll_up_periods(records: DataFrame) -> DataFrame:
 
 def growth_by_month(records: DataFrame) -> DataFrame:
     """Each insurer's monthly total against one and twelve months earlier, and the year to date."""
-    months = total_by(records, ["insurer", *calendar_parts("registered_on", *MONTH)])
+    dated = where_cleaned(records, F.isnotnull("registered_on"))
+    months = total_by(dated, ["insurer", *calendar_parts("registered_on", *MONTH)])
     timeline = Window.partitionBy("insurer").orderBy(month_index(F.col("year"), F.col("month")))
 
     def ratio_to(months_back: int) -> Column:
@@ -41,7 +43,7 @@ def growth_by_month(records: DataFrame) -> DataFrame:
         return money_ratio(F.col("total"), earlier)
 
     this_year = Window.partitionBy("insurer", "year").orderBy("month")
-    return months.where(F.col("year").isNotNull()).withColumns(
+    return months.withColumns(
         {
             "month_ratio": ratio_to(1),
             "year_ratio": ratio_to(12),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts
 from primaledger.functions.money import money_sum
 from primaledger.operators.cleaning import clean_enriched, has_client, has_policy
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import total_by
 from primaledger.sources.tables import read_ledger
 
@@ -14,7 +15,7 @@ def renewal_rates(records: DataFrame) -> DataFrame:
     """Per insurer and year of issue: its policies, and how many are issued again the next year."""
     # However many records a policy has, its set of years is small; this saves a self-join.
     policies = (
-        records.where(has_policy())
+        where_cleaned(records, has_policy())
         .groupBy("insurer", "policy_no")
         .agg(F.collect_set(F.year("issued_on")).alias("years"))
     )
@@ -31,7 +32,7 @@ def renewal_rates(records: DataFrame) -> DataFrame:
 
 def retention_cohorts(records: DataFrame) -> DataFrame:
     """For the clients who first registered in `cohort_year`: how many return in each year."""
-    dated = records.where(has_client() & F.col("registered_on").isNotNull())
+    dated = where_cleaned(records, has_client() & F.col("registered_on").isNotNull())
     client_years = total_by(dated, ["client", *calendar_parts("registered_on", "year")])
     cohort_size = F.max("n_clients").over(Window.partitionBy("cohort_year"))
     return (

@@ -44,6 +44,7 @@ SPANISH_NAMES = {
 }
 
 RECORD_COLUMNS = tuple(EXTERNAL_NAMES)
+MESSAGE_FIELDS = tuple(MESSAGE_KEYS)
 DATE_COLUMNS = ("registered_on", "issued_on")
 MONEY_COLUMNS = ("net_premium", "expenses", "amount")
 # Together these identify a message within its topic.

@@ -13,7 +13,6 @@ from primaledger.schema import CELLS_SCHEMA, EXTERNAL_NAMES
 from primaledger.sources.csv_records import read_pieces, split_cells
 from primaledger.sources.parquet import no_rows
 from primaledger.sources.raw_files import join_parts
-from primaledger.workspace import new_folder
 
 EXPORT_ENCODING = "ISO-8859-1"
 _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -21,11 +20,12 @@ _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _ANY_FILE_AGE = "36500d"
 # Spark reads a quoted empty cell as null unless null has a spelling of its own. Unicode reserves
 # these code points for internal use, so no stored text is mistaken for it.
-_UNUSED_NULL_SPELLING = "﷐null﷐"
+_UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
 
 def _export_options(doubled_quotes: bool) -> dict[str, str]:
-    return {"header": "true", "encoding": EXPORT_ENCODING, "escape": '"' if doubled_quotes else "\\"}
+    escape = '"' if doubled_quotes else "\\"
+    return {"header": "true", "encoding": EXPORT_ENCODING, "escape": escape}
 
 
 def read_by_position(spark: SparkSession, path: str, *, doubled_quotes: bool = True) -> DataFrame:
@@ -100,9 +100,9 @@ def write_single_file(rows: DataFrame, path: str) -> None:
     its leading and trailing white space, since the file is meant for people and spreadsheets.
     """
     spark = rows.sparkSession
-    parts = new_folder(spark, "csv-parts")
-    rows.write.options(**_STANDARD_CSV).csv(parts, header=False)
-    join_parts(spark, parts, path, head=f"{','.join(rows.columns)}\n".encode())
+    with filesystem.staging_folder(spark, beside=path) as parts:
+        rows.write.mode("append").options(**_STANDARD_CSV).csv(parts, header=False)
+        join_parts(spark, parts, path, head=",".join(rows.columns) + "\n")
 
 
 def read_single_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

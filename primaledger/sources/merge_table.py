@@ -1,9 +1,10 @@
 """A Parquet table into which changes are merged part by part, atomically and at most once.
 
 Every part has two folders, `part=<n>/slot=0` and `slot=1`, and a small manifest names the one in
-use. A merge rewrites only the parts that it touches, into their spare slots, and then replaces the
-manifest. So a merge that stops halfway leaves the table as it was and can simply be run again, and
-the table never takes more than twice its size.
+use. A merge rewrites only the parts that it touches, into their spare slots, and then writes a new
+manifest, also into a spare slot. So a merge that stops halfway leaves the table as it was and can
+simply be run again, even where files cannot be replaced atomically, and the table never takes more
+than twice its size.
 
 There must be one writer at a time, and a reader must finish before the second merge after it began.
 """
@@ -25,6 +26,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass
 class _Manifest:
+    version: int = 0
     slot_of_part: dict[str, int] = field(default_factory=dict)
     last_sequence_of_source: dict[str, int] = field(default_factory=dict)
 
@@ -58,16 +60,18 @@ class MergeTable:
             self._write_parts(combine(self._read_parts(manifest, touched), changes), spare_slots)
         manifest.slot_of_part.update(spare_slots)
         manifest.last_sequence_of_source[source] = sequence
-        filesystem.write_text(self.spark, self._manifest_path, json.dumps(asdict(manifest)))
+        manifest.version += 1
+        path = self._manifest_path(slot=manifest.version % 2)
+        filesystem.write_text(self.spark, path, json.dumps(asdict(manifest)))
         return True
 
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.path}/_manifest.json"
+    def _manifest_path(self, slot: int) -> str:
+        return f"{self.path}/_manifest-{slot}.json"
 
     def _load_manifest(self) -> _Manifest:
-        text = filesystem.read_text(self.spark, self._manifest_path)
-        return _Manifest() if text is None else _Manifest(**json.loads(text))
+        texts = [filesystem.read_text(self.spark, self._manifest_path(slot)) for slot in (0, 1)]
+        stored = [_Manifest(**json.loads(text)) for text in texts if text]
+        return max(stored, key=lambda manifest: manifest.version, default=_Manifest())
 
     def _read_parts(self, manifest: _Manifest, parts: Collection[str]) -> DataFrame:
         slots = manifest.slot_of_part

@@ -1,18 +1,15 @@
 """Income records as JSON messages, and back."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from primaledger.schema import MESSAGE_KEYS, MESSAGE_SCHEMA
+from primaledger.schema import MESSAGE_FIELDS, MESSAGE_KEYS, MESSAGE_SCHEMA
 
 _FLAWED = "_flawed"
-_JSON_SCHEMA = StructType(
-    [StructField(MESSAGE_KEYS[field.name], field.dataType) for field in MESSAGE_SCHEMA]
-    + [StructField(_FLAWED, StringType())]
-)
 
 
 def encode(records: DataFrame, sent_at: datetime | None = None) -> DataFrame:
@@ -25,18 +22,22 @@ def encode(records: DataFrame, sent_at: datetime | None = None) -> DataFrame:
     return (
         records.withColumn("ingested_at", F.lit(stamp))
         .withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}))
-        .drop(*MESSAGE_KEYS)
+        .drop(*MESSAGE_FIELDS)
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add `readable`, `ingested_at` and the record columns, read from `payload`.
 
     A payload that is not one complete JSON object is not readable, and all its fields are null. In
-    a readable one, a missing key or a value of the wrong type makes that field alone null.
+    a readable one, a missing key or a value of the wrong type makes that field alone null. Name
+    the `fields` that you need, and the parser skips the others.
     """
+    keys = {name: key for name, key in MESSAGE_KEYS.items() if name in fields}
+    wanted = [StructField(key, MESSAGE_SCHEMA[name].dataType) for name, key in keys.items()]
+    schema = StructType([*wanted, StructField(_FLAWED, StringType())])
     text = F.col("payload").cast("string")
-    parsed = F.from_json(text, _JSON_SCHEMA, {"columnNameOfCorruptRecord": _FLAWED})
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _FLAWED})
     # The parser flags broken JSON and mistyped fields alike; only those few are parsed again.
     readable = F.col("_parsed").isNotNull() & (
         F.col(f"_parsed.{_FLAWED}").isNull() | F.json_object_keys(text).isNotNull()
@@ -45,5 +46,5 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_parsed", F.explode(F.array(parsed))).select(
         *messages.columns,
         readable.alias("readable"),
-        *(F.col(f"_parsed.{key}").alias(name) for name, key in MESSAGE_KEYS.items()),
+        *(F.col(f"_parsed.{key}").alias(name) for name, key in keys.items()),
     )

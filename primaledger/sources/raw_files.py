@@ -18,6 +18,7 @@ from primaledger import filesystem
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BUFFER_BYTES = 8 * 2**20
+_PART_PREFIX = "part-"
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -56,21 +57,33 @@ def write_files(files: DataFrame, folder: str) -> None:
     _run_in_tasks(files.select("name", "content"), write)
 
 
-def join_parts(spark: SparkSession, parts_folder: str, path: str, head: bytes) -> None:
-    """Replace the file at `path` with `head` followed by a folder's part files, in order.
+def join_parts(spark: SparkSession, parts_folder: str, path: str, head: str) -> None:
+    """Replace the file at `path` with `head` followed by a staging folder's part files, in order.
 
-    An executor streams the bytes through a fixed buffer; no row is parsed or held in memory.
+    Where the file system can join files, no data moves. Elsewhere an executor streams the bytes
+    through a fixed buffer; no row is parsed or held in memory.
     """
-    filesystem.make_folder(spark, posixpath.dirname(path) or ".")
+    if filesystem.can_concatenate(spark, path):
+        joined = f"{parts_folder}/joined"
+        # The bare prefix sorts before the name of every other part.
+        filesystem.write_text(spark, f"{parts_folder}/{_PART_PREFIX}", head)
+        filesystem.concatenate(spark, joined, _PART_PREFIX)
+        filesystem.move_file(spark, joined, path)
+    else:
+        _copy_parts(spark, parts_folder, path, head.encode())
+
+
+def _copy_parts(spark: SparkSession, parts_folder: str, path: str, head: bytes) -> None:
     parts_uri, target_uri = filesystem.uri_of(spark, parts_folder), filesystem.uri_of(spark, path)
 
     def join(batches: Iterator[pa.RecordBatch]) -> None:
         list(batches)
         store, root = _resolve(parts_uri)
         listing = store.get_file_info(fs.FileSelector(root))
+        parts = sorted(file.path for file in listing if file.base_name.startswith(_PART_PREFIX))
         with _create(*_resolve(target_uri)) as target:
             target.write(head)
-            for part in sorted(file.path for file in listing if file.base_name.startswith("part-")):
+            for part in parts:
                 with store.open_input_stream(part, compression=None) as source:
                     shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
 

@@ -1,6 +1,22 @@
 """Offering tables to people: as SQL views and on the console."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from primaledger.concurrency import side_by_side
+
+PREVIEW_ROWS = 20
+
+
+class Preview(NamedTuple):
+    """A report of which the first `rows` are to be shown under a title."""
+
+    title: str
+    report: DataFrame
+    rows: int = PREVIEW_ROWS
+    truncate: bool = False
 
 
 def register_view(rows: DataFrame, name: str, *, cache: bool = False) -> DataFrame:
@@ -18,7 +34,22 @@ def register_view(rows: DataFrame, name: str, *, cache: bool = False) -> DataFra
     return spark.table(name)
 
 
-def preview(title: str, report: DataFrame, rows: int = 20, *, truncate: bool = False) -> None:
+def preview(
+    title: str, report: DataFrame, rows: int = PREVIEW_ROWS, truncate: bool = False
+) -> None:
     """Print the first rows of a report under a title."""
     print(title)
     report.show(rows, truncate=truncate)
+
+
+def preview_all(spark: SparkSession, previews: list[Preview]) -> None:
+    """Compute several previews at once, and print them in the order given."""
+
+    def first_rows(shown: Preview) -> DataFrame:
+        # The extra row lets show() say that the report goes on.
+        head = shown.report.limit(shown.rows + 1)
+        return spark.createDataFrame(head.toArrow(), head.schema)
+
+    heads = side_by_side(spark, [partial(first_rows, shown) for shown in previews])
+    for shown, head in zip(previews, heads):
+        preview(shown.title, head, shown.rows, shown.truncate)

@@ -1,17 +1,16 @@
 """The stream job: show and save reports on every micro-batch of a topic."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from threading import Event
 from typing import Literal
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from primaledger.concurrency import side_by_side
 from primaledger.functions.money import money_sum
 from primaledger.schema import DECODED_SCHEMA
 from primaledger.sources.csv import read_report, write_report
@@ -19,21 +18,24 @@ from primaledger.sources.messages import decode
 from primaledger.sources.parquet import no_rows
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
-from primaledger.sources.views import preview
+from primaledger.sources.views import PREVIEW_ROWS, Preview, preview_all
 from primaledger.streaming import batch_log
-from primaledger.streaming.reports import LIVE_REPORTS, sql_report
+from primaledger.streaming.reports import LIVE_REPORTS, BatchReport, SqlReport
 from primaledger.streaming.runner import run_batches, working_folders
 from primaledger.workspace import persisted
 
 logger = logging.getLogger(__name__)
 
-BatchReport = Callable[[DataFrame], DataFrame]
-
-_INSURER_METHODS = """
-    SELECT insurer, payment_method, count(*) AS n, sum(amount) AS total
-    FROM batch_messages
-    GROUP BY insurer, payment_method
-"""
+INSURER_METHODS = SqlReport(
+    name="insurer_methods",
+    view="batch_messages",
+    statement="""
+        SELECT insurer, payment_method, count(*) AS n, sum(amount) AS total
+        FROM batch_messages
+        GROUP BY insurer, payment_method
+    """,
+    fields=("insurer", "payment_method", "amount"),
+)
 
 
 def report_batches(
@@ -43,9 +45,9 @@ def report_batches(
     progress_dir: str,
     stop: Event | None = None,
     *,
-    reports: Mapping[str, BatchReport] = LIVE_REPORTS,
+    reports: Sequence[BatchReport] = LIVE_REPORTS,
     on_error: Literal["stop", "skip"] = "stop",
-    show_rows: int = 20,
+    show_rows: int = PREVIEW_ROWS,
     after_batch: Callable[[batch_log.Entry], None] | None = None,
 ) -> None:
     """Run `reports` on each non-empty micro-batch, over that batch's decoded messages only.
@@ -63,7 +65,7 @@ def report_batches(
             logger.info("Batch %d has %d messages", batch_id, entry.n)
             try:
                 if entry.n:
-                    results = {name: report(batch) for name, report in reports.items()}
+                    results = {report.name: report(batch) for report in reports}
                     _deliver(spark, results, output_dir, batch_id, show_rows)
                     entry.status = batch_log.REPORTED
             except Exception as error:
@@ -76,7 +78,8 @@ def report_batches(
         if after_batch:
             after_batch(entry)
 
-    run_batches(decode(topic.stream(spark)).drop("payload"), handle, progress_dir, stop)
+    fields = {field for report in reports for field in report.fields}
+    run_batches(decode(topic.stream(spark), fields).drop("payload"), handle, progress_dir, stop)
 
 
 def _deliver(
@@ -86,37 +89,34 @@ def _deliver(
     batch_id: int,
     show_rows: int,
 ) -> None:
-    """Save a batch's reports side by side, as each is too small to keep a cluster busy."""
-
-    def save(name: str) -> None:
-        write_report(results[name], f"{output_dir}/{name}/batch_id={batch_id}")
-
-    with ThreadPoolExecutor() as pool:
-        saves = [pool.submit(inheritable_thread_target(spark)(save), name) for name in results]
-    for pending in saves:
-        pending.result()
-    if show_rows:
-        for name, result in results.items():
-            preview(f"Batch {batch_id}: {name}", result, show_rows)
+    saves = [
+        partial(write_report, rows, f"{output_dir}/{name}/batch_id={batch_id}")
+        for name, rows in results.items()
+    ]
+    previews = [
+        Preview(f"Batch {batch_id}: {name}", rows, show_rows)
+        for name, rows in results.items()
+        if show_rows
+    ]
+    side_by_side(spark, [*saves, partial(preview_all, spark, previews)])
 
 
-def saved_reports(
-    spark: SparkSession, output_dir: str, name: str, report: BatchReport
-) -> DataFrame:
+def saved_reports(spark: SparkSession, output_dir: str, report: BatchReport) -> DataFrame:
     """The saved rows of one report with their `batch_id`, from the batches logged as reported."""
     columns = report(no_rows(spark, DECODED_SCHEMA).drop("payload")).schema
     schema = StructType([*columns, StructField("batch_id", LongType())])
+    saved = read_report(spark, f"{output_dir}/{report.name}", schema)
     reported = batch_log.read(spark, output_dir).where(F.col("status") == batch_log.REPORTED)
-    return read_report(spark, f"{output_dir}/{name}", schema).join(reported, "batch_id", "semi")
+    return saved.join(reported, "batch_id", "semi")
 
 
 def combined_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four saved live reports added up over all batches: one row per report and group."""
     totals = [
-        report.add_up(saved_reports(spark, output_dir, name, report))
+        report.add_up(saved_reports(spark, output_dir, report))
         .withColumnsRenamed(dict.fromkeys(report.keys, "group_key"))
-        .withColumn("report", F.lit(name))
-        for name, report in LIVE_REPORTS.items()
+        .withColumn("report", F.lit(report.name))
+        for report in LIVE_REPORTS
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), totals)
     return stacked.select("report", "group_key", "n", "total", "mean", "minimum", "maximum")
@@ -132,11 +132,10 @@ def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and amount per insurer and payment method, asked in SQL of every micro-batch."""
     output_dir, progress_dir = working_folders(spark, "batch-sql")
-    name, report = "insurer_methods", sql_report("batch_messages", _INSURER_METHODS)
     topic = archived_topic(data_dir)
-    report_batches(spark, topic, output_dir, progress_dir, reports={name: report}, show_rows=0)
+    report_batches(spark, topic, output_dir, progress_dir, reports=[INSURER_METHODS], show_rows=0)
     return (
-        saved_reports(spark, output_dir, name, report)
+        saved_reports(spark, output_dir, INSURER_METHODS)
         .groupBy("insurer", "payment_method")
         .agg(F.sum("n").alias("n"), money_sum("total").alias("total"))
     )

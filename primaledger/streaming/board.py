@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.operators.filters import where_cleaned
 from primaledger.operators.ranking import highest_total_first, top_k
 from primaledger.operators.summaries import total_by
+from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
-from primaledger.sources.parquet import read_table, replace_table
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
 from primaledger.streaming.runner import run_batches, state_on_disk, working_folders
@@ -27,22 +28,30 @@ def keep_client_board(
     *,
     size: int = 10,
 ) -> None:
-    """Replace the board at `output_dir` after every batch.
+    """Replace the board at `output_dir` after every batch. `read_board` always finds it whole.
 
     A refund can push a client off the board, so the totals of all clients are kept as state.
     """
+    table = _board_table(spark, output_dir)
     records = clean_enriched(decode(topic.stream(spark)))
-    totals = total_by(records.where(has_client() & F.col("amount").isNotNull()), ["client"])
+    totals = total_by(where_cleaned(records, has_client() & F.isnotnull("amount")), ["client"])
 
-    def handle(all_totals: DataFrame, _batch_id: int) -> None:
-        replace_table(top_k(all_totals, highest_total_first("client"), size), output_dir)
+    def handle(all_totals: DataFrame, batch_id: int) -> None:
+        # Spark saves the state only of a batch that is computed, so even a replay must be.
+        best = top_k(all_totals, highest_total_first("client"), size).toArrow()
+        table.merge(spark.createDataFrame(best), lambda _old, new: new, "stream", batch_id)
 
     with state_on_disk(spark):
         run_batches(totals, handle, progress_dir, stop, output_mode="complete")
 
 
 def read_board(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_table(spark, output_dir, StructType.fromDDL(_COLUMNS))
+    """The board as of the last finished batch, in order."""
+    return _board_table(spark, output_dir).read().orderBy("place")
+
+
+def _board_table(spark: SparkSession, output_dir: str) -> MergeTable:
+    return MergeTable(spark, output_dir, StructType.fromDDL(_COLUMNS), part=F.lit(0))
 
 
 def stream_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:

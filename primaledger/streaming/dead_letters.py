@@ -32,16 +32,20 @@ def divert_dead_letters(
     spark: SparkSession, topic: Topic, output_dir: str, progress_dir: str, stop: Event | None = None
 ) -> None:
     """Append each message to `accepted`, decoded, or to `dead_letters`, with bytes and reason."""
+    usable = F.col("reason").isNull()
+    judged = (
+        decode(topic.stream(spark))
+        .withColumn("reason", rejection_reason())
+        .withColumn("payload", F.when(~usable, F.col("payload")))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = F.col("reason").isNull()
         with persisted(batch):
             accepted = batch.where(usable).drop("payload", "readable", "reason")
             append_batch(accepted, f"{output_dir}/accepted", batch_id)
             rejected = batch.where(~usable).select(_DEAD_LETTER_SCHEMA.names)
             append_batch(rejected, f"{output_dir}/dead_letters", batch_id)
 
-    judged = decode(topic.stream(spark)).withColumn("reason", rejection_reason())
     run_batches(judged, handle, progress_dir, stop)
 
 

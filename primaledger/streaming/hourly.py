@@ -47,7 +47,7 @@ def report_hourly(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, _per_hour(report, batch), combine, batch_id)
 
-    run_batches(decode(topic.stream(spark)), handle, progress_dir, stop)
+    run_batches(decode(topic.stream(spark), report.fields), handle, progress_dir, stop)
 
 
 def hourly_table(spark: SparkSession, output_dir: str, report: Report) -> MergeTable:

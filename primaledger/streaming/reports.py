@@ -1,4 +1,7 @@
-"""The four live reports on decoded messages. Every message counts, readable or not."""
+"""Reports on decoded messages: the four live ones, and any given as SQL.
+
+Every message counts, readable or not.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.money import EXACT_DECIMALS, round_money
 from primaledger.operators import summaries
 from primaledger.operators.ranking import Order, largest_first
+from primaledger.schema import MESSAGE_FIELDS
 
 Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -24,6 +28,11 @@ class Report:
     ranked_by: str | None = None
     rounded: tuple[str, ...] = ()
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The message fields that must be decoded for the report."""
+        return (*self.keys, "amount")
+
     def __call__(self, messages: DataFrame) -> DataFrame:
         """The report on some messages, in its order."""
         rows = self.of(messages)
@@ -44,6 +53,24 @@ class Report:
         return rows.withColumns({name: round_money(F.col(name)) for name in self.rounded})
 
 
+@dataclass(frozen=True)
+class SqlReport:
+    """A report given as a `statement`, which sees each batch's messages as the view `view`."""
+
+    name: str
+    view: str
+    statement: str
+    fields: tuple[str, ...] = MESSAGE_FIELDS
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        unused = [name for name in MESSAGE_FIELDS if name not in self.fields]
+        # A micro-batch has a session of its own, and only that session sees the view.
+        messages.drop(*unused).createOrReplaceTempView(self.view)
+        return messages.sparkSession.sql(self.statement)
+
+
+BatchReport = Report | SqlReport
+
 PAYMENT_COUNTS = Report(
     "payment_method", ("payment_method",), summaries.count_by, summaries.add_counts, ranked_by="n"
 )
@@ -65,18 +92,4 @@ AMOUNT_STATS = Report(
     summaries.add_amount_stats,
     rounded=("total", "mean", "minimum", "maximum"),
 )
-LIVE_REPORTS = {
-    report.name: report
-    for report in (PAYMENT_COUNTS, INSURER_AMOUNTS, ADVISOR_ACTIVITY, AMOUNT_STATS)
-}
-
-
-def sql_report(view: str, statement: str) -> Callable[[DataFrame], DataFrame]:
-    """A report given as SQL, which sees each batch's messages as the view `view`."""
-
-    def answer(messages: DataFrame) -> DataFrame:
-        # A micro-batch has a session of its own, and only that session sees the view.
-        messages.createOrReplaceTempView(view)
-        return messages.sparkSession.sql(statement)
-
-    return answer
+LIVE_REPORTS = (PAYMENT_COUNTS, INSURER_AMOUNTS, ADVISOR_ACTIVITY, AMOUNT_STATS)

@@ -56,17 +56,18 @@ def slide_amounts(
     reason = F.when(F.col("sent_at").isNull(), "untimed").when(
         delay > windows.allowed_delay * 60, "late"
     )
+    on_time = F.col("reason").isNull()
     messages = (
-        decode(topic.stream(spark))
+        decode(topic.stream(spark), ["ingested_at", "insurer", "amount"])
         .withColumn("sent_at", parse_send_time(F.col("ingested_at")))
         .select(*ENVELOPE_SCHEMA.names, "sent_at", "insurer", "amount", reason.alias("reason"))
+        .withColumn("payload", F.when(~on_time, F.col("payload")))
     )
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return add_amounts(stored.unionByName(changes), _KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on_time = F.col("reason").isNull()
         with persisted(batch):
             set_aside = batch.where(~on_time).select(*ENVELOPE_SCHEMA.names, "reason")
             append_batch(set_aside, f"{output_dir}/set_aside", batch_id)

@@ -16,9 +16,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -1,12 +1,14 @@
 """Reading large CSV files in pieces, and writing CSV that reads back."""
 
 import csv
+import io
 import random
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from primaledger import filesystem
 from primaledger.schema import EXTERNAL_NAMES
 from primaledger.sources.csv import (
     EXPORT_ENCODING,
@@ -52,6 +54,26 @@ def test_large_files_read_like_small_ones(spark, awkward_dir, tmp_path, settings
     assert pieces.where(F.col("source_file") == "0.csv").count() > 5
 
 
+def test_every_short_well_quoted_text_splits_as_in_python(spark, tmp_path):
+    def is_well_quoted(text: str) -> bool:
+        try:
+            list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        except csv.Error:
+            return False
+        return True
+
+    texts = ("".join(parts) for parts in product('a,"\n', repeat=7))
+    header = ",".join(EXTERNAL_NAMES.values())
+    content = "\n".join([header, *filter(is_well_quoted, texts)]).encode()
+    (tmp_path / "all.csv").write_bytes(content)
+    for whole_file_bytes in (0, len(content)):
+        pieces = read_pieces(
+            spark, str(tmp_path), EXPORT_ENCODING, whole_file_bytes=whole_file_bytes, chunk_lines=3
+        )
+        records = bind_by_header(pieces, EXTERNAL_NAMES).drop("source_file")
+        assert_same_rows(records, plain.values(plain.by_header(content)))
+
+
 def test_very_long_cells_are_read_whole(spark, tmp_path):
     name = 'A "B", C\n' * 50_000
     with open(tmp_path / "long.csv", "w", newline="") as file:
@@ -66,8 +88,34 @@ def test_reports_read_back_exactly(spark, tmp_path):
     assert_same_rows(read_report(spark, str(tmp_path), report.schema), rows)
 
 
-def test_single_file_replaces_the_earlier_one_and_reads_back(spark, tmp_path):
+@pytest.fixture(params=[False, True], ids=["copying", "concatenating"])
+def joins_files(spark, request):
+    """Whether the file system joins files itself, as the local one does without checksums."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    raw_local = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    changes = raw_local if request.param else {}
+    for key, value in changes.items():
+        hadoop.set(key, value)
+    yield request.param
+    for key in changes:
+        hadoop.unset(key)
+
+
+def test_a_failed_export_leaves_the_earlier_file_alone(spark, tmp_path):
+    path = tmp_path / "records.csv"
+    write_single_file(spark.range(2), str(path))
+    with pytest.raises(Exception, match="made up"):
+        write_single_file(spark.range(2).selectExpr("int(raise_error('made up')) AS id"), str(path))
+    assert list(tmp_path.iterdir()) == [path]
+    assert path.read_text() == "id\n0\n1\n"
+
+
+def test_single_file_replaces_the_earlier_one_and_reads_back(spark, tmp_path, joins_files):
     path = tmp_path / "año 2024" / "records.csv"
+    assert filesystem.can_concatenate(spark, str(path)) == joins_files
     frame = spark.createDataFrame(enumerate(TRICKY_TEXTS), "n bigint, text string").repartition(5)
     write_single_file(frame.union(frame), str(path))
     write_single_file(frame, str(path))

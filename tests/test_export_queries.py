@@ -9,7 +9,6 @@ from primaledger.plans.jobs.enriched import enriched_clean_export
 from primaledger.plans.jobs.publisher import publish_and_stream_reports, publish_income_messages
 from primaledger.plans.jobs.scans import scan_csv_by_header, scan_csv_latin1, scan_csv_quoted
 from primaledger.plans.quality.export_files import csv_file_audit
-from primaledger.streaming.drills import stream_csv_ingest
 from tests import plain
 from tests.awkward_tables import HEADER
 from tests.comparison import assert_same_rows
@@ -80,17 +79,6 @@ def test_reports_on_published_messages(spark, data_dir, files):
     assert_same_rows(publish_and_stream_reports(spark, str(data_dir)), expected)
 
 
-def test_ingest_in_two_waves(spark, data_dir, files):
-    expected = []
-    for file_id, content in files.items():
-        rows = [plain.enriched(row) for row in plain.by_position(content, doubled_quotes=True)]
-        amounts = [row["amount"] for row in rows if row["amount"]]
-        n_dated = sum(row["registered_on"] is not None for row in rows)
-        if rows:
-            expected.append((file_id, len(rows), n_dated, math.fsum(amounts) if amounts else None))
-    assert_same_rows(stream_csv_ingest(spark, str(data_dir)), expected)
-
-
 def header_status(header: list[str] | None) -> str:
     if header is None:
         return "empty"

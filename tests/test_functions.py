@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from primaledger.functions import dates, money, names, numbers, text
+from primaledger.functions import dates, money, names, numbers, repairs, text
 from tests.comparison import assert_same_rows
-from tests.plain import GARBLED
+from tests.plain import GARBLED, cents
 
 
 @pytest.fixture
@@ -91,6 +91,12 @@ def test_money_rounds_by_its_decimal_form(check):
     check(money.round_money, "double", cases)
 
 
+def test_money_of_any_size_rounds_like_a_decimal(check):
+    rng = random.Random(2)
+    amounts = [round(rng.uniform(-1, 1) * 10**size, 3) for size in range(15) for _ in range(200)]
+    check(money.round_money, "double", [(amount, cents(amount)) for amount in amounts])
+
+
 def test_money_sum_is_exact_in_any_order(spark):
     rng = random.Random(1)
     amounts = [Decimal(rng.randint(-(10**9), 10**11)) / 10_000 for _ in range(5000)]
@@ -155,3 +161,20 @@ def test_tidy_names(check):
 def test_name_keys(check):
     cases = [('"AGÜERO" & MUÑOZ, S.A.', "AGUERO & MUNOZ SA"), ("¿¿¿", "")]
     check(names.name_key, "string", cases)
+
+
+def test_dates_are_repaired(check):
+    forms = ["05/03/2024", "5/3/2024", "2024-03-05", "5/3/24", " 05/03/2024", "05/03/2024 0:00"]
+    unchanged = [(cell, cell) for cell in (None, "", "SIN FECHA", "2024-022")]
+    check(repairs.repair_date, "string", [(form, "05/03/2024") for form in forms] + unchanged)
+
+
+def test_money_is_repaired_only_where_its_meaning_is_plain(check):
+    repaired = [("$ 1.200", "1200"), ("$ -1.007.753,5", "-1007753.5"), ("12,50", "12.50")]
+    unchanged = [(cell, cell) for cell in (None, "1.200", " 7 ", "1,200", "$ 12.50", "N/A")]
+    check(repairs.repair_money, "string", repaired + unchanged)
+
+
+def test_ids_are_repaired(check):
+    cases = [("ING-007", "007"), (" 7 ", "7"), ("-7", "-7"), ("7-B", "7-B"), (None, None)]
+    check(repairs.repair_id, "string", cases)

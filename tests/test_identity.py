@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 
 from primaledger.plans.identity.resolution import amount_by_resolved_client, resolve_clients
+from primaledger.plans.identity.spellings import standard_spellings, standardise
 from primaledger.schema import LEDGER_SCHEMA
 from tests import plain
 from tests.comparison import assert_same_rows
@@ -87,3 +88,27 @@ def test_resolved_totals_cover_all_named_records(spark, sample_dir):
     assert clients.n_spellings.sum() == len({row["client"] for row in named})
     total = sum(plain.cents(row["amount"]) or 0 for row in named)
     assert clients.total.sum() == pytest.approx(total, rel=1e-12)
+
+
+def test_spellings_of_one_name_share_the_commonest_form(spark):
+    standards = {
+        "PREVISIÓN": "PREVISIÓN",
+        "previsión ": "PREVISIÓN",
+        "PREVISIÃ\x93NÂ®": "PREVISIÓN",
+        "PREVISION": "PREVISIÓN",
+        "PROVISIÓN": "PROVISIÓN",
+        "®": None,
+    }
+    rows = [{"insurer": name, "advisor": "Prevision"} for name in [*standards, "PREVISION", None]]
+    found = standardise(spark.createDataFrame(rows, LEDGER_SCHEMA)).drop("n")
+    expected = [("insurer", *pair) for pair in standards.items()]
+    assert_same_rows(found, [*expected, ("advisor", "Prevision", "PREVISION")])
+
+
+def test_standard_spellings_recover_the_real_insurers(spark, sample_dir):
+    spellings = standard_spellings(spark, str(sample_dir))
+    insurers = spellings.where("column_name = 'insurer'").toPandas()
+    written = [row["insurer"] for row in plain.table(sample_dir, "policy_income")]
+    assert insurers.n.sum() == len(written) - written.count(None)
+    assert insurers.spelling.nunique() > 50
+    assert insurers.standard.nunique() == 24

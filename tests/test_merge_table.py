@@ -58,6 +58,21 @@ def test_a_merge_that_stops_halfway_can_be_run_again(table, monkeypatch):
     assert stored_ids(table) == list(range(25))
 
 
+def test_the_table_outlives_a_manifest_lost_while_being_replaced(table, monkeypatch):
+    def power_cut(_spark, _draft, target):
+        Path(target).unlink()
+        raise OSError("made up for the test")
+
+    add(table, range(0, 5), 0)
+    add(table, range(5, 15), 1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(filesystem, "move_file", power_cut)
+        add(table, range(15, 25), 2)
+    assert stored_ids(table) == list(range(15))
+    assert add(table, range(15, 25), 2)
+    assert stored_ids(table) == list(range(25))
+
+
 def test_merging_the_same_messages_again_changes_no_record(spark, awkward_dir, tmp_path):
     ledger = stored_ledger(spark, str(tmp_path))
     messages = decode(archived_topic(str(awkward_dir)).read(spark))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from primaledger.plans.jobs.publisher import encode_messages, publish
 from primaledger.schema import ENVELOPE_SCHEMA, MESSAGE_KEYS
+from primaledger.sources.messages import decode
 from primaledger.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, topic_at
 from tests import plain
 from tests.comparison import rows_of
@@ -35,6 +36,17 @@ def test_publishing_fills_absent_fields_and_drops_unknown_ones(spark, tmp_path):
     assert list(sent.values()) == ["2025-01-06T00:00:00.000000", "7", *[""] * 6, *[0.0] * 3, ""]
 
 
+@pytest.mark.parametrize("fields", [list(MESSAGE_KEYS), ["insurer", "amount"], []])
+def test_a_payload_cut_off_anywhere_has_only_nulls(spark, fields):
+    record = {"Nombre_Aseguradora": 'A"ñ', "Valor_Gastos": "5", "Otro": [{}], "Monto_Poliza": 12.5}
+    whole = json.dumps(record).encode()
+    cuts = [(whole[:length],) for length in range(len(whole) + 1)]
+    *cut_off, complete = decode(spark.createDataFrame(cuts, "payload binary"), fields).collect()
+    assert {message[1:] for message in cut_off} == {(False, *[None] * len(fields))}
+    expected = {"insurer": 'A"ñ', "amount": 12.5}
+    assert complete[1:] == (True, *map(expected.get, fields))
+
+
 def test_folder_topic_gives_every_message_its_own_position(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for partitions in (3, 2):

@@ -13,7 +13,7 @@ from primaledger.operators.percentiles import exact_percentiles
 from primaledger.operators.ranking import largest_first, top_k, with_place
 from primaledger.operators.running import with_earlier_maximum, with_running_totals
 from primaledger.operators.similarity import one_edit_pairs
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.plain import grouped
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -31,17 +31,19 @@ def test_running_totals_span_blocks(spark):
     assert_same_rows(with_running_totals(frame, ["step"], {"x": F.col("x")}, ["key"]), expected)
 
 
-def test_earlier_maximum_spans_blocks(spark):
+@pytest.mark.parametrize("block_size", [7, None])
+def test_earlier_maximum_spans_blocks(spark, block_size):
     rng = random.Random(2)
     values = [None, *range(50)]
-    rows = [(key, at, rng.choice(values)) for key in (0, 1) for at in rng.sample(range(-20, 99), 60)]
+    positions = range(-20, 99)
+    rows = [(key, at, rng.choice(values)) for key in (0, 1) for at in rng.sample(positions, 60)]
 
     def earlier(key: int, at: int) -> list[int]:
         return [x for k, a, x in rows if k == key and a < at and x is not None]
 
     expected = [(key, at, x, max(earlier(key, at), default=None)) for key, at, x in rows]
     frame = spark.createDataFrame(rows, "key int, at bigint, x int")
-    assert_same_rows(with_earlier_maximum(frame, "x", "at", ["key"], block_size=7), expected)
+    assert_same_rows(with_earlier_maximum(frame, "x", "at", ["key"], block_size), expected)
 
 
 def test_places_break_ties_by_code_point_with_null_first(spark):
@@ -88,6 +90,13 @@ def test_lookup_spreads_equal_rows_of_a_hot_key(spark):
     assert max(row["count"] for row in per_task) <= 3200 / 3
 
 
+def test_lookup_does_not_broadcast_a_table_that_is_small_only_when_packed(spark):
+    table = spark.range(2000).withColumn("value", F.repeat(F.lit("x"), 1000))
+    for limit, is_broadcast in ((1_000_000, False), (3_000_000, True)):
+        plan = plan_of(lookup(spark.range(10), table, ["id"], broadcast_bytes=limit))
+        assert ("SortMergeJoin" not in plan) == is_broadcast
+
+
 def components_by_flooding(links: list[tuple]) -> set[frozenset]:
     found = set()
     for link in links:

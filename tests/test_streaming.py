@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from primaledger import catalog
 from primaledger.crosscheck import statement_for
+from primaledger.plans.jobs.publisher import publish
 from primaledger.sources.topics import FolderTopic
 from primaledger.streaming import (
     batch_log,
@@ -28,9 +29,7 @@ from primaledger.streaming import (
     sliding,
 )
 from primaledger.streaming.batch_reports import combined_reports, report_batches, saved_reports
-from primaledger.streaming.drills import stream_skip_failed_batch
 from tests import plain
-from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -44,8 +43,8 @@ class Feed:
         self.folder = folder
         (folder / "topic").mkdir()
         self.output = str(folder / "output")
-        topic = FolderTopic(str(folder / "topic"))
-        self.arguments = (spark, topic, self.output, str(folder / "progress"))
+        self.topic = FolderTopic(str(folder / "topic"))
+        self.arguments = (spark, self.topic, self.output, str(folder / "progress"))
 
     def send(self, messages) -> None:
         draft = self.folder / "draft"
@@ -74,11 +73,13 @@ def feed(spark, awkward_dir, tmp_path) -> Feed:
     return Feed(spark, awkward_dir, tmp_path)
 
 
+def reader_of(open_table):
+    return lambda spark, path: open_table(spark, path).read()
+
+
 def hourly_job(report: reports.Report) -> tuple:
-    return (
-        partial(hourly.report_hourly, report=report),
-        lambda spark, path: hourly.hourly_table(spark, path, report).read(),
-    )
+    open_table = partial(hourly.hourly_table, report=report)
+    return partial(hourly.report_hourly, report=report), reader_of(open_table)
 
 
 JOBS = {
@@ -87,10 +88,10 @@ JOBS = {
     "stream_insurer_amounts": hourly_job(reports.INSURER_AMOUNTS),
     "stream_amount_stats": hourly_job(reports.AMOUNT_STATS),
     "stream_top_clients": (board.keep_client_board, board.read_board),
-    "stream_sliding_amounts": (sliding.slide_amounts, lambda *at: sliding.windows_table(*at).read()),
+    "stream_sliding_amounts": (sliding.slide_amounts, reader_of(sliding.windows_table)),
     "stream_dead_letters": (dead_letters.divert_dead_letters, dead_letters.read_dead_letters),
     "stream_dedupe_replays": (replays.drop_replays, replays.read_distinct_records),
-    "stream_upsert_latest": (latest.upsert_latest, lambda *at: latest.latest_table(*at).read()),
+    "stream_upsert_latest": (latest.upsert_latest, reader_of(latest.latest_table)),
     "stream_enrich_to_partitions": (ingest.ingest_messages, ingest.read_ingested_messages),
 }
 
@@ -115,11 +116,30 @@ def test_every_message_is_accepted_or_a_dead_letter(spark, feed):
 def test_every_message_is_in_its_windows_or_set_aside(spark, feed):
     feed.run_with_interruptions(partial(sliding.slide_amounts, windows=sliding.Windows(30, 10, 1)))
     counted = sliding.windows_table(spark, feed.output).read().agg(F.sum("n")).first()[0]
-    set_aside = dict(spark.read.parquet(f"{feed.output}/set_aside").groupBy("reason").count().collect())
+    reasons = spark.read.parquet(f"{feed.output}/set_aside").groupBy("reason")
+    set_aside = dict(reasons.count().collect())
     assert set(set_aside) == {"late", "untimed"}
     assert counted / 3 + sum(set_aside.values()) == len(feed.messages)
 
 
+def test_a_refund_lets_a_client_from_below_onto_the_board(spark, feed):
+    def board_after(*amounts: tuple[str, str]) -> list[tuple]:
+        publish(spark.createDataFrame(amounts, ["client", "amount"]), feed.topic)
+        board.keep_client_board(*feed.arguments, size=2)
+        return rows_of(board.read_board(spark, feed.output))
+
+    assert board_after(("A", "30"), ("B", "20"), ("C", "10")) == [(1, "A", 30.0), (2, "B", 20.0)]
+    assert board_after(("A", "-25")) == [(1, "B", 20.0), (2, "C", 10.0)]
+
+
+def test_replays_are_compared_by_value(spark, feed):
+    for amounts in (["0", "1.50"], ["-0.0", "1.5", "2"]):
+        publish(spark.createDataFrame([(amount,) for amount in amounts], ["amount"]), feed.topic)
+        replays.drop_replays(*feed.arguments)
+    records = replays.read_distinct_records(spark, feed.output)
+    assert_same_rows(records.select("amount"), [(0.0,), (1.5,), (2.0,)])
+
+
 def test_windows_must_tile_the_day():
     with pytest.raises(ValueError):
         sliding.Windows(length=70, slide=35)
@@ -128,25 +148,25 @@ def test_windows_must_tile_the_day():
 def test_reports_cover_one_batch_each_and_skip_empty_ones(spark, feed):
     for wave in (feed.waves[0], feed.messages.slice(0, 0), feed.waves[1].slice(0, 50)):
         feed.send(wave)
-        report_batches(*feed.arguments, reports={"advisor": reports.ADVISOR_ACTIVITY})
+        report_batches(*feed.arguments, reports=[reports.ADVISOR_ACTIVITY])
     log = batch_log.read(spark, feed.output).select("batch_id", "n", "status")
     assert_same_rows(log, [(0, 200, "reported"), (1, 0, "empty"), (2, 50, "reported")])
-    saved = saved_reports(spark, feed.output, "advisor", reports.ADVISOR_ACTIVITY)
+    saved = saved_reports(spark, feed.output, reports.ADVISOR_ACTIVITY)
     assert_same_rows(saved.groupBy("batch_id").sum("n"), [(0, 200), (2, 50)])
     assert not Path(feed.output, "advisor", "batch_id=1").exists()
 
 
-WITH_A_FAILING_REPORT = {
-    "advisor": reports.ADVISOR_ACTIVITY,
-    "failing": reports.sql_report("batch", "SELECT count(raise_error('made up')) AS n FROM batch"),
-}
+WITH_A_FAILING_REPORT = [
+    reports.ADVISOR_ACTIVITY,
+    reports.SqlReport("failing", "batch", "SELECT count(raise_error('made up')) AS n FROM batch"),
+]
 
 
 def test_a_failed_batch_stops_the_job_and_is_redone(spark, feed):
     feed.send(feed.waves[0])
     with pytest.raises(StreamingQueryException, match="made up"):
         report_batches(*feed.arguments, reports=WITH_A_FAILING_REPORT)
-    assert saved_reports(spark, feed.output, "advisor", reports.ADVISOR_ACTIVITY).isEmpty()
+    assert saved_reports(spark, feed.output, reports.ADVISOR_ACTIVITY).isEmpty()
     report_batches(*feed.arguments, show_rows=0)
     assert rows_of(batch_log.read(spark, feed.output).select("batch_id", "n")) == [(0, 200)]
 
@@ -159,14 +179,15 @@ def test_a_skipped_batch_is_logged_and_its_partial_output_ignored(spark, feed):
     failed, reported = batch_log.read(spark, feed.output).orderBy("batch_id").collect()
     assert (failed.status, failed.n, reported.status) == ("failed", 200, "reported")
     assert "made up" in failed.error
-    saved = saved_reports(spark, feed.output, "advisor", reports.ADVISOR_ACTIVITY)
+    saved = saved_reports(spark, feed.output, reports.ADVISOR_ACTIVITY)
     assert rows_of(saved.groupBy("batch_id").sum("n")) == [(1, 200)]
 
 
 def test_following_a_topic_until_stopped(spark, feed):
     stop, entries = Event(), Queue()
+    follow = partial(report_batches, *feed.arguments, stop, reports=[], after_batch=entries.put)
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(report_batches, *feed.arguments, stop, reports={}, after_batch=entries.put)
+        job = pool.submit(follow)
         try:
             for wave in feed.waves:
                 feed.send(wave)
@@ -177,20 +198,6 @@ def test_following_a_topic_until_stopped(spark, feed):
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("n_messages", [1, 2, 3, 4, 600])
-def test_skip_drill_accounts_for_every_message(spark, awkward_dir, tmp_path, n_messages):
-    messages = plain.table(awkward_dir, "income_messages")[:n_messages]
-    log = stream_skip_failed_batch(spark, str(write_tables(tmp_path, income_messages=messages)))
-    expected = [
-        (partition, len(rows), rows[0]["log_offset"], rows[-1]["log_offset"], len(rows))
-        for partition, rows in plain.grouped(messages, lambda row: row["topic_partition"]).items()
-    ]
-    assert_same_rows(log.selectExpr(*log.columns[:4], "n_reported + n_skipped"), expected)
-    reported, skipped = log.agg(F.sum("n_reported"), F.sum("n_skipped")).first()
-    assert reported > 0
-    assert (skipped > 0) == (n_messages >= 3)
-
-
 def test_exports_are_loaded_once_however_old(spark, tmp_path):
     landing, output, progress = (tmp_path / name for name in ("landing", "output", "progress"))
     landing.mkdir()
