@@ -8,38 +8,43 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from primaledger import catalog
+from primaledger.operators.cleaning import clean_enriched, repair_cells
+from primaledger.operators.ranking import largest_first
+from primaledger.operators.summaries import count_by
 from primaledger.plans.jobs.basic import run_basic
 from primaledger.plans.jobs.enriched import DEFAULT_VIEW, run_enriched
 from primaledger.plans.jobs.publisher import publish_exports
+from primaledger.plans.quality.deliveries import quarantine
 from primaledger.plans.quality.export_files import audit_exports
+from primaledger.plans.upkeep.stored_ledger import load_records, merge_messages, stored_ledger
+from primaledger.plans.upkeep.stored_summary import fold_in, stored_summary
 from primaledger.schema import SPANISH_NAMES
 from primaledger.session import session_builder
-from primaledger.sources.csv import write_report
+from primaledger.sources.csv import read_by_header, read_by_position, write_report
+from primaledger.sources.messages import decode
 from primaledger.sources.parquet import replace_table
 from primaledger.sources.topics import topic_at
 from primaledger.sources.views import preview
+from primaledger.streaming import board, dead_letters, hourly, ingest, latest, replays, sliding
 from primaledger.streaming.batch_reports import report_batches
-from primaledger.streaming.board import keep_client_board
-from primaledger.streaming.dead_letters import divert_dead_letters
-from primaledger.streaming.hourly import report_hourly
-from primaledger.streaming.ingest import ingest_exports, ingest_messages
-from primaledger.streaming.latest import upsert_latest
-from primaledger.streaming.replays import drop_replays
 from primaledger.streaming.reports import LIVE_REPORTS, SqlReport
-from primaledger.streaming.sliding import slide_amounts
 
+# Each consumer's job, and the function that reads its table.
 _CONSUMERS = {
-    "client-board": keep_client_board,
-    "dead-letters": divert_dead_letters,
-    "distinct-records": drop_replays,
-    "enriched-records": ingest_messages,
-    "latest-records": upsert_latest,
-    "sliding-amounts": slide_amounts,
+    "client-board": (board.keep_client_board, board.read_board),
+    "dead-letters": (dead_letters.divert_dead_letters, dead_letters.read_dead_letters),
+    "distinct-records": (replays.drop_replays, replays.read_distinct_records),
+    "enriched-records": (ingest.ingest_messages, ingest.read_ingested_messages),
+    "latest-records": (latest.upsert_latest, latest.read_latest),
+    "sliding-amounts": (sliding.slide_amounts, sliding.read_windows),
     **{
-        f"hourly-{report.name.replace('_', '-')}": partial(report_hourly, report=report)
+        f"hourly-{report.name.replace('_', '-')}": (
+            partial(hourly.report_hourly, report=report),
+            partial(hourly.read_hourly, report=report),
+        )
         for report in LIVE_REPORTS
     },
 }
@@ -50,6 +55,9 @@ _ARGUMENTS = {
     "topic": {"type": topic_at, "help": "kafka://SERVERS/NAME, or a folder standing in for it"},
     "consumer": {"choices": list(_CONSUMERS), "help": "the table to keep up to date"},
     "data": {"help": "folder of the stored tables"},
+    "table": {"help": "folder of the table to keep up to date"},
+    "change": {"help": "a name for this change; one that the table already has is skipped"},
+    "--repair": {"action": "store_true", "help": "first repair cells whose meaning is plain"},
     "--follow": {"action": "store_true", "help": "wait for more input until interrupted"},
     "--spanish-names": {"action": "store_true", "help": "name the stored columns in Spanish"},
     "--csv-parts": {"action": "store_true", "help": "write the CSV as a folder of part files"},
@@ -80,6 +88,34 @@ def _audit(args: Namespace) -> None:
     write_report(audit_exports(_spark(), args.input), args.output)
 
 
+def _validate(args: Namespace) -> None:
+    """Split the exports' records into an accepted table and a quarantine table."""
+    cells = read_by_header(_spark(), args.input)
+    _, rejected = quarantine(repair_cells(cells) if args.repair else cells, args.output)
+    preview("Quarantined", count_by(rejected, ["reasons"]).orderBy(*largest_first("n", "reasons")))
+
+
+def _load(args: Namespace) -> None:
+    """Add the exports' records, typed but not cleaned, to a stored ledger."""
+    ledger = stored_ledger(_spark(), args.table)
+    load_records(ledger, read_by_position(_spark(), args.input), args.change)
+    _deliver("Ledger", ledger.read(), args)
+
+
+def _merge(args: Namespace) -> None:
+    """Merge the latest version of each of a topic's records into a stored ledger."""
+    ledger = stored_ledger(_spark(), args.table)
+    merge_messages(ledger, decode(args.topic.read(_spark())), args.change)
+    _deliver("Ledger", ledger.read(), args)
+
+
+def _refresh(args: Namespace) -> None:
+    """Fold the exports into a stored monthly summary."""
+    summary = stored_summary(_spark(), args.table)
+    fold_in(summary, clean_enriched(read_by_position(_spark(), args.input)), args.change)
+    _deliver("Monthly summary", summary.read().orderBy("year", "month"), args)
+
+
 def _publish(args: Namespace) -> None:
     """Send every record of the exports to a topic as a JSON message."""
     publish_exports(_spark(), args.input, args.topic)
@@ -94,18 +130,19 @@ def _stream(args: Namespace) -> None:
 
 def _consume(args: Namespace) -> None:
     """Keep a table up to date from a topic."""
-    _CONSUMERS[args.consumer](_spark(), args.topic, args.output, args.progress, _stop_event(args))
+    job, read_table = _CONSUMERS[args.consumer]
+    job(_spark(), args.topic, args.output, args.progress, _stop_event(args))
+    _deliver(args.consumer, read_table(_spark(), args.output), args)
 
 
 def _ingest(args: Namespace) -> None:
     """Clean each new export of a landing folder into a table, exactly once."""
-    ingest_exports(_spark(), args.input, args.output, args.progress, _stop_event(args))
+    ingest.ingest_exports(_spark(), args.input, args.output, args.progress, _stop_event(args))
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on the stored tables."""
-    result = catalog.queries()[args.name](_spark(), args.data)
-    preview(args.name, replace_table(result, args.save) if args.save else result)
+    _deliver(args.name, catalog.queries()[args.name](_spark(), args.data), args)
 
 
 def _list(_args: Namespace) -> None:
@@ -118,6 +155,10 @@ def _spark() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _deliver(title: str, result: DataFrame, args: Namespace) -> None:
+    preview(title, replace_table(result, args.save) if args.save else result)
+
+
 def _names(args: Namespace) -> dict[str, str]:
     return SPANISH_NAMES if args.spanish_names else {}
 
@@ -148,9 +189,13 @@ def build_parser() -> ArgumentParser:
     add("basic", _basic, "input", "output", "--csv-parts", "--spanish-names")
     add("enriched", _enriched, "input", "output", "--sql", "--view", "--spanish-names")
     add("audit", _audit, "input", "output")
+    add("validate", _validate, "input", "output", "--repair")
+    add("load", _load, "input", "table", "change", "--save")
+    add("merge", _merge, "topic", "table", "change", "--save")
+    add("refresh", _refresh, "input", "table", "change", "--save")
     add("publish", _publish, "input", "topic")
     add("stream", _stream, "topic", *folders, "--on-error", "--sql", "--view")
-    add("consume", _consume, "consumer", "topic", *folders)
+    add("consume", _consume, "consumer", "topic", *folders, "--save")
     add("ingest", _ingest, "input", *folders)
     add("query", _query, "name", "data", "--save")
     add("list", _list)

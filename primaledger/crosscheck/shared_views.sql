@@ -70,8 +70,8 @@ delivery_cells AS NOT MATERIALIZED (
         if(cell SIMILAR TO '[+-]?\d+', try_cast(cell AS BIGINT), NULL) AS as_integer,
         if(cell SIMILAR TO '\d{1,2}/\d{1,2}/\d{4}' AND cell NOT LIKE '%0000',
            try_strptime(cell, '%d/%m/%Y')::DATE, NULL) AS as_day,
-        if(cell SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *', try_cast(cell AS DOUBLE), NULL)
-            AS as_number,
+        if(cell SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *',
+           try_cast(cell AS DOUBLE), NULL) AS as_number,
         CASE WHEN column_name = 'income_id' THEN as_integer IS NULL
              WHEN column_name IN ('registered_on', 'issued_on') THEN as_day IS NULL
              WHEN column_name IN ('net_premium', 'expenses', 'amount') THEN as_number IS NULL
@@ -81,8 +81,8 @@ delivery_cells AS NOT MATERIALIZED (
 delivery AS NOT MATERIALIZED (
     SELECT *,
         if(length(registered_on) = 10, registered_day, NULL) AS registered_padded,
-        nullif(coalesce(try_cast(amount_number::VARCHAR AS DECIMAL(18, 2))::DOUBLE, amount_number), 0)
-            AS amount_rounded
+        nullif(coalesce(try_cast(amount_number::VARCHAR AS DECIMAL(18, 2))::DOUBLE,
+                        amount_number), 0) AS amount_rounded
     FROM income_text JOIN (
         SELECT row_no,
             max(as_day) FILTER (column_name = 'registered_on') AS registered_day,

@@ -20,12 +20,15 @@ def _misread(text: str) -> str:
 
 
 def _repairs() -> dict[str, str]:
-    """What each damaged letter looks like in upper case, longest first, and the letter it was."""
-    damaged = {form: "Ñ" for garbled in GARBLED_ENYE_FORMS for form in (garbled, _misread(garbled))}
-    for letter in _ACCENTED + _ACCENTED.lower():
-        damaged[_misread(letter)] = letter
-        damaged[unicodedata.normalize("NFD", letter)] = letter
-    return {form.upper(): damaged[form].upper() for form in sorted(damaged, key=len, reverse=True)}
+    """What each damaged letter looks like in upper case, and the letter it was, in working order.
+
+    Loose accents are joined to their letters first, since mis-decoded text may have them too.
+    """
+    joined = {unicodedata.normalize("NFD", letter): letter for letter in f"{_ACCENTED}ÃÂË"}
+    garbled = {form: "Ñ" for enye in GARBLED_ENYE_FORMS for form in (enye, _misread(enye))}
+    garbled |= {_misread(letter): letter for letter in _ACCENTED + _ACCENTED.lower()}
+    longest_first = sorted(garbled, key=len, reverse=True)
+    return joined | {form.upper(): garbled[form].upper() for form in longest_first}
 
 
 def tidy_name(name: Column) -> Column:

@@ -22,7 +22,7 @@ _DECORATED_ID = r"\A *+(?:ING-)?(\d++) *+\z"
 
 
 def repair_date(text: Column) -> Column:
-    """dd/mm/yyyy for a date that is unpadded, in ISO form, or has a short year, a time or spaces."""
+    """dd/mm/yyyy for a date that is unpadded, is ISO, or has a short year, a time or spaces."""
     repaired = F.trim(text)
     for pattern, replacement in _DATE_REWRITES.items():
         repaired = F.regexp_replace(repaired, pattern, replacement)

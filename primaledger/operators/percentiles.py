@@ -4,43 +4,88 @@ Spark's own `percentile` holds all distinct values of a group in one task's memo
 are counted, ranked across many tasks, and the percentiles picked out by an ordinary aggregation.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from primaledger.operators.joins import lookup
 from primaledger.operators.running import with_running_totals
+from primaledger.workspace import materialize
+
+# A band is about 0.8% wide, so all doubles together fall into fewer than 200,000.
+_BANDS_PER_LOG_UNIT = 128
 
 
 def distribution(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
     """One row per group and `value`, null included, with its `frequency` and its rank.
 
-    `running_values` counts the group's non-null values up to this one, `overall_values` all.
+    `running_values` counts the group's non-null values up to this one, `overall_values` all. This
+    shuffles every distinct value, which suits columns with many ties, such as numbers of days.
     """
-    counts = rows.groupBy(*within, F.col(column).alias("value")).agg(
-        F.count("*").alias("frequency")
-    )
-    non_null = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
-    return with_running_totals(counts, ["value"], {"values": non_null}, within)
+    return _ranked(_frequencies(rows, column, within), within)
 
 
 def percentile(fraction: float) -> Column:
     """An aggregate over a `distribution`: the linearly interpolated percentile of the group."""
 
-    def position(values: Column) -> Column:
-        return (values - 1) * fraction
-
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("running_values") > index, F.col("value")))
 
-    wanted = position(F.col("overall_values"))
-    below, above = value_at(F.floor(wanted)), value_at(F.ceil(wanted))
-    return below + (above - below) * (position(F.max("overall_values")) % 1)
+    below, above = map(value_at, _indexes_around(fraction))
+    return below + (above - below) * ((F.max("overall_values") - 1) * fraction % 1)
 
 
 def exact_percentiles(
     rows: DataFrame, column: str, fractions: Mapping[str, float], within: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group, with a column for each named fraction; null without values."""
+    """One row per group, with a column for each named fraction; null without values.
+
+    A first pass counts the values in narrow bands. The second ranks single values only in the bands
+    that hold a percentile, so the other values, usually nearly all, are never shuffled.
+    """
+    value, keys = F.col("value"), [*within, "_band"]
+    band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    values = rows.select(*within, F.col(column).alias("value")).withColumn("_band", band)
+    bands = _count_bands(values, fractions.values(), within)
+
+    needed = bands.where("_needed").select(*keys, "_needed")
+    in_detail = _frequencies(lookup(values, needed, keys).where("_needed"), "value", within)
+    # Any other band only has to take up its ranks, so its least value can stand for all.
+    in_outline = bands.where(~F.col("_needed")).select(in_detail.columns)
     picks = [percentile(fraction).alias(name) for name, fraction in fractions.items()]
-    return distribution(rows, column, within).groupBy(*within).agg(*picks)
+    return _ranked(in_detail.union(in_outline), within).groupBy(*within).agg(*picks)
+
+
+def _frequencies(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*within, F.col(column).alias("value")).agg(F.count("*").alias("frequency"))
+
+
+def _non_null_frequency() -> Column:
+    return F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
+
+
+def _ranked(frequencies: DataFrame, within: Sequence[str]) -> DataFrame:
+    return with_running_totals(frequencies, ["value"], {"values": _non_null_frequency()}, within)
+
+
+def _indexes_around(fraction: float) -> tuple[Column, Column]:
+    """The zero-based ranks of the two values between which a percentile lies."""
+    position = (F.col("overall_values") - 1) * fraction
+    return F.floor(position), F.ceil(position)
+
+
+def _count_bands(
+    values: DataFrame, fractions: Collection[float], within: Sequence[str]
+) -> DataFrame:
+    """Each band's `frequency` and least `value`, and whether a percentile makes it `_needed`."""
+    group, own = Window.partitionBy(*within), _non_null_frequency()
+    running = F.sum(own).over(group.orderBy("_band"))
+    indexes = F.array([index for fraction in fractions for index in _indexes_around(fraction)])
+    through = F.col("running_values")
+    return materialize(
+        values.groupBy(*within, "_band")
+        .agg(F.count("*").alias("frequency"), F.min("value").alias("value"))
+        .withColumns({"running_values": running, "overall_values": F.sum(own).over(group)})
+        .withColumn("_needed", F.exists(indexes, lambda at: at.between(through - own, through - 1)))
+    )

@@ -9,8 +9,7 @@ from primaledger.functions.dates import parse_send_time
 from primaledger.functions.numbers import parse_integer
 from primaledger.schema import POSITION_COLUMNS, RECORD_COLUMNS
 
-IDS_PER_RANGE = 2**20
-ID_PARTS = 4096
+IDS_PER_PART = 2**20
 
 
 def keep_greatest(
@@ -50,5 +49,4 @@ def id_part() -> Column:
     Neighbouring ids share a part. Ids are handed out in order and changes are mostly to recent
     records, so a merge rewrites few parts.
     """
-    id_range = F.floor(F.col("income_id") / IDS_PER_RANGE)
-    return F.coalesce(F.pmod(id_range, F.lit(ID_PARTS)), F.lit(-1))
+    return F.coalesce(F.floor(F.col("income_id") / IDS_PER_PART), F.lit(-1))

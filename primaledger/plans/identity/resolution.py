@@ -129,7 +129,8 @@ def _typo_links(names: DataFrame, holdings: DataFrame) -> DataFrame:
     evidence = same_policy.select("a", F.lit(True).alias("same_policy"), "strength", "b").union(
         candidates.where("misspelt").select("a", F.lit(False), "strength", "b")
     )
-    return evidence.groupBy("a").agg(F.max(F.struct("same_policy", "strength", "b"))["b"].alias("b"))
+    likeliest = F.max(F.struct("same_policy", "strength", "b"))["b"]
+    return evidence.groupBy("a").agg(likeliest.alias("b"))
 
 
 def resolve_client_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from primaledger.sources.tables import read_ledger
 from primaledger.sources.views import preview
 from primaledger.workspace import materialize
 
-# An insurer with fewer train rows of a tariff than this takes the tariff's factor over all insurers.
+# An insurer with fewer train rows of a tariff takes the tariff's factor over all insurers.
 MIN_SEGMENT_ROWS = 5
 # Amounts are rounded to cents, which blurs the factor in the decimals after these.
 _FACTOR_DECIMALS = 6
@@ -45,12 +45,13 @@ def estimate_amounts(ledger: DataFrame, test_year: int = TEST_YEAR) -> DataFrame
     overall = general.pop(None, 1.0)
     by_tariff = [F.when(F.col("tariff") == tariff, factor) for tariff, factor in general.items()]
     by_insurer = factors.where(F.isnotnull("insurer") & (F.col("n") >= MIN_SEGMENT_ROWS))
+    factor = F.coalesce("factor", *by_tariff, F.lit(overall))
     return lookup(rows, by_insurer, ["insurer", "tariff"]).select(
         "income_id",
         "net_premium",
         "amount",
         "split",
-        (F.col("base") * F.coalesce("factor", *by_tariff, F.lit(overall))).alias("predicted_amount"),
+        (F.col("base") * factor).alias("predicted_amount"),
         (F.col("base") * overall).alias("baseline_amount"),
     )
 

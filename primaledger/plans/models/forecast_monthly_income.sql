@@ -8,7 +8,8 @@ WITH active AS (
 history AS (
     SELECT grid.insurer, grid.t, coalesce(total, 0) AS y,
         avg(grid.t) OVER same_month AS mean_t, avg(coalesce(total, 0)) OVER same_month AS mean_y
-    FROM (SELECT insurer, unnest(range(72)) AS t FROM active GROUP BY insurer HAVING count(*) >= 12) grid
+    FROM (SELECT insurer, unnest(range(72)) AS t
+          FROM active GROUP BY insurer HAVING count(*) >= 12) grid
     LEFT JOIN active ON active.insurer IS NOT DISTINCT FROM grid.insurer AND active.t = grid.t
     WINDOW same_month AS (PARTITION BY grid.insurer, grid.t % 12)
 ),

@@ -2,8 +2,8 @@
 
 Clients keep their habits, advisors steer their clients, and large premiums get financed. For every
 value of each of these clues the model learns the commonest method and how far to trust it; a record
-gets the method of its most trustworthy clue. Trust is the method's share of the value's rows, shrunk
-towards chance the more, the fewer rows there are and the less the clue tells in general.
+gets the method of its most trustworthy clue. Trust is the method's share of the value's rows,
+shrunk towards chance the more, the fewer rows there are and the less the clue tells in general.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -31,19 +31,20 @@ def audit_refunds(premiums: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_traceable = has_policy() & F.col("issued_on").isNotNull()
-    history = _charges_before_refunds(where_cleaned(premiums, is_traceable))
+    history = _charges_before_refunds(where_cleaned(premiums, is_traceable), refunds)
     return lookup(refunds, history, [*POLICY, "issued_on"]).withColumn(
         "status", F.when(is_traceable, traced_status).otherwise("untraceable")
     )
 
 
-def _charges_before_refunds(premiums: DataFrame) -> DataFrame:
+def _charges_before_refunds(premiums: DataFrame, refunds: DataFrame) -> DataFrame:
     """The windows run over a policy's days, which the calendar bounds, rather than its records."""
     premium = F.col("net_premium")
     days = (
         premiums.withColumn("charge", F.when(premium > 0, premium))
         .groupBy(*POLICY, "issued_on")
         .agg(money_sum("charge").alias("charge"), F.some(premium < 0).alias("has_refund"))
+        .join(refunds.select(*POLICY).distinct(), list(POLICY))
     )
     timeline = Window.partitionBy(*POLICY).orderBy("day")
     charged_on = F.when(F.col("charge").isNotNull(), F.col("issued_on"))

@@ -97,5 +97,5 @@ def duplicate_income_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's amounts far outside their insurer's usual range, as with a lost decimal point."""
+    """Ledger amounts far outside their insurer's usual range, as with a lost decimal point."""
     return find_outliers(clean_enriched(read_ledger(spark, data_dir)))

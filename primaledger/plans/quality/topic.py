@@ -77,10 +77,11 @@ def message_delays(messages: DataFrame, late_after_seconds: float = 600) -> Data
             F.count(sent_at).alias("n_timed"),
             F.count_if(delay > late_after_seconds).alias("n_late"),
             F.count_if(sent_at < F.col("earlier_maximum")).alias("n_out_of_order"),
+            F.max(delay).alias("max_delay"),
         )
     )
-    delays = exact_percentiles(timings, "delay", {"median_delay": 0.5, "max_delay": 1.0}, keys)
-    return counts.join(delays, keys)
+    medians = exact_percentiles(timings, "delay", {"median_delay": 0.5}, keys)
+    return counts.join(medians, keys).select(*counts.columns[:-1], "median_delay", "max_delay")
 
 
 def reconcile_messages_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ cells AS (
     FROM numeric_columns UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT column_name,
-        if(cell SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *', try_cast(cell AS DOUBLE), NULL),
+        if(cell SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *',
+           try_cast(cell AS DOUBLE), NULL),
         NULL, cell
     FROM text_columns UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )

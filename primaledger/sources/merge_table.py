@@ -10,6 +10,7 @@ There must be one writer at a time, and a reader must finish before the second m
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -20,6 +21,10 @@ from pyspark.sql.types import StructType
 from primaledger import filesystem
 from primaledger.sources.parquet import no_rows
 
+logger = logging.getLogger(__name__)
+
+MAX_PARTS = 4096
+
 # Takes the stored rows of the touched parts and the changes; returns those parts' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -33,7 +38,10 @@ class _Manifest:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """`part` says where a row belongs: a non-null integer with a bounded number of values."""
+    """Rows with the same `part`, a non-null integer, are stored and rewritten together.
+
+    Values that are equal modulo `MAX_PARTS` share a part, which bounds the size of the manifest.
+    """
 
     spark: SparkSession
     path: str
@@ -53,8 +61,9 @@ class MergeTable:
         """
         manifest = self._load_manifest()
         if manifest.last_sequence_of_source.get(source, -1) >= sequence:
+            logger.info("%s already has change %d of %r", self.path, sequence, source)
             return False
-        touched = [str(row[0]) for row in changes.select(self.part).distinct().collect()]
+        touched = [str(row[0]) for row in changes.select(self._part_number).distinct().collect()]
         spare_slots = {part: 1 - manifest.slot_of_part.get(part, 1) for part in touched}
         if touched:
             self._write_parts(combine(self._read_parts(manifest, touched), changes), spare_slots)
@@ -65,6 +74,10 @@ class MergeTable:
         filesystem.write_text(self.spark, path, json.dumps(asdict(manifest)))
         return True
 
+    @property
+    def _part_number(self) -> Column:
+        return F.pmod(self.part, F.lit(MAX_PARTS)).alias("part")
+
     def _manifest_path(self, slot: int) -> str:
         return f"{self.path}/_manifest-{slot}.json"
 
@@ -82,7 +95,7 @@ class MergeTable:
 
     def _write_parts(self, rows: DataFrame, slot_of_part: dict[str, int]) -> None:
         in_second_slot = [int(part) for part, slot in slot_of_part.items() if slot == 1]
-        placed = rows.select(*self.schema.names, self.part.alias("part")).withColumn(
+        placed = rows.select(*self.schema.names, self._part_number).withColumn(
             "slot", F.col("part").isin(in_second_slot).cast("int")
         )
         # Rebalancing gives a small part one file and splits a large one among tasks.

@@ -26,6 +26,9 @@ class Topic(Protocol):
     def send(self, messages: DataFrame) -> None:
         """Append the `payload` of every row, in no particular order."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The envelopes that the topic holds now."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The envelopes as a stream, from the earliest one."""
 
@@ -113,6 +116,10 @@ class KafkaTopic:
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").options(**self.write_options).save()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The envelopes that the topic holds now."""
+        return kafka_envelopes(spark.read.format("kafka").options(**self.read_options).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The envelopes as a stream, from the earliest offset on the first start."""
         return kafka_envelopes(spark.readStream.format("kafka").options(**self.read_options).load())

@@ -2,6 +2,6 @@
 
 Each job takes a progress folder. Started again with the same progress and output folders, it goes
 on where it stopped and neither loses nor repeats a message; an output folder therefore belongs to
-one progress folder. Without a `stop` event a job ends once it has caught up; with one, it follows
-its source until the event is set.
+one progress folder, and a job refuses it with any other. Without a `stop` event a job ends once it
+has caught up; with one, it follows its source until the event is set.
 """

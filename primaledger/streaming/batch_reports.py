@@ -79,7 +79,8 @@ def report_batches(
             after_batch(entry)
 
     fields = {field for report in reports for field in report.fields}
-    run_batches(decode(topic.stream(spark), fields).drop("payload"), handle, progress_dir, stop)
+    messages = decode(topic.stream(spark), fields).drop("payload")
+    run_batches(messages, handle, output_dir, progress_dir, stop)
 
 
 def _deliver(

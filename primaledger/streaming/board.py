@@ -42,7 +42,7 @@ def keep_client_board(
         table.merge(spark.createDataFrame(best), lambda _old, new: new, "stream", batch_id)
 
     with state_on_disk(spark):
-        run_batches(totals, handle, progress_dir, stop, output_mode="complete")
+        run_batches(totals, handle, output_dir, progress_dir, stop, output_mode="complete")
 
 
 def read_board(spark: SparkSession, output_dir: str) -> DataFrame:

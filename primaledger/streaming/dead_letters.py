@@ -46,10 +46,11 @@ def divert_dead_letters(
             rejected = batch.where(~usable).select(_DEAD_LETTER_SCHEMA.names)
             append_batch(rejected, f"{output_dir}/dead_letters", batch_id)
 
-    run_batches(judged, handle, progress_dir, stop)
+    run_batches(judged, handle, output_dir, progress_dir, stop)
 
 
 def read_dead_letters(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The messages that `divert_dead_letters` has rejected."""
     letters = read_table(spark, f"{output_dir}/dead_letters", _DEAD_LETTER_SCHEMA)
     return letters.select("topic_partition", "log_offset", "arrived_at", "reason", "payload")
 

@@ -38,8 +38,8 @@ def report_hourly(
     *,
     report: Report,
 ) -> None:
-    """Keep `report` for every hour in the `hourly_table` at `output_dir`."""
-    table = hourly_table(spark, output_dir, report)
+    """Keep `report` for every hour up to date at `output_dir`, for `read_hourly` to read."""
+    table = _table(spark, output_dir, report)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _ranked(report, report.add_up(stored.drop("place").unionByName(changes), _HOUR))
@@ -47,11 +47,16 @@ def report_hourly(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, _per_hour(report, batch), combine, batch_id)
 
-    run_batches(decode(topic.stream(spark), report.fields), handle, progress_dir, stop)
+    messages = decode(topic.stream(spark), report.fields)
+    run_batches(messages, handle, output_dir, progress_dir, stop)
 
 
-def hourly_table(spark: SparkSession, output_dir: str, report: Report) -> MergeTable:
+def read_hourly(spark: SparkSession, output_dir: str, report: Report) -> DataFrame:
     """The report's rows with their `hour_start`, and their `place` in that hour if it ranks."""
+    return _table(spark, output_dir, report).read()
+
+
+def _table(spark: SparkSession, output_dir: str, report: Report) -> MergeTable:
     schema = _ranked(report, _per_hour(report, no_rows(spark, DECODED_SCHEMA))).schema
     return MergeTable(spark, output_dir, schema, F.unix_date(F.col("hour_start").cast("date")))
 
@@ -67,7 +72,7 @@ def _ranked(report: Report, rows: DataFrame) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     output_dir, progress_dir = working_folders(spark, f"hourly-{report.name}")
     report_hourly(spark, archived_topic(data_dir), output_dir, progress_dir, report=report)
-    return hourly_table(spark, output_dir, report).read()
+    return read_hourly(spark, output_dir, report)
 
 
 def stream_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,11 @@ def _append_by_quarter(
     records: DataFrame, output_dir: str, progress_dir: str, stop: Event | None
 ) -> None:
     writer = clean_enriched(records).writeStream.format("parquet").partitionBy("quarter")
-    run(writer.option("path", output_dir), progress_dir, stop)
+    run(records.sparkSession, writer.option("path", output_dir), output_dir, progress_dir, stop)
 
 
 def read_ingested_messages(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records that `ingest_messages` has stored."""
     return read_table(spark, output_dir, _FROM_TOPIC)
 
 

@@ -29,7 +29,7 @@ def upsert_latest(
 
     Stored and new versions compete by send time, so a late message never undoes a newer one.
     """
-    table = latest_table(spark, output_dir)
+    table = _table(spark, output_dir)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(changes))
@@ -37,11 +37,16 @@ def upsert_latest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch, combine, batch_id)
 
-    run_batches(record_versions(decode(topic.stream(spark))), handle, progress_dir, stop)
+    versions = record_versions(decode(topic.stream(spark)))
+    run_batches(versions, handle, output_dir, progress_dir, stop)
 
 
-def latest_table(spark: SparkSession, output_dir: str) -> MergeTable:
+def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per id, with the send time and position of the message it came from."""
+    return _table(spark, output_dir).read()
+
+
+def _table(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, output_dir, _SCHEMA, id_part())
 
 
@@ -49,4 +54,4 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every record in the archived topic."""
     output_dir, progress_dir = working_folders(spark, "latest-records")
     upsert_latest(spark, archived_topic(data_dir), output_dir, progress_dir)
-    return latest_table(spark, output_dir).read()
+    return read_latest(spark, output_dir)

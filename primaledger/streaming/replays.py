@@ -41,10 +41,11 @@ def drop_replays(
         append_batch(batch, output_dir, batch_id)
 
     with state_on_disk(spark):
-        run_batches(new_records, handle, progress_dir, stop, output_mode="update")
+        run_batches(new_records, handle, output_dir, progress_dir, stop, output_mode="update")
 
 
 def read_distinct_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records that `drop_replays` has passed on."""
     return read_table(spark, output_dir, _RECORD_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """Starting and stopping streams, and writing micro-batches so that a replay does no harm."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Event
@@ -7,10 +8,12 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from primaledger import filesystem
 from primaledger.sources.merge_table import Combine, MergeTable
 from primaledger.workspace import new_folder, persisted
 
 _POLL_SECONDS = 0.5
+_PAIRING_FILE = "_stream_id"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,8 +22,15 @@ _STATE_ON_DISK = {
 }
 
 
-def run(writer: DataStreamWriter, progress_dir: str, stop: Event | None = None) -> None:
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output_dir: str,
+    progress_dir: str,
+    stop: Event | None = None,
+) -> None:
     """Run a stream until it has caught up, or until `stop` is set. Its failure is raised here."""
+    _pair(spark, output_dir, progress_dir)
     if stop is None:
         writer = writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", progress_dir).start()
@@ -36,12 +46,29 @@ def run(writer: DataStreamWriter, progress_dir: str, stop: Event | None = None)
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    output_dir: str,
     progress_dir: str,
     stop: Event | None = None,
     output_mode: str = "append",
 ) -> None:
     """Call `handle` with every micro-batch and its id; after a crash, the last one comes again."""
-    run(stream.writeStream.outputMode(output_mode).foreachBatch(handle), progress_dir, stop)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    run(stream.sparkSession, writer, output_dir, progress_dir, stop)
+
+
+def _pair(spark: SparkSession, output_dir: str, progress_dir: str) -> None:
+    """Refuse an output folder that was filled under other progress.
+
+    New progress numbers its batches from 0 again, and they would pass for replays of the old ones.
+    """
+    paths = [f"{folder}/{_PAIRING_FILE}" for folder in (progress_dir, output_dir)]
+    of_progress, of_output = (filesystem.read_text(spark, path) for path in paths)
+    if of_output is None:
+        token = of_progress or uuid.uuid4().hex
+        for path in paths:
+            filesystem.write_text(spark, path, token)
+    elif of_output != of_progress:
+        raise ValueError(f"{output_dir} belongs to another progress folder than {progress_dir}")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -50,8 +50,8 @@ def slide_amounts(
     *,
     windows: Windows = Windows(),
 ) -> None:
-    """Keep the `windows_table` up to date; late and untimed messages go to `set_aside`."""
-    table = windows_table(spark, output_dir)
+    """Keep the table of `read_windows` up to date; late and untimed messages go to `set_aside`."""
+    table = _table(spark, output_dir)
     delay = seconds_between(F.col("sent_at"), F.col("arrived_at"))
     reason = F.when(F.col("sent_at").isNull(), "untimed").when(
         delay > windows.allowed_delay * 60, "late"
@@ -73,11 +73,15 @@ def slide_amounts(
             append_batch(set_aside, f"{output_dir}/set_aside", batch_id)
             merge_batch(table, _contributions(batch.where(on_time), windows), combine, batch_id)
 
-    run_batches(messages, handle, progress_dir, stop)
+    run_batches(messages, handle, output_dir, progress_dir, stop)
 
 
-def windows_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    """Messages and amounts per `window_start` and insurer, stored by day."""
+def read_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Messages and amounts per `window_start` and insurer."""
+    return _table(spark, output_dir).read()
+
+
+def _table(spark: SparkSession, output_dir: str) -> MergeTable:
     day = F.unix_date(F.col("window_start").cast("date"))
     return MergeTable(spark, f"{output_dir}/windows", StructType.fromDDL(_COLUMNS), day)
 
@@ -97,4 +101,4 @@ def stream_sliding_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and amount per insurer in one-hour windows that start every quarter of an hour."""
     output_dir, progress_dir = working_folders(spark, "sliding")
     slide_amounts(spark, archived_topic(data_dir), output_dir, progress_dir)
-    return windows_table(spark, output_dir).read().select(*_KEYS, "n", "total")
+    return read_windows(spark, output_dir).select(*_KEYS, "n", "total")

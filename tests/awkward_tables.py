@@ -34,11 +34,18 @@ ODD_DATES = [
     *("2024-03-05", " 05/03/2024", "05/03/2024\n", "05/03/2024 0:00", "005/3/2024", "٠٥/٠٣/٢٠٢٤"),
     *("01/01/0000", "01/01/0999", "10/10/1582", "31/12/9999", "00/01/2024", "01/13/2024"),
 ]
-ODD_NUMBERS = [None, "", " ", "N/A", "12,50", "$ 5", " 7.5 ", "+.5", "5.", "1.2E+06", "-", "0", "1e"]
+ODD_NUMBERS = [
+    *(None, "", " ", "N/A", "12,50", "$ 5"),
+    *(" 7.5 ", "+.5", "5.", "1.2E+06", "-", "0", "1e"),
+]
 ODD_IDS = [None, "", " 7", "7 ", "+7", "-7", "007", "7.0", "ING-7", str(2**63 - 1), str(2**63)]
 ODD_AMOUNTS = [None, 0.0, -0.0, 0.004, -0.004, 0.005, 1.005, -2.675, 0.1, 0.2, 0.3, 9e8, -100.0]
+ODD_POLICIES = [None, "", "0", "S/N", "PENDIENTE"]
 NOT_FINITE = [math.nan, math.inf, -math.inf]
-INSURERS = [None, "", "®", "ANDINA", "ANDINA", "ANDINA®", "andina", "ANDINA ", "BOREAL, S.A.", "CENIT"]
+INSURERS = [
+    *(None, "", "®"),
+    *("ANDINA", "ANDINA", "ANDINA®", "andina", "ANDINA ", "BOREAL, S.A.", "CENIT"),
+]
 METHODS = [None, "", " ", "EFECTIVO", "credito", "CRÉDITO", "A CREDITO", "NO_ESPECIFICADO", '"X"']
 ADVISORS = [None, "", "ASESOR A", "ASESOR A", "Asesor A", "ASESOR\r\nB", "\\N", "#C", "😀", "ﬁ"]
 CLIENTS = [
@@ -79,13 +86,14 @@ def _record(rng: random.Random) -> dict:
         return _sometimes(rng, ODD_DATES, usual)
 
     def money() -> float | None:
-        return _sometimes(rng, ODD_AMOUNTS, rng.choice([100.0, 250.5, rng.randint(1, 10**6) / 1000]))
+        usual = rng.choice([100.0, 250.5, rng.randint(1, 10**6) / 1000])
+        return _sometimes(rng, ODD_AMOUNTS, usual)
 
     return {
         "income_id": _sometimes(rng, [None, 7, -7, 2**40, 2**63 - 1], rng.randint(1, 400)),
         "registered_on": day(),
         "insurer": rng.choice(INSURERS),
-        "policy_no": _sometimes(rng, [None, "", "0", "S/N", "PENDIENTE"], f"{rng.randint(1, 900):04}"),
+        "policy_no": _sometimes(rng, ODD_POLICIES, f"{rng.randint(1, 900):04}"),
         "issued_on": day(),
         "advisor": rng.choice(ADVISORS),
         "client": rng.choice(CLIENTS),

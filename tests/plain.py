@@ -115,7 +115,8 @@ def _cells_without_escape(line: str) -> list[str]:
 
 
 def by_position(content: bytes, doubled_quotes: bool) -> list[dict]:
-    lines = [line for line in re.split("\r\n|\n|\r", content.decode("latin-1")) if line.strip(" \t")]
+    text = content.decode("latin-1")
+    lines = [line for line in re.split("\r\n|\n|\r", text) if line.strip(" \t")]
     records = []
     for line in lines[1:]:
         cells = next(csv.reader([line])) if doubled_quotes else _cells_without_escape(line)

@@ -23,7 +23,8 @@ def test_distinct_clients(spark, data_dir, records):
         return row["insurer"], f"{day.year:04}" if day else "undated"
 
     named = [row for row in records if row["client"]]
-    groups = plain.grouped(named, own_period) | plain.grouped(named, lambda r: (r["insurer"], "all"))
+    groups = plain.grouped(named, own_period)
+    groups |= plain.grouped(named, lambda row: (row["insurer"], "all"))
     found = estimates.approx_distinct_clients(spark, str(data_dir)).collect()
     assert len(found) == len(groups)
     for insurer, period, n, estimate in found:

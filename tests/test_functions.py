@@ -2,6 +2,7 @@
 
 import math
 import random
+import unicodedata
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -148,6 +149,8 @@ def test_tidy_names(check):
         correct.title(),
         correct.encode().decode("latin-1"),
         correct.encode().decode("latin-1").title(),
+        f"{correct}®".encode().decode("latin-1"),
+        unicodedata.normalize("NFD", correct.encode().decode("latin-1")),
         "AGÜERO MUÑOZ,  S.A. 🚗",
         f"\t{correct}\nSEDE PRINCIPAL",
         *(correct.replace("Ñ", form) for form in GARBLED),

@@ -1,4 +1,4 @@
-"""The command line's jobs, end to end, on one small export whose answers were worked out by hand."""
+"""The command line's jobs, end to end, on one small export with answers worked out by hand."""
 
 import re
 from datetime import date
@@ -122,7 +122,8 @@ def test_outputs_under_spanish_names(spark, landing, out, capsys):
     question = "SELECT sum(Monto_Poliza) AS spring FROM polizas WHERE Trimestre = 2"
     main(["enriched", landing, str(out), "--spanish-names", "--view", "polizas", "--sql", question])
     assert (out / "records" / "Trimestre=1").is_dir()
-    assert csv_lines(out / "monthly_summary")[0] == "Año,Mes,Total_Polizas,Monto_Total,Promedio_Monto"
+    header = csv_lines(out / "monthly_summary")[0]
+    assert header == "Año,Mes,Total_Polizas,Monto_Total,Promedio_Monto"
     assert re.search(r"\|spring\|\n.*\n\|50.5 *\|", capsys.readouterr().out)
 
 
@@ -163,6 +164,31 @@ def test_audit_and_ingest(spark, landing, out):
     assert rows_of(loaded.groupBy("source_file").count()) == [("oficina 1.csv", 8)]
 
 
+def test_validation_with_and_without_repairs(spark, landing, out):
+    by_hand = "Monto_Poliza,ID_Ingreso,Fecha_Registro\n$ 1.200,ING-9,2024-03-05\n"
+    Path(landing, "oficina 2.csv").write_text(by_hand, "latin-1")
+    for options, rejected in (([], [("6",), ("ING-9",)]), (["--repair"], [("6",)])):
+        main(["validate", landing, str(out), *options])
+        assert_same_rows(spark.read.parquet(str(out / "quarantine")).select("income_id"), rejected)
+    repaired = spark.read.parquet(str(out / "accepted")).where("income_id = 9").first()
+    assert (repaired.amount, repaired.registered_on) == (1200.0, date(2024, 3, 5))
+
+
+def test_ledger_and_summary_are_kept_up_to_date(spark, landing, out, tmp_path):
+    amendments, topic, saved = tmp_path / "amendments", str(tmp_path / "topic"), str(out / "saved")
+    amendments.mkdir()
+    (amendments / "a.csv").write_text("ID_Ingreso,Monto_Poliza\n1,111\n9,999\n")
+    main(["publish", str(amendments), topic])
+    main(["load", landing, str(out / "ledger"), "opening"])
+    main(["merge", topic, str(out / "ledger"), "monday", "--save", saved])
+    actions = spark.read.parquet(saved).groupBy("action").agg(F.count("*"), F.max("amount"))
+    assert_same_rows(actions, [("kept", 7, 400.0), ("updated", 1, 111.0), ("inserted", 1, 999.0)])
+
+    for change in ("january", "january", "february"):
+        main(["refresh", landing, str(out / "summary"), change, "--save", saved])
+    assert spark.read.parquet(saved).agg(F.sum("n")).first()[0] == 16
+
+
 def test_queries_can_be_listed_and_saved(spark, sample_dir, out, capsys):
     main(["list"])
     assert re.search(r"^top_clients +The ledger's ten", capsys.readouterr().out, re.MULTILINE)

@@ -60,6 +60,9 @@ def test_percentiles_are_exact(spark):
         "spread": [rng.gauss(0, 1) for _ in range(501)],
         "ties": [float(rng.randint(0, 3)) for _ in range(200)],
         "pair": [1.0, 2.0],
+        "one band": [1e6 + rng.random() for _ in range(300)],
+        "full bands": [rng.lognormvariate(10, 0.05) for _ in range(2000)],
+        "around zero": [0.0, -0.0, *(rng.gauss(0, 0.01) for _ in range(300))],
         None: [5.0],
     }
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "greatest": 1.0}

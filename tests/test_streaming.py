@@ -73,13 +73,8 @@ def feed(spark, awkward_dir, tmp_path) -> Feed:
     return Feed(spark, awkward_dir, tmp_path)
 
 
-def reader_of(open_table):
-    return lambda spark, path: open_table(spark, path).read()
-
-
 def hourly_job(report: reports.Report) -> tuple:
-    open_table = partial(hourly.hourly_table, report=report)
-    return partial(hourly.report_hourly, report=report), reader_of(open_table)
+    return partial(hourly.report_hourly, report=report), partial(hourly.read_hourly, report=report)
 
 
 JOBS = {
@@ -88,10 +83,10 @@ JOBS = {
     "stream_insurer_amounts": hourly_job(reports.INSURER_AMOUNTS),
     "stream_amount_stats": hourly_job(reports.AMOUNT_STATS),
     "stream_top_clients": (board.keep_client_board, board.read_board),
-    "stream_sliding_amounts": (sliding.slide_amounts, reader_of(sliding.windows_table)),
+    "stream_sliding_amounts": (sliding.slide_amounts, sliding.read_windows),
     "stream_dead_letters": (dead_letters.divert_dead_letters, dead_letters.read_dead_letters),
     "stream_dedupe_replays": (replays.drop_replays, replays.read_distinct_records),
-    "stream_upsert_latest": (latest.upsert_latest, reader_of(latest.latest_table)),
+    "stream_upsert_latest": (latest.upsert_latest, latest.read_latest),
     "stream_enrich_to_partitions": (ingest.ingest_messages, ingest.read_ingested_messages),
 }
 
@@ -115,7 +110,7 @@ def test_every_message_is_accepted_or_a_dead_letter(spark, feed):
 
 def test_every_message_is_in_its_windows_or_set_aside(spark, feed):
     feed.run_with_interruptions(partial(sliding.slide_amounts, windows=sliding.Windows(30, 10, 1)))
-    counted = sliding.windows_table(spark, feed.output).read().agg(F.sum("n")).first()[0]
+    counted = sliding.read_windows(spark, feed.output).agg(F.sum("n")).first()[0]
     reasons = spark.read.parquet(f"{feed.output}/set_aside").groupBy("reason")
     set_aside = dict(reasons.count().collect())
     assert set(set_aside) == {"late", "untimed"}
@@ -140,6 +135,13 @@ def test_replays_are_compared_by_value(spark, feed):
     assert_same_rows(records.select("amount"), [(0.0,), (1.5,), (2.0,)])
 
 
+def test_an_output_folder_is_refused_with_other_progress(spark, feed):
+    feed.send(feed.waves[0])
+    latest.upsert_latest(*feed.arguments)
+    with pytest.raises(ValueError, match="another progress folder"):
+        latest.upsert_latest(spark, feed.topic, feed.output, str(feed.folder / "new progress"))
+
+
 def test_windows_must_tile_the_day():
     with pytest.raises(ValueError):
         sliding.Windows(length=70, slide=35)
