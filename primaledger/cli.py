@@ -31,6 +31,7 @@ from primaledger.sources.views import preview
 from primaledger.streaming import board, dead_letters, hourly, ingest, latest, replays, sliding
 from primaledger.streaming.batch_reports import report_batches
 from primaledger.streaming.reports import LIVE_REPORTS, SqlReport
+from primaledger.workspace import tidy_up
 
 # Each consumer's job, and the function that reads its table.
 _CONSUMERS = {
@@ -206,4 +207,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("primaledger").setLevel(logging.INFO)
-    args.run(args)
+    with tidy_up():
+        args.run(args)

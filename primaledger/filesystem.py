@@ -101,13 +101,16 @@ def concatenate(spark: SparkSession, path: str, prefix: str) -> None:
         filesystem.concat(location, _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, some))
 
 
+def unused_path(parent: str, label: str) -> str:
+    return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
-    """Make a new folder next to a path, hidden from table scans, and remove it after the block."""
-    folder = posixpath.join(posixpath.dirname(beside), f"_staging-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new name within `parent`. What the block writes under that name is removed after it."""
+    folder = unused_path(parent, label)
     try:
         yield folder
     finally:
+        filesystem, location = _locate(spark, folder)
         filesystem.delete(location, True)

@@ -1,5 +1,6 @@
 """Reading the branch offices' CSV exports, and writing tables and reports as CSV."""
 
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from primaledger.sources.raw_files import join_parts
 
 EXPORT_ENCODING = "ISO-8859-1"
 _STANDARD_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Left to its default, the second option makes the reader drop NULs from cells that hold a quote.
+_READ_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A file stream ignores files much older than the newest one, but a late export must still load.
 _ANY_FILE_AGE = "36500d"
 # Spark reads a quoted empty cell as null unless null has a spelling of its own. Unicode reserves
@@ -24,8 +27,8 @@ _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
 
 def _export_options(doubled_quotes: bool) -> dict[str, str]:
-    escape = '"' if doubled_quotes else "\\"
-    return {"header": "true", "encoding": EXPORT_ENCODING, "escape": escape}
+    quoting = _READ_DOUBLED_QUOTES if doubled_quotes else {}
+    return {"header": "true", "encoding": EXPORT_ENCODING, **quoting}
 
 
 def read_by_position(spark: SparkSession, path: str, *, doubled_quotes: bool = True) -> DataFrame:
@@ -89,7 +92,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read saved reports back with their white space, and with "" and null kept apart."""
     if not filesystem.exists(spark, path):
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema).options(**_STANDARD_CSV)
+    reader = spark.read.schema(schema).options(**_STANDARD_CSV | _READ_DOUBLED_QUOTES)
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
 
 
@@ -100,8 +103,9 @@ def write_single_file(rows: DataFrame, path: str) -> None:
     its leading and trailing white space, since the file is meant for people and spreadsheets.
     """
     spark = rows.sparkSession
-    with filesystem.staging_folder(spark, beside=path) as parts:
-        rows.write.mode("append").options(**_STANDARD_CSV).csv(parts, header=False)
+    # Beside the target, since files can be joined and moved only within one file system.
+    with filesystem.temporary_folder(spark, posixpath.dirname(path), "_parts") as parts:
+        rows.write.options(**_STANDARD_CSV).csv(parts, header=False)
         join_parts(spark, parts, path, head=",".join(rows.columns) + "\n")
 
 

@@ -1,21 +1,25 @@
 """Working folders on the cluster's shared storage, for data that must outlive an executor.
 
 Everything goes below `<spark.checkpoint.dir>/primaledger/<application id>`. Results that are
-returned lazily still read from there, so the library deletes nothing: expire an application's
-folder once the application has ended, as you do with Spark's own checkpoints.
+returned lazily still read from there, so use them within a `tidy_up` block, or else expire an
+application's folder once it has ended, as you do with Spark's own checkpoints.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from primaledger import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks share the reading of one file.
 _ROW_GROUP_BYTES = 16 * 2**20
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -29,8 +33,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a working folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/primaledger/{application}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = f"{_shared_folder(spark)}/primaledger/{spark.sparkContext.applicationId}"
+    cleanups = _cleanups.get()
+    if cleanups is None:
+        return filesystem.unused_path(parent, label)
+    return cleanups.enter_context(filesystem.temporary_folder(spark, parent, label))
+
+
+@contextmanager
+def tidy_up() -> Iterator[None]:
+    """At the end of the block, remove the working folders that this thread has made in it."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

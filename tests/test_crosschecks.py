@@ -4,10 +4,20 @@ import pytest
 
 from primaledger import catalog
 from primaledger.crosscheck import statement_for
+from primaledger.operators.joins import lookup
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = catalog.queries()
 WITH_STATEMENT = [name for name, query in QUERIES.items() if statement_for(query)]
+WITH_JOINS = [
+    "amount_outliers",
+    "client_concentration",
+    "duplicate_income_ids",
+    "linked_client_groups",
+    "merge_messages_into_ledger",
+    "message_delay_report",
+    "refund_audit",
+]
 ROWS_WITHOUT_INPUT = {
     "column_quality_profile": 11,
     "compare_cleaning_profiles": 3,
@@ -26,6 +36,16 @@ def test_query_equals_its_statement(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("name", WITH_JOINS)
+def test_query_gives_the_same_when_no_table_can_be_broadcast(
+    spark, awkward_dir, many_tasks, settings, monkeypatch, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookup, "__kwdefaults__", {"broadcast_bytes": 0, "rows_per_lane": 5})
+    _, expected = run_sql(statement_for(QUERIES[name]), awkward_dir)
+    assert_same_rows(QUERIES[name](spark, str(awkward_dir)), expected)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, str(empty_dir)).count() == ROWS_WITHOUT_INPUT.get(name, 0)

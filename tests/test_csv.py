@@ -27,6 +27,7 @@ TRICKY_TEXTS = [
     None,
     "\\N",
     "null",
+    'a\0"\0b',
     *("".join(parts) for size in range(4) for parts in product('ñ,"\\\r\n #', repeat=size)),
 ]
 
