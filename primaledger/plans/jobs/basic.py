@@ -11,6 +11,7 @@ from primaledger.operators.ranking import largest_first
 from primaledger.operators.summaries import count_by, describe, total_by
 from primaledger.plans.jobs.result import JobResult
 from primaledger.plans.reports.overview import months_in_order
+from primaledger.session import SMALL_FILES, defaults
 from primaledger.sources.csv import read_by_position, write_report, write_single_file
 from primaledger.sources.parquet import replace_table
 from primaledger.sources.tables import restored_exports
@@ -33,7 +34,8 @@ def run_basic(
     Both outputs have their columns renamed by `names`.
     """
     cleaned = clean_basic(read_by_position(spark, input_dir, doubled_quotes=False))
-    stored = replace_table(to_outside_names(cleaned, names), f"{output_dir}/records")
+    with defaults(spark, SMALL_FILES):
+        stored = replace_table(to_outside_names(cleaned, names), f"{output_dir}/records")
     records = to_own_names(stored, names)
     reports = {
         "columns": describe(records),

@@ -8,6 +8,7 @@ from primaledger.operators.summaries import share_by
 from primaledger.plans.jobs.exports import export_monthly_summary, store_by_quarter
 from primaledger.plans.jobs.result import JobResult
 from primaledger.plans.reports.clients import best_clients
+from primaledger.session import SMALL_FILES, defaults
 from primaledger.sources.csv import read_by_position
 from primaledger.sources.tables import read_ledger, restored_exports
 from primaledger.sources.views import Preview, preview_all, register_view
@@ -42,7 +43,8 @@ def run_enriched(
     have their columns renamed by `names`.
     """
     cleaned = clean_enriched(read_by_position(spark, input_dir))
-    stored = store_by_quarter(cleaned, f"{output_dir}/records", names)
+    with defaults(spark, SMALL_FILES):
+        stored = store_by_quarter(cleaned, f"{output_dir}/records", names)
     register_view(stored, view, cache=cache)
 
     records = to_own_names(stored, names)

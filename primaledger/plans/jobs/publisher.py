@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from primaledger.operators.cleaning import conform_for_wire
 from primaledger.operators.summaries import row_count
 from primaledger.schema import MESSAGE_FIELDS, POSITION_COLUMNS
+from primaledger.session import SMALL_FILES, defaults
 from primaledger.sources.csv import read_by_header
 from primaledger.sources.messages import decode, encode
 from primaledger.sources.tables import archived_topic, read_delivery, restored_exports
@@ -30,7 +31,8 @@ def publish(cells: DataFrame, topic: Topic, sent_at: datetime | None = None) ->
 
 def publish_exports(spark: SparkSession, input_dir: str, topic: Topic) -> int:
     """Send every record of the exports in a folder; return how many messages were sent."""
-    sent = publish(read_by_header(spark, input_dir), topic)
+    with defaults(spark, SMALL_FILES):
+        sent = publish(read_by_header(spark, input_dir), topic)
     logger.info("Sent %d messages", sent)
     return sent
 

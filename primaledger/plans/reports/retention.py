@@ -13,19 +13,22 @@ from primaledger.sources.tables import read_ledger
 
 def renewal_rates(records: DataFrame) -> DataFrame:
     """Per insurer and year of issue: its policies, and how many are issued again the next year."""
-    # However many records a policy has, its set of years is small; this saves a self-join.
-    policies = (
-        where_cleaned(records, has_policy())
-        .groupBy("insurer", "policy_no")
-        .agg(F.collect_set(F.year("issued_on")).alias("years"))
+    # A record counts for its own year and, as a renewal, for the one before; this saves a join.
+    year = F.year("issued_on")
+    years = F.posexplode(F.array(year, year - 1)).alias("years_later", "year")
+    policy_years = (
+        where_cleaned(records, has_policy() & F.isnotnull("issued_on"))
+        .select("insurer", "policy_no", years)
+        .groupBy("insurer", "policy_no", "year")
+        .agg(
+            F.some(F.col("years_later") == 0).alias("issued"),
+            F.some(F.col("years_later") == 1).alias("renewed"),
+        )
     )
     return (
-        policies.withColumn("year", F.explode("years"))
+        policy_years.where("issued")
         .groupBy("insurer", "year")
-        .agg(
-            F.count("*").alias("n_policies"),
-            F.count_if(F.array_contains("years", F.col("year") + 1)).alias("n_renewed"),
-        )
+        .agg(F.count("*").alias("n_policies"), F.count_if("renewed").alias("n_renewed"))
         .withColumn("renewal_rate", F.col("n_renewed") / F.col("n_policies"))
     )
 

@@ -1,13 +1,40 @@
-"""The Spark session of the command line. As a library, the package uses the caller's session."""
+"""Session settings. The command line starts its own session; the library uses the caller's."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Spark counts every file as at least 4 MB. Exports are mostly far smaller, so each task would get
+# a few hundred kilobytes and write files smaller still.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+# Keeps a stream's state in RocksDB rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_AT_START = {
     # Recording the Python call site of every column makes building a plan three times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def session_builder(name: str = "primaledger") -> SparkSession.Builder:
     """A builder that leaves master, memory and parallelism to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS)
+    return SparkSession.builder.appName(name).config(map=_AT_START)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, except those that the caller has set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -21,7 +21,7 @@ from primaledger.sources.topics import Topic
 from primaledger.sources.views import PREVIEW_ROWS, Preview, preview_all
 from primaledger.streaming import batch_log
 from primaledger.streaming.reports import LIVE_REPORTS, BatchReport, SqlReport
-from primaledger.streaming.runner import run_batches, working_folders
+from primaledger.streaming.runner import is_shutdown, run_batches, working_folders
 from primaledger.workspace import persisted
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def report_batches(
                     entry.status = batch_log.REPORTED
             except Exception as error:
                 # A batch that is cut short by a shutdown has not failed, and must be redone.
-                if on_error == "stop" or (stop is not None and stop.is_set()):
+                if on_error == "stop" or is_shutdown(error, stop):
                     raise
                 entry.status, entry.error = batch_log.FAILED, f"{type(error).__name__}: {error}"
                 logger.error("Skipping batch %d: %s", batch_id, entry.error)

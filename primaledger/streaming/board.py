@@ -10,11 +10,12 @@ from primaledger.operators.cleaning import clean_enriched, has_client
 from primaledger.operators.filters import where_cleaned
 from primaledger.operators.ranking import highest_total_first, top_k
 from primaledger.operators.summaries import total_by
+from primaledger.session import STATE_ON_DISK, defaults
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
-from primaledger.streaming.runner import run_batches, state_on_disk, working_folders
+from primaledger.streaming.runner import run_batches, working_folders
 
 _COLUMNS = "place bigint, client string, total double"
 
@@ -41,7 +42,7 @@ def keep_client_board(
         best = top_k(all_totals, highest_total_first("client"), size).toArrow()
         table.merge(spark.createDataFrame(best), lambda _old, new: new, "stream", batch_id)
 
-    with state_on_disk(spark):
+    with defaults(spark, STATE_ON_DISK):
         run_batches(totals, handle, output_dir, progress_dir, stop, output_mode="complete")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from primaledger.operators.cleaning import clean_enriched, type_cells
 from primaledger.operators.summaries import row_count, total_amount
 from primaledger.schema import ENRICHED_SCHEMA, ENVELOPE_SCHEMA, POSITION_COLUMNS, RECORD_COLUMNS
+from primaledger.session import SMALL_FILES, defaults
 from primaledger.sources.csv import stream_by_position
 from primaledger.sources.messages import decode
 from primaledger.sources.parquet import read_table
@@ -46,7 +47,8 @@ def ingest_exports(
     An export must appear in the landing folder whole, for example by being moved there.
     """
     records = stream_by_position(spark, landing_dir, max_batch_bytes)
-    _append_by_quarter(records, output_dir, progress_dir, stop)
+    with defaults(spark, SMALL_FILES):
+        _append_by_quarter(records, output_dir, progress_dir, stop)
 
 
 def _append_by_quarter(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger.schema import MESSAGE_SCHEMA, RECORD_COLUMNS
+from primaledger.session import STATE_ON_DISK, defaults
 from primaledger.sources.messages import decode
 from primaledger.sources.parquet import read_table
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
-from primaledger.streaming.runner import append_batch, run_batches, state_on_disk, working_folders
+from primaledger.streaming.runner import append_batch, run_batches, working_folders
 
 _RECORD_SCHEMA = StructType([MESSAGE_SCHEMA[name] for name in RECORD_COLUMNS])
 
@@ -40,7 +41,7 @@ def drop_replays(
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, output_dir, batch_id)
 
-    with state_on_disk(spark):
+    with defaults(spark, STATE_ON_DISK):
         run_batches(new_records, handle, output_dir, progress_dir, stop, output_mode="update")
 
 

@@ -1,8 +1,7 @@
 """Starting and stopping streams, and writing micro-batches so that a replay does no harm."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,6 @@ from primaledger.workspace import new_folder, persisted
 
 _POLL_SECONDS = 0.5
 _PAIRING_FILE = "_stream_id"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def run(
@@ -56,6 +49,11 @@ def run_batches(
     run(stream.sparkSession, writer, output_dir, progress_dir, stop)
 
 
+def is_shutdown(error: Exception, stop: Event | None) -> bool:
+    """Whether a batch's error comes from being stopped or cancelled, and not from the batch."""
+    return (stop is not None and stop.is_set()) or "[SPARK_JOB_CANCELLED]" in str(error)
+
+
 def _pair(spark: SparkSession, output_dir: str, progress_dir: str) -> None:
     """Refuse an output folder that was filled under other progress.
 
@@ -82,22 +80,6 @@ def merge_batch(table: MergeTable, changes: DataFrame, combine: Combine, batch_i
         table.merge(changes, combine, source="stream", sequence=batch_id)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep their state in RocksDB rather than on the heap.
-
-    Settings that the session already has are left alone.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def working_folders(spark: SparkSession, label: str) -> tuple[str, str]:
     """A new output folder and its progress folder, for a one-off run of a stream job."""
     folder = new_folder(spark, label)

@@ -100,6 +100,14 @@ def test_enriched_job(spark, landing, out):
     assert rows_of(spark.sql("SELECT count(*) FROM policies")) == [(8,)]
 
 
+def test_many_small_exports_do_not_become_many_small_files(spark, landing, out):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        Path(landing, f"{number}.csv").write_text(EXPORT, "latin-1")
+    assert len(run_basic(spark, landing, str(out)).records.inputFiles()) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_second_enriched_run_refreshes_table_and_view(spark, landing, out):
     run_enriched(spark, landing, str(out), view="policies")
     Path(landing, "oficina 2.csv").write_text(EXPORT, "latin-1")

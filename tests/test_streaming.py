@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from queue import Queue
@@ -185,6 +187,31 @@ def test_a_skipped_batch_is_logged_and_its_partial_output_ignored(spark, feed):
     assert rows_of(saved.groupBy("batch_id").sum("n")) == [(1, 200)]
 
 
+def test_a_cancelled_batch_is_redone_rather_than_skipped(spark, feed):
+    started = feed.folder / "started"
+
+    def hang(_batches):
+        started.touch()
+        time.sleep(60)
+        yield from ()
+
+    def hanging_summary(messages, _keys):
+        return messages.mapInArrow(hang, "n bigint")
+
+    hanging = replace(reports.ADVISOR_ACTIVITY, summarise=hanging_summary, ranked_by=None)
+    job = partial(report_batches, *feed.arguments, on_error="skip", show_rows=0)
+    feed.send(feed.waves[0])
+    with ThreadPoolExecutor() as pool:
+        first_run = pool.submit(job, reports=[hanging])
+        while not (started.exists() or first_run.done()):
+            time.sleep(0.1)
+        # This is what PySpark does on Ctrl-C.
+        spark.sparkContext.cancelAllJobs()
+    assert "cancelled" in str(first_run.exception())
+    job()
+    assert rows_of(batch_log.read(spark, feed.output).select("n", "status")) == [(200, "reported")]
+
+
 def test_following_a_topic_until_stopped(spark, feed):
     stop, entries = Event(), Queue()
     follow = partial(report_batches, *feed.arguments, stop, reports=[], after_batch=entries.put)
