@@ -63,9 +63,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 file. Readers never see it half written."""
-    folder, name = posixpath.split(path)
-    draft = posixpath.join(folder, f".{name}.draft")
+    """Create or replace a small UTF-8 file, whole or not at all. A folder takes one writer."""
+    draft = posixpath.join(posixpath.dirname(path), ".draft")
     filesystem, location = _locate(spark, draft)
     stream = filesystem.create(location, True)
     try:

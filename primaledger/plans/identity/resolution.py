@@ -39,23 +39,14 @@ def resolve_clients(ledger: DataFrame) -> DataFrame:
     The correction is "none", "form" (encoding, case, accents or punctuation), "typo", or
     "no_name" for a spelling without any letter or digit, which resolves to null.
     """
-    usage = materialize(count_by(ledger.dropna(subset="client"), ["client", _policy()]))
     spellings = materialize(
-        usage.groupBy("client")
-        .agg(F.sum("n").alias("n"))
+        count_by(ledger.dropna(subset="client"), ["client"])
         .withColumn("tidied", tidy_name(F.col("client")))
         .withColumn("name", name_key(F.col("tidied")))
     )
     names = materialize(_weigh_names(spellings.where(F.col("name") != "")))
-    holdings = lookup(usage.dropna(), spellings.select("client", "name"), ["client"])
-    typos = _typo_links(names, holdings.select("name", "policy").distinct())
-
-    members = names.join(connected_components(typos).toDF("name", "identity"), "name", "left")
-    members = members.withColumn("identity", F.coalesce("identity", "name"))
-    leaders = members.groupBy("identity").agg(
-        F.max(F.struct("strength", "name", "best_form")).alias("leader")
-    )
-    leader_of_name = lookup(members, leaders, ["identity"]).select("name", "leader")
+    candidates = materialize(_candidate_typos(names))
+    typos = _typo_links(candidates, materialize(_holdings(ledger, spellings, candidates)))
 
     resolved = F.col("leader.best_form")
     correction = (
@@ -64,7 +55,7 @@ def resolve_clients(ledger: DataFrame) -> DataFrame:
         .when(resolved != F.col("client"), "form")
         .otherwise("none")
     )
-    return lookup(spellings, leader_of_name, ["name"]).select(
+    return lookup(spellings, _leaders(names, typos), ["name"]).select(
         "client", "n", resolved.alias("resolved_client"), correction.alias("correction")
     )
 
@@ -73,7 +64,7 @@ def _policy() -> Column:
     """A record's policy, however its insurer is written and with or without leading zeros."""
     insurer = F.upper(F.regexp_replace("insurer", "[^A-Za-z0-9]", ""))
     number = F.ltrim("policy_no", F.lit("0"))
-    return F.when(has_policy(), F.concat_ws("/", insurer, number)).alias("policy")
+    return F.concat_ws("/", insurer, number).alias("policy")
 
 
 def _weigh_names(spellings: DataFrame) -> DataFrame:
@@ -106,8 +97,8 @@ def _weigh_names(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _typo_links(names: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Link each name `a` that the evidence marks as a typo to its most likely original `b`."""
+def _candidate_typos(names: DataFrame) -> DataFrame:
+    """Names `a` one edit from a `b` of greater `strength`, and whether they look `misspelt`."""
     ranked = names.select("strength", "name", "commonness", "rarest_word")
     pairs = one_edit_pairs(ranked, "name").select(
         F.least("a", "b").alias("weak"), F.greatest("a", "b").alias("strong")
@@ -115,14 +106,24 @@ def _typo_links(names: DataFrame, holdings: DataFrame) -> DataFrame:
     misspelt = (F.col("weak.rarest_word") <= RARE_WORD_NAMES) | (
         F.col("strong.commonness") - F.col("weak.commonness") >= math.log(MISSPELLING_RATIO)
     )
-    candidates = materialize(
-        pairs.select(
-            F.col("weak.name").alias("a"),
-            F.col("strong.name").alias("b"),
-            "strong.strength",
-            misspelt.alias("misspelt"),
-        )
+    return pairs.select(
+        F.col("weak.name").alias("a"),
+        F.col("strong.name").alias("b"),
+        "strong.strength",
+        misspelt.alias("misspelt"),
     )
+
+
+def _holdings(ledger: DataFrame, spellings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each `policy` held under a `name` that is on either side of a candidate."""
+    in_question = candidates.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    their_spellings = spellings.join(in_question, "name").select("client", "name")
+    records = lookup(ledger.where(has_policy()), their_spellings, ["client"])
+    return records.dropna(subset="name").select("name", _policy()).distinct()
+
+
+def _typo_links(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Link each name `a` that the evidence marks as a typo to its most likely original `b`."""
     same_policy = candidates.join(holdings.toDF("a", "policy"), "a").join(
         holdings.toDF("b", "policy"), ["b", "policy"], "semi"
     )
@@ -133,6 +134,16 @@ def _typo_links(names: DataFrame, holdings: DataFrame) -> DataFrame:
     return evidence.groupBy("a").agg(likeliest.alias("b"))
 
 
+def _leaders(names: DataFrame, typos: DataFrame) -> DataFrame:
+    """Each name's `leader`: the strongest of the names that typos connect it with, or itself."""
+    itself = F.struct("strength", "name", "best_form")
+    linked = materialize(names.join(connected_components(typos).toDF("name", "identity"), "name"))
+    strongest = linked.groupBy("identity").agg(F.max(itself).alias("leader"))
+    led = lookup(linked, strongest, ["identity"]).select("name", "leader")
+    leader = F.coalesce("leader", itself).alias("leader")
+    return names.join(led, "name", "left").select("name", leader)
+
+
 def resolve_client_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client spelling in the ledger with the correct name of the client it stands for."""
     return resolve_clients(read_ledger(spark, data_dir))

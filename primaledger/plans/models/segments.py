@@ -18,6 +18,9 @@ AS_OF = date(2024, 12, 31)
 # Stop once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
 _MAX_ITERATIONS = 100
+# Clients within one cell of a grid this fine, in standard deviations, are learned from as one.
+_CELL_WIDTH = 0.05
+_MIN_CELLS_PER_SEGMENT = 20
 
 
 def purchase_profiles(records: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -45,15 +48,32 @@ def segment_clients(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame
     if scales[0].mean is None:
         return profiles.withColumn("segment", F.lit(0))
 
-    point = array_to_vector(F.array(*map(_standardised, features, scales)))
-    points = profiles.withColumn("features", point)
-    model = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(points)
+    coordinates = list(map(_standardised, features, scales))
+    points = profiles.withColumn("features", array_to_vector(F.array(coordinates)))
+    training = materialize(_grid_cells(profiles, coordinates))
+    if training.count() < k * _MIN_CELLS_PER_SEGMENT:
+        training = points.withColumn("clients", F.lit(1))
+    kmeans = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, weightCol="clients")
+    model = kmeans.fit(training)
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int") - 1
     return model.transform(points).select(*profiles.columns, segment.alias("segment"))
 
 
+def _grid_cells(profiles: DataFrame, coordinates: list[Column]) -> DataFrame:
+    """Each occupied cell's number of `clients`, and their mean point as `features`.
+
+    However many clients there are, the cells stay few, and so the passes of k-means stay cheap.
+    """
+    centre = array_to_vector(F.array([F.avg(coordinate) for coordinate in coordinates]))
+    return (
+        profiles.groupBy([F.floor(coordinate / _CELL_WIDTH) for coordinate in coordinates])
+        .agg(F.count("*").alias("clients"), centre.alias("features"))
+        .select("clients", "features")
+    )
+
+
 def _scale(feature: Column) -> Column:
     """The feature's `mean`, and its `deviation` unless it is constant."""
     deviation = F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))

@@ -188,3 +188,9 @@ def test_equal_clients_share_one_segment(spark):
     columns = "client string, n bigint, total double, recency_days int"
     profiles = spark.createDataFrame([(name, 3, 0.1, 7) for name in "ABC"], columns)
     assert {row.segment for row in segments.segment_clients(profiles).collect()} == {0}
+
+
+def test_all_segments_are_used_when_an_outlier_squeezes_the_rest_together(spark):
+    rows = [(f"C{i}", 1, 100 + i / 100, 7) for i in range(120)] + [("FLOTA", 9000, 1e12, 40_000)]
+    profiles = spark.createDataFrame(rows, ["client", "n", "total", "recency_days"])
+    assert {row.segment for row in segments.segment_clients(profiles).collect()} == set(range(5))
