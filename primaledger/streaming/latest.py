@@ -31,11 +31,8 @@ def upsert_latest(
     """
     table = _table(spark, output_dir)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(changes))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, combine, batch_id)
+        merge_batch(table, batch, _keep_latest, batch_id)
 
     versions = record_versions(decode(topic.stream(spark)))
     run_batches(versions, handle, output_dir, progress_dir, stop)
@@ -46,6 +43,13 @@ def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
+def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Only the stored rows of changed ids compete. Ids are unique on both sides of the joins."""
+    changed = changes.select("income_id").distinct()
+    rivals = stored.join(changed, "income_id", "semi").unionByName(changes)
+    return stored.join(changed, "income_id", "anti").unionByName(latest_versions(rivals))
+
+
 def _table(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, output_dir, _SCHEMA, id_part())
 
