@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from primaledger.functions.money import round_money
 from primaledger.operators.running import Order, with_running_totals
 
+ROWS_PER_TASK = 1_000_000
+
 
 def largest_first(measure: Column | str, *ties: str) -> Order:
     """Descending by `measure`, null last; ties go by code point, null first."""
@@ -19,14 +21,22 @@ def highest_total_first(*ties: str) -> Order:
     return largest_first(round_money(F.col("total")), *ties)
 
 
-def with_place(rows: DataFrame, order: Order) -> DataFrame:
-    """Number any amount of rows from 1 in `place`, without bringing them to one task."""
-    numbered = with_running_totals(rows, order, {"rows": F.lit(1)})
+def with_place(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), *, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Number each group, of any size, from 1 in `place`.
+
+    The rows are counted first, so they should be stored or cheap to compute. If there are more
+    than `rows_per_task`, they are numbered in blocks by many tasks.
+    """
+    if rows.count() <= rows_per_task:
+        return with_place_in_group(rows, order, within)
+    numbered = with_running_totals(rows, order, {"rows": F.lit(1)}, within)
     return numbered.select(*rows.columns, F.col("running_rows").alias("place"))
 
 
 def with_place_in_group(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Number each group from 1 in `place`. For groups known to be small, such as report rows."""
+    """Number each group from 1 in `place`. For groups known to be small, such as months."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("place", place.cast("bigint"))
 

@@ -9,7 +9,7 @@ To keep long texts cheap, deletions are made stretch by stretch: what lies befor
 stretch is hashed once for all its positions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.workspace import materialize
@@ -38,23 +38,37 @@ def one_edit_pairs(rows: DataFrame, column: str, stretch: int = STRETCH) -> Data
     candidates = (
         left.join(right.hint("merge"), "key")
         .where(replaced | inserted)
-        .select("left_id", "right_id")
-        .distinct()
+        .groupBy("left_id", "right_id")
+        .agg(F.min("right_at").alias("at"))
         .join(numbered.toDF("left_id", "left"), "left_id")
         .join(numbered.toDF("right_id", "right"), "right_id")
     )
 
     left_text, right_text = F.col("left")[column], F.col("right")[column]
     in_order = left_text < right_text
-    # Measuring the distance rules out texts whose hashes met by chance.
-    return candidates.where(F.levenshtein(left_text, right_text, 1) == 1).select(
+    return candidates.where(_one_edit_apart(left_text, right_text, F.col("at"))).select(
         F.when(in_order, F.col("left")).otherwise(F.col("right")).alias("a"),
         F.when(in_order, F.col("right")).otherwise(F.col("left")).alias("b"),
     )
 
 
+def _without(text: Column, at: Column) -> Column:
+    return F.overlay(text, F.lit(""), at + 1, F.lit(1))
+
+
+def _one_edit_apart(left: Column, right: Column, at: Column) -> Column:
+    """Rule out different texts whose hashes met by chance.
+
+    Spark's `levenshtein` takes quadratic time even with a threshold, so it is asked only if the
+    edit is not `at` the position that the hashes point to.
+    """
+    shortened = _without(right, at)
+    as_hashed = (left == shortened) | (_without(left, at) == shortened)
+    return as_hashed | (F.levenshtein(left, right, 1) == 1)
+
+
 def _file_under_deletions(texts: DataFrame, stretch: int) -> DataFrame:
-    """Rows of `id`, the position `at` within a stretch that was deleted, and the hash `key`.
+    """Rows of `id`, the zero-based position `at` that was deleted, and the hash `key`.
 
     A stretch left intact is one character shorter, to match a longer text's stretch after a
     deletion.
@@ -64,13 +78,16 @@ def _file_under_deletions(texts: DataFrame, stretch: int) -> DataFrame:
     before = F.left(text, start)
     stretches = texts.withColumn("start", F.explode(starts)).select(
         "id",
+        "start",
         F.substring(text, start + 1, stretch).alias("inside"),
         F.xxhash64(before, F.substr(text, start + stretch + 1)).alias("around"),
         F.xxhash64(before, F.substr(text, start + stretch)).alias("around_intact"),
     )
     intact = F.xxhash64("around_intact", F.left(inside, F.lit(stretch - 1)))
-    shortened = F.xxhash64("around", F.overlay(inside, F.lit(""), at + 1, F.lit(1)))
+    shortened = F.xxhash64("around", _without(inside, at))
     positions = F.sequence(F.lit(_INTACT), F.length(inside) - 1)
     return stretches.withColumn("at", F.explode(positions)).select(
-        "id", "at", F.when(at == _INTACT, intact).otherwise(shortened).alias("key")
+        "id",
+        F.when(at == _INTACT, at).otherwise(start + at).alias("at"),
+        F.when(at == _INTACT, intact).otherwise(shortened).alias("key"),
     )

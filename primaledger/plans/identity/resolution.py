@@ -8,6 +8,8 @@ MORENO and MORENA are both surnames. The weaker name is taken for a typo only on
 - the weaker name contains a word that almost no other name has, or
 - its words are far rarer, over all names, than the stronger name's.
 
+Rarity is no evidence where the names differ in a digit, as TORRE 12 and TORRE 13 do.
+
 Each name is corrected to at most one other, so a typo that lies between two real namesakes does
 not fuse them. People with exactly the same name stay together, as no field tells them apart.
 """
@@ -103,9 +105,12 @@ def _candidate_typos(names: DataFrame) -> DataFrame:
     pairs = one_edit_pairs(ranked, "name").select(
         F.least("a", "b").alias("weak"), F.greatest("a", "b").alias("strong")
     )
-    misspelt = (F.col("weak.rarest_word") <= RARE_WORD_NAMES) | (
-        F.col("strong.commonness") - F.col("weak.commonness") >= math.log(MISSPELLING_RATIO)
+    has_rare_word = F.col("weak.rarest_word") <= RARE_WORD_NAMES
+    is_rarer = F.col("strong.commonness") - F.col("weak.commonness") >= math.log(MISSPELLING_RATIO)
+    weak_digits, strong_digits = (
+        F.regexp_replace(f"{side}.name", r"\D", "") for side in ("weak", "strong")
     )
+    misspelt = (has_rare_word | is_rarer) & (weak_digits == strong_digits)
     return pairs.select(
         F.col("weak.name").alias("a"),
         F.col("strong.name").alias("b"),

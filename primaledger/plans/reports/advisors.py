@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts, month_index
 from primaledger.operators.cleaning import clean_enriched
 from primaledger.operators.filters import where_cleaned
+from primaledger.operators.joins import lookup
 from primaledger.operators.percentiles import distribution, percentile
 from primaledger.operators.summaries import row_count, total_amount
 from primaledger.sources.tables import read_ledger
+from primaledger.workspace import materialize
 
 
 def registration_lags(records: DataFrame) -> DataFrame:
@@ -32,18 +34,22 @@ def registration_lags(records: DataFrame) -> DataFrame:
 
 def rank_advisors_by_month(records: DataFrame) -> DataFrame:
     """Each advisor's place by records in a month, shared on ties, and in the month before."""
-    in_month = Window.partitionBy("year", "month").orderBy(F.desc("n"))
+    advisor_months = materialize(
+        where_cleaned(records, F.isnotnull("registered_on") & F.isnotnull("advisor"))
+        .groupBy(*calendar_parts("registered_on", "year", "month"), "advisor")
+        .agg(row_count(), total_amount())
+    )
+    # However many advisors a month has, their distinct counts are few enough for one window.
+    tied = ["year", "month", "n"]
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("year", "month").orderBy(F.desc("n")))
+    places = advisor_months.groupBy(tied).agg((so_far - F.count("*") + 1).alias("place"))
     month_before = (
         Window.partitionBy("advisor")
         .orderBy(month_index(F.col("year"), F.col("month")))
         .rangeBetween(-1, -1)
     )
-    return (
-        where_cleaned(records, F.isnotnull("registered_on") & F.isnotnull("advisor"))
-        .groupBy(*calendar_parts("registered_on", "year", "month"), "advisor")
-        .agg(row_count(), total_amount())
-        .withColumn("place", F.rank().over(in_month).cast("bigint"))
-        .withColumn("previous_place", F.max("place").over(month_before))
+    return lookup(advisor_months, places, tied).withColumn(
+        "previous_place", F.max("place").over(month_before)
     )
 
 

@@ -13,7 +13,7 @@ from primaledger.workspace import materialize
 
 def rank_insurers(records: DataFrame) -> DataFrame:
     """Records per insurer, with its `place`. The names are free text, so there may be very many."""
-    return with_place(count_by(records, ["insurer"]), largest_first("n", "insurer"))
+    return with_place(materialize(count_by(records, ["insurer"])), largest_first("n", "insurer"))
 
 
 def months_in_order(records: DataFrame) -> DataFrame:

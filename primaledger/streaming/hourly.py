@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger.functions.dates import floor_time
-from primaledger.operators.ranking import with_place_in_group
+from primaledger.operators.ranking import with_place
 from primaledger.schema import DECODED_SCHEMA
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
@@ -42,7 +42,8 @@ def report_hourly(
     table = _table(spark, output_dir, report)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _ranked(report, report.add_up(stored.drop("place").unionByName(changes), _HOUR))
+        hours = report.add_up(stored.drop("place").unionByName(changes), _HOUR)
+        return with_place(hours, report.order(), _HOUR) if report.ranked_by else hours
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, _per_hour(report, batch), combine, batch_id)
@@ -57,7 +58,8 @@ def read_hourly(spark: SparkSession, output_dir: str, report: Report) -> DataFra
 
 
 def _table(spark: SparkSession, output_dir: str, report: Report) -> MergeTable:
-    schema = _ranked(report, _per_hour(report, no_rows(spark, DECODED_SCHEMA))).schema
+    figures = _per_hour(report, no_rows(spark, DECODED_SCHEMA)).schema
+    schema = figures.add("place", "long") if report.ranked_by else figures
     return MergeTable(spark, output_dir, schema, F.unix_date(F.col("hour_start").cast("date")))
 
 
@@ -65,10 +67,6 @@ def _per_hour(report: Report, messages: DataFrame) -> DataFrame:
     return report.of(messages.withColumn("hour_start", floor_time(F.col("arrived_at"), 60)), _HOUR)
 
 
-def _ranked(report: Report, rows: DataFrame) -> DataFrame:
-    return with_place_in_group(rows, report.order(), _HOUR) if report.ranked_by else rows
-
-
 def _replay(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     output_dir, progress_dir = working_folders(spark, f"hourly-{report.name}")
     report_hourly(spark, archived_topic(data_dir), output_dir, progress_dir, report=report)

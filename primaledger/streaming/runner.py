@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from primaledger import filesystem
 from primaledger.sources.merge_table import Combine, MergeTable
-from primaledger.workspace import new_folder, persisted
+from primaledger.workspace import new_folder, persisted, tidy_up
 
 _POLL_SECONDS = 0.5
 _PAIRING_FILE = "_stream_id"
@@ -76,7 +76,7 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def merge_batch(table: MergeTable, changes: DataFrame, combine: Combine, batch_id: int) -> None:
     """Merge a batch's changes into a table, unless an earlier attempt at it already did."""
-    with persisted(changes):
+    with tidy_up(), persisted(changes):
         table.merge(changes, combine, source="stream", sequence=batch_id)
 
 

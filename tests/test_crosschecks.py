@@ -5,18 +5,23 @@ import pytest
 from primaledger import catalog
 from primaledger.crosscheck import statement_for
 from primaledger.operators.joins import lookup
+from primaledger.operators.ranking import with_place
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = catalog.queries()
 WITH_STATEMENT = [name for name, query in QUERIES.items() if statement_for(query)]
-WITH_JOINS = [
+WITH_A_LARGE_PATH = [
+    "advisor_monthly_ranking",
     "amount_outliers",
     "client_concentration",
+    "count_by_insurer",
     "duplicate_income_ids",
     "linked_client_groups",
     "merge_messages_into_ledger",
     "message_delay_report",
     "refund_audit",
+    "stream_advisor_activity",
+    "stream_insurer_amounts",
 ]
 ROWS_WITHOUT_INPUT = {
     "column_quality_profile": 11,
@@ -36,12 +41,13 @@ def test_query_equals_its_statement(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", WITH_JOINS)
-def test_query_gives_the_same_when_no_table_can_be_broadcast(
+@pytest.mark.parametrize("name", WITH_A_LARGE_PATH)
+def test_query_gives_the_same_when_no_table_counts_as_small(
     spark, awkward_dir, many_tasks, settings, monkeypatch, name
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(lookup, "__kwdefaults__", {"broadcast_bytes": 0, "rows_per_lane": 5})
+    monkeypatch.setattr(with_place, "__kwdefaults__", {"rows_per_task": 5})
     _, expected = run_sql(statement_for(QUERIES[name]), awkward_dir)
     assert_same_rows(QUERIES[name](spark, str(awkward_dir)), expected)
 

@@ -47,6 +47,14 @@ def test_namesakes_stay_apart_unless_they_share_a_policy(spark):
     assert resolved[slip] == "ANA MORENO SOTO"
 
 
+def test_numbered_names_stay_apart_unless_they_share_a_policy(spark):
+    towers = [(f"EDIFICIO TORRE {number}", str(number)) for number in range(10, 40)]
+    holdings = [*towers, *towers, ("EDIFICIO TORRE 122", "12"), ("EDIFCIO TORRE 13", "S/N")]
+    resolved = dict(resolve(spark, holdings).select("client", "resolved_client").collect())
+    slips = {"EDIFICIO TORRE 122": "EDIFICIO TORRE 12", "EDIFCIO TORRE 13": "EDIFICIO TORRE 13"}
+    assert resolved == {name: name for name, _ in towers} | slips
+
+
 def damaged(rng: random.Random, name: str) -> str:
     at = rng.randrange(len(name))
     return rng.choice(

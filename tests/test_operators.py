@@ -51,6 +51,7 @@ def test_places_break_ties_by_code_point_with_null_first(spark):
     frame = spark.createDataFrame(ranked[::-1], "name string, n int")
     expected = [(*row, place) for place, row in enumerate(ranked, 1)]
     assert_same_rows(with_place(frame, largest_first("n", "name")), expected)
+    assert_same_rows(with_place(frame, largest_first("n", "name"), rows_per_task=2), expected)
     assert rows_of(top_k(frame, largest_first("n", "name"), 3)) == expected[:3]
 
 
