@@ -22,7 +22,7 @@ from primaledger.plans.quality.export_files import audit_exports
 from primaledger.plans.upkeep.stored_ledger import load_records, merge_messages, stored_ledger
 from primaledger.plans.upkeep.stored_summary import fold_in, stored_summary
 from primaledger.schema import SPANISH_NAMES
-from primaledger.session import session_builder
+from primaledger.session import SMALL_FILES, defaults, session_builder
 from primaledger.sources.csv import read_by_header, read_by_position, write_report
 from primaledger.sources.messages import decode
 from primaledger.sources.parquet import replace_table
@@ -92,7 +92,8 @@ def _audit(args: Namespace) -> None:
 def _validate(args: Namespace) -> None:
     """Split the exports' records into an accepted table and a quarantine table."""
     cells = read_by_header(_spark(), args.input)
-    _, rejected = quarantine(repair_cells(cells) if args.repair else cells, args.output)
+    with defaults(_spark(), SMALL_FILES):
+        _, rejected = quarantine(repair_cells(cells) if args.repair else cells, args.output)
     preview("Quarantined", count_by(rejected, ["reasons"]).orderBy(*largest_first("n", "reasons")))
 
 

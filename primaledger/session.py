@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Spark counts every file as at least 4 MB. Exports are mostly far smaller, so each task would get
-# a few hundred kilobytes and write files smaller still.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+# a few hundred kilobytes and write files smaller still. This shares them out by their true size.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 # Keeps a stream's state in RocksDB rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
