@@ -14,7 +14,7 @@ _BEAM = 32
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid has `edges` to its nearest others, and a few long ones that connect them all."""
+    """Each centroid has `edges` to its nearest others, and a few long ones that connect all."""
 
     centroids: np.ndarray
     edges: np.ndarray

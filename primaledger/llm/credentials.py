@@ -48,26 +48,17 @@ STRONG_RULES = (
     PartRule("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
     PartRule("hex", SECRET, "[0-9a-f]{16,}"),
 )
+_ACCOUNT = rf"(?i)(?:user(?:_?name)?|login|(?:account|app|client|key)_?id){_IS}[\w.@+-]{{3,}}"
+_PASSWORD = rf"""(?i)p(?:assword|asswd|wd|ass(?<![a-z]pass)){_IS}[^\s"',;]{{4,}}"""
+# A run of 32 or more key characters that has a digit and letters of both cases.
+_KEY = r"[\w+/-]"
+_OPAQUE = rf"(?<!{_KEY})(?={_KEY}{{32}})(?={_KEY}*\d)(?={_KEY}*[a-z])(?={_KEY}*[A-Z]){_KEY}+=?=?"
+_ENDPOINT = rf"""(?i)\b[a-z][a-z\d+]{{1,15}}://[^\s"'<>]+|(?:host|server|endpoint){_IS}[\w.:/-]+"""
 WEAK_RULES = (
-    PartRule(
-        "account",
-        IDENTIFIER,
-        rf"(?i)(?:user(?:_?name)?|login|(?:account|app|client|key)_?id){_IS}[\w.@+-]{{3,}}",
-        weak=True,
-    ),
-    PartRule("password", SECRET, rf"""(?i)p(?:assword|asswd|ass|wd){_IS}[^\s"',;]{{4,}}""", weak=True),
-    PartRule(
-        "opaque",
-        SECRET,
-        r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}",
-        weak=True,
-    ),
-    PartRule(
-        "endpoint",
-        ENDPOINT,
-        rf"""(?i)\b[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]+|(?:host|server|endpoint){_IS}[\w.:/-]{{4,}}""",
-        weak=True,
-    ),
+    PartRule("account", IDENTIFIER, _ACCOUNT, weak=True),
+    PartRule("password", SECRET, _PASSWORD, weak=True),
+    PartRule("opaque", SECRET, _OPAQUE, weak=True),
+    PartRule("endpoint", ENDPOINT, _ENDPOINT, weak=True),
 )
 RULES = STRONG_RULES + WEAK_RULES
 

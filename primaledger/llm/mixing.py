@@ -140,11 +140,11 @@ def _share_out(children: DataFrame) -> DataFrame:
     open_weight = F.when(is_dry, 0.0).otherwise(weight)
     # Rounding the running total, rather than each share, makes the shares add up exactly.
     fraction = F.try_divide(F.sum(open_weight).over(so_far), F.sum(open_weight).over(siblings))
-    share = F.col("running") - F.lag("running", 1, 0).over(driest_first)
+    share = F.least(F.col("running") - F.lag("running", 1, 0).over(driest_first), capacity)
     return (
         children.withColumn("is_dry", capacity * weight_left <= tokens_left * weight)
         .withColumn("running", F.round(rest * fraction).cast("bigint"))
-        .select("node", F.when(is_dry, capacity).otherwise(F.least(share, capacity)).alias("budget"))
+        .select("node", F.when(is_dry, capacity).otherwise(share).alias("budget"))
     )
 
 

@@ -151,7 +151,7 @@ def _rare_shingle_lists(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _challenge(lists: DataFrame, count: int, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """Pair the members of each list with its `count` leaders. Also gives the lists without those."""
+    """Pair the members of each list with its `count` leaders. Also gives the lists less those."""
     rank = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("reach"), "doc_id"))
     leaders = lists.withColumn("rank", rank).where(F.col("rank") <= count)
     leader = F.col("leader")
@@ -209,10 +209,12 @@ def _list_shingles(
         )
 
 
-def _keep_similar(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keep_similar(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for pairs in _slices(batches, "text_a", "text_b"):
         texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).dictionary_encode()
         shingles = Shingles.of(texts.dictionary, likeness.shingle_words)
         sides = np.split(texts.indices.to_numpy(), 2)
-        alike = [shingles.similarity(a, b, likeness.floor) >= likeness.floor for a, b in zip(*sides)]
-        yield pairs.select(["a", "b"]).filter(alike)
+        similarities = [shingles.similarity(a, b, likeness.floor) for a, b in zip(*sides)]
+        yield pairs.select(["a", "b"]).filter(np.array(similarities) >= likeness.floor)

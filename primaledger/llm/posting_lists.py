@@ -107,16 +107,17 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """Index every row of the result of `searchable_vectors`."""
     vectors = materialize(vectors)
     router = _fit_router(vectors, settings)
-    posted = materialize(
-        vectors.mapInArrow(partial(_post, router), "vec_id bigint, vector array<double>, list bigint")
-    )
+    columns = "vec_id bigint, vector array<double>, list bigint"
+    posted = materialize(vectors.mapInArrow(partial(_post, router), columns))
     counts = posted.groupBy("list").count().toArrow()
     sizes = np.zeros(len(router.graph.centroids), np.int64)
     sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
 
-    layout = pa.table({"list": np.arange(len(sizes)), "start": bounds_of(sizes)[:-1], "size": sizes})
+    layout = vectors.sparkSession.createDataFrame(
+        pa.table({"list": np.arange(len(sizes)), "start": bounds_of(sizes)[:-1], "size": sizes})
+    )
     place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
-    postings = posted.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "list").select(
+    postings = posted.join(F.broadcast(layout), "list").select(
         "list", F.floor(place / settings.block_rows).cast("int").alias("block"), "vec_id", "vector"
     )
     return PostingIndex(vectors, postings, sizes, router)
@@ -129,7 +130,7 @@ def calibrate(
     recall: float = TARGET_RECALL,
     sample_queries: int = CALIBRATION_QUERIES,
 ) -> float:
-    """The least distance ratio at which a sample of the queries reaches `recall` of its true best."""
+    """The least distance ratio at which a sample of the queries finds `recall` of its best."""
     sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
     truth = brute_force(index.vectors, sample, k).select("query_id", "vec_id")
     pairs = (
@@ -226,7 +227,8 @@ def _route(
 
 def _search_lists(k: int, block: pa.Table, queries: pa.Table) -> pa.Table:
     block = block.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-    vectors, ids, held = matrix(block["vector"]), block["vec_id"].to_numpy(), block["list"].to_numpy()
+    held = block["list"].to_numpy()
+    vectors, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
     points, own_ids = matrix(queries["vector"], vectors.shape[1]), queries["vec_id"].to_numpy()
     lists = queries["lists"].combine_chunks()
     order = np.argsort(wanted := lists.flatten().to_numpy())

@@ -51,7 +51,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, named by its least `doc_id`."""
-    return near_duplicate_classes(corpus.read_documents(spark, data_dir)).select("doc_id", "class_id")
+    classes = near_duplicate_classes(corpus.read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id")
 
 
 def document_tokens(
@@ -70,7 +71,7 @@ def token_table(documents: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in sixteen shards of near equal bytes that keep equal texts together."""
+    """Every document's place in sixteen shards of near equal bytes that keep copies together."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     outlines = materialize(
         corpus.read_documents(spark, data_dir).select(
@@ -119,9 +120,10 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: its words, how many repeat an earlier passage, and a digest of the rest."""
+    """For every document: its words, how many repeat earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(corpus.read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def _queries_among(vectors: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def gradients(
     by_state += weights["attention"][:, None] * by_energy[:, None]
     by_input = np.zeros_like(inputs)
     for (name, order), own in zip(_DIRECTIONS.items(), np.split(by_state, 2, axis=1)):
-        by_drive, found[f"{name}.state"] = _unroll(weights[f"{name}.state"], tapes[name], own[order])
+        by_drive, by_recurrence = _unroll(weights[f"{name}.state"], tapes[name], own[order])
         by_drive = by_drive[order]
+        found[f"{name}.state"] = by_recurrence
         found[f"{name}.input"] = (by_drive @ inputs.transpose(0, 2, 1)).sum(axis=0)
         found[f"{name}.bias"] = by_drive.sum(axis=(0, 2))[:, None]
         by_input += weights[f"{name}.input"].T @ by_drive

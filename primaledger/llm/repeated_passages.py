@@ -96,7 +96,7 @@ def remove_repeated_passages(
 
 
 def _id_bits_per_shard(sizes: DataFrame, limit: float) -> int:
-    """The most low bits that ids can lose with no shard exceeding the limit and its longest text."""
+    """How many low bits ids can lose while each shard, but for its longest text, fits the limit."""
 
     def overflows(bits: int) -> bool:
         shards = sizes.groupBy(F.shiftright("id", bits))

@@ -21,8 +21,9 @@ from primaledger.llm.piece_model import MARKER, build_tokenizer, control_ids, en
 from primaledger.llm.words import Words
 
 THREADS = 2
-_IDS = pa.list_(pa.int32())
-_ENCODED = pa.schema({"word": pa.string(), "ids": _IDS, "parity": pa.bool_(), "lossless": pa.bool_()})
+_ENCODED = pa.schema(
+    {"word": pa.string(), "ids": pa.list_(pa.int32()), "parity": pa.bool_(), "lossless": pa.bool_()}
+)
 # The first space after a word, for which the marker before the next word stands.
 _WORD_BREAK = re.compile(rf" (?<=[^ {MARKER}] )(?!\Z)")
 _REMEMBERED_BYTES = 48 * 2**20

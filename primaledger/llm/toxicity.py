@@ -74,7 +74,8 @@ def score_toxicity(documents: DataFrame, classifier: WindowClassifier) -> DataFr
             yield pa.array(classifier.score(texts))
 
     # The mark keeps the optimiser from scoring a second time for a filter on the result.
-    return documents.withColumn("toxicity", score.asNondeterministic()(F.col("text").cast("string")))
+    score_once = score.asNondeterministic()
+    return documents.withColumn("toxicity", score_once(F.col("text").cast("string")))
 
 
 def drop_toxic(

@@ -76,7 +76,7 @@ def to_every_block(queries: DataFrame, blocks: int) -> DataFrame:
 def search_blocks(
     index: DataFrame, visits: DataFrame, search: Searcher, blocks: int, k: int, score_type: str
 ) -> DataFrame:
-    """The `k` best of each query over the blocks it `visits`: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best in the blocks it `visits`: `query_id`, `rank`, `vec_id`, `score`.
 
     A block with more visitors than one task should take is copied, and they share the copies.
     """
@@ -117,7 +117,7 @@ def search_blocks(
 def top_lists(
     queries: pa.Table, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
 ) -> pa.Table:
-    """A searcher's result from its hits, each of which has a row of `queries`, an id and a score."""
+    """A searcher's result from its hits, each with a row of `queries`, an id and a score."""
     order = np.lexsort((ids, -scores, rows))
     order = order[group_bounds(rows[order], ids[order])[:-1]]
     bounds = np.searchsorted(rows[order], np.arange(len(queries) + 1))
@@ -131,7 +131,7 @@ def top_lists(
 def best_hits(
     queries: np.ndarray, own_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's row number, and the ids and scores of its `k` best, among vectors in id order."""
+    """The query's row, the id and the score of each one's `k` best, among vectors in id order."""
     scores = inner_products(queries, vectors)
     best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
     rows, places = np.nonzero(ids[best] != own_ids[:, None])

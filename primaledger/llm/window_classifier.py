@@ -186,7 +186,8 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Windo
         pools = strongest[is_true[strongest]], np.concatenate(misleading), ordinary
         for step in range(settings.steps_per_pass):
             batch = [random.choice(pool, n) for pool, n in zip(pools, settings.batch) if len(pool)]
-            learn(np.concatenate(batch), 1 - (done + step / settings.steps_per_pass) / settings.passes)
+            progress = (done + step / settings.steps_per_pass) / settings.passes
+            learn(np.concatenate(batch), pace=1 - progress)
     return model
 
 
@@ -244,4 +245,5 @@ def _initial_embeddings(
 
 def _evidence(true: np.ndarray, false: np.ndarray, share: float) -> np.ndarray:
     """The log ratio of how likely these counts of texts are for a marker, and by chance."""
-    return true * np.log(_MARKER_PURITY / share) + false * np.log((1 - _MARKER_PURITY) / (1 - share))
+    for_it, against = np.log(_MARKER_PURITY / share), np.log((1 - share) / (1 - _MARKER_PURITY))
+    return true * for_it - false * against

@@ -1,9 +1,11 @@
-"""Small corpora that are made up for the tests."""
+"""Small corpora that are made up for the tests, and plain ways to the right answers."""
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return spark.createDataFrame(list(rows), "doc_id bigint, text string")
 
 
+def stored_texts(data_dir: Path) -> dict[int, str]:
+    table = pq.read_table(data_dir / "documents.parquet")
+    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     listed = [(key, v.tolist() if isinstance(v, np.ndarray) else v) for key, v in rows]
     return spark.createDataFrame(listed, "vec_id bigint, embedding array<float>")
@@ -51,5 +58,6 @@ def true_best(vectors: dict[int, np.ndarray], query_ids: Iterable[int], k: int)
     for query in query_ids:
         scores = (matrix * vectors[query]).sum(axis=1)
         order = [row for row in np.lexsort((ids, -scores))[: k + 1] if ids[row] != query][:k]
-        best += [(query, rank, ids[row].item(), scores[row].item()) for rank, row in enumerate(order, 1)]
+        hits = zip(ids[order].tolist(), scores[order].tolist())
+        best += [(query, rank, *hit) for rank, hit in enumerate(hits, start=1)]
     return sorted(best)

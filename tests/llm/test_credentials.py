@@ -4,7 +4,7 @@ import re
 
 from primaledger.llm.credentials import REACH, find_credentials, redact_credentials
 from primaledger.llm.queries import credential_findings
-from tests.llm.made_up import documents, plan_of, with_clashes
+from tests.llm.made_up import documents, plan_of, stored_texts, with_clashes
 
 # Every credential here is made up for the test.
 ACCESS = "AKIA" + "MADEUP0FORTEST00"
@@ -33,8 +33,8 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_strong_spans_equal_a_plain_scan(spark):
     chance = random.Random(1)
-    bits = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA"]
-    bits += [ACCESS, HEX, "token=", "x" * 12]
+    bits = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "é"]
+    bits += ["abc", "AKIA", ACCESS, HEX, "token=", "x" * 12]
     texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(400)]
     texts += ["token=secret = abcdefghijklmnop", f"é {HEX}\n\n" * 5000]
     for row in find_credentials(documents(spark, enumerate(texts))).collect():
@@ -79,13 +79,13 @@ def test_redaction_of_odd_rows_with_clashing_columns(spark):
     texts = spark.createDataFrame(rows, "doc_id bigint, text string, wanted string")
     texts = with_clashes(texts, "credentials", "document", "spans", "start", "a.b")
     masked = redact_credentials(texts, mask="#")
-    assert [(row.text == row.wanted, row.spans) for row in masked.collect()] == [(True, "spans")] * 9
+    assert [(r.text == r.wanted, r.spans) for r in masked.collect()] == [(True, "spans")] * 9
     assert masked.columns == texts.columns
     assert redact_credentials(texts.limit(0)).isEmpty()
 
 
 def test_sample_findings(spark, sample_dir):
-    texts = dict(spark.read.parquet(str(sample_dir / "documents.parquet"))["doc_id", "text"].collect())
+    texts = stored_texts(sample_dir)
     findings = credential_findings(spark, str(sample_dir))
     rows = findings.collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)

@@ -15,7 +15,7 @@ LONG = (
 )
 MEDIUM = "It is the bridge at the mill that was the first of them to be built in stone."
 OTHER = LONG.replace("river", "notice")
-KEYWORDS = "cheap flights hotels cruises rentals tours tickets deals offers bargains discounts sales"
+KEYWORDS = "cheap flights hotels cruises rentals tours tickets deals offers bargains discounts"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
 
 
@@ -78,7 +78,9 @@ def test_references_spaces_and_inline_markup():
     assert main_text(page) == "a&b é😀 bold x <p> link."
 
 
-@pytest.mark.parametrize("damage", ["</div></p></b>", "<![odd[ x ]]>", "<![endif]>", "<?pi?>", "<b><i>"])
+@pytest.mark.parametrize(
+    "damage", ["</div></p></b>", "<![odd[ x ]]>", "<![endif]>", "<?pi?>", "<b><i>"]
+)
 def test_broken_markup_is_read_on(damage):
     assert main_text(f"<article><p>One.{damage}<p>Two.") == "One. Two."
 
@@ -89,7 +91,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, page), (3, page), (None, huge)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id bigint, html string"), "text", "url")
     extracted = extract_main_text(pages)
-    assert [row.text for row in extracted.collect()] == ["", "", LONG, LONG, " ".join([LONG] * 20_000)]
+    texts = [row.text for row in extracted.collect()]
+    assert texts == ["", "", LONG, LONG, " ".join([LONG] * 20_000)]
     assert extracted.columns == pages.columns
     assert "Exchange" not in plan_of(extracted)
     assert extract_main_text(pages.limit(0)).isEmpty()
@@ -102,5 +105,5 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
 
     pages = spark.read.parquet(str(sample_dir / "pages.parquet")).collect()
     found = page_texts(spark, str(sample_dir)).collect()
-    assert {row.page_id: row.text for row in found} == {p.page_id: article_of(p.html) for p in pages}
+    assert {r.page_id: r.text for r in found} == {p.page_id: article_of(p.html) for p in pages}
     assert all(row.n_chars == len(row.text) for row in found)

@@ -10,7 +10,7 @@ import pytest
 from primaledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from primaledger.llm.probminhash import Shingles
 from primaledger.llm.queries import duplicate_classes
-from tests.llm.made_up import documents, edited, prose, with_clashes
+from tests.llm.made_up import documents, edited, prose, stored_texts, with_clashes
 
 
 def weights_of(text: str) -> dict[tuple, float]:
@@ -104,5 +104,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_sample_classes(spark, sample_dir):
     data_dir = sample_dir.with_name("sf0.001")
-    texts = dict(spark.read.parquet(str(data_dir / "documents.parquet"))["doc_id", "text"].collect())
+    texts = stored_texts(data_dir)
     assert dict(duplicate_classes(spark, str(data_dir)).collect()) == true_classes(texts)

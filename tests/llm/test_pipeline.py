@@ -26,7 +26,8 @@ def store(spark, folder, documents, labels) -> str:
 def results(spark, tmp_path_factory):
     """The input, and the result of each stage by its name."""
     chance = random.Random(15)
-    texts = [f"{prose(60, chance)} {INSULT * (i % 10 == 0)} {prose(40, chance)}" for i in range(400)]
+    middles = [INSULT if i % 10 == 0 else "" for i in range(400)]
+    texts = [f"{prose(60, chance)} {middle} {prose(40, chance)}" for middle in middles]
     texts += [texts[1], edited(texts[2], 1, chance), f"{prose(30, chance)} {CREDENTIAL} end", ""]
     rows = [(i, t, "en", "src1" if i % 20 == 2 else "src0", len(t)) for i, t in enumerate(texts)]
     rows += [rows[3], (404, None, None, None, None), (None, prose(9, chance), None, None, None)]
@@ -67,7 +68,8 @@ def test_credentials_are_masked(results):
 
 
 def test_the_small_source_is_repeated_and_the_large_one_thinned(results):
-    before, after = (dict(results[n].groupBy("source").count().collect()) for n in ("secrets", "mixing"))
+    counts = [results[stage].groupBy("source").count().collect() for stage in ("secrets", "mixing")]
+    before, after = map(dict, counts)
     assert after["src1"] == 2 * before["src1"] and after["src0"] < before["src0"]
 
 

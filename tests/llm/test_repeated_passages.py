@@ -57,7 +57,7 @@ def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(5)
     long, short, twice = prose(150_000, chance), prose(19, chance), prose(20, chance)
     rows = [
-        *enumerate([None, "", " \n\x0b\x0c\r ", short, short, "a " * 500, "no\xa0break\x1c😀 " * 30]),
+        *enumerate([None, "", " \n\x0b\x0c\r ", short, short, "a " * 500, "a\xa0b\x1c😀 " * 30]),
         *[(9, twice), (9, twice), (9, f"{twice} more"), (None, twice), (None, None)],
         *[(-(2**63), long), (2**62, long)],
     ]

@@ -7,7 +7,7 @@ from primaledger.llm.corpus import piece_model
 from primaledger.llm.piece_model import build_tokenizer, encodes_words_apart
 from primaledger.llm.queries import document_tokens
 from primaledger.llm.sentence_pieces import decode_documents, encode_documents
-from tests.llm.made_up import documents, plan_of, prose, with_clashes
+from tests.llm.made_up import documents, plan_of, prose, stored_texts, with_clashes
 
 BITS = ["a", "b", "ab", "the", "é", "ﬁ", "語", "🦩", "1", "\n", "\t", "\0", " ", " ", " " * 17]
 BITS += ["<s>", "<unk>", "<0x41>"]
@@ -61,7 +61,8 @@ def test_odd_rows_make_the_round_trip(spark):
     assert decoded.collect() == [(doc_id, text or "", True, True) for doc_id, text in rows]
     assert encoded.columns == [*corpus.columns, "lossless"]
     assert plan_of(encoded).count("encode(") == 1
-    assert decode_documents(encode_documents(corpus.limit(0), piece_model()), piece_model()).isEmpty()
+    nothing = encode_documents(corpus.limit(0), piece_model())
+    assert decode_documents(nothing, piece_model()).isEmpty()
 
 
 def test_ids_without_text_decode_to_nothing(spark):
@@ -79,8 +80,8 @@ def test_unsupported_models_are_refused():
 
 
 def test_sample_tokens(spark, sample_dir):
-    texts = spark.read.parquet(str(sample_dir / "documents.parquet")).collect()
+    texts = stored_texts(sample_dir)
     original = SentencePieceProcessor(model_proto=piece_model())
     rows = document_tokens(spark, str(sample_dir)).collect()
-    assert {r.doc_id: r.token_ids for r in rows} == {t.doc_id: original.encode(t.text) for t in texts}
+    assert {r.doc_id: r.token_ids for r in rows} == {i: original.encode(texts[i]) for i in texts}
     assert all(row.parity and row.lossless and row.n_tokens == len(row.token_ids) for row in rows)

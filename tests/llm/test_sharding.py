@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from primaledger.llm.queries import document_shards
 from primaledger.llm.sharding import assign_shards, equal_text_links, write_shards
-from tests.llm.made_up import documents, with_clashes
+from tests.llm.made_up import documents, stored_texts, with_clashes
 
 SIZE = "coalesce(octet_length(text), 0) + 1"
 
@@ -20,7 +20,7 @@ def assert_gapless(rows) -> None:
 
 
 def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir):
-    texts = dict(spark.read.parquet(str(sample_dir / "documents.parquet"))["doc_id", "text"].collect())
+    texts = stored_texts(sample_dir)
     rows = document_shards(spark, str(sample_dir)).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert_gapless(rows)

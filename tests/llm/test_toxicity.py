@@ -42,7 +42,8 @@ def classifier(training):
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(1)
-    weights = {k: chance.normal(size=v.shape) for k, v in recurrent.initial_weights(3, 2, chance).items()}
+    initial = recurrent.initial_weights(3, 2, chance)
+    weights = {name: chance.normal(size=values.shape) for name, values in initial.items()}
     inputs = chance.normal(size=(5, 3, 4))
     present = (np.arange(5)[:, None] < [5, 3, 1, 4]).astype(float)
     by_weight, by_input = recurrent.gradients(weights, inputs, present, lambda logits: 2 * logits)

@@ -25,13 +25,15 @@ def clustered(count: int, seed: int) -> dict[int, np.ndarray]:
     """Vectors of uneven length around forty centres. A third of them are one and the same."""
     chance = np.random.default_rng(seed)
     points = chance.normal(size=(40, 16))[chance.integers(40, size=count)]
-    points = (points + 0.3 * chance.normal(size=points.shape)) * chance.uniform(0.8, 1.2, (count, 1))
+    points += 0.3 * chance.normal(size=points.shape)
+    points *= chance.uniform(0.8, 1.2, (count, 1))
     points[::3] = points[0]
     return dict(enumerate(points.astype(np.float32).astype(float)))
 
 
 def recall(found: list, truth: list) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    found_pairs, true_pairs = ({(row[0], row[2]) for row in rows} for rows in (found, truth))
+    return len(found_pairs & true_pairs) / len(true_pairs)
 
 
 @pytest.fixture
@@ -59,7 +61,7 @@ def test_refinement_stops_once_the_kth_is_certain():
 
 
 def test_exact_search_of_odd_rows(spark):
-    rows = with_clashes(embeddings(spark, [*ODD_ROWS, (10, [1e30, 0.0])]), "vector", "block", "score")
+    rows = with_clashes(embeddings(spark, [*ODD_ROWS, (10, [1e30, 0.0])]), "vector", "block")
     vectors = integer_vectors(rows)
     found = exact_top_k(build_files(vectors), vectors.where("vec_id = 0"), k=20)
     assert [row[1:] for row in sorted(found.collect())] == [
@@ -113,7 +115,7 @@ def test_approximate_search_prunes_lists_and_keeps_its_recall(spark, small_tasks
 
 
 def test_approximate_search_of_odd_rows(spark):
-    vectors = searchable_vectors(with_clashes(embeddings(spark, ODD_ROWS), "vector", "list", "rank"))
+    vectors = searchable_vectors(with_clashes(embeddings(spark, ODD_ROWS), "vector", "list"))
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), k=20)
     assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
     for few in (vectors.where("vec_id = 0"), vectors.limit(0)):
