@@ -1,13 +1,12 @@
 """Finding the CSV exports that a reader by position would misread."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primaledger.functions.text import file_name
 from primaledger.schema import EXTERNAL_NAMES
 from primaledger.sources.csv import EXPORT_ENCODING
 from primaledger.sources.csv_records import read_pieces, split_cells
+from primaledger.sources.raw_files import empty_files
 from primaledger.sources.tables import restored_exports, restored_file_id
 
 
@@ -36,15 +35,8 @@ def audit_exports(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(cells == header).alias("n_repeated_headers"),
         )
     )
-    every_file = _file_names(spark, folder).join(audited, "source_file", "left")
-    return every_file.fillna({"header_status": "empty"}).fillna(0)
-
-
-def _file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark lists files without bytes, but never scans them."""
-    paths = spark.read.format("binaryFile").load(folder).inputFiles()
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listing.select(file_name(F.col("path")).alias("source_file"))
+    empty = empty_files(spark, folder).selectExpr("name AS source_file", "'empty' AS header_status")
+    return audited.unionByName(empty, allowMissingColumns=True).fillna(0)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

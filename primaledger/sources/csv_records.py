@@ -3,30 +3,51 @@
 Spark's CSV source applies one header to all files, and reads a file whose cells may span lines in
 a single task. Here each file keeps its own header and a large file is shared among many tasks.
 
-The unit of work is a *piece*: a run of whole records from one file. A small file is one piece and
-needs no shuffle. A large file is read as chunks of lines; a summary of each chunk's quotes tells
-which chunks begin inside a quoted cell, and those are joined to the chunk before them.
+The unit of work is a *piece*: a run of whole records from one file, byte for byte. A small file is
+one piece. A large one is cut at record ends, which a summary of the quotes in each of its chunks
+reveals; only those summaries are shuffled. All pieces are then split by the same pattern, so a
+file's size never changes its rows.
+
+A quote that never closes does not swallow the rest of the file: its cell ends with its line.
 """
 
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from primaledger.functions.text import file_name
-from primaledger.operators.joins import lookup
-from primaledger.workspace import materialize
+from primaledger.sources.raw_files import read_bytes, read_lines
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WHOLE_FILE_BYTES = 8 * 2**20
-# A prime, so that chunks do not keep ending mid-record when all records have equally many lines.
-CHUNK_LINES = 2003
+CHUNK_BYTES = 4 * 2**20
 
 # A quote opens only at the start of a cell. Possessive groups keep the matching linear.
-_QUOTED = r'(?<![^,\r\n])"(?:[^"]+|"")*+'
-_LITERAL_QUOTE = r'(?<=[^,\r\n])"'
-_RECORD = rf'(?:[^"\r\n]+|{_QUOTED}"?|{_LITERAL_QUOTE})++'
-_ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|{_QUOTED}"|{_LITERAL_QUOTE})*+\z'
+_WITHIN_QUOTES = r'(?:[^"]+|"")*+'
+_QUOTED = rf'(?<![^,\r\n])"{_WITHIN_QUOTES}'
+_CLOSED_OR_LITERAL = rf'{_QUOTED}"|(?<=[^,\r\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED}"|")++'
 # Captures a cell that follows a comma; a quoted one keeps only its opening quote.
 _CELL = rf",({_QUOTED}|[^,]*)[^,]*"
 
+_TO_CLOSING_QUOTE = re.compile(f'{_WITHIN_QUOTES}"'.encode())
+_TO_RECORD_END = re.compile(rf'(?:[^"\r\n]+|{_CLOSED_OR_LITERAL})*+[\r\n]'.encode())
+_ALL_CLOSED = re.compile(rf'(?:[^"]+|{_CLOSED_OR_LITERAL})*+'.encode())
+_SUMMARY = pa.schema(
+    {
+        "closes": pa.bool_(),
+        "from_outside": pa.int32(),
+        "cut_outside": pa.int64(),
+        "from_inside": pa.int32(),
+        "cut_inside": pa.int64(),
+    }
+)
+
 
 def split_cells(record: Column) -> Column:
     """The values of a record's cells: without enclosing quotes, and doubled quotes made single."""
@@ -40,12 +61,7 @@ def split_cells(record: Column) -> Column:
 
 
 def read_pieces(
-    spark: SparkSession,
-    path: str,
-    encoding: str,
-    *,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    chunk_lines: int = CHUNK_LINES,
+    spark: SparkSession, path: str, encoding: str, *, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """One row per piece: `source_file`, that file's `header` names and the piece's `records`.
 
@@ -53,84 +69,97 @@ def read_pieces(
     a null header, or no row at all if it has no bytes.
     """
     files = spark.read.format("binaryFile").load(path)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    pieces = files.where(~is_large).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.decode("content", encoding).alias("text"),
-        F.lit(None).cast("string").alias("earlier_header"),
-    )
-    if not files.where(is_large).isEmpty():
-        lines = spark.read.text(path, lineSep="\n").where(is_large)
-        pieces = pieces.unionByName(_join_open_chunks(_chunks(lines, encoding, chunk_lines)))
-
-    records, earlier_header = F.col("records"), F.col("earlier_header")
-    header = F.coalesce(earlier_header, F.get(records, 0))
-    body = F.when(earlier_header.isNull(), F.slice(records, 2, F.size(records))).otherwise(records)
-    return pieces.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0)).select(
-        file_name(F.col("path")).alias("source_file"),
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size")
+    no_head = F.lit(None).cast("binary").alias("head")
+    pieces = files.where(size <= chunk_bytes).select(uri, no_head, "content")
+    large = files.where(size > chunk_bytes).select(uri, size.alias("size"))
+    if large_bytes := large.agg(F.sum("size")).first()[0]:
+        pieces = pieces.union(_cut_up(large, large_bytes, chunk_bytes))
+
+    records, is_first = F.col("records"), F.col("head").isNull()
+    head_record = F.regexp_substr(F.decode("head", encoding), F.lit(_RECORD))
+    header = F.when(is_first, F.get(records, 0)).otherwise(head_record)
+    body = F.when(is_first, F.slice(records, 2, F.size(records))).otherwise(records)
+    split = F.regexp_extract_all(F.decode("content", encoding), F.lit(_RECORD), 0)
+    return pieces.withColumn("records", split).select(
+        file_name(F.col("uri")).alias("source_file"),
         split_cells(header).alias("header"),
         body.alias("records"),
     )
 
 
-def _text_in_order(position: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(position, "text")))
-    return F.array_join(ordered["text"], "").alias("text")
+def _cut_up(files: DataFrame, total_bytes: int, chunk_bytes: int) -> DataFrame:
+    """The `content` of each piece and, after a file's first, that first one as its `head`."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total_bytes // (32 * CHUNK_BYTES))
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk_bytes)))
+    summaries = (
+        files.withColumn("start", starts)
+        .repartition(tasks)
+        .mapInArrow(
+            lambda chunks: _summarise(chunks, chunk_bytes),
+            "uri string, size bigint, start bigint, closes boolean, "
+            "from_outside int, cut_outside bigint, from_inside int, cut_inside bigint",
+        )
+    )
+    pieces = _piece_bounds(summaries).repartition(tasks)
+    return pieces.mapInArrow(_read_contents, "uri string, head binary, content binary")
 
 
-def _chunks(lines: DataFrame, encoding: str, chunk_lines: int) -> DataFrame:
-    """Runs of consecutive lines: `path`, `chunk` (which sorts in file order) and `text`."""
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat(F.decode(F.col("value").cast("binary"), encoding), F.lit("\n")).alias("text"),
-    )
-    chunk = F.struct("split_start", F.expr(f"line div {chunk_lines:d}").alias("number"))
-    return materialize(numbered.groupBy("path", chunk.alias("chunk")).agg(_text_in_order("line")))
-
-
-def _assign_pieces(chunks: DataFrame) -> DataFrame:
-    """For each chunk: its `piece`, whether it is `alone` in it, and an `earlier_header`."""
-    text = F.col("text")
-    # Whether the chunk ends inside quotes (1) or not (0), for either way in which it may begin.
-    from_outside = (~text.rlike(_ALL_QUOTES_CLOSED)).cast("int")
-    from_inside = (~F.concat(F.lit('"'), text).rlike(_ALL_QUOTES_CLOSED)).cast("int")
-    summaries = chunks.select(
-        "path",
-        "chunk",
-        from_outside.alias("from_outside"),
-        from_inside.alias("from_inside"),
-        F.regexp_substr(text, F.lit(_RECORD)).alias("first_record"),
-    )
+def _summarise(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whether each chunk `closes` a quote that is open before it, and for either way it may begin:
+
+    whether it ends inside quotes (1) or not (0), and where its first record ends, if one does.
+    """
+
+    def summary(uri: str, start: int) -> dict:
+        offset, text = read_lines(uri, start, start + chunk_bytes)
+
+        def outcome(outside_from: int) -> tuple[int, int | None]:
+            record = _TO_RECORD_END.match(text, outside_from)
+            ends_inside = _ALL_CLOSED.match(text, outside_from).end() < len(text)
+            return int(ends_inside), record and offset + record.end()
+
+        closing = _TO_CLOSING_QUOTE.match(text)
+        from_outside = outcome(len(text) - len(text.lstrip(b"\r\n")))
+        from_inside = outcome(closing.end()) if closing else (1, None)
+        return dict(zip(_SUMMARY.names, (bool(closing), *from_outside, *from_inside)))
+
+    for chunks in batches:
+        rows = [chunk | summary(chunk["uri"], chunk["start"]) for chunk in chunks.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, pa.unify_schemas([chunks.schema, _SUMMARY]))
 
-    # A chunk keeps the state, flips it, or settles it whatever it was. So the state after a chunk
+
+def _piece_bounds(summaries: DataFrame) -> DataFrame:
+    # A chunk keeps the state, flips it, or settles it whatever it was. So the state before a chunk
     # is the last settled one, flipped as often as the chunks since then say.
-    so_far = Window.partitionBy("path").orderBy("chunk")
-    flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(so_far)
+    in_order = Window.partitionBy("uri").orderBy("start")
+    flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(in_order)
     settles = F.col("from_outside") == F.col("from_inside")
-    settled = F.last(F.when(settles, F.col("from_outside") + F.col("flips")), True).over(so_far)
-    states = summaries.withColumn("flips", flips).withColumn(
-        "ends_closed", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 0
-    )
-
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    return states.select(
-        "path",
-        "chunk",
-        F.count_if("ends_closed").over(earlier).alias("piece"),
-        (F.col("ends_closed") & F.lag("ends_closed", default=True).over(so_far)).alias("alone"),
-        F.first("first_record", True).over(earlier).alias("earlier_header"),
+    settled = F.last(F.when(settles, F.col("from_outside") + F.col("flips")), True).over(in_order)
+    ends_inside = (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1
+    ever_closes = F.bool_or("closes").over(Window.partitionBy("uri").orderBy(F.desc("start")))
+    begins_inside = F.lag("ends_inside", default=False).over(in_order) & ever_closes
+    cut = F.when(begins_inside, F.col("cut_inside")).otherwise(F.col("cut_outside"))
+    cuts = F.array_compact(F.array(F.when(F.col("start") == 0, F.col("start")), "cut"))
+    head_stop = F.when(F.col("start") > 0, F.nth_value("start", 2).over(in_order))
+    return (
+        summaries.withColumn("flips", flips)
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("cut", cut)
+        .select("uri", "size", F.explode(cuts).alias("start"))
+        .select(
+            "uri",
+            "start",
+            F.coalesce(F.lead("start").over(in_order), "size").alias("stop"),
+            head_stop.alias("head_stop"),
+        )
     )
 
 
-def _join_open_chunks(chunks: DataFrame) -> DataFrame:
-    """Pieces from chunks. Only the few chunks that share a record with another are shuffled."""
-    assigned = lookup(chunks, _assign_pieces(chunks), ["path", "chunk"])
-    joined = (
-        assigned.where(~F.col("alone"))
-        .groupBy("path", "piece")
-        .agg(_text_in_order("chunk"), F.min_by("earlier_header", "chunk").alias("earlier_header"))
-    )
-    columns = ["path", "text", "earlier_header"]
-    return assigned.where("alone").select(columns).union(joined.select(columns))
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in batches:
+        for uri, start, stop, head_stop in zip(*pieces.to_pydict().values()):
+            head = pa.array([head_stop and read_bytes(uri, 0, head_stop)], pa.binary())
+            content = [read_bytes(uri, start, stop)]
+            yield pa.record_batch({"uri": [uri], "head": head, "content": content})

@@ -1,16 +1,20 @@
-"""Writing files byte for byte from Spark tasks, where Spark's writers cannot name or join them."""
+"""Files byte for byte in Spark tasks, where Spark's own sources cannot name, cut or join them."""
 
+import os
 import posixpath
+import re
 import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from primaledger import filesystem
 
@@ -18,11 +22,52 @@ from primaledger import filesystem
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BUFFER_BYTES = 8 * 2**20
+_PEEK_BYTES = 2**16
 _PART_PREFIX = "part-"
+_LINE_END = re.compile(rb"[\r\n]")
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
+
+
+def read_bytes(uri: str, start: int, stop: int) -> bytes:
+    store, path = _resolve(uri)
+    with store.open_input_file(path) as file:
+        return file.read_at(stop - start, start)
+
+
+def read_lines(uri: str, start: int, stop: int) -> tuple[int, bytes]:
+    """The offset and the bytes of the lines that begin in a range. CR and LF each end a line."""
+    store, path = _resolve(uri)
+    with store.open_input_file(path) as file:
+        start, stop = (_next_line_start(file, offset) for offset in (start, stop))
+        return start, file.read_at(stop - start, start)
+
+
+def _next_line_start(file: pa.NativeFile, offset: int) -> int:
+    if offset == 0:
+        return 0
+    for at in range(offset - 1, file.size(), _PEEK_BYTES):
+        if line_end := _LINE_END.search(file.read_at(_PEEK_BYTES, at)):
+            return at + line_end.end()
+    return file.size()
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name` of each file without bytes in a folder. Spark's own sources never scan those."""
+    uri = filesystem.uri_of(spark, folder)
+
+    def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _resolve(uri)
+        for _ in batches:
+            itself = store.get_file_info(root)
+            is_folder = itself.type == fs.FileType.Directory
+            files = store.get_file_info(fs.FileSelector(root)) if is_folder else [itself]
+            names = [f.base_name for f in files if f.size == 0 and f.base_name[0] not in "._"]
+            yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    return spark.range(0, 1, 1, 1).mapInArrow(list_folder, "name string")
 
 
 @contextmanager
@@ -60,19 +105,45 @@ def write_files(files: DataFrame, folder: str) -> None:
 def join_parts(spark: SparkSession, parts_folder: str, path: str, head: str) -> None:
     """Replace the file at `path` with `head` followed by a staging folder's part files, in order.
 
-    Where the file system can join files, no data moves. Elsewhere an executor streams the bytes
-    through a fixed buffer; no row is parsed or held in memory.
+    Where the file system can join files, no data moves. On a mounted one, each part is copied to
+    its own offset, in parallel. A store that allows neither leaves one executor to stream the
+    bytes through a fixed buffer; no row is parsed or held in memory.
     """
+    joined = f"{parts_folder}/joined"
     if filesystem.can_concatenate(spark, path):
-        joined = f"{parts_folder}/joined"
         # The bare prefix sorts before the name of every other part.
         filesystem.write_text(spark, f"{parts_folder}/{_PART_PREFIX}", head)
         filesystem.concatenate(spark, joined, _PART_PREFIX)
         filesystem.move_file(spark, joined, path)
+    elif filesystem.uri_of(spark, path).startswith("file:"):
+        _place_parts(spark, parts_folder, joined, head.encode())
+        filesystem.move_file(spark, joined, path)
     else:
         _copy_parts(spark, parts_folder, path, head.encode())
 
 
+def _place_parts(spark: SparkSession, parts_folder: str, path: str, head: bytes) -> None:
+    """A repeated task writes the same bytes to the same place, so it does no harm."""
+    _, target = _resolve(filesystem.uri_of(spark, path))
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("length")
+    parts = spark.read.format("binaryFile").load(parts_folder).select(uri, size)
+    the_head = spark.range(1).select(F.lit(""), F.lit(len(head)))
+    offset = F.sum(size).over(Window.orderBy("uri")) - size
+
+    def place(batches: Iterator[pa.RecordBatch]) -> None:
+        with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as joined:
+            for part in (row for batch in batches for row in batch.to_pylist()):
+                joined.seek(part["offset"])
+                if not part["uri"]:
+                    joined.write(head)
+                    continue
+                with open(_resolve(part["uri"])[1], "rb") as source:
+                    shutil.copyfileobj(source, joined, _COPY_BUFFER_BYTES)
+
+    placed = parts.union(the_head).withColumn("offset", offset)
+    _run_in_tasks(placed.repartition(spark.sparkContext.defaultParallelism), place)
+
+
 def _copy_parts(spark: SparkSession, parts_folder: str, path: str, head: bytes) -> None:
     parts_uri, target_uri = filesystem.uri_of(spark, parts_folder), filesystem.uri_of(spark, path)
 

@@ -144,6 +144,7 @@ def _files(rng: random.Random) -> list[dict]:
         [name.lower() for name in HEADER],
     ]
     contents = [_export(rng, header) for header in headers]
+    contents += [b'header\n1,,"TUBO 5""",2\n3,,"""",4\n5,,"""A""",6\n7,,"TUBO 5"""']
     contents += [contents[0], b"", b"\r\n\n", ",".join(HEADER).encode()]
     return [
         {

@@ -109,8 +109,11 @@ def by_header(content: bytes) -> list[dict]:
 
 
 def _cells_without_escape(line: str) -> list[str]:
-    """A quoted cell with doubled quotes stays as written, up to the first comma after them."""
-    cell = r'("[^"]*""[^,]*)|"([^"]*)"?|([^,]*)'
+    """A quoted cell with doubled quotes stays as written, up to the first comma after them.
+
+    If its first run of inner quotes ends it, it loses its first and its last quote.
+    """
+    cell = r'"([^"]*"*)"(?=,|$)|("[^"]*""[^,]*)|"([^"]*)"?|([^,]*)'
     return ["".join(groups) for groups in re.findall(f",(?:{cell})", f",{line}")]
 
 

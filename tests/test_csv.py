@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from primaledger import filesystem
 from primaledger.schema import EXTERNAL_NAMES
+from primaledger.sources import raw_files
 from primaledger.sources.csv import (
     EXPORT_ENCODING,
     bind_by_header,
     read_by_header,
+    read_by_position,
     read_report,
     read_single_file,
     write_report,
@@ -32,20 +34,17 @@ TRICKY_TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 2, 7])
-def test_large_files_read_like_small_ones(spark, awkward_dir, tmp_path, settings, chunk_lines):
-    rng = random.Random(chunk_lines)
+@pytest.mark.parametrize("chunk_bytes", [3, 40, 1500])
+def test_large_files_read_like_small_ones(spark, awkward_dir, tmp_path, chunk_bytes):
+    rng = random.Random(chunk_bytes)
     cells = ["1", "", '5" TUBO', '"a\nb"', '"\n\n\n"', '"a,""b""\r\n""c"', '""', '",\n,"']
-    records = (",".join(rng.choices(cells, k=3)) for _ in range(150))
+    records = (",".join(rng.choices(cells, k=3)) for _ in range(500))
     tangled = "\n".join(["", "", "Nombre_Cliente,Otro,ID_Ingreso", *records]).encode()
     contents = [tangled, *(row["content"] for row in plain.table(awkward_dir, "income_files"))]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
 
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    pieces = read_pieces(
-        spark, str(tmp_path), EXPORT_ENCODING, whole_file_bytes=1500, chunk_lines=chunk_lines
-    )
+    pieces = read_pieces(spark, str(tmp_path), EXPORT_ENCODING, chunk_bytes=chunk_bytes)
     expected = [
         (f"{number}.csv", *row.values())
         for number, content in enumerate(contents)
@@ -55,6 +54,27 @@ def test_large_files_read_like_small_ones(spark, awkward_dir, tmp_path, settings
     assert pieces.where(F.col("source_file") == "0.csv").count() > 5
 
 
+@pytest.mark.parametrize("chunk_bytes", [100, 10**6])
+def test_size_changes_neither_marks_nor_line_ends_nor_open_quotes(spark, tmp_path, chunk_bytes):
+    expected = []
+    for number, (mark, ending) in enumerate(product(["", "ï»¿"], ["\n", "\r\n", "\r"])):
+        lines = [f'{n},"A{ending}B"' for n in range(100)] + ['7,"NEVER, CLOSED']
+        lines += ['8,""'] * 200
+        content = mark + ending.join(["ID_Ingreso,Nombre_Cliente", *lines])
+        name = f"año 100% {number}.csv"
+        (tmp_path / name).write_bytes(content.encode("latin-1"))
+        cells = [(str(n), f"A{ending}B") for n in range(100)]
+        cells += [("7", "NEVER, CLOSED"), *[("8", None)] * 200]
+        # Read as Latin-1, a byte-order mark is part of the first heading.
+        expected += [(name, None if mark else income_id, client) for income_id, client in cells]
+
+    pieces = read_pieces(spark, str(tmp_path), EXPORT_ENCODING, chunk_bytes=chunk_bytes)
+    records = bind_by_header(pieces, EXTERNAL_NAMES)
+    assert_same_rows(records.select("source_file", "income_id", "client"), expected)
+    longest = F.max(F.length(F.array_join("records", "")))
+    assert pieces.agg(longest).first()[0] <= 2 * chunk_bytes
+
+
 def test_every_short_well_quoted_text_splits_as_in_python(spark, tmp_path):
     def is_well_quoted(text: str) -> bool:
         try:
@@ -67,10 +87,8 @@ def test_every_short_well_quoted_text_splits_as_in_python(spark, tmp_path):
     header = ",".join(EXTERNAL_NAMES.values())
     content = "\n".join([header, *filter(is_well_quoted, texts)]).encode()
     (tmp_path / "all.csv").write_bytes(content)
-    for whole_file_bytes in (0, len(content)):
-        pieces = read_pieces(
-            spark, str(tmp_path), EXPORT_ENCODING, whole_file_bytes=whole_file_bytes, chunk_lines=3
-        )
+    for chunk_bytes in (17, len(content)):
+        pieces = read_pieces(spark, str(tmp_path), EXPORT_ENCODING, chunk_bytes=chunk_bytes)
         records = bind_by_header(pieces, EXTERNAL_NAMES).drop("source_file")
         assert_same_rows(records, plain.values(plain.by_header(content)))
 
@@ -82,6 +100,20 @@ def test_very_long_cells_are_read_whole(spark, tmp_path):
     assert [row.client for row in read_by_header(spark, str(tmp_path)).collect()] == [name]
 
 
+def test_doubled_quotes_without_an_escape(spark, tmp_path):
+    readings = {
+        '"TUBO 5"""': 'TUBO 5""',
+        '""""': '""',
+        '"""A"""': '"""A"""',
+        '"EL ""SOL"" SA"': '"EL ""SOL"" SA"',
+    }
+    lines = [f"{number},,{cell},9" for number, cell in enumerate(readings)]
+    (tmp_path / "quotes.csv").write_text("\n".join(["header", *lines]))
+    records = read_by_position(spark, str(tmp_path), doubled_quotes=False)
+    expected = [(number, text, "9") for number, text in enumerate(readings.values())]
+    assert_same_rows(records.select("income_id", "insurer", "policy_no"), expected)
+
+
 def test_reports_read_back_exactly(spark, tmp_path):
     rows = [(text, n, text) for n, text in enumerate(TRICKY_TEXTS)]
     report = spark.createDataFrame(rows, "first string, n bigint, last string")
@@ -89,18 +121,22 @@ def test_reports_read_back_exactly(spark, tmp_path):
     assert_same_rows(read_report(spark, str(tmp_path), report.schema), rows)
 
 
-@pytest.fixture(params=[False, True], ids=["copying", "concatenating"])
-def joins_files(spark, request):
+@pytest.fixture(params=["placing", "copying", "concatenating"])
+def joins_files(spark, request, monkeypatch):
     """Whether the file system joins files itself, as the local one does without checksums."""
     hadoop = spark._jsc.hadoopConfiguration()
     raw_local = {
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "fs.file.impl.disable.cache": "true",
     }
-    changes = raw_local if request.param else {}
+    changes = raw_local if request.param == "concatenating" else {}
+    if request.param == "copying":
+        monkeypatch.setattr(raw_files, "_place_parts", raw_files._copy_parts)
+    else:
+        monkeypatch.delattr(raw_files, "_copy_parts")
     for key, value in changes.items():
         hadoop.set(key, value)
-    yield request.param
+    yield bool(changes)
     for key in changes:
         hadoop.unset(key)
 
