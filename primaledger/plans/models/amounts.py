@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.numbers import is_finite
 from primaledger.functions.text import keep_characters
 from primaledger.operators.joins import lookup
-from primaledger.operators.percentiles import distribution, percentile
+from primaledger.operators.percentiles import distribution, exact_percentiles, percentile
 from primaledger.plans.models.splits import TEST, TEST_YEAR, TRAIN, split
 from primaledger.sources.tables import read_ledger
 from primaledger.sources.views import preview
@@ -38,11 +38,15 @@ def estimate_amounts(ledger: DataFrame, test_year: int = TEST_YEAR) -> DataFrame
         _tariff().alias("tariff"),
         F.coalesce(keep_characters(F.col("insurer")), F.lit("")).alias("insurer"),
     )
-    factors = _median_factors(rows.where(F.col("split") == TRAIN))
-
-    # There are at most seven factors without an insurer: one per tariff, and the overall one.
+    ratio = F.try_divide("amount", "base")
+    train = rows.where((F.col("split") == TRAIN) & is_finite(ratio))
+    observed = materialize(train.select("insurer", "tariff", ratio.alias("factor")))
+    factors = _median_factors(observed)
+    median = exact_percentiles(observed, "factor", {"median": 0.5}).first().median
+    overall = 1.0 if median is None else median
+
+    # There are at most six factors without an insurer: one per tariff.
     general = {row.tariff: row.factor for row in factors.where(F.isnull("insurer")).collect()}
-    overall = general.pop(None, 1.0)
     by_tariff = [F.when(F.col("tariff") == tariff, factor) for tariff, factor in general.items()]
     by_insurer = factors.where(F.isnotnull("insurer") & (F.col("n") >= MIN_SEGMENT_ROWS))
     factor = F.coalesce("factor", *by_tariff, F.lit(overall))
@@ -84,19 +88,14 @@ def _tariff() -> Column:
     return F.concat_ws(", ", premium_kind, fee_kind)
 
 
-def _median_factors(train: DataFrame) -> DataFrame:
-    """`n` rows and the median `factor` per insurer and tariff; a null key stands for all."""
+def _median_factors(observed: DataFrame) -> DataFrame:
+    """`n` rows and the median `factor` per insurer and tariff; a null insurer stands for all."""
     keys = ["insurer", "tariff"]
-    every = F.lit(None).cast("string")
-    segments = F.array(
-        F.struct(*keys),
-        F.struct(every.alias("insurer"), "tariff"),
-        F.struct(every.alias("insurer"), every.alias("tariff")),
-    )
-    factor = F.round(F.try_divide("amount", "base"), _FACTOR_DECIMALS)
-    observed = train.where(is_finite(factor)).select(factor.alias("factor"), *keys)
+    every = F.lit(None).cast("string").alias("insurer")
+    segments = F.inline(F.array(F.struct(*keys), F.struct(every, "tariff")))
+    factor = F.round("factor", _FACTOR_DECIMALS).alias("factor")
     return materialize(
-        distribution(observed.select("factor", F.inline(segments)), "factor", keys)
+        distribution(observed.select(factor, segments), "factor", keys)
         .groupBy(keys)
         .agg(F.max("overall_values").alias("n"), percentile(0.5).alias("factor"))
     )

@@ -18,9 +18,6 @@ AS_OF = date(2024, 12, 31)
 # Stop once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
 _MAX_ITERATIONS = 100
-# Clients within one cell of a grid this fine, in standard deviations, are learned from as one.
-_CELL_WIDTH = 0.05
-_MIN_CELLS_PER_SEGMENT = 20
 
 
 def purchase_profiles(records: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -40,19 +37,20 @@ def purchase_profiles(records: DataFrame, as_of: date = AS_OF) -> DataFrame:
 def segment_clients(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Add a k-means `segment`, numbered from 0 for the clients who spend least.
 
-    A client's point is its recency, log of purchases and log of total, each standardised.
+    A client's point is its recency, log of purchases and log of total, each standardised. Every
+    distinct point is learned from, with its number of clients as its weight.
     """
     profiles = materialize(profiles)
     features = [F.col("recency_days").cast("double"), F.log("n"), F.log("total")]
     scales = profiles.agg(*map(_scale, features)).first()
-    if scales[0].mean is None:
+    if not any(scale.deviation for scale in scales):
         return profiles.withColumn("segment", F.lit(0))
 
-    coordinates = list(map(_standardised, features, scales))
-    points = profiles.withColumn("features", array_to_vector(F.array(coordinates)))
-    training = materialize(_grid_cells(profiles, coordinates))
-    if training.count() < k * _MIN_CELLS_PER_SEGMENT:
-        training = points.withColumn("clients", F.lit(1))
+    point = F.array(*map(_standardised, features, scales))
+    points = profiles.withColumn("features", array_to_vector(point))
+    distinct = profiles.groupBy(point.alias("point")).agg(F.count("*").alias("clients"))
+    training = materialize(distinct).withColumn("features", array_to_vector("point"))
+    k = min(k, training.count())
     kmeans = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, weightCol="clients")
     model = kmeans.fit(training)
     spend = [centre[-1] for centre in model.clusterCenters()]
@@ -61,19 +59,6 @@ def segment_clients(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame
     return model.transform(points).select(*profiles.columns, segment.alias("segment"))
 
 
-def _grid_cells(profiles: DataFrame, coordinates: list[Column]) -> DataFrame:
-    """Each occupied cell's number of `clients`, and their mean point as `features`.
-
-    However many clients there are, the cells stay few, and so the passes of k-means stay cheap.
-    """
-    centre = array_to_vector(F.array([F.avg(coordinate) for coordinate in coordinates]))
-    return (
-        profiles.groupBy([F.floor(coordinate / _CELL_WIDTH) for coordinate in coordinates])
-        .agg(F.count("*").alias("clients"), centre.alias("features"))
-        .select("clients", "features")
-    )
-
-
 def _scale(feature: Column) -> Column:
     """The feature's `mean`, and its `deviation` unless it is constant."""
     deviation = F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))

@@ -13,8 +13,8 @@ from primaledger.operators.filters import where_cleaned
 from primaledger.operators.summaries import row_count
 from primaledger.sources.tables import read_ledger
 
-# 2**14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
-_HLL_PRECISION = 14
+# 2**14 hashes give a standard error of 0.8%, so an error of 5% is six standard errors away.
+_LOG_KEPT_HASHES = 14
 # A quantile's rank is off by at most one ten-thousandth of the values.
 _QUANTILE_ACCURACY = 10_000
 # The tasks' frequency sketches are merged in this many places rather than in one.
@@ -22,19 +22,23 @@ _SKETCH_LANES = 64
 
 
 def estimate_distinct_clients(records: DataFrame) -> DataFrame:
-    """Records and estimated clients per insurer and `period`: a year, "undated" or "all"."""
+    """Records and estimated clients per insurer and `period`: a year, "undated" or "all".
+
+    An estimate rests on the least hashes of the names, so neither repeats nor order change it.
+    """
     years = (
         where_cleaned(records, has_client())
         .groupBy("insurer", *calendar_parts("registered_on", "year"))
-        .agg(row_count(), F.hll_sketch_agg("client", _HLL_PRECISION).alias("clients"))
+        .agg(row_count(), F.theta_sketch_agg("client", _LOG_KEPT_HASHES).alias("clients"))
     )
     own_period = F.coalesce(F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("undated"))
+    union = F.theta_union_agg("clients", _LOG_KEPT_HASHES)
     return (
         years.withColumn("period", F.explode(F.array(own_period, F.lit("all"))))
         .groupBy("insurer", "period")
         .agg(
             F.sum("n").alias("n"),
-            F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients_estimate"),
+            F.theta_sketch_estimate(union).alias("clients_estimate"),
         )
     )
 

@@ -42,6 +42,9 @@ def test_distinct_clients_far_beyond_the_sketch_size(spark):
     found = estimates.estimate_distinct_clients(records).select("period", "clients_estimate")
     expected = {"2022": 300_000, "2023": 300_000, "2024": 300_000, "all": 400_000}
     assert dict(found.collect()) == pytest.approx(expected, rel=0.05)
+    for same_clients in (records.union(records), records.repartition(5), records.coalesce(1)):
+        again = estimates.estimate_distinct_clients(same_clients).select(found.columns)
+        assert sorted(again.collect()) == sorted(found.collect())
 
 
 def test_amount_quantiles(spark, data_dir, records):
