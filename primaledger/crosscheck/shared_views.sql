@@ -55,12 +55,34 @@ lenient_days AS NOT MATERIALIZED (
         SELECT unnest([registered_on, issued_on]) FROM income_text
     )
 ),
--- The ledger's premiums, with their day of issue read leniently.
+-- Each spelling of an insurer, with its rows in the ledger, its tidied form and its bare name.
+insurer_forms AS NOT MATERIALIZED (
+    SELECT insurer, count_if(in_ledger) AS n,
+        list_reduce(string_split('ÁÉÍÓÚÜÑÇáéíóúüñç', ''),
+            lambda text, letter: replace(text, 'Ã' || chr(unicode(letter) - 64), letter),
+            insurer) AS decoded,
+        trim(upper(regexp_replace(decoded, 'Â?®', '', 'g'))) AS tidied,
+        strip_accents(tidied) AS name
+    FROM (
+        SELECT insurer, true AS in_ledger FROM policy_income
+        UNION ALL
+        SELECT try(decode(payload) ->> 'Nombre_Aseguradora'), false FROM income_messages
+    )
+    WHERE regexp_matches(insurer, '[A-Za-z0-9]')
+    GROUP BY insurer
+),
+standard_insurers AS NOT MATERIALIZED (
+    SELECT insurer, first(tidied) OVER (PARTITION BY name ORDER BY uses DESC, tidied) AS standard
+    FROM (SELECT *, sum(n) OVER (PARTITION BY tidied) AS uses FROM insurer_forms)
+),
+-- The ledger's premiums without repeats, with their day of issue read leniently.
 premiums AS NOT MATERIALIZED (
-    SELECT income_id, insurer_stripped AS insurer, policy_no, day AS issued_on, advisor,
+    SELECT income_id, standard AS insurer, ltrim(policy_no, '0') AS policy_no,
+        if(year(day) BETWEEN 1970 AND 2099, day, NULL) AS issued_on, advisor,
         client_stripped AS client, net_premium,
-        insurer_stripped IS NOT NULL AND regexp_matches(policy_no, '[1-9]') AS has_policy
-    FROM ledger_readings LEFT JOIN lenient_days ON cell = issued_on
+        standard IS NOT NULL AND regexp_matches(policy_no, '[1-9]') AS has_policy
+    FROM (SELECT DISTINCT * FROM ledger_readings)
+    LEFT JOIN lenient_days ON cell = issued_on LEFT JOIN standard_insurers USING (insurer)
     WHERE isfinite(net_premium) AND net_premium <> 0
 ),
 -- The delivery with one row per cell, and what that cell is as an integer, a day and a number.

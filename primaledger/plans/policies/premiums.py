@@ -1,19 +1,40 @@
-"""The records that charge or refund a premium."""
+"""What makes two records belong to one policy, and the records that charge or refund a premium."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.functions.numbers import is_finite
 from primaledger.operators.cleaning import clean_enriched, repair_cells
+from primaledger.operators.joins import lookup
+from primaledger.plans.identity.spellings import standardise
 
 POLICY = ("insurer", "policy_no")
 TERM_MONTHS = 12
+# A day of issue outside these years, such as 01/01/1900, stands in for one that is not known.
+PLAUSIBLE_YEARS = (1970, 2099)
+
+
+def policy_number() -> Column:
+    """The policy's number without its leading zeros, which some offices lose."""
+    return F.ltrim("policy_no", F.lit("0"))
+
+
+def with_policy_keys(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Write the columns of `POLICY` in one way: the insurer in the ledger's standard spelling."""
+    standards = standardise(ledger, ["insurer"]).selectExpr("spelling AS insurer", "standard")
+    keys = {"insurer": F.col("standard"), "policy_no": policy_number()}
+    return lookup(records, standards, ["insurer"]).withColumns(keys).drop("standard")
 
 
 def premium_records(ledger: DataFrame) -> DataFrame:
-    """The enriched records that have a net premium; a negative one is a refund.
+    """The enriched records that have a net premium, with their policy's key. Refunds are negative.
 
-    Dates are repaired first, since one lost day of issue would break a policy's history.
+    A record that is repeated exactly was entered twice, and counts once. Dates are repaired first,
+    since one lost day of issue would break a policy's history; an implausible one becomes null.
     """
     premium = F.col("net_premium")
-    return clean_enriched(repair_cells(ledger.where(is_finite(premium) & (premium != 0))))
+    entered = ledger.where(is_finite(premium) & (premium != 0)).distinct()
+    cleaned = clean_enriched(repair_cells(entered.withColumn("as_written", F.col("insurer"))))
+    issued_on = F.when(F.year("issued_on").between(*PLAUSIBLE_YEARS), F.col("issued_on"))
+    restored = cleaned.withColumns({"issued_on": issued_on, "insurer": F.col("as_written")})
+    return with_policy_keys(restored.drop("as_written"), ledger)

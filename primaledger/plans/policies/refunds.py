@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.money import money_sum, round_money
 from primaledger.operators.cleaning import has_policy
-from primaledger.operators.filters import where_cleaned
 from primaledger.operators.joins import lookup
 from primaledger.plans.policies.premiums import POLICY, premium_records
 from primaledger.sources.tables import read_ledger
+from primaledger.workspace import materialize
 
 # The last day of a term is at most this many days after its first.
 _TERM_DAYS = 365
@@ -20,6 +20,7 @@ def audit_refunds(premiums: DataFrame) -> DataFrame:
     `status` is the first that applies: "untraceable" (no policy or no day), "never_charged",
     "expired" (last charged over a year before), "excessive" (more than was charged), or "ok".
     """
+    premiums = materialize(premiums.select("income_id", *POLICY, "issued_on", "net_premium"))
     refund, charged = F.col("refund"), F.col("charged")
     refunds = premiums.where(F.col("net_premium") < 0).select(
         "income_id", *POLICY, "issued_on", (-F.col("net_premium")).alias("refund")
@@ -31,7 +32,7 @@ def audit_refunds(premiums: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_traceable = has_policy() & F.col("issued_on").isNotNull()
-    history = _charges_before_refunds(where_cleaned(premiums, is_traceable), refunds)
+    history = _charges_before_refunds(premiums.where(is_traceable), refunds)
     return lookup(refunds, history, [*POLICY, "issued_on"]).withColumn(
         "status", F.when(is_traceable, traced_status).otherwise("untraceable")
     )
@@ -40,11 +41,13 @@ def audit_refunds(premiums: DataFrame) -> DataFrame:
 def _charges_before_refunds(premiums: DataFrame, refunds: DataFrame) -> DataFrame:
     """The windows run over a policy's days, which the calendar bounds, rather than its records."""
     premium = F.col("net_premium")
+    refunded = refunds.select(*POLICY, F.lit(True).alias("is_refunded")).distinct()
     days = (
-        premiums.withColumn("charge", F.when(premium > 0, premium))
+        lookup(premiums, refunded, POLICY)
+        .where("is_refunded")
+        .withColumn("charge", F.when(premium > 0, premium))
         .groupBy(*POLICY, "issued_on")
         .agg(money_sum("charge").alias("charge"), F.some(premium < 0).alias("has_refund"))
-        .join(refunds.select(*POLICY).distinct(), list(POLICY))
     )
     timeline = Window.partitionBy(*POLICY).orderBy("day")
     charged_on = F.when(F.col("charge").isNotNull(), F.col("issued_on"))

@@ -2,31 +2,56 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from primaledger.functions.money import money_sum, round_money
 from primaledger.operators.cleaning import has_policy
 from primaledger.operators.filters import where_cleaned
-from primaledger.operators.versions import keep_greatest
 from primaledger.plans.policies.premiums import POLICY, TERM_MONTHS, premium_records
 from primaledger.sources.tables import read_ledger
 
 AS_OF = date(2024, 12, 31)
 NOTICE = timedelta(days=60)
+# A policy may be renewed up to twelve weeks before its term ends.
+EARLIEST_RENEWAL_DAYS = 280
 
 
 def due_for_renewal(premiums: DataFrame, as_of: date, notice: timedelta = NOTICE) -> DataFrame:
     """The policies in force on `as_of` that are `due_on` a day within the notice period.
 
-    A record does not say whether it starts a term or changes one, but a change costs only part of
-    a year. So the current term is taken to start with the largest premium of the past year.
+    A record does not say whether it starts a term or changes one. A charge is taken to start one
+    if it comes late enough in the term before to be its renewal, at whatever price, or if it is
+    dearer than that term, which a change is not. A term refunded in full has been cancelled.
     """
-    due_on = F.col("due_on")
-    terms = premiums.withColumn("due_on", F.add_months("issued_on", TERM_MONTHS))
-    in_force = (F.col("issued_on") <= as_of) & (due_on > as_of)
-    past_year = where_cleaned(terms, has_policy() & in_force & (F.col("net_premium") > 0))
-    charges = past_year.select(*POLICY, "due_on", "advisor", "client", "net_premium")
-    return keep_greatest(charges, POLICY, ["net_premium"]).where(due_on <= as_of + notice)
+    premium = F.col("net_premium")
+    charge = F.when(premium > 0, F.struct("net_premium", "advisor", "client"))
+    days = (
+        where_cleaned(premiums, has_policy() & (F.col("issued_on") <= as_of))
+        .groupBy(*POLICY, "issued_on")
+        .agg(F.max(charge).alias("charge"), money_sum("net_premium").alias("balance"))
+    )
+    # The calendar bounds the number of a policy's days, however many records it has.
+    history = F.sort_array(F.collect_list(F.struct("issued_on", "charge", "balance")))
+    term = F.aggregate(F.slice(history, 2, F.size(history)), history[0], _term_after)
+    due_on = F.add_months("term.issued_on", TERM_MONTHS)
+    return (
+        days.groupBy(*POLICY)
+        .agg(term.alias("term"))
+        .where((round_money(F.col("term.balance")) > 0) & (due_on > as_of))
+        .where(due_on <= as_of + notice)
+        .select(*POLICY, due_on.alias("due_on"), "term.charge.*")
+        .select(*POLICY, "due_on", "advisor", "client", "net_premium")
+    )
+
+
+def _term_after(term: Column, day: Column) -> Column:
+    """The running term once a further day's records are in: the day that began it, and its sum."""
+    charged, opening = day["charge"]["net_premium"], term["charge"]["net_premium"]
+    is_late = F.datediff(day["issued_on"], term["issued_on"]) >= EARLIEST_RENEWAL_DAYS
+    starts_term = charged.isNotNull() & (is_late | opening.isNull() | (charged > opening))
+    changed = term.withField("balance", term["balance"] + day["balance"])
+    return F.when(starts_term, day).otherwise(changed)
 
 
 def policies_due_for_renewal(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

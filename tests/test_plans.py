@@ -31,7 +31,6 @@ def operators(plan: str) -> list[str]:
         ("insurer_period_rollup", {"amount", "insurer", "registered_on"}, 2),
         ("monthly_growth", {"amount", "insurer", "registered_on"}, 2),
         ("policy_renewal_rates", {"insurer", "policy_no", "issued_on"}, 2),
-        ("earned_premium_by_month", {"insurer", "issued_on", "net_premium"}, 2),
     ],
 )
 def test_reports_aggregate_a_narrow_scan_first(spark, sample_dir, name, columns, shuffles):
@@ -43,6 +42,13 @@ def test_reports_aggregate_a_narrow_scan_first(spark, sample_dir, name, columns,
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_premiums_are_summed_per_day_before_they_are_spread_over_months(spark, sample_dir):
+    steps = operators(plan_of(QUERIES["earned_premium_by_month"](spark, str(sample_dir))))
+    shuffles = [place for place, step in enumerate(steps) if step == "Exchange"]
+    assert [steps[place - 1] for place in shuffles] == ["HashAggregate"] * 3
+    assert "Generate" in steps[shuffles[1] : shuffles[2]]
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir):
     overall, per_group = (
         operators(plan_of(QUERIES[name](spark, str(sample_dir))))

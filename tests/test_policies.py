@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from primaledger.plans.policies.earnings import earn_premiums
+from primaledger.plans.policies.earnings import earn_premiums, earned_premium_by_month
 from primaledger.plans.policies.premiums import premium_records
 from primaledger.plans.policies.refunds import audit_refunds
 from primaledger.plans.policies.renewals import due_for_renewal
@@ -43,6 +43,29 @@ def test_refunds_are_judged_by_the_year_before_them(spark):
     assert_same_rows(audit, [(-entry[2], status) for entry, status in statuses.items()])
 
 
+def test_a_policy_is_the_same_however_it_is_written(spark):
+    entries = [("PREVISIÓN", "007", 100.0), ("previsión ", "7", 20.0), ("PREVISIÓN®", "07", -120.0)]
+    rows = [
+        {"insurer": name, "policy_no": number, "issued_on": "01/03/2022", "net_premium": premium}
+        for name, number, premium in entries
+    ]
+    audit = audit_refunds(premium_records(spark.createDataFrame(rows, LEDGER_SCHEMA)))
+    assert rows_of(audit.select("insurer", "policy_no", "status")) == [("PREVISIÓN", "7", "ok")]
+
+
+def test_repeats_and_stand_in_days_earn_nothing(spark):
+    entries = [("1", "01/01/2023", 365.0)] * 2
+    entries += [("2", "01/01/1900", 9.0), ("3", "05/03/2204", 9.0)]
+    months = earn_premiums(premiums(spark, *entries)).collect()
+    assert {month.year for month in months} == {2023}
+    assert sum(month.written for month in months) == 365.0
+
+
+def test_earnings_are_per_real_insurer(spark, sample_dir):
+    months = earned_premium_by_month(spark, str(sample_dir))
+    assert months.select("insurer").dropna().distinct().count() == 24
+
+
 def test_only_terms_that_end_within_the_notice_are_due(spark):
     records = premiums(
         spark,
@@ -53,9 +76,20 @@ def test_only_terms_that_end_within_the_notice_are_due(spark):
         ("3 lapsed", "31/12/2023", 100.0),
         ("4 last day", "30/01/2024", 100.0),
         ("5 later", "31/01/2024", 100.0),
+        ("6 renewed for less", "05/01/2024", 100.0),
+        ("6 renewed for less", "20/12/2024", 40.0),
+        ("007", "05/01/2024", 100.0),
+        ("7", "28/12/2024", 100.0),
+        ("8 cancelled", "05/01/2024", 100.0),
+        ("8 cancelled", "05/02/2024", -100.0),
+        ("9 in its second year", "20/01/2023", 500.0),
+        ("9 in its second year", "20/02/2023", -450.0),
+        ("9 in its second year", "20/01/2024", 100.0),
+        ("9 in its second year", "20/03/2024", -30.0),
     )
     due = due_for_renewal(records, date(2024, 12, 31), timedelta(days=30))
     expected = [("1 changed", date(2025, 1, 10)), ("4 last day", date(2025, 1, 30))]
+    expected += [("9 in its second year", date(2025, 1, 20))]
     assert_same_rows(due.select("policy_no", "due_on"), expected)
 
 
