@@ -32,14 +32,14 @@ def one_edit_pairs(rows: DataFrame, column: str, stretch: int = STRETCH) -> Data
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filed = _file_under_deletions(texts.repartition(partitions, "id"), stretch)
 
-    left, right = filed.toDF("left_id", "left_at", "key"), filed.toDF("right_id", "right_at", "key")
-    replaced = (F.col("left_at") == F.col("right_at")) & (F.col("left_id") < F.col("right_id"))
-    inserted = (F.col("left_at") == _INTACT) & (F.col("right_at") != _INTACT)
+    deleted = filed.where(F.col("at") != _INTACT)
+    left, right = deleted.toDF("left_id", "at", "key"), deleted.toDF("right_id", "at", "key")
+    intact = filed.where(F.col("at") == _INTACT).select(F.col("id").alias("left_id"), "key")
+    replaced = left.join(right.hint("merge"), ["key", "at"]).where("left_id < right_id")
     candidates = (
-        left.join(right.hint("merge"), "key")
-        .where(replaced | inserted)
+        replaced.unionByName(intact.join(right.hint("merge"), "key"))
         .groupBy("left_id", "right_id")
-        .agg(F.min("right_at").alias("at"))
+        .agg(F.min("at").alias("at"))
         .join(numbered.toDF("left_id", "left"), "left_id")
         .join(numbered.toDF("right_id", "right"), "right_id")
     )

@@ -5,10 +5,11 @@ are one *name*. Two names one character apart may be a typo and its original, or
 MORENO and MORENA are both surnames. The weaker name is taken for a typo only on evidence:
 
 - the two names hold the same policy, or
-- the weaker name contains a word that almost no other name has, or
-- its words are far rarer, over all names, than the stronger name's.
+- the word in which it differs is one that almost no other name has, or
+- that word is far rarer, over all names, than the stronger name's.
 
-Rarity is no evidence where the names differ in a digit, as TORRE 12 and TORRE 13 do.
+Rarity is no evidence where the names differ in a digit, as TORRE 12 and TORRE 13 do, or where the
+weaker name is written the same way again under one policy: slips do not repeat.
 
 Each name is corrected to at most one other, so a typo that lies between two real namesakes does
 not fuse them. People with exactly the same name stay together, as no field tells them apart.
@@ -19,13 +20,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primaledger.functions.money import money_sum
+from primaledger.functions.money import money_sum, round_money
 from primaledger.functions.names import name_key, tidy_name
-from primaledger.operators.cleaning import clean_enriched, has_policy
+from primaledger.functions.numbers import zero_to_null
+from primaledger.operators.cleaning import has_policy
 from primaledger.operators.components import connected_components
 from primaledger.operators.joins import lookup
 from primaledger.operators.similarity import one_edit_pairs
-from primaledger.operators.summaries import count_by, total_by
+from primaledger.operators.summaries import count_by, row_count, total_amount
 from primaledger.sources.tables import read_ledger
 from primaledger.workspace import materialize
 
@@ -33,16 +35,21 @@ from primaledger.workspace import materialize
 RARE_WORD_NAMES = 2
 # A word is a misspelling of a neighbour that this many times more names contain.
 MISSPELLING_RATIO = 20
+# A name that this many records of one policy bear is meant as written.
+CONFIRMING_RECORDS = 2
 
 
-def resolve_clients(ledger: DataFrame) -> DataFrame:
+def resolve_clients(ledger: DataFrame, *figures: Column) -> DataFrame:
     """For each `client` as written: its `n` rows, its `resolved_client` and the `correction` made.
 
     The correction is "none", "form" (encoding, case, accents or punctuation), "typo", or
-    "no_name" for a spelling without any letter or digit, which resolves to null.
+    "no_name" for a spelling without any letter or digit, which resolves to null. `figures` are
+    further aggregates over each spelling's records.
     """
     spellings = materialize(
-        count_by(ledger.dropna(subset="client"), ["client"])
+        ledger.dropna(subset="client")
+        .groupBy("client")
+        .agg(row_count(), *figures)
         .withColumn("tidied", tidy_name(F.col("client")))
         .withColumn("name", name_key(F.col("tidied")))
     )
@@ -58,7 +65,9 @@ def resolve_clients(ledger: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return lookup(spellings, _leaders(names, typos), ["name"]).select(
-        "client", "n", resolved.alias("resolved_client"), correction.alias("correction")
+        *spellings.drop("tidied", "name").columns,
+        resolved.alias("resolved_client"),
+        correction.alias("correction"),
     )
 
 
@@ -82,30 +91,31 @@ def _weigh_names(spellings: DataFrame) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id())
     )
     words = names.select("id", F.explode(F.split("name", " ")).alias("word"))
+    rare_word = F.when(F.col("n") <= RARE_WORD_NAMES, F.col("word"))
     word_scores = (
         lookup(words, count_by(words, ["word"]), ["word"])
         .groupBy("id")
         .agg(
             F.round(F.sum(F.log("n")), 6).alias("commonness"),
-            F.min("n").alias("rarest_word"),
+            F.collect_list(rare_word).alias("rare_words"),
         )
     )
     return names.join(word_scores, "id").select(
         "name",
         F.col("best.tidied").alias("best_form"),
         "commonness",
-        "rarest_word",
+        "rare_words",
         (F.col("commonness") + F.log("n")).alias("strength"),
     )
 
 
 def _candidate_typos(names: DataFrame) -> DataFrame:
     """Names `a` one edit from a `b` of greater `strength`, and whether they look `misspelt`."""
-    ranked = names.select("strength", "name", "commonness", "rarest_word")
+    ranked = names.select("strength", "name", "commonness", "rare_words")
     pairs = one_edit_pairs(ranked, "name").select(
         F.least("a", "b").alias("weak"), F.greatest("a", "b").alias("strong")
     )
-    has_rare_word = F.col("weak.rarest_word") <= RARE_WORD_NAMES
+    has_rare_word = F.size(F.array_except("weak.rare_words", "strong.rare_words")) > 0
     is_rarer = F.col("strong.commonness") - F.col("weak.commonness") >= math.log(MISSPELLING_RATIO)
     weak_digits, strong_digits = (
         F.regexp_replace(f"{side}.name", r"\D", "") for side in ("weak", "strong")
@@ -120,20 +130,31 @@ def _candidate_typos(names: DataFrame) -> DataFrame:
 
 
 def _holdings(ledger: DataFrame, spellings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each `policy` held under a `name` that is on either side of a candidate."""
+    """Each `policy` held under a `name` that is in a candidate, with its `n` records."""
     in_question = candidates.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     their_spellings = spellings.join(in_question, "name").select("client", "name")
     records = lookup(ledger.where(has_policy()), their_spellings, ["client"])
-    return records.dropna(subset="name").select("name", _policy()).distinct()
+    return count_by(records.dropna(subset="name"), ["name", _policy()])
 
 
 def _typo_links(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Link each name `a` that the evidence marks as a typo to its most likely original `b`."""
-    same_policy = candidates.join(holdings.toDF("a", "policy"), "a").join(
-        holdings.toDF("b", "policy"), ["b", "policy"], "semi"
+    """Link each name `a` that the evidence marks as a typo to its most likely original `b`.
+
+    One client may hold a large share of all policies, so they are joined by name only through
+    `lookup`. A name has few originals, as the alphabet bounds what one edit can make of it.
+    """
+    originals = candidates.groupBy(F.col("a").alias("name")).agg(
+        F.collect_list(F.struct("strength", "b")).alias("originals")
+    )
+    same_policy = (
+        lookup(holdings, originals, ["name"])
+        .select(F.col("name").alias("a"), "policy", F.inline("originals"))
+        .join(holdings.selectExpr("name AS b", "policy"), ["b", "policy"], "semi")
     )
+    confirmed = holdings.where(F.col("n") >= CONFIRMING_RECORDS).selectExpr("name AS a").distinct()
+    slips = candidates.where("misspelt").join(confirmed, "a", "anti")
     evidence = same_policy.select("a", F.lit(True).alias("same_policy"), "strength", "b").union(
-        candidates.where("misspelt").select("a", F.lit(False), "strength", "b")
+        slips.select("a", F.lit(False), "strength", "b")
     )
     likeliest = F.max(F.struct("same_policy", "strength", "b"))["b"]
     return evidence.groupBy("a").agg(likeliest.alias("b"))
@@ -157,12 +178,10 @@ def resolve_client_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_by_resolved_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and total amount of every real client, over all spellings of its name."""
     ledger = read_ledger(spark, data_dir)
-    cleaned = clean_enriched(ledger.withColumn("spelling", F.col("client")))
-    totals = total_by(cleaned, [F.col("spelling").alias("client")])
+    cleaned = ledger.withColumn("amount", zero_to_null(round_money(F.col("amount"))))
     return (
-        resolve_clients(ledger)
+        resolve_clients(cleaned, total_amount())
         .dropna(subset="resolved_client")
-        .join(totals, "client")
         .groupBy("resolved_client")
         .agg(
             F.count("*").alias("n_spellings"),

@@ -5,6 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from primaledger.operators.components import connected_components
+from primaledger.operators.joins import lookup
+from primaledger.operators.ranking import with_place
 from primaledger.session import session_builder
 from tests.awkward_tables import write_awkward_tables, write_tables
 
@@ -55,6 +58,15 @@ def many_tasks(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def nothing_is_small(many_tasks, settings, monkeypatch):
+    """Take the paths meant for large inputs: no broadcast, split keys, blocks and contraction."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookup, "__kwdefaults__", {"broadcast_bytes": 0, "rows_per_lane": 5})
+    monkeypatch.setattr(with_place, "__kwdefaults__", {"rows_per_task": 5})
+    monkeypatch.setattr(connected_components, "__defaults__", (0,))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"

@@ -4,8 +4,6 @@ import pytest
 
 from primaledger import catalog
 from primaledger.crosscheck import statement_for
-from primaledger.operators.joins import lookup
-from primaledger.operators.ranking import with_place
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = catalog.queries()
@@ -42,12 +40,7 @@ def test_query_equals_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_A_LARGE_PATH)
-def test_query_gives_the_same_when_no_table_counts_as_small(
-    spark, awkward_dir, many_tasks, settings, monkeypatch, name
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(lookup, "__kwdefaults__", {"broadcast_bytes": 0, "rows_per_lane": 5})
-    monkeypatch.setattr(with_place, "__kwdefaults__", {"rows_per_task": 5})
+def test_query_gives_the_same_on_its_large_path(spark, awkward_dir, nothing_is_small, name):
     _, expected = run_sql(statement_for(QUERIES[name]), awkward_dir)
     assert_same_rows(QUERIES[name](spark, str(awkward_dir)), expected)
 

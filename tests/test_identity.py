@@ -47,6 +47,21 @@ def test_namesakes_stay_apart_unless_they_share_a_policy(spark):
     assert resolved[slip] == "ANA MORENO SOTO"
 
 
+def test_a_shared_rare_surname_does_not_make_two_people_one(spark):
+    others = [f"{given} {surname}" for given in ("LUIS", "LUISA") for surname in ("RUIZ", "VEGA")]
+    holdings = [("MARIO ZUBIETA", "1")] * 4 + [("MARIA ZUBIETA", "2")] * 5
+    holdings += [(name, str(number)) for number, name in enumerate(others, 10)]
+    holdings += [("LUIS OYARZO", "3"), ("LUISA OYARZO", "4"), ("LUISA OYARZO", "5")]
+    assert {row.correction for row in resolve(spark, holdings).collect()} == {"none"}
+
+
+def test_chains_of_typos_resolve_when_no_table_counts_as_small(spark, nothing_is_small):
+    chain = ["ANA SOTO", "ANA SOTOO", "ANA SOTOOO", "ANNA SOTOOO"]
+    holdings = [(name, "1") for rank, name in enumerate(chain) for _ in range(27 // 3**rank)]
+    resolved = resolve(spark, [*holdings, ("LUIS VEGA", "2")]).select("client", "resolved_client")
+    assert dict(resolved.collect()) == dict.fromkeys(chain, "ANA SOTO") | {"LUIS VEGA": "LUIS VEGA"}
+
+
 def test_numbered_names_stay_apart_unless_they_share_a_policy(spark):
     towers = [(f"EDIFICIO TORRE {number}", str(number)) for number in range(10, 40)]
     holdings = [*towers, *towers, ("EDIFICIO TORRE 122", "12"), ("EDIFCIO TORRE 13", "S/N")]
