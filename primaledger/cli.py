@@ -21,7 +21,7 @@ from primaledger.plans.quality.deliveries import quarantine
 from primaledger.plans.quality.export_files import audit_exports
 from primaledger.plans.upkeep.stored_ledger import load_records, merge_messages, stored_ledger
 from primaledger.plans.upkeep.stored_summary import fold_in, stored_summary
-from primaledger.schema import SPANISH_NAMES
+from primaledger.schema import SPANISH_HEADINGS, SPANISH_NAMES
 from primaledger.session import SMALL_FILES, defaults, session_builder
 from primaledger.sources.csv import read_by_header, read_by_position, write_report
 from primaledger.sources.messages import decode
@@ -60,7 +60,7 @@ _ARGUMENTS = {
     "change": {"help": "a name for this change; one that the table already has is skipped"},
     "--repair": {"action": "store_true", "help": "first repair cells whose meaning is plain"},
     "--follow": {"action": "store_true", "help": "wait for more input until interrupted"},
-    "--spanish-names": {"action": "store_true", "help": "name the stored columns in Spanish"},
+    "--spanish-names": {"action": "store_true", "help": "name the columns in Spanish"},
     "--csv-parts": {"action": "store_true", "help": "write the CSV as a folder of part files"},
     "--sql": {"help": "a further report, as SQL over the view"},
     "--view": {"default": DEFAULT_VIEW, "help": "name of the view (default: %(default)s)"},
@@ -78,7 +78,13 @@ def _enriched(args: Namespace) -> None:
     """Clean the exports strictly, show three reports, and save Parquet by quarter."""
     spark = _spark()
     run_enriched(
-        spark, args.input, args.output, view=args.view, cache=bool(args.sql), names=_names(args)
+        spark,
+        args.input,
+        args.output,
+        view=args.view,
+        cache=bool(args.sql),
+        names=_names(args),
+        share_names=_headings(args).get("payment_share", {}),
     )
     if args.sql:
         preview("SQL report", spark.sql(args.sql))
@@ -126,7 +132,7 @@ def _publish(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Show and save the four live reports on every micro-batch of a topic."""
     reports = [*LIVE_REPORTS, SqlReport("sql", args.view, args.sql)] if args.sql else LIVE_REPORTS
-    job = partial(report_batches, reports=reports, on_error=args.on_error)
+    job = partial(report_batches, reports=reports, on_error=args.on_error, headings=_headings(args))
     job(_spark(), args.topic, args.output, args.progress, _stop_event(args))
 
 
@@ -165,6 +171,10 @@ def _names(args: Namespace) -> dict[str, str]:
     return SPANISH_NAMES if args.spanish_names else {}
 
 
+def _headings(args: Namespace) -> dict[str, dict[str, str]]:
+    return SPANISH_HEADINGS if args.spanish_names else {}
+
+
 def _stop_event(args: Namespace) -> Event | None:
     """With --follow, an event that Ctrl-C or SIGTERM sets. Call it once the session exists."""
     if not args.follow:
@@ -196,7 +206,7 @@ def build_parser() -> ArgumentParser:
     add("merge", _merge, "topic", "table", "change", "--save")
     add("refresh", _refresh, "input", "table", "change", "--save")
     add("publish", _publish, "input", "topic")
-    add("stream", _stream, "topic", *folders, "--on-error", "--sql", "--view")
+    add("stream", _stream, "topic", *folders, "--on-error", "--sql", "--view", "--spanish-names")
     add("consume", _consume, "consumer", "topic", *folders, "--save")
     add("ingest", _ingest, "input", *folders)
     add("query", _query, "name", "data", "--save")

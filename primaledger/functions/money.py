@@ -2,17 +2,19 @@
 
 A plain sum of doubles depends on the order of its terms, so two clients with equal totals can
 swap places between runs, and a total that ends in half a cent can round either way. Sums here
-count whole ten-thousandths instead. Doubles that hold whole numbers add exactly, in any order,
-up to 2**53: that is about where a double total has no fourth decimal left to get wrong. Larger
-totals, finer amounts, NaN and infinity behave as in any floating-point sum, so unlike a decimal
-sum this one never raises on overflow, and it stays in Spark's fixed-width hash aggregate.
+count whole ten-thousandths instead, in a high and a low integer, which is exact in any order for
+totals up to 10**20 and stays in Spark's fixed-width hash aggregate. What cannot be counted so
+(finer or absurdly large amounts, NaN and infinity) goes into a floating-point sum beside it.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT_DECIMALS = 4
 _UNITS = 10.0**EXACT_DECIMALS
+_LOW_BITS = 20
 
 
 def round_money(amount: Column) -> Column:
@@ -29,12 +31,42 @@ def to_units(amount: Column) -> Column:
 
 
 def money_sum(column: str, over: WindowSpec | None = None) -> Column:
-    """Sum of the non-null amounts of a group, or of a window; null without any.
+    """Sum of the non-null amounts of a group, or of a window; null without any."""
+    high, low, inexact = (part if over is None else part.over(over) for part in _sums(column))
+    units = high * float(2**_LOW_BITS) + low
+    # Below 2**53, doubles give the same number as decimals do, and far faster.
+    exact = F.when(F.abs(units) < 2.0**53, units / _UNITS).otherwise(_as_decimal(high, low))
+    return money_total(exact, inexact)
+
+
+def money_subtotals(column: str) -> tuple[Column, Column]:
+    """A group's sum as an exact decimal and an inexact rest, which can be added up further."""
+    high, low, inexact = _sums(column)
+    return _as_decimal(high, low), inexact
+
+
+def money_total(exact: Column, inexact: Column) -> Column:
+    """The sum that two subtotals make; null if both are."""
+    return F.coalesce(exact.cast("double") + F.coalesce(inexact, F.lit(0.0)), inexact)
+
+
+def _sums(column: str) -> tuple[Column, Column, Column]:
+    amount = F.col(column)
+    whole = F.rint(amount * _UNITS)
+    small = F.when(whole / _UNITS == amount, whole.cast("bigint"))
+    # A large double has too few bits to be scaled, so it goes by its shortest decimal form.
+    large = (amount.cast("decimal(19,4)") * 10**EXACT_DECIMALS).cast("bigint")
+    units = F.when(F.abs(amount) < 1e11, small).when(F.abs(amount) < 9e14, large)
+    return (
+        F.sum(F.shiftright(units, _LOW_BITS)),
+        F.sum(units.bitwiseAND(2**_LOW_BITS - 1)),
+        F.sum(F.when(units.isNull(), amount)),
+    )
+
 
-    Totals can be added up again with this function without losing exactness.
-    """
-    units = F.sum(to_units(F.col(column)))
-    return (units if over is None else units.over(over)) / _UNITS
+def _as_decimal(high: Column, low: Column) -> Column:
+    units = high.cast("decimal(20,0)") * 2**_LOW_BITS + low
+    return (units * Decimal(10) ** -EXACT_DECIMALS).cast("decimal(38,4)")
 
 
 def money_mean(total: Column, count: Column) -> Column:

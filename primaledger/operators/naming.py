@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 # Our column names, each with the name that it has outside. Columns not listed keep theirs.
 Names = Mapping[str, str]
 OWN_NAMES: Names = MappingProxyType({})
+# Such names for each report.
+Headings = Mapping[str, Names]
+OWN_HEADINGS: Headings = MappingProxyType({})
 
 
 def to_outside_names(rows: DataFrame, names: Names) -> DataFrame:

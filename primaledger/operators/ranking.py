@@ -22,14 +22,19 @@ def highest_total_first(*ties: str) -> Order:
 
 
 def with_place(
-    rows: DataFrame, order: Order, within: Sequence[str] = (), *, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    order: Order,
+    within: Sequence[str] = (),
+    made_from: DataFrame | None = None,
+    *,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Number each group, of any size, from 1 in `place`.
 
-    The rows are counted first, so they should be stored or cheap to compute. If there are more
-    than `rows_per_task`, they are numbered in blocks by many tasks.
+    The rows are counted first, or else those that they sum up and are `made_from`, which should be
+    cheap. If there are more than `rows_per_task`, they are numbered in blocks by many tasks.
     """
-    if rows.count() <= rows_per_task:
+    if (rows if made_from is None else made_from).count() <= rows_per_task:
         return with_place_in_group(rows, order, within)
     numbered = with_running_totals(rows, order, {"rows": F.lit(1)}, within)
     return numbered.select(*rows.columns, F.col("running_rows").alias("place"))

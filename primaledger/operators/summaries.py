@@ -10,11 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from primaledger.functions.money import money_mean, money_sum
+from primaledger.functions.money import money_mean, money_subtotals, money_sum, money_total
 from primaledger.functions.numbers import parse_number
 
 Keys = Sequence[Column | str]
 
+# What a summary carries besides its figures, so that summaries add up exactly. Not for people.
+CARRIED = ("n_amounts", "exact_total", "inexact_total")
+AMOUNT_COLUMNS = """
+    n bigint, total double, mean double,
+    n_amounts bigint, exact_total decimal(38,4), inexact_total double
+"""
+
 
 def row_count() -> Column:
     return F.count("*").alias("n")
@@ -46,18 +53,30 @@ def total_by(records: DataFrame, keys: Keys) -> DataFrame:
     return records.groupBy(*keys).agg(total_amount())
 
 
+def carried_amounts() -> list[Column]:
+    """The aggregates that make the `CARRIED` columns from records."""
+    exact, inexact = money_subtotals("amount")
+    return [part.alias(name) for part, name in zip((F.count("amount"), exact, inexact), CARRIED)]
+
+
+def _added_carried() -> list[Column]:
+    return [_summed("n_amounts"), *(F.sum(name).alias(name) for name in CARRIED[1:])]
+
+
+def _with_figures(carried: Sequence[Column]) -> list[Column]:
+    count, exact, inexact = carried
+    total = money_total(exact, inexact)
+    return [total.alias("total"), money_mean(total, count).alias("mean"), *carried]
+
+
 def amounts_by(records: DataFrame, keys: Keys) -> DataFrame:
-    """`n` rows per group, and the `total` and `mean` of its `n_amounts` non-null amounts."""
-    return records.groupBy(*keys).agg(
-        row_count(), total_amount(), mean_amount(), F.count("amount").alias("n_amounts")
-    )
+    """`n` rows per group, the `total` and `mean` of its non-null amounts, and what is `CARRIED`."""
+    return records.groupBy(*keys).agg(row_count(), *_with_figures(carried_amounts()))
 
 
 def added_amounts() -> list[Column]:
     """The aggregates that add up rows of `amounts_by`."""
-    total = money_sum("total")
-    mean = money_mean(total, F.sum("n_amounts"))
-    return [_summed("n"), total.alias("total"), mean.alias("mean"), _summed("n_amounts")]
+    return [_summed("n"), *_with_figures(_added_carried())]
 
 
 def add_amounts(parts: DataFrame, keys: Keys) -> DataFrame:
@@ -65,29 +84,21 @@ def add_amounts(parts: DataFrame, keys: Keys) -> DataFrame:
 
 
 def amount_stats_by(records: DataFrame, keys: Keys) -> DataFrame:
-    """`n` non-null amounts per group, with their `total`, `mean`, `minimum` and `maximum`.
-
-    `exact_total` repeats the total, so that the statistics still add up after being rounded.
-    """
+    """As `amounts_by`, but `n` counts non-null amounts, and with their `minimum` and `maximum`."""
     return records.groupBy(*keys).agg(
         F.count("amount").alias("n"),
-        total_amount(),
-        mean_amount(),
+        *_with_figures(carried_amounts()),
         F.min("amount").alias("minimum"),
         F.max("amount").alias("maximum"),
-        money_sum("amount").alias("exact_total"),
     )
 
 
 def add_amount_stats(parts: DataFrame, keys: Keys) -> DataFrame:
-    total = money_sum("exact_total")
     return parts.groupBy(*keys).agg(
-        _summed("n"),
-        total.alias("total"),
-        money_mean(total, F.sum("n")).alias("mean"),
+        _summed("n_amounts").alias("n"),
+        *_with_figures(_added_carried()),
         F.min("minimum").alias("minimum"),
         F.max("maximum").alias("maximum"),
-        total.alias("exact_total"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger.operators.cleaning import clean_enriched
-from primaledger.operators.naming import OWN_NAMES, Names, to_own_names
+from primaledger.operators.naming import OWN_NAMES, Names, to_outside_names, to_own_names
 from primaledger.operators.summaries import share_by
 from primaledger.plans.jobs.exports import export_monthly_summary, store_by_quarter
 from primaledger.plans.jobs.result import JobResult
@@ -35,12 +35,13 @@ def run_enriched(
     view: str = DEFAULT_VIEW,
     cache: bool = True,
     names: Names = OWN_NAMES,
+    share_names: Names = OWN_NAMES,
 ) -> JobResult:
     """Replace `<output_dir>/records` (Parquet by quarter) and `monthly_summary` (CSV).
 
     Shows three reports, and leaves the stored table in the session as `view`. Turn `cache` off if
     no SQL follows or the table is far larger than the cluster's memory. Both outputs and the view
-    have their columns renamed by `names`.
+    have their columns renamed by `names`, and the payment shares are shown under `share_names`.
     """
     cleaned = clean_enriched(read_by_position(spark, input_dir))
     with defaults(spark, SMALL_FILES):
@@ -53,10 +54,11 @@ def run_enriched(
         "top_clients": best_clients(records),
         "payment_shares": share_by(records, ["payment_method"]),
     }
+    shares = to_outside_names(reports["payment_shares"], share_names)
     previews = [
-        Preview("Monthly summary", reports["months"]),
-        Preview("Clients with the highest total amount", reports["top_clients"]),
-        Preview("Share of each payment method", reports["payment_shares"]),
+        Preview("Monthly summary", to_outside_names(reports["months"], names)),
+        Preview("Clients with the highest total", to_outside_names(reports["top_clients"], names)),
+        Preview("Share of each payment method", shares),
     ]
     preview_all(spark, previews)
     return JobResult(records, reports)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.dates import calendar_parts
 from primaledger.operators.cleaning import clean_basic, clean_enriched
 from primaledger.operators.naming import OWN_NAMES, Names, to_outside_names, to_own_names
-from primaledger.operators.summaries import row_count, total_amount
+from primaledger.operators.summaries import CARRIED, row_count, total_amount
 from primaledger.plans.reports.periods import MONTH, summarise_months
 from primaledger.sources.csv import read_report, read_single_file, write_report, write_single_file
 from primaledger.sources.parquet import replace_table
@@ -22,7 +22,7 @@ def store_by_quarter(records: DataFrame, path: str, names: Names = OWN_NAMES) ->
 def export_monthly_summary(records: DataFrame, path: str, names: Names = OWN_NAMES) -> DataFrame:
     """Replace the CSV of the monthly summary, in time order, and return the rows saved."""
     # The calendar bounds the number of months, so they always fit one sorted file.
-    months = summarise_months(records).drop("n_amounts").coalesce(1).sortWithinPartitions(*MONTH)
+    months = summarise_months(records).drop(*CARRIED).coalesce(1).sortWithinPartitions(*MONTH)
     summary = to_outside_names(months, names)
     write_report(summary, path)
     saved = read_report(records.sparkSession, path, summary.schema)

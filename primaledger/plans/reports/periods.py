@@ -7,7 +7,7 @@ from primaledger.functions.dates import calendar_parts, month_index
 from primaledger.functions.money import money_ratio, money_sum
 from primaledger.operators.cleaning import clean_basic, clean_enriched
 from primaledger.operators.filters import where_cleaned
-from primaledger.operators.summaries import added_amounts, amounts_by, row_count, total_by
+from primaledger.operators.summaries import CARRIED, added_amounts, amounts_by, row_count, total_by
 from primaledger.sources.tables import read_ledger
 
 MONTH = ("year", "month")
@@ -58,7 +58,7 @@ def payment_mix(records: DataFrame) -> DataFrame:
     period = Window.partitionBy("year", "quarter")
     return (
         amounts_by(records, keys)
-        .drop("mean", "n_amounts")
+        .drop("mean", *CARRIED)
         .withColumns(
             {
                 "row_share": F.col("n") / F.sum("n").over(period),

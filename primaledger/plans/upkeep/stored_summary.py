@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger.operators.cleaning import clean_enriched, type_cells
-from primaledger.operators.summaries import add_amounts
+from primaledger.operators.summaries import AMOUNT_COLUMNS, CARRIED, add_amounts
 from primaledger.plans.reports.periods import MONTH, summarise_months
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.tables import read_delivery, read_ledger
 from primaledger.workspace import new_folder, persisted
 
-_COLUMNS = "year int, month int, n bigint, total double, mean double, n_amounts bigint"
+_COLUMNS = f"year int, month int, {AMOUNT_COLUMNS}"
 
 
 def stored_summary(spark: SparkSession, path: str) -> MergeTable:
@@ -34,4 +34,4 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     table = stored_summary(spark, new_folder(spark, "summary"))
     fold_in(table, clean_enriched(read_ledger(spark, data_dir)), "ledger")
     fold_in(table, clean_enriched(type_cells(read_delivery(spark, data_dir))), "delivery")
-    return table.read().drop("n_amounts")
+    return table.read().drop(*CARRIED)

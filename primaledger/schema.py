@@ -42,6 +42,20 @@ SPANISH_NAMES = {
     "total": "Monto_Total",
     "mean": "Promedio_Monto",
 }
+# The headings under which they expect the payment shares and each of the live reports.
+SPANISH_HEADINGS = {
+    "payment_share": SPANISH_NAMES | {"n": "Cantidad", "pct": "Porcentaje"},
+    "payment_method": SPANISH_NAMES | {"n": "count"},
+    "insurer": SPANISH_NAMES | {"n": "Cantidad_Polizas"},
+    "advisor": SPANISH_NAMES | {"n": "Cantidad_Polizas"},
+    "amount": {
+        "n": "Total_Polizas",
+        "total": "Suma_Total",
+        "mean": "Promedio",
+        "minimum": "Minimo",
+        "maximum": "Maximo",
+    },
+}
 
 RECORD_COLUMNS = tuple(EXTERNAL_NAMES)
 MESSAGE_FIELDS = tuple(MESSAGE_KEYS)

@@ -1,7 +1,9 @@
 """Session settings. The command line starts its own session; the library uses the caller's."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,10 @@ _AT_START = {
     "spark.ui.enabled": "false",
 }
 
+# How many running blocks rely on each default that was applied to a session.
+_holders: Counter[tuple[int, str]] = Counter()
+_holders_lock = Lock()
+
 
 def session_builder(name: str = "primaledger") -> SparkSession.Builder:
     """A builder that leaves master, memory and parallelism to `spark-submit`."""
@@ -29,12 +35,22 @@ def session_builder(name: str = "primaledger") -> SparkSession.Builder:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block, except those that the caller has set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of the block, except those that the caller has set.
+
+    Where blocks overlap in several threads, a setting stays until the last of them has ended.
+    """
+    held = []
+    with _holders_lock:
+        for key, value in settings.items():
+            if _holders[id(spark), key] or spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _holders[id(spark), key] += 1
+                held.append(key)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[id(spark), key] -= 1
+                if not _holders[id(spark), key]:
+                    spark.conf.unset(key)

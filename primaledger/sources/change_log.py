@@ -1,0 +1,79 @@
+"""A keyed Parquet table to which each micro-batch only appends its changes.
+
+The table is a few folders, called runs, whose versions of a key compete when it is read. The
+newest runs are folded into the one before them only once they have grown to half its size. So a
+batch costs what its own changes cost, a row is rewritten a logarithmic number of times, and there
+are logarithmically many runs.
+
+A small manifest names the runs in use, and is written last; other folders are spare and get reused.
+There must be one writer at a time, and a reader must finish before the second batch after it began.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from primaledger import filesystem
+from primaledger.sources.parquet import no_rows
+
+
+class Run(NamedTuple):
+    slot: int
+    size: int
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """`resolve` leaves one row per key, and must give the same however its input is grouped."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """One row per key, as of the last completed batch."""
+        _, runs = self._manifest()
+        return self._resolved(runs)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless an earlier attempt at it already did."""
+        last_batch_id, runs = self._manifest()
+        if batch_id <= last_batch_id:
+            return
+        runs.append(self._write(self.resolve(changes), beside=runs))
+        first = len(runs) - 1
+        while first and runs[first - 1].size <= 2 * sum(run.size for run in runs[first:]):
+            first -= 1
+        if len(runs[first:]) > 1:
+            runs[first:] = [self._write(self._resolved(runs[first:]), beside=runs)]
+        manifest = json.dumps([batch_id, runs])
+        filesystem.write_text(self.spark, self._manifest_path(batch_id), manifest)
+
+    def _manifest_path(self, batch_id: int) -> str:
+        """Two files take turns, so that one is whole even where none can be replaced atomically."""
+        return f"{self.path}/_runs-{batch_id % 2}.json"
+
+    def _manifest(self) -> tuple[int, list[Run]]:
+        texts = [filesystem.read_text(self.spark, self._manifest_path(turn)) for turn in (0, 1)]
+        batch_id, runs = max((json.loads(text) for text in texts if text), default=(-1, []))
+        return batch_id, [Run(*run) for run in runs]
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/run-{slot}"
+
+    def _resolved(self, runs: Sequence[Run]) -> DataFrame:
+        if not runs:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*(self._folder(r.slot) for r in runs))
+        return self.resolve(rows) if len(runs) > 1 else rows
+
+    def _write(self, rows: DataFrame, beside: Sequence[Run]) -> Run:
+        slot = next(slot for slot in count() if all(run.slot != slot for run in beside))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(slot))
+        return Run(slot, filesystem.size_in_bytes(self.spark, self._folder(slot)))

@@ -16,7 +16,7 @@ from primaledger.schema import ENVELOPE_SCHEMA
 from primaledger.sources.parquet import read_table
 
 # A backlog of files is worked off in micro-batches of at most this size.
-MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_BYTES = 16 * 2**30
 # monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
 _KAFKA_SCHEME = "kafka://"

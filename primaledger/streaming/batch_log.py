@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger import filesystem
-from primaledger.operators.summaries import row_count
 from primaledger.sources.parquet import no_rows
 
 REPORTED, FAILED, EMPTY = "reported", "failed", "empty"
@@ -28,13 +27,10 @@ class Entry:
     error: str | None = None
 
 
-def new_entry(messages: DataFrame, batch_id: int) -> Entry:
-    """Count a batch's messages, and note the range of offsets in each partition of the topic."""
-    ranges = messages.groupBy("topic_partition").agg(
-        row_count(),
-        F.min("log_offset").alias("first_offset"),
-        F.max("log_offset").alias("last_offset"),
-    )
+def new_entry(per_partition: DataFrame, batch_id: int) -> Entry:
+    """Note a batch's number of messages and range of offsets in each partition of the topic."""
+    number = F.col("topic_partition").cast("bigint")
+    ranges = per_partition.select(number, "n", "first_offset", "last_offset")
     partitions = [row.asDict() for row in ranges.collect()]
     return Entry(batch_id, sum(partition["n"] for partition in partitions), partitions)
 

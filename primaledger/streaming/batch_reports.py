@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 from threading import Event
 from typing import Literal
@@ -12,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from primaledger.concurrency import side_by_side
 from primaledger.functions.money import money_sum
+from primaledger.operators.naming import OWN_HEADINGS, OWN_NAMES, Headings, to_outside_names
 from primaledger.schema import DECODED_SCHEMA
 from primaledger.sources.csv import read_report, write_report
 from primaledger.sources.messages import decode
@@ -19,8 +21,8 @@ from primaledger.sources.parquet import no_rows
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
 from primaledger.sources.views import PREVIEW_ROWS, Preview, preview_all
-from primaledger.streaming import batch_log
-from primaledger.streaming.reports import LIVE_REPORTS, BatchReport, SqlReport
+from primaledger.streaming import batch_log, figures
+from primaledger.streaming.reports import LIVE_REPORTS, BatchReport, Report, SqlReport
 from primaledger.streaming.runner import is_shutdown, run_batches, working_folders
 from primaledger.workspace import persisted
 
@@ -48,6 +50,7 @@ def report_batches(
     reports: Sequence[BatchReport] = LIVE_REPORTS,
     on_error: Literal["stop", "skip"] = "stop",
     show_rows: int = PREVIEW_ROWS,
+    headings: Headings = OWN_HEADINGS,
     after_batch: Callable[[batch_log.Entry], None] | None = None,
 ) -> None:
     """Run `reports` on each non-empty micro-batch, over that batch's decoded messages only.
@@ -55,17 +58,22 @@ def report_batches(
     Each report is saved as CSV in `<output_dir>/<name>/batch_id=<n>`, and every batch is entered in
     the batch log. If a report fails, "stop" raises the error and the next start redoes the batch;
     "skip" logs the batch as failed and goes on. `after_batch` gets each log entry, for monitoring.
+    `headings` renames the columns of the reports that it names, as shown and as saved.
     """
     if on_error not in ("stop", "skip"):
         raise ValueError(f'on_error must be "stop" or "skip", not {on_error!r}')
 
+    keys = [key for report in reports if isinstance(report, Report) for key in report.keys]
+    keep = persisted if any(isinstance(report, SqlReport) for report in reports) else nullcontext
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            entry = batch_log.new_entry(batch, batch_id)
+        with keep(batch):
+            own_figures = figures.store(batch, keys, output_dir, batch_id)
+            entry = batch_log.new_entry(figures.by(own_figures), batch_id)
             logger.info("Batch %d has %d messages", batch_id, entry.n)
             try:
                 if entry.n:
-                    results = {report.name: report(batch) for report in reports}
+                    results = {r.name: _rows_of(r, batch, own_figures, headings) for r in reports}
                     _deliver(spark, results, output_dir, batch_id, show_rows)
                     entry.status = batch_log.REPORTED
             except Exception as error:
@@ -78,11 +86,19 @@ def report_batches(
         if after_batch:
             after_batch(entry)
 
-    fields = {field for report in reports for field in report.fields}
+    fields = {"amount"} | {field for report in reports for field in report.fields}
     messages = decode(topic.stream(spark), fields).drop("payload")
     run_batches(messages, handle, output_dir, progress_dir, stop)
 
 
+def _rows_of(
+    report: BatchReport, messages: DataFrame, own_figures: DataFrame, headings: Headings
+) -> DataFrame:
+    is_sql = isinstance(report, SqlReport)
+    rows = report(messages) if is_sql else report.shown(figures.by(own_figures, *report.keys))
+    return to_outside_names(rows, headings.get(report.name, OWN_NAMES))
+
+
 def _deliver(
     spark: SparkSession,
     results: Mapping[str, DataFrame],
@@ -104,17 +120,28 @@ def _deliver(
 
 def saved_reports(spark: SparkSession, output_dir: str, report: BatchReport) -> DataFrame:
     """The saved rows of one report with their `batch_id`, from the batches logged as reported."""
-    columns = report(no_rows(spark, DECODED_SCHEMA).drop("payload")).schema
+    no_messages = no_rows(spark, DECODED_SCHEMA).drop("payload")
+    columns = _rows_of(report, no_messages, figures.read(spark, output_dir), {}).schema
     schema = StructType([*columns, StructField("batch_id", LongType())])
     saved = read_report(spark, f"{output_dir}/{report.name}", schema)
-    reported = batch_log.read(spark, output_dir).where(F.col("status") == batch_log.REPORTED)
-    return saved.join(reported, "batch_id", "semi")
+    return _of_reported_batches(saved, output_dir)
+
+
+def combined_report(spark: SparkSession, output_dir: str, report: Report) -> DataFrame:
+    """One of the job's reports over all the batches logged as reported."""
+    parts = _of_reported_batches(figures.read(spark, output_dir), output_dir)
+    return report.shown(figures.by(parts, *report.keys))
+
+
+def _of_reported_batches(rows: DataFrame, output_dir: str) -> DataFrame:
+    log = batch_log.read(rows.sparkSession, output_dir)
+    return rows.join(log.where(F.col("status") == batch_log.REPORTED), "batch_id", "semi")
 
 
 def combined_reports(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The four saved live reports added up over all batches: one row per report and group."""
+    """The four live reports added up over all batches: one row per report and group."""
     totals = [
-        report.add_up(saved_reports(spark, output_dir, report))
+        combined_report(spark, output_dir, report)
         .withColumnsRenamed(dict.fromkeys(report.keys, "group_key"))
         .withColumn("report", F.lit(report.name))
         for report in LIVE_REPORTS

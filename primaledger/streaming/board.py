@@ -1,23 +1,37 @@
-"""A running board of the clients with the highest total amount so far."""
+"""A running board of the clients with the highest total amount so far.
+
+A refund can push a client off the board, so all totals are kept: as the stream's state, and in a
+log. Yet a batch ranks only the clients that it changes against a short list of contenders. The list
+ends in a *bar*, which no client outside it ranks above. Only when refunds leave too few clients
+above the bar is the list drawn anew from the log.
+"""
 
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from primaledger.operators.cleaning import clean_enriched, has_client
+from primaledger.functions.money import round_money
+from primaledger.functions.numbers import zero_to_null
+from primaledger.functions.text import keep_characters
+from primaledger.operators.cleaning import has_client
 from primaledger.operators.filters import where_cleaned
 from primaledger.operators.ranking import highest_total_first, top_k
 from primaledger.operators.summaries import total_by
-from primaledger.session import STATE_ON_DISK, defaults
+from primaledger.operators.versions import keep_greatest
+from primaledger.sources.change_log import ChangeLog
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
 from primaledger.streaming.runner import run_batches, working_folders
+from primaledger.workspace import persisted
 
-_COLUMNS = "place bigint, client string, total double"
+_TOTALS = "client string, total double, batch_id bigint"
+_CONTENDERS = "place bigint, client string, total double, is_bar boolean, on_board boolean"
 
 
 def keep_client_board(
@@ -28,31 +42,63 @@ def keep_client_board(
     stop: Event | None = None,
     *,
     size: int = 10,
+    reserve: int = 1000,
 ) -> None:
     """Replace the board at `output_dir` after every batch. `read_board` always finds it whole.
 
-    A refund can push a client off the board, so the totals of all clients are kept as state.
+    Up to `reserve` more clients wait behind the board as contenders.
     """
-    table = _board_table(spark, output_dir)
-    records = clean_enriched(decode(topic.stream(spark)))
+    table = _contenders(spark, output_dir)
+    log = ChangeLog(spark, f"{output_dir}/totals", StructType.fromDDL(_TOTALS), _latest_totals)
+    records = decode(topic.stream(spark), ["client", "amount"]).select(
+        keep_characters(F.col("client")).alias("client"),
+        zero_to_null(round_money(F.col("amount"))).alias("amount"),
+    )
     totals = total_by(where_cleaned(records, has_client() & F.isnotnull("amount")), ["client"])
 
-    def handle(all_totals: DataFrame, batch_id: int) -> None:
-        # Spark saves the state only of a batch that is computed, so even a replay must be.
-        best = top_k(all_totals, highest_total_first("client"), size).toArrow()
-        table.merge(spark.createDataFrame(best), lambda _old, new: new, "stream", batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        with persisted(changed):
+            log.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            best = _down_to_the_bar(_rivals(table.read(), changed), size + reserve)
+        if best and best[-1]["is_bar"] and len(best) <= size:
+            best = _down_to_the_bar(log.read().withColumn("is_bar", F.lit(False)), size + reserve)
+        rows = [row | {"on_board": row["place"] <= size} for row in best]
+        ranked = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
+        table.merge(spark.createDataFrame(ranked), lambda _old, new: new, "stream", batch_id)
 
-    with defaults(spark, STATE_ON_DISK):
-        run_batches(totals, handle, output_dir, progress_dir, stop, output_mode="complete")
+    run_batches(totals, handle, output_dir, progress_dir, stop, output_mode="update")
 
 
 def read_board(spark: SparkSession, output_dir: str) -> DataFrame:
     """The board as of the last finished batch, in order."""
-    return _board_table(spark, output_dir).read().orderBy("place")
+    board = _contenders(spark, output_dir).read().where("on_board")
+    return board.select("place", "client", "total").orderBy("place")
+
+
+def _contenders(spark: SparkSession, output_dir: str) -> MergeTable:
+    return MergeTable(spark, f"{output_dir}/board", StructType.fromDDL(_CONTENDERS), part=F.lit(0))
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    return keep_greatest(totals, ["client"], ["batch_id"])
+
+
+def _rivals(contenders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The changed clients with their new totals, the other contenders, and the bar as it was."""
+    changed = changed.withColumn("is_bar", F.lit(False))
+    others = contenders.join(changed, ["client", "is_bar"], "anti")
+    return changed.unionByName(others.select(changed.columns))
 
 
-def _board_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, output_dir, StructType.fromDDL(_COLUMNS), part=F.lit(0))
+def _down_to_the_bar(rivals: DataFrame, most: int) -> list[dict]:
+    """The best rows up to and including the bar, which moves up if over `most` are above it."""
+    ranked = top_k(rivals, highest_total_first("client", "is_bar"), most + 1)
+    best = []
+    for row in map(Row.asDict, ranked.select("place", "client", "total", "is_bar").collect()):
+        best.append(row | {"is_bar": row["is_bar"] or row["place"] > most})
+        if best[-1]["is_bar"]:
+            break
+    return best
 
 
 def stream_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:

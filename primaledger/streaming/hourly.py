@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.dates import floor_time
 from primaledger.operators.ranking import with_place
+from primaledger.operators.summaries import CARRIED
 from primaledger.schema import DECODED_SCHEMA
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
@@ -42,8 +43,9 @@ def report_hourly(
     table = _table(spark, output_dir, report)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        hours = report.add_up(stored.drop("place").unionByName(changes), _HOUR)
-        return with_place(hours, report.order(), _HOUR) if report.ranked_by else hours
+        parts = stored.drop("place").unionByName(changes)
+        hours = report.add_up(parts, _HOUR)
+        return with_place(hours, report.order(), _HOUR, parts) if report.ranked_by else hours
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, _per_hour(report, batch), combine, batch_id)
@@ -54,7 +56,7 @@ def report_hourly(
 
 def read_hourly(spark: SparkSession, output_dir: str, report: Report) -> DataFrame:
     """The report's rows with their `hour_start`, and their `place` in that hour if it ranks."""
-    return _table(spark, output_dir, report).read()
+    return _table(spark, output_dir, report).read().drop(*CARRIED)
 
 
 def _table(spark: SparkSession, output_dir: str, report: Report) -> MergeTable:
@@ -80,7 +82,7 @@ def stream_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_insurer_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, total and mean amount per insurer in each hour, the largest total first."""
-    return _replay(spark, data_dir, INSURER_AMOUNTS).drop("n_amounts")
+    return _replay(spark, data_dir, INSURER_AMOUNTS)
 
 
 def stream_advisor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +92,4 @@ def stream_advisor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, mean, minimum and maximum of the amounts in each hour, to the cent."""
-    return _replay(spark, data_dir, AMOUNT_STATS).drop("exact_total")
+    return _replay(spark, data_dir, AMOUNT_STATS)

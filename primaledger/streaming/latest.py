@@ -5,13 +5,13 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from primaledger.operators.versions import id_part, latest_versions, record_versions
+from primaledger.operators.versions import latest_versions, record_versions
 from primaledger.schema import ENVELOPE_SCHEMA, LEDGER_SCHEMA, POSITION_COLUMNS
-from primaledger.sources.merge_table import MergeTable
+from primaledger.sources.change_log import ChangeLog
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
-from primaledger.streaming.runner import merge_batch, run_batches, working_folders
+from primaledger.streaming.runner import run_batches, working_folders
 
 _SCHEMA = StructType(
     [
@@ -27,15 +27,11 @@ def upsert_latest(
 ) -> None:
     """Insert new ids and update known ones after every batch.
 
-    Stored and new versions compete by send time, so a late message never undoes a newer one.
+    Stored and new versions compete by send time, so a late message never undoes a newer one. A
+    batch writes only its own winners, however large the table is.
     """
-    table = _table(spark, output_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, _keep_latest, batch_id)
-
     versions = record_versions(decode(topic.stream(spark)))
-    run_batches(versions, handle, output_dir, progress_dir, stop)
+    run_batches(versions, _table(spark, output_dir).append, output_dir, progress_dir, stop)
 
 
 def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -43,15 +39,8 @@ def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
-def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Only the stored rows of changed ids compete. Ids are unique on both sides of the joins."""
-    changed = changes.select("income_id").distinct()
-    rivals = stored.join(changed, "income_id", "semi").unionByName(changes)
-    return stored.join(changed, "income_id", "anti").unionByName(latest_versions(rivals))
-
-
-def _table(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, output_dir, _SCHEMA, id_part())
+def _table(spark: SparkSession, output_dir: str) -> ChangeLog:
+    return ChangeLog(spark, output_dir, _SCHEMA, latest_versions)
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

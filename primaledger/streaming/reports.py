@@ -33,9 +33,9 @@ class Report:
         """The message fields that must be decoded for the report."""
         return (*self.keys, "amount")
 
-    def __call__(self, messages: DataFrame) -> DataFrame:
-        """The report on some messages, in its order."""
-        rows = self.of(messages)
+    def shown(self, parts: DataFrame) -> DataFrame:
+        """The report as people see it, in its order, from the figures of one batch or several."""
+        rows = self.add_up(parts).drop(*summaries.CARRIED)
         return rows.orderBy(*self.order()) if self.ranked_by else rows
 
     def of(self, messages: DataFrame, per: Sequence[str] = ()) -> DataFrame:

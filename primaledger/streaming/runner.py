@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from primaledger import filesystem
+from primaledger.session import STATE_ON_DISK, defaults
 from primaledger.sources.merge_table import Combine, MergeTable
 from primaledger.workspace import new_folder, persisted, tidy_up
 
@@ -26,7 +27,9 @@ def run(
     _pair(spark, output_dir, progress_dir)
     if stop is None:
         writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", progress_dir).start()
+    # A stream copies the session's settings when it starts.
+    with defaults(spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", progress_dir).start()
     try:
         while stop is not None and query.isActive:
             if stop.wait(_POLL_SECONDS):
@@ -69,9 +72,11 @@ def _pair(spark: SparkSession, output_dir: str, progress_dir: str) -> None:
         raise ValueError(f"{output_dir} belongs to another progress folder than {progress_dir}")
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch's rows to a Parquet table, replacing what an earlier attempt at it wrote."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> str:
+    """Add a batch's rows to a Parquet table, in place of an earlier attempt's. Gives the folder."""
+    folder = f"{path}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def merge_batch(table: MergeTable, changes: DataFrame, combine: Combine, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger.functions.dates import floor_time, parse_send_time, seconds_between
-from primaledger.operators.summaries import add_amounts, amounts_by
+from primaledger.operators.summaries import AMOUNT_COLUMNS, CARRIED, add_amounts, amounts_by
 from primaledger.schema import ENVELOPE_SCHEMA
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
@@ -22,10 +22,7 @@ from primaledger.streaming.runner import append_batch, merge_batch, run_batches,
 from primaledger.workspace import persisted
 
 _KEYS = ["window_start", "insurer"]
-_COLUMNS = """
-    window_start timestamp_ntz, insurer string,
-    n bigint, total double, mean double, n_amounts bigint
-"""
+_COLUMNS = f"window_start timestamp_ntz, insurer string, {AMOUNT_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -78,7 +75,7 @@ def slide_amounts(
 
 def read_windows(spark: SparkSession, output_dir: str) -> DataFrame:
     """Messages and amounts per `window_start` and insurer."""
-    return _table(spark, output_dir).read()
+    return _table(spark, output_dir).read().drop(*CARRIED)
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergeTable:

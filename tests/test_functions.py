@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from primaledger.functions import dates, money, names, numbers, repairs, text
+from primaledger.operators.summaries import add_amounts, amounts_by
 from tests.comparison import assert_same_rows
 from tests.plain import GARBLED, cents
 
@@ -107,6 +108,20 @@ def test_money_sum_is_exact_in_any_order(spark):
         assert total == float(sum(amounts))
 
 
+def test_huge_totals_are_exact_however_they_are_split(spark):
+    rng = random.Random(3)
+    amounts = [Decimal(rng.randint(10**13, 10**14)) / 10_000 for _ in range(5000)]
+    rows = [(number, float(amount)) for number, amount in enumerate(amounts)]
+    frame = spark.createDataFrame(rows, "number bigint, amount double")
+    assert sum(amounts) > 10**13
+    for partitions in (1, 3, 8):
+        total = frame.repartition(partitions).agg(money.money_sum("amount")).first()[0]
+        assert total == float(sum(amounts))
+    for batches in (2, 7):
+        parts = amounts_by(frame, [frame.number % batches])
+        assert add_amounts(parts, []).first().total == float(sum(amounts))
+
+
 @pytest.mark.parametrize(
     "amounts, total",
     [

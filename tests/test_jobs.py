@@ -132,7 +132,9 @@ def test_outputs_under_spanish_names(spark, landing, out, capsys):
     assert (out / "records" / "Trimestre=1").is_dir()
     header = csv_lines(out / "monthly_summary")[0]
     assert header == "Año,Mes,Total_Polizas,Monto_Total,Promedio_Monto"
-    assert re.search(r"\|spring\|\n.*\n\|50.5 *\|", capsys.readouterr().out)
+    shown = capsys.readouterr().out
+    assert re.search(r"\|spring\|\n.*\n\|50.5 *\|", shown)
+    assert "|Cantidad|Monto_Total|Porcentaje|" in shown
 
 
 def test_publish_then_stream(spark, landing, out, tmp_path):
@@ -146,16 +148,20 @@ def test_publish_then_stream(spark, landing, out, tmp_path):
     assert saved("payment_method")[:3] == ["payment_method,n", "EFECTIVO,2", '"",1']
     assert saved("advisor") == ["advisor,n", "ASESOR A,3", "ASESOR B,2", "ASESOR C,2", '"",1']
     assert saved("insurer") == [
-        "insurer,n,total,mean,n_amounts",
-        '"",1,400.0,400.0,1',
-        "ANDINA,2,300.0,150.0,2",
-        "BOREAL,2,300.0,150.0,2",
-        "ANDINA®,1,50.5,50.5,1",
-        "CENIT,2,0.004,0.0,2",
+        "insurer,n,total,mean",
+        '"",1,400.0,400.0',
+        "ANDINA,2,300.0,150.0",
+        "BOREAL,2,300.0,150.0",
+        "ANDINA®,1,50.5,50.5",
+        "CENIT,2,0.004,0.0",
     ]
-    assert saved("amount")[1] == "8,1050.5,131.31,0.0,400.0,1050.504"
+    assert saved("amount") == ["n,total,mean,minimum,maximum", "8,1050.5,131.31,0.0,400.0"]
     assert saved("sql") == ["n", "8"]
 
+    main(["stream", topic, str(out / "es"), f"{progress}-es", "--spanish-names"])
+    header = csv_lines(out / "es" / "amount" / "batch_id=0")[0]
+    assert header == "Total_Polizas,Suma_Total,Promedio,Minimo,Maximo"
+
     main(["consume", "distinct-records", topic, str(out / "distinct"), f"{progress}-distinct"])
     assert spark.read.parquet(str(out / "distinct")).count() == 8
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from primaledger import catalog
 from primaledger.crosscheck import statement_for
 from primaledger.plans.jobs.publisher import publish
+from primaledger.sources.tables import read_ledger
 from primaledger.sources.topics import FolderTopic
 from primaledger.streaming import (
     batch_log,
@@ -26,6 +27,7 @@ from primaledger.streaming import (
     hourly,
     ingest,
     latest,
+    policy_lookup,
     replays,
     reports,
     sliding,
@@ -81,6 +83,7 @@ def hourly_job(report: reports.Report) -> tuple:
 
 JOBS = {
     "stream_batch_reports": (partial(report_batches, show_rows=0), combined_reports),
+    "stream_payment_counts": hourly_job(reports.PAYMENT_COUNTS),
     "stream_advisor_activity": hourly_job(reports.ADVISOR_ACTIVITY),
     "stream_insurer_amounts": hourly_job(reports.INSURER_AMOUNTS),
     "stream_amount_stats": hourly_job(reports.AMOUNT_STATS),
@@ -119,16 +122,58 @@ def test_every_message_is_in_its_windows_or_set_aside(spark, feed):
     assert counted / 3 + sum(set_aside.values()) == len(feed.messages)
 
 
-def test_a_refund_lets_a_client_from_below_onto_the_board(spark, feed):
+@pytest.mark.parametrize("reserve", [0, 1000])
+def test_a_refund_lets_a_client_from_below_onto_the_board(spark, feed, reserve):
     def board_after(*amounts: tuple[str, str]) -> list[tuple]:
         publish(spark.createDataFrame(amounts, ["client", "amount"]), feed.topic)
-        board.keep_client_board(*feed.arguments, size=2)
+        board.keep_client_board(*feed.arguments, size=2, reserve=reserve)
         return rows_of(board.read_board(spark, feed.output))
 
     assert board_after(("A", "30"), ("B", "20"), ("C", "10")) == [(1, "A", 30.0), (2, "B", 20.0)]
     assert board_after(("A", "-25")) == [(1, "B", 20.0), (2, "C", 10.0)]
 
 
+@pytest.mark.parametrize("name", ["stream_top_clients", "stream_upsert_latest"])
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, feed, name):
+    def run_on(ids: range, amount: str) -> None:
+        cells = spark.range(ids.start, ids.stop).selectExpr("string(id)", "md5(string(id))", amount)
+        publish(cells.toDF("income_id", "client", "amount"), feed.topic)
+        job(*feed.arguments)
+
+    job, read_result = JOBS[name]
+    run_on(range(30_000), "string(id)")
+    stored = {file: file.read_bytes() for file in Path(feed.output).rglob("run-*/*.parquet")}
+    # While the small batch runs, reading any of the large table would fail.
+    for file in stored:
+        file.write_bytes(b"damaged on purpose")
+    run_on(range(1), "'99999'")
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+    added = set(Path(feed.output).rglob("run-*/*.parquet")) - set(stored)
+    assert 0 < sum(file.stat().st_size for file in added) < sum(map(len, stored.values())) / 100
+    [changed] = read_result(spark, feed.output).where("client = md5('0')").collect()
+    assert 99_999.0 in tuple(changed)
+
+
+def test_a_batch_is_reported_in_a_dozen_jobs(spark, feed):
+    def count_jobs(_entry) -> None:
+        [stream] = spark.streams.active
+        jobs.extend(spark.sparkContext.statusTracker().getJobIdsForGroup(stream.runId))
+
+    jobs = []
+    feed.send(feed.waves[0])
+    report_batches(*feed.arguments, after_batch=count_jobs)
+    assert 0 < len(jobs) <= 12
+
+
+def test_policies_are_looked_up_across_interruptions(spark, awkward_dir, feed):
+    ledger = read_ledger(spark, str(awkward_dir))
+    feed.run_with_interruptions(partial(policy_lookup.look_up_policies, ledger=ledger))
+    _, expected = run_sql(statement_for(policy_lookup.stream_policy_lookup), awkward_dir)
+    assert_same_rows(policy_lookup.read_looked_up(spark, feed.output), expected)
+
+
 def test_replays_are_compared_by_value(spark, feed):
     for amounts in (["0", "1.50"], ["-0.0", "1.5", "2"]):
         publish(spark.createDataFrame([(amount,) for amount in amounts], ["amount"]), feed.topic)
@@ -195,10 +240,10 @@ def test_a_cancelled_batch_is_redone_rather_than_skipped(spark, feed):
         time.sleep(60)
         yield from ()
 
-    def hanging_summary(messages, _keys):
-        return messages.mapInArrow(hang, "n bigint")
+    def hanging_summary(figures, _keys):
+        return figures.mapInArrow(hang, "n bigint")
 
-    hanging = replace(reports.ADVISOR_ACTIVITY, summarise=hanging_summary, ranked_by=None)
+    hanging = replace(reports.ADVISOR_ACTIVITY, add=hanging_summary, ranked_by=None)
     job = partial(report_batches, *feed.arguments, on_error="skip", show_rows=0)
     feed.send(feed.waves[0])
     with ThreadPoolExecutor() as pool:

@@ -1,11 +1,13 @@
 """Where working tables go, and when they are removed."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
+from primaledger.session import SMALL_FILES, defaults
 from primaledger.workspace import SHARED_FOLDER_SETTING, materialize, new_folder, tidy_up
 
 
@@ -38,3 +40,13 @@ def test_tidying_up_removes_only_what_was_made_in_the_block(spark):
         assert inside.exists()
         raise ZeroDivisionError
     assert (before.exists(), inside.parent.exists(), stored_file().exists()) == (True, False, True)
+
+
+def test_a_default_setting_lasts_until_its_last_holder_is_done(spark):
+    [(key, value)] = SMALL_FILES.items()
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(defaults(spark, SMALL_FILES))
+        second.enter_context(defaults(spark, SMALL_FILES))
+        first.close()
+        assert spark.conf.get(key) == value
+    assert spark.conf.get(key, None) is None
