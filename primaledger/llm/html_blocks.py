@@ -32,10 +32,14 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_MAIN_WORDS = frozenset("article content entry main post story".split())
 # Class names such as `has-sidebar` or `tag-cookies` describe an element rather than name it.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Region(IntEnum):
@@ -55,21 +59,32 @@ class Block:
     heading: str | None
     region: Region
 
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
+
+
+class Page(NamedTuple):
+    """`groups` gives the blocks of each element that holds several, inner elements first."""
+
+    blocks: list[Block]
+    groups: list[range]
+
 
 class _Element(NamedTuple):
     tag: str
     region: Region
     in_link: bool
     heading: str | None
+    first_block: int
 
 
-def blocks_of(html: str) -> list[Block]:
+def read_page(html: str) -> Page:
     """The visible, non-empty blocks in page order, with references decoded and spaces collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, reader.groups)
 
 
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
@@ -88,7 +103,7 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
         return Region.FURNITURE if tag in _BLOCKS else Region.UNSEEN
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return Region.ARTICLE
-    return outer
+    return max(outer, Region.MAIN) if tag in _BLOCKS and names & _MAIN_WORDS else outer
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
@@ -110,7 +125,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", Region.UNMARKED, False, None)]
+        self.groups: list[range] = []
+        self._open = [_Element("", Region.UNMARKED, False, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -125,19 +141,20 @@ class _BlockReader(HTMLParser):
             innermost = self._open[-1].tag
             if innermost == "p" or (innermost == tag and tag in _CLOSED_BY_SIBLING):
                 self._close(innermost)
-            self.end_block()
+            self._end_block()
         if tag in _VOID:
             return
         outer = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         heading = tag if tag in _HEADINGS else outer.heading
-        self._open.append(_Element(tag, _region(tag, attributes, outer.region), in_link, heading))
+        region = _region(tag, attributes, outer.region)
+        self._open.append(_Element(tag, region, in_link, heading, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -154,7 +171,14 @@ class _BlockReader(HTMLParser):
         """Read `<![...>` as a comment, as browsers do; the base class raises on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        """Drop a tag or comment that the page ends in, which the base class would take for text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = self._holder
             self.blocks.append(Block(text, self._link_chars, holder.heading, holder.region))
@@ -164,5 +188,8 @@ class _BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed, held = element.tag, range(element.first_block, len(self.blocks))
             self._open_tags[closed] -= 1
+            if len(held) > 1 and closed not in ("html", "body"):
+                self.groups.append(held)

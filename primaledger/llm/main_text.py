@@ -7,7 +7,7 @@ further evidence where a page has it. Pages are independent, so nothing is shuff
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import accumulate
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import text_slices
-from primaledger.llm.html_blocks import Block, Region, blocks_of
+from primaledger.llm.html_blocks import Block, Page, Region, read_page
 from primaledger.llm.stop_words import STOP_WORDS
 
 
@@ -29,6 +29,7 @@ class BlockRules:
     long_length: int = 200
     low_stop_density: float = 0.08
     high_stop_density: float = 0.18
+    least_article_share: float = 0.25
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -58,26 +59,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = blocks_of(html)
-    labels = [classify(block, rules) for block in blocks]
-    region = _main_region(blocks, labels)
-    if region is Region.UNMARKED:
-        kept = inherit(blocks, labels, edge=Label.BOILERPLATE)
-    else:
-        labels = [label for block, label in zip(blocks, labels) if block.region >= region]
-        blocks = [block for block in blocks if block.region >= region]
-        kept = inherit(blocks, labels, edge=Label.CONTENT)
+    page = read_page(html)
+    article = _marked_article(page, rules) or _titled_article(page, rules)
+    blocks, edge = (article, Label.CONTENT) if article else (page.blocks, Label.BOILERPLATE)
+    kept = inherit(blocks, [classify(block, rules) for block in blocks], edge)
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: what can be told from a block alone."""
-    length = len(block.text)
-    if block.region is Region.FURNITURE:
-        return Label.BOILERPLATE
-    if block.heading == "h1" and block.region is Region.ARTICLE:
+    length = _own_length(block, rules)
+    if block.is_title and block.region is Region.ARTICLE:
         return Label.CONTENT
-    if block.link_chars > rules.max_link_density * length:
+    if not length:
         return Label.BOILERPLATE
     if length < rules.short_length or block.heading:
         return Label.UNDECIDED
@@ -125,7 +119,32 @@ def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Labe
     return list(zip(before, reversed(after)))
 
 
-def _main_region(blocks: Sequence[Block], labels: Sequence[Label]) -> Region:
-    """The most definite region that holds anything but boilerplate."""
-    held = (block.region for block, label in zip(blocks, labels) if label is not Label.BOILERPLATE)
-    return max(held, default=Region.UNMARKED)
+def _own_length(block: Block, rules: BlockRules) -> int:
+    """The length of a block that is neither furniture nor mostly links, and else 0."""
+    is_links = block.link_chars > rules.max_link_density * len(block.text)
+    return 0 if is_links or block.region is Region.FURNITURE else len(block.text)
+
+
+def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
+    """The blocks that the markup calls the article, unless they are too little to be believed."""
+    total = sum(_own_length(block, rules) for block in page.blocks)
+    for region in (Region.ARTICLE, Region.MAIN):
+        blocks = [block for block in page.blocks if block.region >= region]
+        length = sum(_own_length(block, rules) for block in blocks)
+        has_title = any(block.is_title for block in blocks[:-1])
+        if has_title or length > rules.least_article_share * total:
+            return blocks
+    return []
+
+
+def _titled_article(page: Page, rules: BlockRules) -> list[Block]:
+    """The blocks of the smallest element that opens with the page's title and holds enough text."""
+    before = list(accumulate((_own_length(block, rules) for block in page.blocks), initial=0))
+    for group in page.groups:
+        length = before[group.stop] - before[group.start]
+        if page.blocks[group.start].is_title and length > rules.least_article_share * before[-1]:
+            return [
+                replace(block, region=Region.MAIN) if block.region is Region.UNMARKED else block
+                for block in page.blocks[group.start : group.stop]
+            ]
+    return []

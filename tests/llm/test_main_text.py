@@ -69,6 +69,16 @@ def test_an_article_keeps_its_header_and_its_blocks_without_stop_words():
     assert main_text(page) == f"Rivers {KEYWORDS} Short."
 
 
+@pytest.mark.parametrize("opening", ["<div class=post-body>", "<div class=x7>", "<table><tr><td>"])
+def test_an_article_is_also_known_by_its_name_or_its_title(opening):
+    article = f"{opening}<h1>Rivers</h1><p>{LONG}<p>{KEYWORDS}<p>Short.</td></table></div>"
+    assert main_text(f"{MENU}{article}<div>{OTHER}</div>") == f"Rivers {LONG} {KEYWORDS} Short."
+
+
+def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
+    assert main_text(f"<p>{LONG}</p>{MENU}<article>Next: lakes</article>") == LONG
+
+
 def test_a_wrapper_does_not_hide_the_main_element():
     assert main_text(f"<form><div class=sidebar-left><main><p>{LONG}</main></div></form>") == LONG
 
@@ -85,6 +95,11 @@ def test_broken_markup_is_read_on(damage):
     assert main_text(f"<article><p>One.{damage}<p>Two.") == "One. Two."
 
 
+@pytest.mark.parametrize("end", ['<p class="cut', "<!-- <b>x</b>", "<a " * 50_000], ids=len)
+def test_markup_that_never_ends_is_dropped(end):
+    assert main_text(f"<article><p>One &#{'9' * 5000}; R&D{end}") == "One \ufffd R&D"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     huge = "<article>" + "<div>" * 20_000 + f"<p>{LONG}" * 20_000
     page = f"<p>{LONG}"
