@@ -21,7 +21,7 @@ from primaledger.operators.joins import lookup
 from primaledger.workspace import materialize
 
 # An epoch's order is narrowed down by these many leading bits of its 64-bit tickets at a time.
-_TICKET_BITS = (12, 24, 64)
+_TICKET_BITS = (8, 16, 24, 64)
 
 
 @dataclass(frozen=True)
