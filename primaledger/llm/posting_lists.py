@@ -182,8 +182,11 @@ def _fit_router(vectors: DataFrame, settings: IndexSettings) -> Router:
     rows, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     if not rows:
         return Router(CentroidGraph.fit(np.zeros((1, 2), np.float32), 1, 0), 1.0, settings)
-    lots = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id"))
-    sample = lots.limit(ceil(settings.sample_values / width)).toArrow()
+    wanted = ceil(settings.sample_values / width)
+    lot = F.xxhash64(F.lit(settings.seed), "vec_id")
+    # Without the filter, every task would send its own `wanted` rows on to the limit.
+    drawn = vectors.where(F.pmod(lot, F.lit(rows)) < 2 * wanted)
+    sample = drawn.orderBy(lot).limit(wanted).toArrow()
     points = _lifted(matrix(sample["vector"], width), longest)
     clusters = min(ceil(rows / settings.list_rows), ceil(len(points) / 8))
     return Router(CentroidGraph.fit(points, clusters, settings.seed), longest, settings)
