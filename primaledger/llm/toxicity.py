@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import text_slices
 from primaledger.llm.rows import carrying, with_results
-from primaledger.llm.window_classifier import NetworkSettings, WindowClassifier, fit
+from primaledger.llm.window_classifier import NetworkSettings, WindowClassifier
+from primaledger.llm.window_training import fit
 
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_BYTES = 8 * 2**20

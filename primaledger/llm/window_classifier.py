@@ -4,6 +4,7 @@ A word enters the recurrent network as two vectors: that of the word itself, and
 of its character n-grams, which lets unseen forms and misspellings count too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -12,17 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from primaledger.llm import recurrent
-from primaledger.llm.arrays import GOLDEN_GAMMA, bounds_of, group_bounds, portions, ranges
+from primaledger.llm.arrays import GOLDEN_GAMMA, bounds_of, portions, ranges
 from primaledger.llm.words import Words, hash_strings
 
 _GRAM_SIZES = (4, 6)
-_GRAM_SCALE = 0.25
+GRAM_SCALE = 0.25
 _WINDOWS_AT_ONCE = 512
 _GRAMS_AT_ONCE = 20_000
-# The share of true texts among those with a marker, and how much of the evidence for a text's
-# strongest feature another needs in order to count beside it.
-_MARKER_PURITY = 0.98
-_RIVAL_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -30,7 +27,8 @@ class NetworkSettings:
     """Windows have `window` words and start every `stride`. Each input vector has `width` values.
 
     Training takes `passes` times `steps_per_pass` batches, whatever the number of texts. A `batch`
-    has so many windows of true texts, misleading windows of false texts, and ordinary ones.
+    has so many windows of true texts, misleading windows of false texts, and ordinary ones. Only
+    words and n-grams that occur in `least_texts` training texts get a vector.
     """
 
     window: int = 40
@@ -43,6 +41,7 @@ class NetworkSettings:
     learning_rate: float = 0.02
     embedding_rate: float = 0.3
     word_dropout: float = 0.1
+    least_texts: int = 3
     seed: int = 0
 
 
@@ -82,6 +81,11 @@ class Reading:
         self._starts = self.words.bounds[self.window_text] + offsets
         self._steps = np.arange(settings.window)[:, None]
 
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All windows, a few at a time."""
+        for start in range(0, len(self.window_text), _WINDOWS_AT_ONCE):
+            yield self.windows(slice(start, start + _WINDOWS_AT_ONCE))
+
     def windows(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """By step and window: the word, and 1 if there is one or 0 if the text has ended."""
         places = self._starts[chosen] + self._steps
@@ -109,21 +113,20 @@ class WindowClassifier:
         return recurrent.sigmoid(highest)
 
     def window_logits(self, reading: Reading) -> np.ndarray:
-        found = np.empty(len(reading.window_text))
-        vectors = self._word_inputs(reading)
-        for start in range(0, len(found), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            codes, present = reading.windows(some)
-            inputs = vectors.take(codes, axis=0).transpose(0, 2, 1)
-            found[some] = recurrent.logits(self.network, inputs, present)
-        return found
+        vectors = self.word_inputs(reading)
+        found = [
+            recurrent.logits(self.network, vectors.take(codes, axis=0).transpose(0, 2, 1), present)
+            for codes, present in reading
+        ]
+        return np.concatenate([np.empty(0), *found])
 
     def inputs(self, words: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each word's input, from its own row and the `counts` rows of its n-grams."""
         spelling = np.add.reduceat(self.grams.vectors.take(grams, axis=0), bounds_of(counts)[:-1])
-        return np.hstack([self.words.vectors.take(words, axis=0), spelling * _GRAM_SCALE])
+        return np.hstack([self.words.vectors.take(words, axis=0), spelling * GRAM_SCALE])
 
-    def _word_inputs(self, reading: Reading) -> np.ndarray:
+    def word_inputs(self, reading: Reading) -> np.ndarray:
+        """The input of each distinct word."""
         words = self.words.rows_of(reading.word_hashes)
         grams = self.grams.rows_of(reading.gram_hashes)
         counts = np.diff(reading.gram_bounds)
@@ -134,63 +137,6 @@ class WindowClassifier:
         return vectors
 
 
-def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> WindowClassifier:
-    """Train on texts that are labelled as a whole, with True or False.
-
-    A true label says that some window deserves it, but not which. So each pass trains on the
-    window of every text that scores highest so far: the likeliest culprit of a true text, and the
-    most misleading part of a false one.
-    """
-    random = np.random.default_rng(settings.seed)
-    reading = Reading(texts, settings)
-    network = recurrent.initial_weights(2 * settings.width, settings.hidden, random)
-    model = WindowClassifier(settings, *_initial_embeddings(reading, labels, settings), network)
-    if not len(reading.window_text):
-        network["offset"] -= 1
-        return model
-
-    word_rows = model.words.rows_of(reading.word_hashes)
-    gram_rows = model.grams.rows_of(reading.gram_hashes)
-    optimiser = recurrent.Adam(network)
-
-    def learn(windows: np.ndarray, pace: float) -> None:
-        codes, present = reading.windows(windows)
-        targets = labels[reading.window_text[windows]].astype(np.float32)
-        distinct, at = np.unique(codes, return_inverse=True)
-        grams, counts = reading.grams_of(distinct)
-        is_hidden = random.random(len(distinct)) < settings.word_dropout
-        words = np.where(is_hidden, len(model.words.keys), word_rows[distinct])
-        vectors = model.inputs(words, gram_rows[grams], counts)
-        slopes, by_input = recurrent.gradients(
-            network,
-            vectors[at.reshape(codes.shape)].transpose(0, 2, 1),
-            present,
-            lambda logits: (recurrent.sigmoid(logits) - targets) / len(targets),
-        )
-        optimiser.step(slopes, pace * settings.learning_rate)
-        by_word = [np.bincount(at.ravel(), slope.ravel()) for slope in by_input.transpose(1, 0, 2)]
-        steps = pace * settings.embedding_rate * np.array(by_word, np.float32).T
-        own, spelling = np.hsplit(steps, 2)
-        model.words.descend(words, own)
-        model.grams.descend(gram_rows[grams], (spelling * _GRAM_SCALE).repeat(counts, axis=0))
-
-    strength = model.words.vectors[word_rows, 0][reading.windows(slice(None))[0]].max(axis=0)
-    is_true = labels[reading.window_text]
-    ordinary, misleading = np.flatnonzero(~is_true), []
-    for done in range(settings.passes):
-        if done:
-            strength = model.window_logits(reading)
-        order = np.lexsort((-strength, reading.window_text))
-        strongest = order[group_bounds(reading.window_text)[:-1]]
-        misleading.append(strongest[~is_true[strongest]])
-        pools = strongest[is_true[strongest]], np.concatenate(misleading), ordinary
-        for step in range(settings.steps_per_pass):
-            batch = [random.choice(pool, n) for pool, n in zip(pools, settings.batch) if len(pool)]
-            progress = (done + step / settings.steps_per_pass) / settings.passes
-            learn(np.concatenate(batch), pace=1 - progress)
-    return model
-
-
 def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the n-grams of all words, each padded with spaces, and each word's bounds."""
     gap = " " * max(_GRAM_SIZES)
@@ -205,45 +151,3 @@ def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if size in _GRAM_SIZES:
             grams.append(running)
     return np.stack(grams, axis=1).ravel(), bounds_of(counts * len(_GRAM_SIZES))
-
-
-def _initial_embeddings(
-    reading: Reading, labels: np.ndarray, settings: NetworkSettings
-) -> list[Embedding]:
-    """The embeddings of the words and of the n-grams that several texts have.
-
-    Each vector starts from the evidence that its feature marks true texts, which shows training
-    where in a long text to look. A true text lends no evidence to a feature if it has a much
-    stronger one, so that the ordinary words of a much-copied text do not pass for markers.
-    """
-    gram_keys, gram_codes = np.unique(reading.gram_hashes, return_inverse=True)
-    keys = np.concatenate([reading.word_hashes, gram_keys])
-    first_gram = len(reading.word_hashes)
-
-    def features_of(text: int) -> np.ndarray:
-        codes = reading.codes[reading.words.bounds[text] : reading.words.bounds[text + 1]]
-        return np.concatenate([codes, first_gram + gram_codes[reading.grams_of(codes)[0]]])
-
-    false, true, credited = np.zeros((3, len(keys)), np.int32)
-    for text, label in enumerate(labels):
-        (true if label else false)[features_of(text)] += 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    evidence = _evidence(true, false, share)
-    for features in map(features_of, np.flatnonzero(labels)):
-        own = evidence[features]
-        credited[features[own >= _RIVAL_SHARE * own.max(initial=0)]] += 1
-    start = np.log1p(np.maximum(_evidence(credited, false, share), 0) / 4)
-
-    def embedding(chosen: np.ndarray) -> Embedding:
-        vectors = np.zeros((len(chosen) + 1, settings.width), np.float32)
-        vectors[:-1, 0] = start[chosen]
-        return Embedding(keys[chosen], vectors)
-
-    seen = np.flatnonzero(true + false > 1)
-    return [embedding(seen[seen < first_gram]), embedding(seen[seen >= first_gram])]
-
-
-def _evidence(true: np.ndarray, false: np.ndarray, share: float) -> np.ndarray:
-    """The log ratio of how likely these counts of texts are for a marker, and by chance."""
-    for_it, against = np.log(_MARKER_PURITY / share), np.log((1 - share) / (1 - _MARKER_PURITY))
-    return true * for_it - false * against
