@@ -25,6 +25,7 @@ ROWS_WITHOUT_INPUT = {
     "column_quality_profile": 11,
     "compare_cleaning_profiles": 3,
     "describe_columns": 10,
+    "export_reports_external_names": 5,
     "publish_and_stream_reports": 1,
     "stream_batch_reports": 1,
 }
