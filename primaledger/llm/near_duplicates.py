@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import SLICE_BYTES, byte_lengths, list_array, portions
@@ -101,9 +101,10 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     links = materialize(links.union(_verified(pairs, texts, likeness)))
     classes = connected_components(links)
 
-    crowds = _with_class(members.where(F.col("n") > 2).withColumn("reach", F.lit(1.0)), classes)
-    contested = texts.join(_unsettled(crowds, likeness).select("doc_id"), "doc_id", "left_semi")
-    lists = _rare_shingle_lists(contested, likeness)
+    crowds = _with_class(members.where(F.col("n") > 2), classes)
+    mixed = crowds.groupBy("list").agg(_is_mixed()).where("is_mixed")
+    contested = crowds.join(mixed, "list").select("doc_id").distinct()
+    lists = _rare_shingle_lists(texts.join(contested, "doc_id", "left_semi"), likeness)
     leaders = 1
     while not (lists := materialize(_unsettled(_with_class(lists, classes), likeness))).isEmpty():
         pairs, lists = _challenge(lists, leaders, likeness)
@@ -116,57 +117,83 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_class(lists: DataFrame, classes: DataFrame) -> DataFrame:
-    return lists.join(classes.toDF("doc_id", "class"), "doc_id", "left").select(
-        "list", "doc_id", "reach", F.coalesce("class", "doc_id").alias("class")
-    )
+    known = lists.join(classes.toDF("doc_id", "class"), "doc_id", "left")
+    return known.withColumn("class", F.coalesce("class", "doc_id"))
 
 
-def _unsettled(lists: DataFrame, likeness: Likeness) -> DataFrame:
-    """In the lists that hold several classes, the members that can still be like another."""
-    mixed = (
-        lists.groupBy("list")
-        .agg(F.max("reach").alias("best"), (F.min("class") < F.max("class")).alias("is_mixed"))
-        .where("is_mixed")
-    )
-    can_match = most_similar(F.col("reach"), F.col("best")) >= likeness.floor
-    return lists.join(mixed, "list").where(can_match).select(*lists.columns)
+def _is_mixed() -> Column:
+    return (F.min("class") < F.max("class")).alias("is_mixed")
 
 
 def _rare_shingle_lists(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """List each document under the shingles that could be the rarest it shares with a near copy.
 
-    `reach` is the share of its weight in that shingle and all commoner ones.
+    Its `rest` is that shingle and all commoner ones: their number `n`, and their `share` of the
+    document's weight, of which the least that a shingle can have is `unit`.
     """
     shingles = materialize(
         texts.withColumn("version", F.xxhash64("text")).mapInArrow(
             partial(_list_shingles, likeness),
-            "doc_id bigint, version bigint, list bigint, share double",
+            "doc_id bigint, version bigint, list bigint, weight double, unit double",
         )
     )
     shared = shingles.groupBy("list").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "list")
-    reach = F.sum("share").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-    listed = shingles.join(shared, "list").select("list", "doc_id", reach.alias("reach"))
-    return materialize(listed.where(F.col("reach") >= likeness.floor))
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
+    share = F.sum("weight").over(so_far) * F.col("unit")
+    rest = F.struct(share.alias("share"), F.count("*").over(so_far).alias("n"), "unit")
+    listed = shingles.join(shared, "list").select("list", "doc_id", rest.alias("rest"))
+    return materialize(listed.where(F.col("rest.share") >= likeness.floor))
+
+
+def _share_in(rest: Column, shingles: Column) -> Column:
+    """The greatest share of a document's weight that so many shingles of its rest can have."""
+    return rest["share"] - F.greatest(rest["n"] - shingles, F.lit(0)) * rest["unit"]
+
+
+def _unsettled(lists: DataFrame, likeness: Likeness) -> DataFrame:
+    """In the lists that hold several classes, the members that an ideal partner could match.
+
+    `is_central` marks the class of a list's most promising member.
+    """
+    rest = F.col("rest")
+    ideal = lists.groupBy("list").agg(
+        _is_mixed(),
+        F.max(F.struct(rest["share"], "class"))["class"].alias("central"),
+        *(F.max(rest[field]).alias(field) for field in ("share", "n", "unit")),
+        F.max(_share_in(rest, F.lit(0))).alias("surplus"),
+    )
+    partner_share = F.least("share", F.col("surplus") + rest["n"] * F.col("unit"))
+    return (
+        lists.join(ideal.where("is_mixed"), "list")
+        .where(most_similar(_share_in(rest, F.col("n")), partner_share) >= likeness.floor)
+        .select(*lists.columns, (F.col("class") == F.col("central")).alias("is_central"))
+    )
 
 
 def _challenge(lists: DataFrame, count: int, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """Pair the members of each list with its `count` leaders. Also gives the lists less those."""
-    rank = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("reach"), "doc_id"))
-    leaders = lists.withColumn("rank", rank).where(F.col("rank") <= count)
-    leader = F.col("leader")
+    """Pair each list's members with its leaders. Also gives the lists without those.
+
+    There are `count` leaders from the central class, who draw others in, and as many from outside
+    it, since a list is settled once no outsider is left.
+    """
+    by_promise = Window.partitionBy("list", "is_central").orderBy(F.desc("rest"), "doc_id")
+    ranked = lists.withColumn("rank", F.row_number().over(by_promise))
+    leaders = materialize(ranked.where(F.col("rank") <= count))
+    own, theirs = F.col("rest"), F.col("leader.rest")
+    at_most = most_similar(_share_in(own, theirs["n"]), _share_in(theirs, own["n"]))
     pairs = (
-        leaders.select("list", F.struct("doc_id", "reach", "class").alias("leader"))
+        leaders.select("list", F.struct("doc_id", "rest", "class").alias("leader"))
         .join(lists, "list")
-        .where(F.col("class") != leader["class"])
-        .where(most_similar(F.col("reach"), leader["reach"]) >= likeness.floor)
-        .select("doc_id", leader["doc_id"].alias("leader"))
+        .where((F.col("class") != F.col("leader.class")) & (at_most >= likeness.floor))
+        .select(F.greatest("doc_id", "leader.doc_id"), F.least("doc_id", "leader.doc_id"))
     )
-    return pairs, lists.drop("class").join(leaders, ["list", "doc_id", "reach"], "left_anti")
+    entry = ["list", "doc_id", "rest"]
+    return pairs, lists.select(entry).join(leaders, entry, "left_anti")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of `doc_id` and `leader` whose texts are truly alike, as links from `a` to `b`."""
+    """The pairs of ids whose texts are truly alike, as links from `a` to `b`."""
     return (
         pairs.toDF("a", "b")
         .distinct()
@@ -205,7 +232,8 @@ def _list_shingles(
             rows.select(["doc_id", "version"])
             .take(shingles.owners)
             .append_column("list", pa.array(shingles.hashes.view(np.int64)))
-            .append_column("share", pa.array(shingles.shares()))
+            .append_column("weight", pa.array(shingles.weights))
+            .append_column("unit", pa.array(1 / shingles.total_weights()[shingles.owners]))
         )
 
 

@@ -58,9 +58,9 @@ class Shingles:
         """The text that each shingle belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def shares(self) -> np.ndarray:
-        """Each shingle's share of its text's weight."""
-        return self.weights / np.add.reduceat(self.weights, self.bounds[:-1])[self.owners]
+    def total_weights(self) -> np.ndarray:
+        """The weight of each text's shingles together."""
+        return np.add.reduceat(self.weights, self.bounds[:-1])
 
     def signatures(self, slots: int) -> np.ndarray:
         """For each text and slot, the shingle that arrives there first.
