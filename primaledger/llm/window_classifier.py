@@ -145,9 +145,9 @@ def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
     counts = np.maximum(lengths + 3 - min(_GRAM_SIZES), 1)
     places = ranges(bounds_of(lengths + len(gap))[:-1], counts)
-    running, grams = np.zeros(len(places), np.uint64), []
-    for size in range(1, max(_GRAM_SIZES) + 1):
-        running = running * GOLDEN_GAMMA + characters[size - 1 :][places]
-        if size in _GRAM_SIZES:
-            grams.append(running)
-    return np.stack(grams, axis=1).ravel(), bounds_of(counts * len(_GRAM_SIZES))
+    grams = np.zeros((len(places), len(_GRAM_SIZES)), np.uint64)
+    for hashes, size in zip(grams.T, _GRAM_SIZES):
+        for offset in range(size):
+            hashes *= GOLDEN_GAMMA
+            hashes += characters[offset:][places]
+    return grams.ravel(), bounds_of(counts * len(_GRAM_SIZES))

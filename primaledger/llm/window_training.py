@@ -100,8 +100,9 @@ def _initial_embeddings(
     where in a long text to look. A true text lends no evidence to a feature if it has a much
     stronger one, so that the ordinary words of a much-copied text do not pass for markers.
     """
-    gram_keys, gram_codes = np.unique(reading.gram_hashes, return_inverse=True)
-    keys = np.concatenate([reading.word_hashes, gram_keys])
+    grams = pa.array(reading.gram_hashes).dictionary_encode()
+    gram_codes = grams.indices.to_numpy()
+    keys = np.concatenate([reading.word_hashes, grams.dictionary.to_numpy()])
     first_gram = len(reading.word_hashes)
 
     def features_of(text: int) -> np.ndarray:
