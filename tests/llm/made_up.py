@@ -5,9 +5,12 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ba co di fe gu ha jo ki lu mé no ña pi qua ro sü te vo wi zé".split()
 
@@ -28,18 +31,25 @@ def edited(text: str, changes: int, chance: random.Random) -> str:
     return " ".join(parts)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows that Spark holds itself, so that reading them starts no Python task."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string")
+    return table(spark, rows, "doc_id bigint, text string")
 
 
 def stored_texts(data_dir: Path) -> dict[int, str]:
-    table = pq.read_table(data_dir / "documents.parquet")
-    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+    stored = pq.read_table(data_dir / "documents.parquet")
+    return dict(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist()))
 
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     listed = [(key, v.tolist() if isinstance(v, np.ndarray) else v) for key, v in rows]
-    return spark.createDataFrame(listed, "vec_id bigint, embedding array<float>")
+    return table(spark, listed, "vec_id bigint, embedding array<float>")
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 from primaledger.llm.credentials import REACH, find_credentials, redact_credentials
 from primaledger.llm.queries import credential_findings
-from tests.llm.made_up import documents, plan_of, stored_texts, with_clashes
+from tests.llm.made_up import documents, plan_of, stored_texts, table, with_clashes
 
 # Every credential here is made up for the test.
 ACCESS = "AKIA" + "MADEUP0FORTEST00"
@@ -76,7 +76,7 @@ def test_redaction_of_odd_rows_with_clashing_columns(spark):
         (None, f"token={HEX}-{HEX}-x y", "# y"),
         (None, "user=maria pwd=hunter2.", "# #"),
     ]
-    texts = spark.createDataFrame(rows, "doc_id bigint, text string, wanted string")
+    texts = table(spark, rows, "doc_id bigint, text string, wanted string")
     texts = with_clashes(texts, "credentials", "document", "spans", "start", "a.b")
     masked = redact_credentials(texts, mask="#")
     assert [(r.text == r.wanted, r.spans) for r in masked.collect()] == [(True, "spans")] * 9

@@ -5,7 +5,7 @@ import pytest
 
 from primaledger.llm.main_text import extract_main_text, main_text
 from primaledger.llm.queries import page_texts
-from tests.llm.made_up import plan_of, with_clashes
+from tests.llm.made_up import plan_of, table, with_clashes
 
 # All pages and their texts are made up for the test.
 LONG = (
@@ -104,7 +104,7 @@ def test_odd_rows_and_clashing_columns(spark):
     huge = "<article>" + "<div>" * 20_000 + f"<p>{LONG}" * 20_000
     page = f"<p>{LONG}"
     rows = [(1, None), (2, ""), (3, page), (3, page), (None, huge)]
-    pages = with_clashes(spark.createDataFrame(rows, "page_id bigint, html string"), "text", "url")
+    pages = with_clashes(table(spark, rows, "page_id bigint, html string"), "text", "url")
     extracted = extract_main_text(pages)
     texts = [row.text for row in extracted.collect()]
     assert texts == ["", "", LONG, LONG, " ".join([LONG] * 20_000)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from primaledger.llm.mixing import Level, Recipe, leaf_budgets, mix
-from tests.llm.made_up import plan_of, with_clashes
+from tests.llm.made_up import plan_of, table, with_clashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 LEVELS = Level("lang", {"en": 3, "de": 1, "xx": 0}), Level("source")
@@ -23,7 +23,7 @@ LEVELS = Level("lang", {"en": 3, "de": 1, "xx": 0}), Level("source")
 )
 def test_budgets(spark, supplies, total, budgets):
     paths = [["en", "a"], ["en", "b"], ["de", "a"], ["xx", "a"]]
-    leaves = spark.createDataFrame(zip(paths, supplies), "leaf array<string>, supply bigint")
+    leaves = table(spark, zip(paths, supplies), "leaf array<string>, supply bigint")
     found = leaf_budgets(leaves, Recipe(LEVELS, total, max_epochs=2)).collect()
     assert sorted((row.leaf, row.budget) for row in found) == sorted(zip(paths, budgets))
 
@@ -34,7 +34,7 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(spark, many_tasks):
         (i, "w " * (1 + i % 17), "de" if i % 5 == 0 else "en", "rare" if i % 7 == 0 else "hot")
         for i in range(20_000)
     ]
-    texts = spark.createDataFrame(rows, SCHEMA)
+    texts = table(spark, rows, SCHEMA)
     recipe = Recipe(LEVELS, total_tokens=80_000, max_epochs=3, seed=7)
     budgets = {"en": 30_000, "de": 10_000}
 
@@ -64,7 +64,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (5, " ", "de", "only blank texts"),
         (6, "left out", "xx", "a"),
     ]
-    texts = with_clashes(spark.createDataFrame(rows, SCHEMA), "leaf", "tokens", "epoch", "_key")
+    texts = with_clashes(table(spark, rows, SCHEMA), "leaf", "tokens", "epoch", "_key")
     drawn = mix(texts, Recipe(LEVELS, total_tokens=10**9, max_epochs=2))
     assert drawn.columns == [*texts.columns, "n_tokens"]
     assert Counter(drawn["doc_id", "n_tokens", "leaf"].collect()) == {

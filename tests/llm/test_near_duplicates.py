@@ -10,7 +10,7 @@ import pytest
 from primaledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from primaledger.llm.probminhash import Shingles
 from primaledger.llm.queries import duplicate_classes
-from tests.llm.made_up import documents, edited, prose, stored_texts, with_clashes
+from tests.llm.made_up import documents, edited, prose, stored_texts, table, with_clashes
 
 
 def weights_of(text: str) -> dict[tuple, float]:
@@ -90,7 +90,7 @@ def test_odd_rows_and_clashing_columns(spark):
         # Eight of ten shingles are exactly at the threshold.
         *[(12, fourteen, 12), (13, fourteen.rsplit(" ", 2)[0], 12)],
     ]
-    corpus = spark.createDataFrame(rows, "doc_id bigint, text string, wanted bigint")
+    corpus = table(spark, rows, "doc_id bigint, text string, wanted bigint")
     corpus = with_clashes(corpus, "class_id", "node", "turn", "digest")
     classes = near_duplicate_classes(corpus)["wanted", "class_id"].collect()
     assert [wanted == found for wanted, found in classes] == [True] * len(rows)

@@ -7,7 +7,7 @@ import corpus_pipeline
 from primaledger.llm.corpus import piece_model, read_documents
 from primaledger.llm.sentence_pieces import decode_documents
 from primaledger.workspace import materialize
-from tests.llm.made_up import edited, prose, with_clashes
+from tests.llm.made_up import edited, prose, table, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -17,8 +17,8 @@ CREDENTIAL = "token=made-up-for-the-test"
 
 
 def store(spark, folder, documents, labels) -> str:
-    spark.createDataFrame(documents, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, LABELS).write.parquet(str(folder / "labels.parquet"))
+    table(spark, documents, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
+    table(spark, labels, LABELS).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 

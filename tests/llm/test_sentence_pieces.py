@@ -7,7 +7,7 @@ from primaledger.llm.corpus import piece_model
 from primaledger.llm.piece_model import build_tokenizer, encodes_words_apart
 from primaledger.llm.queries import document_tokens
 from primaledger.llm.sentence_pieces import decode_documents, encode_documents
-from tests.llm.made_up import documents, plan_of, prose, stored_texts, with_clashes
+from tests.llm.made_up import documents, plan_of, prose, stored_texts, table, with_clashes
 
 BITS = ["a", "b", "ab", "the", "é", "ﬁ", "語", "🦩", "1", "\n", "\t", "\0", " ", " ", " " * 17]
 BITS += ["<s>", "<unk>", "<0x41>"]
@@ -68,7 +68,7 @@ def test_odd_rows_make_the_round_trip(spark):
 def test_ids_without_text_decode_to_nothing(spark):
     [word] = SentencePieceProcessor(model_proto=piece_model()).encode("the")
     lists = [(None,), ([],), ([1, word, None, -5, 10**6, word, 2],)]
-    decoded = decode_documents(spark.createDataFrame(lists, "token_ids array<int>"), piece_model())
+    decoded = decode_documents(table(spark, lists, "token_ids array<int>"), piece_model())
     assert [row.text for row in decoded.collect()] == ["", "", "the the"]
 
 

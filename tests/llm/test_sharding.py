@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from primaledger.llm.queries import document_shards
 from primaledger.llm.sharding import assign_shards, equal_text_links, write_shards
-from tests.llm.made_up import documents, stored_texts, with_clashes
+from tests.llm.made_up import documents, stored_texts, table, with_clashes
 
 SIZE = "coalesce(octet_length(text), 0) + 1"
 
@@ -38,7 +38,7 @@ def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir):
 def test_passes_gather_communities(spark):
     chance = random.Random(2)
     pairs = [(a, b) for a in range(400) for b in range(a // 8 * 8, a) if chance.random() < 0.7]
-    links = spark.createDataFrame([*pairs, (1, 999), (None, 2), (3, 3)], "a bigint, b bigint")
+    links = table(spark, [*pairs, (1, 999), (None, 2), (3, 3)], "a bigint, b bigint")
     nodes = spark.range(600).toDF("doc_id")
     rows = assign_shards(nodes, F.lit(1), links, shards=4, max_passes=6).collect()
     shard = {row.doc_id: row.shard for row in rows}

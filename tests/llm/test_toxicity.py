@@ -9,7 +9,7 @@ from primaledger.llm import recurrent
 from primaledger.llm.queries import toxicity_scores
 from primaledger.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from primaledger.llm.window_classifier import NetworkSettings, Reading
-from tests.llm.made_up import documents, plan_of, prose, with_clashes, words
+from tests.llm.made_up import documents, plan_of, prose, table, with_clashes, words
 
 LABELS = "doc_id bigint, toxic int"
 QUICK = NetworkSettings(passes=2, steps_per_pass=60)
@@ -32,7 +32,7 @@ def training(spark):
     texts, labels = zip(*labelled_texts(600, seed=9))
     corpus = documents(spark, [*enumerate(texts), (600, None), (601, ""), (None, "no id")])
     odd_labels = [(600, 1), (601, 0), (None, 1), (1, None), (0, 1), (9999, 1)]
-    return corpus, spark.createDataFrame([*enumerate(labels), *odd_labels], LABELS)
+    return corpus, table(spark, [*enumerate(labels), *odd_labels], LABELS)
 
 
 @pytest.fixture(scope="module")
