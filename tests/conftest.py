@@ -11,6 +11,8 @@ from primaledger.operators.ranking import with_place
 from primaledger.session import session_builder
 from tests.awkward_tables import write_awkward_tables, write_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,9 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Tests run thousands of tiny jobs, for which compiling well costs more than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with summer time, to show that no result depends on it.
