@@ -80,6 +80,8 @@ def search_blocks(
 
     A block with more visitors than one task should take is copied, and they share the copies.
     """
+    # Queries are often rows of the index, and Spark must be able to tell the two sides apart.
+    visits = visits.toDF(*visits.columns)
     needed = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("copies")
     copies = visits.groupBy("block").agg(needed)
     visitors = lookup(visits, copies, ["block"]).withColumn(
