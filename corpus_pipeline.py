@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, redact, mix and encode.
 
 Each stage takes the session, the documents that the stage before it has kept, and the data folder.
-All but the last return the columns that they were given. What each does with nulls, repeated rows
-and empty tables is stated at its operator.
+Every stage reads whole texts, and gives an empty table for an empty one. All but the last return
+the columns that they were given, extra ones included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +18,44 @@ from primaledger.workspace import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, finds toxic."""
+    """Drop the documents that a classifier, trained on the folder's labels, finds toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, corpus.toxicity_classifier(docs, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Repeated rows are copies, and so are null and empty texts. Rows with a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, mask its credentials, and correct `n_chars` where there were any."""
+    """Keep every document, mask its credentials, and correct `n_chars` where there were any.
+
+    Null and empty texts stay as they are, and repeated rows are masked alike.
+    """
     masked = redact_credentials(carrying(docs, "doc_id", "text", "n_chars"))
     length = F.when(F.size("credentials") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return with_results(masked, text=F.col("text"), n_chars=length)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents to the target weights, with a row for each draw."""
+    """Thin out or repeat documents to the target weights, with a row for each draw.
+
+    A null language or source is a group of its own, and repeated rows are drawn together.
+    """
     return with_results(corpus.training_mix(carrying(docs, "doc_id", "text", "lang", "source")))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them again."""
+    """Replace each text by its SentencePiece ids, checked by decoding them again.
+
+    Null and empty texts get no ids. Extra columns named like the results are replaced.
+    """
     return token_table(docs)
 
 
