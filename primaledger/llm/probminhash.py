@@ -74,7 +74,7 @@ class Shingles:
         hashes, rates, owners = self.hashes, self.weights, self.owners
         elapsed, drawn = np.zeros(len(hashes)), 0
         while len(hashes):
-            # The few shingles of short texts need many arrivals, so the rounds grow longer.
+            # The few shingles of short texts need many arrivals, so each step draws more.
             numbers = np.arange(drawn + 1, drawn + 2 + drawn // 2, dtype=np.uint64)
             chance = scramble(numbers[:, None] * GOLDEN_GAMMA + hashes)
             uniform = ((chance >> 24).astype(np.int64) + 1) / 2**40
