@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("policy_income", "income_text", "income_files", "income_messages")
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -25,8 +23,9 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
 def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over the stored tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+        for table in data_dir.glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
