@@ -54,10 +54,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def toxicity_classifier(documents: DataFrame, data_dir: str) -> WindowClassifier:
-    """A classifier trained on these documents' stored labels, except the held-out ones."""
-    labels = read_labels(documents.sparkSession, data_dir)
-    return train_toxicity(documents, labels.where(~is_held_out(F.col("doc_id"))))
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> WindowClassifier:
+    """A classifier trained on the stored documents and their labels, except the held-out ones."""
+    labels = read_labels(spark, data_dir).where(~is_held_out(F.col("doc_id")))
+    return train_toxicity(read_documents(spark, data_dir), labels)
 
 
 def training_mix(documents: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out from the training."""
     documents = corpus.read_documents(spark, data_dir)
-    scored = toxicity.score_toxicity(documents, corpus.toxicity_classifier(documents, data_dir))
+    scored = toxicity.score_toxicity(documents, corpus.toxicity_classifier(spark, data_dir))
     return scored.select(
         "doc_id",
         corpus.is_held_out(F.col("doc_id")).alias("held_out"),

@@ -80,6 +80,16 @@ def test_crowded_buckets_lose_no_link(spark, many_tasks):
     assert 100 < len(set(expected.values())) < 250
 
 
+def test_a_chain_of_near_copies_is_one_class_when_no_table_counts_as_small(spark, nothing_is_small):
+    chance = random.Random(16)
+    texts = [prose(200, chance)]
+    for _ in range(8):
+        texts.append(edited(texts[-1], 3, chance))
+    found = near_duplicate_classes(documents(spark, enumerate([*texts, prose(200, chance)])))
+    assert probability_jaccard(weights_of(texts[0]), weights_of(texts[-1])) < 0.5
+    assert sorted(row.class_id for row in found.collect()) == [0] * 9 + [9]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(8)
     long, twice, fourteen = prose(150_000, chance), prose(30, chance), prose(14, chance)

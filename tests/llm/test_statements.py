@@ -1,18 +1,15 @@
 """The queries whose results SQL can state, against DuckDB."""
 
-import duckdb
 import pytest
 
 from primaledger.crosscheck import statement_for
 from primaledger.llm import queries
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("query", [queries.exact_neighbours, queries.passage_removals])
 def test_query_equals_its_statement(spark, sample_dir, query):
-    with duckdb.connect() as database:
-        for table in sample_dir.glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
-        stated = database.sql(statement_for(query))
-        found = query(spark, str(sample_dir))
-        assert found.columns == stated.columns
-        assert sorted(found.collect()) == sorted(stated.fetchall())
+    columns, expected = run_sql(statement_for(query), sample_dir)
+    found = query(spark, str(sample_dir))
+    assert found.columns == columns
+    assert_same_rows(found, expected)
