@@ -22,7 +22,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    return drop_toxic(docs, corpus.toxicity_classifier(docs, sf_dir))
+    return drop_toxic(docs, corpus.toxicity_classifier(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
