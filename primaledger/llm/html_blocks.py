@@ -68,7 +68,7 @@ class Page(NamedTuple):
     """`groups` gives the blocks of each element that holds several, inner elements first."""
 
     blocks: list[Block]
-    groups: list[range]
+    groups: list[slice]
 
 
 class _Element(NamedTuple):
@@ -125,7 +125,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.groups: list[range] = []
+        self.groups: list[slice] = []
         self._open = [_Element("", Region.UNMARKED, False, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -189,7 +189,7 @@ class _BlockReader(HTMLParser):
         closed = None
         while self._open_tags[tag] and closed != tag:
             element = self._open.pop()
-            closed, held = element.tag, range(element.first_block, len(self.blocks))
+            closed, held = element.tag, slice(element.first_block, len(self.blocks))
             self._open_tags[closed] -= 1
-            if len(held) > 1 and closed not in ("html", "body"):
+            if held.stop - held.start > 1 and closed not in ("html", "body"):
                 self.groups.append(held)

@@ -7,7 +7,7 @@ further evidence where a page has it. Pages are independent, so nothing is shuff
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
 
@@ -60,16 +60,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = read_page(html)
-    article = _marked_article(page, rules) or _titled_article(page, rules)
-    blocks, edge = (article, Label.CONTENT) if article else (page.blocks, Label.BOILERPLATE)
-    kept = inherit(blocks, [classify(block, rules) for block in blocks], edge)
+    if blocks := _marked_article(page, rules) or _titled_article(page, rules):
+        kept = _judge_as_article(blocks, rules)
+    else:
+        blocks, bulk = page.blocks, _bulk_of_text(page, rules)
+        kept = inherit(blocks, [classify(block, rules) for block in blocks], Label.BOILERPLATE)
+        kept[bulk] = _judge_as_article(blocks[bulk], rules)
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
-def classify(block: Block, rules: BlockRules) -> Label:
+def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
     """The first pass: what can be told from a block alone."""
     length = _own_length(block, rules)
-    if block.is_title and block.region is Region.ARTICLE:
+    if block.is_title and in_article:
         return Label.CONTENT
     if not length:
         return Label.BOILERPLATE
@@ -82,7 +85,7 @@ def classify(block: Block, rules: BlockRules) -> Label:
     if density >= rules.low_stop_density:
         return Label.LIKELY
     # Within an article, text without stop words is a table, code or another language.
-    return Label.BOILERPLATE if block.region is Region.UNMARKED else Label.UNDECIDED
+    return Label.UNDECIDED if in_article else Label.BOILERPLATE
 
 
 def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> list[bool]:
@@ -128,23 +131,33 @@ def _own_length(block: Block, rules: BlockRules) -> int:
 def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
     """The blocks that the markup calls the article, unless they are too little to be believed."""
     total = sum(_own_length(block, rules) for block in page.blocks)
+    main = [block for block in page.blocks if block.region >= Region.MAIN]
     for region in (Region.ARTICLE, Region.MAIN):
-        blocks = [block for block in page.blocks if block.region >= region]
+        blocks = [block for block in main if block.region >= region]
         length = sum(_own_length(block, rules) for block in blocks)
         has_title = any(block.is_title for block in blocks[:-1])
         if has_title or length > rules.least_article_share * total:
-            return blocks
+            return [block for block in main if block.region >= region or block.is_title]
     return []
 
 
 def _titled_article(page: Page, rules: BlockRules) -> list[Block]:
     """The blocks of the smallest element that opens with the page's title and holds enough text."""
+    groups = _groups_holding(rules.least_article_share, page, rules)
+    return next((page.blocks[group] for group in groups if page.blocks[group.start].is_title), [])
+
+
+def _bulk_of_text(page: Page, rules: BlockRules) -> slice:
+    """The smallest element with most of the page's text, if it has nothing else."""
+    group = next(_groups_holding(0.5, page, rules), slice(0))
+    return group if all(_own_length(block, rules) for block in page.blocks[group]) else slice(0)
+
+
+def _groups_holding(share: float, page: Page, rules: BlockRules) -> Iterator[slice]:
     before = list(accumulate((_own_length(block, rules) for block in page.blocks), initial=0))
-    for group in page.groups:
-        length = before[group.stop] - before[group.start]
-        if page.blocks[group.start].is_title and length > rules.least_article_share * before[-1]:
-            return [
-                replace(block, region=Region.MAIN) if block.region is Region.UNMARKED else block
-                for block in page.blocks[group.start : group.stop]
-            ]
-    return []
+    return (g for g in page.groups if before[g.stop] - before[g.start] > share * before[-1])
+
+
+def _judge_as_article(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
+    labels = [classify(block, rules, in_article=True) for block in blocks]
+    return inherit(blocks, labels, Label.CONTENT)

@@ -75,6 +75,15 @@ def test_an_article_is_also_known_by_its_name_or_its_title(opening):
     assert main_text(f"{MENU}{article}<div>{OTHER}</div>") == f"Rivers {LONG} {KEYWORDS} Short."
 
 
+def test_a_title_just_outside_the_article_stays():
+    assert main_text(f"<main><h1>Rivers</h1><article>{LONG}</article>Short.") == f"Rivers {LONG}"
+
+
+def test_the_element_with_the_bulk_of_the_text_keeps_its_short_ends():
+    page = f"{MENU}<div><p>First.<p>{LONG}<p>Last.</div><p>All rights reserved"
+    assert main_text(page) == f"First. {LONG} Last."
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<p>{LONG}</p>{MENU}<article>Next: lakes</article>") == LONG
 
