@@ -20,6 +20,7 @@ BLOCK_ROWS = 4096
 QUERIES_PER_TASK = 4096
 QUERIES_AT_ONCE = 128
 _LISTS_PER_MERGE = 256
+_SCORE_TYPES = {"bigint": np.int64, "double": np.float64}
 _FOUND = "query_id bigint, block int, found array<struct<cost:{},vec_id:bigint>>"
 
 Searcher = Callable[[pa.Table, pa.Table], pa.Table]
@@ -90,13 +91,12 @@ def search_blocks(
     hosts = lookup(index, copies, ["block"]).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )
-    score = pa.type_for_alias({"bigint": "int64"}.get(score_type, score_type))
 
     def search_if_any(block: pa.Table, queries: pa.Table) -> pa.Table:
         if len(block) and len(queries):
             return search(block.sort_by("vec_id"), queries)
         nothing = np.empty(0, np.int64)
-        return top_lists(queries, nothing, nothing, np.empty(0, score.to_pandas_dtype()), k)
+        return top_lists(queries, nothing, nothing, np.empty(0, _SCORE_TYPES[score_type]), k)
 
     found = (
         hosts.groupBy("block", "copy")
