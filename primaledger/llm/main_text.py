@@ -143,8 +143,11 @@ def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
 
 def _titled_article(page: Page, rules: BlockRules) -> list[Block]:
     """The blocks of the smallest element that opens with the page's title and holds enough text."""
-    groups = _groups_holding(rules.least_article_share, page, rules)
-    return next((page.blocks[group] for group in groups if page.blocks[group.start].is_title), [])
+    for group in _groups_holding(rules.least_article_share, page, rules):
+        opening = page.blocks[group.start]
+        if opening.is_title and _own_length(opening, rules):
+            return [block for block in page.blocks[group] if block.region is not Region.FURNITURE]
+    return []
 
 
 def _bulk_of_text(page: Page, rules: BlockRules) -> slice:

@@ -84,6 +84,18 @@ def test_the_element_with_the_bulk_of_the_text_keeps_its_short_ends():
     assert main_text(page) == f"First. {LONG} Last."
 
 
+@pytest.mark.parametrize("site", ["<header><h1>Site</h1></header>", "<h1><a href=/>Site</a></h1>"])
+def test_the_name_of_the_site_is_no_title(site):
+    assert main_text(f"<div>{site}{MENU}<p>{LONG}<p>All rights reserved</div>") == LONG
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_adverts_within_an_article_do_not_take_its_short_blocks_along(wrapper):
+    advert = "<div class=ad>Buy</div>"
+    page = f"<{wrapper}><h1>Rivers</h1><h2>Spring</h2>{advert}<p>Short.{advert}{LONG}</{wrapper}>"
+    assert main_text(page) == f"Rivers Spring Short. {LONG}"
+
+
 def test_a_teaser_marked_as_an_article_does_not_displace_the_text():
     assert main_text(f"<p>{LONG}</p>{MENU}<article>Next: lakes</article>") == LONG
 
