@@ -60,11 +60,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     which has the links of all its texts. A row with a null id takes no part and has a null class.
     A column already named `class_id` is replaced, and all others pass through.
     """
-    texts = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    classes = _least_ids(_components(texts, likeness))
+    classes = _classes(documents, likeness)
     rows = carrying(documents, F.col("doc_id").alias("node")).join(classes, "node", "left")
     return with_results(rows, class_id=F.coalesce("least", "node"))
 
@@ -72,13 +68,26 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, that with the least `doc_id`, with its columns as they were.
 
-    Of rows that share that id, one with the least text stays. Rows with a null id all stay.
+    Of rows that share that id, a hash of the text picks one. Rows with a null id all stay.
     """
-    rows = carrying(documents, "doc_id", "text")
-    firsts = near_duplicate_classes(rows, likeness).where(F.col("doc_id") == F.col("class_id"))
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = with_results(firsts.withColumn("turn", turn).where(F.col("turn") == 1))
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    later = _classes(documents, likeness).where("node > least").selectExpr("node AS doc_id")
+    has_id = F.col("doc_id").isNotNull()
+    rows = carrying(documents.where(has_id), "doc_id", F.xxhash64("text").alias("lot"))
+    # The join and the window go by the same column, so the texts are shuffled once for both.
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("lot"))
+    kept = rows.join(later, "doc_id", "left_anti").withColumn("turn", turn).where("turn = 1")
+    return with_results(kept).union(documents.where(~has_id))
+
+
+def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `least` id in the class of every `node` that has a copy or a near copy."""
+    texts = documents.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+    components = _components(texts, likeness)
+    least = components.groupBy("component").agg(F.min("node").alias("least"))
+    return materialize(components.join(least, "component").select("node", "least"))
 
 
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -94,7 +103,8 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
         "doc_id", F.explode("buckets").alias("list")
     )
     buckets = entries.groupBy("list").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    members = materialize(entries.join(buckets.where(F.col("n") > 1), "list"))
+    shared = entries.join(buckets.where(F.col("n") > 1), "list")
+    members = materialize(shared.repartition("doc_id"))
     texts = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
 
     pairs = members.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader")
@@ -203,11 +213,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     )
 
 
-def _least_ids(classes: DataFrame) -> DataFrame:
-    least = classes.groupBy("component").agg(F.min("node").alias("least"))
-    return materialize(classes.join(least, "component").select("node", "least"))
-
-
 def _slices(batches: Iterator[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
     """Rows by the slice. A signature in the making takes as much room as a text of 500 bytes."""
     for batch in batches:
