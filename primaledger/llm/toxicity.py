@@ -1,17 +1,18 @@
 """Scoring documents for toxicity with a recurrent network over all their overlapping windows.
 
-The network is fitted on a sample of bounded size and sent to every task, so scoring is one scan
-without a shuffle. A document is as toxic as its worst window: abuse at the end of a long text
-counts as much as in a short one.
+One task fits the network on a sample of bounded size. It is then sent to every task, so scoring is
+one scan without a shuffle. A document is as toxic as its worst window: abuse at the end of a long
+text counts as much as in a short one.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from primaledger.llm.arrays import text_slices
+from primaledger.llm.arrays import for_group, text_slices
 from primaledger.llm.rows import carrying, with_results
 from primaledger.llm.window_classifier import NetworkSettings, WindowClassifier
 from primaledger.llm.window_training import fit
@@ -56,10 +57,17 @@ def train_toxicity(
         .agg(F.max("toxic").alias("toxic"), F.min(lot).alias("lot"))
         .withColumn("so_far", F.sum(size).over(Window.partitionBy("toxic").orderBy("lot", "text")))
         .where(F.col("so_far") <= sample_bytes)
-        .toArrow()
-        .sort_by("text")
     )
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    fitted = sample.groupBy().applyInArrow(for_group(_fit, settings), "model binary").collect()
+    if not fitted:
+        return fit(pa.array([], pa.string()), np.empty(0, bool), settings)
+    return WindowClassifier.from_bytes(fitted[0].model, settings)
+
+
+def _fit(settings: NetworkSettings, sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("text")
+    classifier = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    return pa.table({"model": [classifier.to_bytes()]})
 
 
 def score_toxicity(documents: DataFrame, classifier: WindowClassifier) -> DataFrame:

@@ -4,6 +4,7 @@ A word enters the recurrent network as two vectors: that of the word itself, and
 of its character n-grams, which lets unseen forms and misspellings count too.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
@@ -20,6 +21,7 @@ _GRAM_SIZES = (4, 6)
 GRAM_SCALE = 0.25
 _WINDOWS_AT_ONCE = 512
 _GRAMS_AT_ONCE = 20_000
+_TABLES = "word_keys", "word_vectors", "gram_keys", "gram_vectors"
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,19 @@ class WindowClassifier:
     grams: Embedding
     network: recurrent.Weights
 
+    def to_bytes(self) -> bytes:
+        """The learned arrays as an `.npz` archive, which `from_bytes` reads."""
+        archive = io.BytesIO()
+        tables = self.words.keys, self.words.vectors, self.grams.keys, self.grams.vectors
+        np.savez(archive, **dict(zip(_TABLES, tables)), **self.network)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes, settings: NetworkSettings) -> "WindowClassifier":
+        arrays = dict(np.load(io.BytesIO(content)))
+        tables = [arrays.pop(name) for name in _TABLES]
+        return cls(settings, Embedding(*tables[:2]), Embedding(*tables[2:]), arrays)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the highest probability of any of its windows, or 0 if it has no words."""
         reading = Reading(texts, self.settings)
