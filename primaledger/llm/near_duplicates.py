@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import SLICE_BYTES, byte_lengths, list_array, portions
 from primaledger.llm.probminhash import Shingles, band_keys, most_similar
-from primaledger.llm.rows import carrying, with_results
+from primaledger.llm.rows import carrying, with_group_figures, with_results
 from primaledger.operators.components import connected_components
 from primaledger.workspace import materialize
 
@@ -87,7 +87,7 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
     components = _components(texts, likeness)
     least = components.groupBy("component").agg(F.min("node").alias("least"))
-    return materialize(components.join(least, "component").select("node", "least"))
+    return materialize(with_group_figures(components, least, "component").select("node", "least"))
 
 
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -98,12 +98,13 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
         )
     )
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    links = signed.join(originals.toDF("digest", "b"), "digest").selectExpr("doc_id AS a", "b")
+    copies = with_group_figures(signed, originals.toDF("digest", "b"), "digest")
+    links = copies.selectExpr("doc_id AS a", "b")
     entries = signed.join(originals, ["digest", "doc_id"], "left_semi").select(
         "doc_id", F.explode("buckets").alias("list")
     )
     buckets = entries.groupBy("list").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = entries.join(buckets.where(F.col("n") > 1), "list")
+    shared = with_group_figures(entries, buckets.where(F.col("n") > 1), "list")
     members = materialize(shared.repartition("doc_id"))
     texts = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
 
@@ -113,7 +114,7 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     crowds = _with_class(members.where(F.col("n") > 2), classes)
     mixed = crowds.groupBy("list").agg(_is_mixed()).where("is_mixed")
-    contested = crowds.join(mixed, "list").select("doc_id").distinct()
+    contested = with_group_figures(crowds, mixed, "list").select("doc_id").distinct()
     lists = _rare_shingle_lists(texts.join(contested, "doc_id", "left_semi"), likeness)
     leaders = 1
     while not (lists := materialize(_unsettled(_with_class(lists, classes), likeness))).isEmpty():
@@ -152,7 +153,8 @@ def _rare_shingle_lists(texts: DataFrame, likeness: Likeness) -> DataFrame:
     so_far = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
     share = F.sum("weight").over(so_far) * F.col("unit")
     rest = F.struct(share.alias("share"), F.count("*").over(so_far).alias("n"), "unit")
-    listed = shingles.join(shared, "list").select("list", "doc_id", rest.alias("rest"))
+    counted = with_group_figures(shingles, shared, "list")
+    listed = counted.select("list", "doc_id", rest.alias("rest"))
     return materialize(listed.where(F.col("rest.share") >= likeness.floor))
 
 
@@ -175,7 +177,7 @@ def _unsettled(lists: DataFrame, likeness: Likeness) -> DataFrame:
     )
     partner_share = F.least("share", F.col("surplus") + rest["n"] * F.col("unit"))
     return (
-        lists.join(ideal.where("is_mixed"), "list")
+        with_group_figures(lists, ideal.where("is_mixed"), "list")
         .where(most_similar(_share_in(rest, F.col("n")), partner_share) >= likeness.floor)
         .select(*lists.columns, (F.col("class") == F.col("central")).alias("is_central"))
     )

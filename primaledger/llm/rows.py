@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, out of the way of its own working columns."""
+"""Carrying a caller's columns through an operator, and giving rows the figures of their group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,5 +23,14 @@ def with_results(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def with_group_figures(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by `key`, when one group may hold any share of them.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. So the
+    aggregate is dealt anew, rather than finished within the join's own tasks.
+    """
+    return rows.join(figures.hint("rebalance"), key)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
