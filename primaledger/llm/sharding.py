@@ -16,7 +16,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.llm.rows import carrying, with_results
+from primaledger.llm.rows import carrying, with_group_figures, with_results
 from primaledger.operators.running import with_running_totals
 from primaledger.workspace import materialize
 
@@ -35,7 +35,7 @@ def equal_text_links(documents: DataFrame, content: str = "text") -> DataFrame:
     ids = documents.where(F.col("doc_id").isNotNull()).select("doc_id", digest.alias("digest"))
     groups = ids.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
     return (
-        ids.join(groups.where(F.col("n") > 1), "digest")
+        with_group_figures(ids, groups.where(F.col("n") > 1), "digest")
         .where(F.col("doc_id") != F.col("b"))
         .select(F.col("doc_id").alias("a"), "b", (1 / (F.col("n") - 1)).alias("weight"))
     )
