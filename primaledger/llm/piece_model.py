@@ -1,9 +1,25 @@
 """A SentencePiece model file, rebuilt as a tokenizer of the `tokenizers` library."""
 
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "▁"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
+
+class PartModel(NamedTuple):
+    """A text's ids are those that the model `content` gives to the parts of `prefix` + text.
+
+    `cuts` says for any two bytes whether a part ends between them.
+    """
+
+    content: bytes
+    prefix: str
+    cuts: np.ndarray
 
 
 def parse_model(content: bytes) -> "sentencepiece_model_pb2.ModelProto":
@@ -29,13 +45,20 @@ def build_tokenizer(content: bytes) -> Tokenizer:
     return tokenizer
 
 
-def encodes_words_apart(content: bytes) -> bool:
-    """Whether a text's ids are always those of its words, one word after the other."""
+def rewrites_text(content: bytes) -> bool:
+    """Whether the model normalises characters or white space before it looks for pieces."""
+    rules = parse_model(content).normalizer_spec
+    return bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
+
+
+def part_model(content: bytes) -> PartModel:
+    """How to get the model's ids part by part. One that rewrites text takes each text whole."""
+    if rewrites_text(content):
+        return PartModel(content, "", np.zeros((256, 256), bool))
     model = parse_model(content)
-    spans_words = any(MARKER in piece.piece.lstrip(MARKER) for piece in model.pieces)
-    rules = model.normalizer_spec
-    rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
-    return rules.add_dummy_prefix and not rewrites and not spans_words
+    prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
+    model.normalizer_spec.add_dummy_prefix = False
+    return PartModel(model.SerializeToString(), prefix, _free_cuts(model))
 
 
 def control_ids(content: bytes) -> list[int]:
@@ -44,6 +67,22 @@ def control_ids(content: bytes) -> list[int]:
     return [index for index, piece in enumerate(pieces) if piece.type == piece.CONTROL]
 
 
+def _free_cuts(model) -> np.ndarray:
+    """A text can be cut between two characters that no piece holds side by side."""
+    pieces = [p.piece.replace(MARKER, " ") for p in model.pieces if p.type == p.NORMAL]
+    free, space, marker = np.ones((256, 256), bool), ord(" "), MARKER.encode()
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        free[pair] = False
+    # A marker in the text reads as a space.
+    free[:, marker[0]] &= free[:, space]
+    free[marker[-1]] &= free[space]
+    free[:, _CONTINUATION_BYTES] = False
+    if not model.trainer_spec.byte_fallback:
+        # A run of unknown characters has one id, so cut only before one that is surely known.
+        free &= (np.arange(256) == space) & (" " in pieces)
+    return free
+
+
 def _names(model) -> list[str]:
     """Each id's piece. Those that are not text hold a space, which no normalised text does."""
     names = [f" {p.piece}" if p.type == p.CONTROL else p.piece for p in model.pieces]

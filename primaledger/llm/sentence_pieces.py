@@ -1,11 +1,10 @@
 """Encoding and decoding documents with a SentencePiece model, on the `tokenizers` library.
 
-Documents are independent, so nothing is shuffled. Where the model's pieces never span words, a
-task encodes and verifies each distinct word once, and puts the documents together from those.
+Documents are independent, so nothing is shuffled. A task cuts its texts wherever no piece can span
+the cut, encodes and verifies each distinct part once, and puts the documents together from those.
 """
 
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,15 +16,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from primaledger.llm.arrays import bounds_of, list_array, portions, text_slices
-from primaledger.llm.piece_model import MARKER, build_tokenizer, control_ids, encodes_words_apart
+from primaledger.llm.piece_model import PartModel, build_tokenizer, control_ids, part_model
 from primaledger.llm.words import Words
 
 THREADS = 2
 _ENCODED = pa.schema(
     {"word": pa.string(), "ids": pa.list_(pa.int32()), "parity": pa.bool_(), "lossless": pa.bool_()}
 )
-# The first space after a word, for which the marker before the next word stands.
-_WORD_BREAK = re.compile(rf" (?<=[^ {MARKER}] )(?!\Z)")
 _REMEMBERED_BYTES = 48 * 2**20
 # The backend takes about a hundred bytes of memory for each token of a batch.
 _BATCH_SIZE = 200_000
@@ -46,12 +43,12 @@ def encode_documents(documents: DataFrame, model: bytes, threads: int = THREADS)
     Every row stays. Null and empty texts have no ids. Columns that already have one of the three
     names are replaced, and all others pass through.
     """
-    by_word = encodes_words_apart(model)
+    by_part = part_model(model)
 
     @F.arrow_udf("token_ids array<int>, parity boolean, lossless boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _use_threads(threads)
-        yield from map(_Encoder(model, by_word).encode, text_slices(batches))
+        yield from map(_Encoder(by_part).encode, text_slices(batches))
 
     encoded = documents.withColumn("token_ids", encode(F.col("text").cast("string")))
     fields = "token_ids", "parity", "lossless"
@@ -84,18 +81,30 @@ def _use_threads(threads: int) -> None:
     os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
 
 
+def _cut_into_parts(texts: pa.Array, model: PartModel) -> Words:
+    contents = [(model.prefix + text).encode() if text else b"" for text in texts.to_pylist()]
+    bounds = bounds_of(list(map(len, contents)))
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    is_edge = np.empty(len(data) + 1, bool)
+    is_edge[1:-1] = model.cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    distinct = parts.dictionary_encode()
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), np.searchsorted(edges, bounds))
+
+
 class _Encoder:
-    """Encodes texts by their words, or else whole, and remembers what it has encoded lately."""
+    """Encodes texts by their parts, mostly words, and remembers those it has encoded lately."""
 
-    def __init__(self, model: bytes, by_word: bool) -> None:
-        self._tokenizer = build_tokenizer(model)
-        self._original = SentencePieceProcessor(model_proto=model)
-        self._split = _WORD_BREAK.split if by_word else lambda text: [text]
+    def __init__(self, model: PartModel) -> None:
+        self._model = model
+        self._tokenizer = build_tokenizer(model.content)
+        self._original = SentencePieceProcessor(model_proto=model.content)
         self._known = _ENCODED.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        parts = [self._split(text) for text in texts.fill_null("").to_pylist()]
-        words = Words.from_lists(pa.array(parts, pa.list_(pa.string())))
+        words = _cut_into_parts(texts, self._model)
         known = self._look_up(words.vocabulary)
         ids = known["ids"].combine_chunks().take(words.codes)
         token_ids = list_array(ids.offsets.to_numpy()[words.bounds], ids.values)

@@ -4,13 +4,13 @@ import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from primaledger.llm.corpus import piece_model
-from primaledger.llm.piece_model import build_tokenizer, encodes_words_apart
+from primaledger.llm.piece_model import build_tokenizer, rewrites_text
 from primaledger.llm.queries import document_tokens
 from primaledger.llm.sentence_pieces import decode_documents, encode_documents
 from tests.llm.made_up import documents, plan_of, prose, stored_texts, table, with_clashes
 
 BITS = ["a", "b", "ab", "the", "é", "ﬁ", "語", "🦩", "1", "\n", "\t", "\0", " ", " ", " " * 17]
-BITS += ["<s>", "<unk>", "<0x41>"]
+BITS += ["<s>", "<unk>", "<0x41>", ".", ",", ")", "'", "\r", "—", "The"]
 
 
 def unigram_model(byte_fallback: bool, normalising: bool) -> bytes:
@@ -32,6 +32,15 @@ def unigram_model(byte_fallback: bool, normalising: bool) -> bytes:
     return model.SerializeToString()
 
 
+def phrase_model() -> bytes:
+    """A model that puts no marker before a text, and has pieces that span words."""
+    model = sentencepiece_model_pb2.ModelProto.FromString(unigram_model(True, False))
+    model.normalizer_spec.add_dummy_prefix = False
+    model.pieces.add(piece="a▁b", score=-1.3)
+    model.pieces.add(piece="the▁", score=-1.9)
+    return model.SerializeToString()
+
+
 @pytest.mark.parametrize(
     "load",
     [
@@ -39,12 +48,13 @@ def unigram_model(byte_fallback: bool, normalising: bool) -> bytes:
         pytest.param(lambda: unigram_model(True, False), id="unigram"),
         pytest.param(lambda: unigram_model(False, False), id="unigram-without-fallback"),
         pytest.param(lambda: unigram_model(True, True), id="normalising-unigram"),
+        pytest.param(phrase_model, id="unigram-with-phrases"),
     ],
 )
 def test_whole_texts_get_the_ids_of_the_original_library(spark, load):
     model, chance = load(), random.Random(13)
     original, rebuilt = SentencePieceProcessor(model_proto=model), build_tokenizer(model)
-    bits = BITS + ["▁"] * encodes_words_apart(model)
+    bits = BITS + ["▁"] * (not rewrites_text(model))
     texts = ["".join(chance.choices(bits, k=chance.randrange(12))) for _ in range(2000)]
     for row in encode_documents(documents(spark, enumerate(texts)).coalesce(2), model).collect():
         assert row.token_ids == original.encode(row.text), row.text
