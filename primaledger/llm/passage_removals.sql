@@ -1,6 +1,6 @@
 WITH texts AS (
     SELECT doc_id,
-           row_number() OVER (ORDER BY doc_id NULLS LAST, coalesce(text, '')) AS turn,
+           row_number() OVER (ORDER BY doc_id NULLS LAST, sha256(coalesce(text, ''))) AS turn,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),

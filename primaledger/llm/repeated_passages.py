@@ -10,17 +10,19 @@ each shard's automata hold only the passages that recur in that shard:
 3. Every shard confirms which passages recur in what it has received and what it holds, compiles
    them, and streams all of its documents through the automata.
 
-Texts are shuffled once, and a window costs eight more bytes.
+Texts are shuffled once, and a window costs eight more bytes. Where ids are bunched, or one id has
+more text than a shard takes, the texts are also stored and joined to their shard numbers.
 """
 
 from bisect import bisect_left
-from functools import partial
+from functools import cache, partial
+from hashlib import sha256
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import bounds_of, for_group, group_bounds, list_array, ranges
@@ -31,11 +33,14 @@ from primaledger.llm.passage_automata import (
     window_fingerprints,
 )
 from primaledger.llm.words import Words
+from primaledger.operators.running import with_running_totals
 from primaledger.workspace import materialize
 
 WINDOW = 20
 SHARD_BYTES = 4 * 2**20
 _LAST_ID = 2**63 - 1
+# Ranges of ids that are emptier than this on average would make too many tiny shards.
+_LEAST_MEAN_FILL = 1 / 16
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
     "removed array<struct<start:bigint,end:bigint>>"
@@ -56,8 +61,9 @@ def remove_repeated_passages(
     ranges of word numbers, from 0 and with the end exclusive.
 
     A null text has no words. Null ids come last, and rows that share an id go in the order of
-    their texts, so of repeated rows one counts as the first. Other columns are ignored, and an
-    empty table gives an empty one. A task holds `shard_bytes` of text and one more document.
+    their texts' SHA-256, so of repeated rows one counts as the first. Other columns are ignored,
+    and an empty table gives an empty one. Whatever the ids, a task holds `shard_bytes` of text and
+    one more document.
 
     Nothing is removed without an exact match. A repeat is missed only if a different window with
     the same 64-bit fingerprint lies between its two occurrences.
@@ -66,15 +72,11 @@ def remove_repeated_passages(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    position = F.coalesce("doc_id", F.lit(_LAST_ID))
-    sizes = materialize(texts.select(position.alias("id"), F.octet_length("text").alias("bytes")))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, ceil(total / shard_bytes))
-    shard = F.shiftright(position, _id_bits_per_shard(sizes, total / buckets))
+    sharded, buckets = _in_shards(texts, shard_bytes)
 
     def shards():
-        return texts.select(shard.alias("shard"), "doc_id", "text").groupBy("shard")
+        # Fresh columns let Spark tell apart the sides of a cogroup that both stem from the texts.
+        return sharded.select(F.col("shard").alias("shard"), "doc_id", "text").groupBy("shard")
 
     listed = shards().applyInArrow(
         for_group(_list_fingerprints, window, buckets),
@@ -95,15 +97,41 @@ def remove_repeated_passages(
     )
 
 
-def _id_bits_per_shard(sizes: DataFrame, limit: float) -> int:
-    """How many low bits ids can lose while each shard, but for its longest text, fits the limit."""
-
-    def overflows(bits: int) -> bool:
-        shards = sizes.groupBy(F.shiftright("id", bits))
-        loads = shards.agg((F.sum(F.col("bytes") + 1) - F.max("bytes")).alias("load"))
-        return not loads.where(F.col("load") > limit).isEmpty()
+def _in_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Add a `shard` that rises in corpus order, and give the number of shards that the texts fill.
 
-    return bisect_left(range(1, 64), True, key=overflows)
+    Where ids are spread evenly, their leading bits serve, which takes no join.
+    """
+    position = F.coalesce("doc_id", F.lit(_LAST_ID))
+    sizes = materialize(texts.select(position.alias("id"), F.octet_length("text").alias("bytes")))
+    total = sizes.agg(F.sum(F.col("bytes") + 1)).first()[0] or 1
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(partitions, ceil(total / shard_bytes))
+    limit = ceil(total / needed)
+
+    @cache
+    def id_ranges(low_bits: int) -> Row:
+        """Their number `n`, and whether one `overflows` even without its longest text."""
+        load = F.sum(F.col("bytes") + 1) - F.max("bytes")
+        loads = sizes.groupBy(F.shiftright("id", low_bits)).agg(load.alias("load"))
+        overflows = F.count_if(F.col("load") > limit) > 0
+        return loads.agg(F.count("*").alias("n"), overflows.alias("overflows")).first()
+
+    bits = bisect_left(range(1, 64), True, key=lambda bits: id_ranges(bits).overflows)
+    if id_ranges(bits).overflows or id_ranges(bits).n * _LEAST_MEAN_FILL > needed:
+        return _cut_by_running_size(texts, limit), needed
+    return texts.withColumn("shard", F.shiftright(position, bits)), needed
+
+
+def _cut_by_running_size(texts: DataFrame, limit: int) -> DataFrame:
+    """Start a `shard` every `limit` bytes, even amid rows that share an id or are all the same."""
+    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    size = F.octet_length("text") + 1
+    outlines = numbered.withColumns({"digest": F.sha2("text", 256), "bytes": size}).drop("text")
+    order = [F.asc_nulls_last("doc_id"), "digest", "row"]
+    lined_up = with_running_totals(outlines, order, {"bytes": F.col("bytes")})
+    shard = F.floor((F.col("running_bytes") - F.col("bytes")) / limit)
+    return numbered.join(materialize(lined_up.select("row", shard.alias("shard"))), "row")
 
 
 def _list_fingerprints(window: int, buckets: int, shard: pa.Table) -> pa.Table:
@@ -163,7 +191,9 @@ def _cut_excerpts(window: int, shard: pa.Table, requests: pa.Table) -> pa.Table:
 def _remove_repeats(
     window: int, automaton_words: int, shard: pa.Table, earlier: pa.Table
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    digests = pa.array([sha256(text.as_buffer()).digest() for text in shard["text"]], pa.binary())
+    in_order = [("doc_id", "ascending"), ("digest", "ascending")]
+    shard = shard.append_column("digest", digests).sort_by(in_order)
     words = Words.split(pa.concat_arrays([*earlier["excerpt"].chunks, *shard["text"].chunks]))
     firsts, lengths = recurring_passages(words, window)
     is_removed = np.zeros(len(words.codes), bool)

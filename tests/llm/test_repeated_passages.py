@@ -1,16 +1,22 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
-from primaledger.llm.repeated_passages import remove_repeated_passages
-from tests.llm.made_up import documents, edited, prose, with_clashes
+from primaledger.llm.repeated_passages import _in_shards, remove_repeated_passages
+from tests.llm.made_up import documents, edited, plan_of, prose, with_clashes
+
+
+def corpus_order(row) -> tuple:
+    doc_id, text = row
+    return doc_id is None, doc_id or 0, sha256((text or "").encode()).digest()
 
 
 def brute_force(rows, window: int) -> Counter:
     seen, results = set(), Counter()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
+    for doc_id, text in sorted(rows, key=corpus_order):
         words, removed = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set()
         for start in range(len(words) - window + 1):
             phrase = " ".join(words[start : start + window])
@@ -53,6 +59,33 @@ def test_two_words_repeat_in_every_possible_way(spark, window):
     assert results_of(cleaned) == brute_force(rows, window)
 
 
+@pytest.mark.parametrize(
+    "id_of",
+    [
+        pytest.param(lambda n: n if n % 3 else None, id="a-third-without-id"),
+        pytest.param(lambda n: n if n % 3 else 150, id="a-third-with-one-id"),
+        pytest.param(lambda n: n << 40 if n % 3 else n, id="a-third-bunched"),
+    ],
+)
+def test_shards_stay_even_whatever_the_ids(spark, many_tasks, id_of):
+    chance = random.Random(17)
+    common = prose(25, chance)
+    rows = [(id_of(n), f"{common} {prose(n % 2 * 9, chance)}") for n in range(600)]
+    corpus = documents(spark, rows)
+    sharded, needed = _in_shards(corpus, shard_bytes=10_000)
+    loads = Counter()
+    for row in sharded.collect():
+        loads[row.shard] += len(row.text.encode())
+    assert len(loads) == needed and max(loads.values()) < 10_300
+    cleaned = remove_repeated_passages(corpus, shard_bytes=10_000)
+    assert results_of(cleaned) == brute_force(rows, 20)
+
+
+def test_evenly_spread_ids_need_no_join(spark, sample_dir):
+    corpus = spark.read.parquet(str(sample_dir / "documents.parquet"))
+    assert "Join" not in plan_of(remove_repeated_passages(corpus))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(5)
     long, short, twice = prose(150_000, chance), prose(19, chance), prose(20, chance)
