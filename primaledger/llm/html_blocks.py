@@ -1,7 +1,7 @@
 """Cutting a web page into blocks of text, each with what the markup says about its place."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -33,6 +33,7 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
+_THREAD_WORDS = frozenset("comment comments replies reply".split())
 # Class names such as `has-sidebar` or `tag-cookies` describe an element rather than name it.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,12 +64,32 @@ class Block:
     def is_title(self) -> bool:
         return self.heading == "h1"
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.region is Region.FURNITURE
+
+
+class Mark(NamedTuple):
+    """What makes an element look like furniture. Elements that are written alike share a mark."""
+
+    tag: str
+    role: str | None
+    names: frozenset[str]
+
+    @property
+    def names_comments(self) -> bool:
+        return bool(self.names & _THREAD_WORDS) and not self.names & _MAIN_WORDS
+
 
 class Page(NamedTuple):
-    """`groups` gives the blocks of each element that holds several, inner elements first."""
+    """`groups` gives the blocks of each element that holds several, inner elements first.
+
+    `marked` gives the blocks of the outermost elements with each mark, in page order.
+    """
 
     blocks: list[Block]
     groups: list[slice]
+    marked: dict[Mark, list[slice]]
 
 
 class _Element(NamedTuple):
@@ -77,33 +98,43 @@ class _Element(NamedTuple):
     in_link: bool
     heading: str | None
     first_block: int
+    mark: Mark | None = None
 
 
-def read_page(html: str) -> Page:
-    """The visible, non-empty blocks in page order, with references decoded and spaces collapsed."""
-    reader = _BlockReader()
+def read_page(html: str, ignored: frozenset[Mark] = frozenset()) -> Page:
+    """The visible, non-empty blocks in page order, with references decoded and spaces collapsed.
+
+    An element whose mark is `ignored` is read as if nothing called it furniture.
+    """
+    reader = _BlockReader(ignored)
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    return Page(reader.blocks, reader.groups)
+    return Page(reader.blocks, reader.groups, reader.marked)
 
 
-def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
+def _place(
+    tag: str, attributes: dict[str, str], outer: Region, ignored: frozenset[Mark]
+) -> tuple[Region, Mark | None]:
     if outer is Region.UNSEEN or tag in _UNSEEN or _is_hidden(tag, attributes):
-        return Region.UNSEEN
+        return Region.UNSEEN, None
     role = attributes.get("role")
     # A page has one main element, so whatever wraps it is layout, whatever its name.
     if "main" in (tag, role):
-        return max(outer, Region.MAIN)
-    if outer is Region.FURNITURE or tag in ("html", "body"):
-        return outer
+        return max(outer, Region.MAIN), None
+    if tag in ("html", "body"):
+        return outer, None
     names = _name_words(attributes)
-    is_page_header = (tag == "header" or "header" in names) and outer is Region.UNMARKED
+    is_page_header = (tag == "header" or "header" in names) and outer <= Region.UNMARKED
     is_named_so = role in _FURNITURE_ROLES or names & _FURNITURE_WORDS
     if tag in _FURNITURE_TAGS or is_page_header or is_named_so:
-        return Region.FURNITURE if tag in _BLOCKS else Region.UNSEEN
+        mark = Mark(tag, role, frozenset(names))
+        if mark not in ignored:
+            return Region.FURNITURE, mark
+    if outer is Region.FURNITURE:
+        return outer, None
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-        return Region.ARTICLE
-    return max(outer, Region.MAIN) if tag in _BLOCKS and names & _MAIN_WORDS else outer
+        return Region.ARTICLE, None
+    return (max(outer, Region.MAIN) if tag in _BLOCKS and names & _MAIN_WORDS else outer), None
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
@@ -122,15 +153,19 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
 class _BlockReader(HTMLParser):
     """Tracks the open elements, forgiving end tags that are missing or match nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, ignored: frozenset[Mark]) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.groups: list[slice] = []
+        self.marked: dict[Mark, list[slice]] = defaultdict(list)
+        self._ignored = ignored
         self._open = [_Element("", Region.UNMARKED, False, None, 0)]
         self._open_tags: Counter[str] = Counter()
+        self._open_marks: Counter[Mark] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._holder = self._open[0]
+        self._interrupted: list[tuple[list[str], int, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -148,9 +183,11 @@ class _BlockReader(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         heading = tag if tag in _HEADINGS else outer.heading
-        region = _region(tag, attributes, outer.region)
-        self._open.append(_Element(tag, region, in_link, heading, len(self.blocks)))
+        region, mark = _place(tag, attributes, outer.region, self._ignored)
+        self._open.append(_Element(tag, region, in_link, heading, len(self.blocks), mark))
         self._open_tags[tag] += 1
+        if mark:
+            self._begin_marked(mark)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -177,6 +214,24 @@ class _BlockReader(HTMLParser):
             self.rawdata = ""
         super().close()
         self._end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+            self._end_block()
+
+    def _begin_marked(self, mark: Mark) -> None:
+        """Inline furniture makes blocks of its own, and the block around it goes on after it."""
+        self._open_marks[mark] += 1
+        if mark.tag not in _BLOCKS:
+            self._interrupted.append((self._pieces, self._link_chars, self._holder))
+            self._pieces, self._link_chars = [], 0
+
+    def _end_marked(self, mark: Mark, first_block: int) -> None:
+        self._end_block()
+        if mark.tag not in _BLOCKS:
+            self._pieces, self._link_chars, self._holder = self._interrupted.pop()
+        self._open_marks[mark] -= 1
+        if not self._open_marks[mark] and first_block < len(self.blocks):
+            self.marked[mark].append(slice(first_block, len(self.blocks)))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -189,6 +244,10 @@ class _BlockReader(HTMLParser):
         closed = None
         while self._open_tags[tag] and closed != tag:
             element = self._open.pop()
+            if element.mark:
+                self._end_marked(element.mark, element.first_block)
+            elif self._pieces and tag in _BLOCKS:
+                self._end_block()
             closed, held = element.tag, slice(element.first_block, len(self.blocks))
             self._open_tags[closed] -= 1
             if held.stop - held.start > 1 and closed not in ("html", "body"):

@@ -2,21 +2,27 @@
 
 The first pass judges each block alone, by its link density, length and stop-word density. The
 second lets the blocks that this leaves open inherit from their nearest decided neighbours
-(Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011). Markup serves as
-further evidence where a page has it. Pages are independent, so nothing is shuffled.
+(Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011). Both passes see
+every visible block of every page. Pages are independent, so nothing is shuffled.
+
+Markup is further evidence, which is weighed against the page's *prose*: the blocks that the first
+pass finds long enough, rich in stop words and poor in links. What calls an element furniture is
+ignored if it would remove more than it leaves. What calls an element the article keeps its short
+blocks, and counts against lone paragraphs elsewhere as long as the article outweighs them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.llm.arrays import text_slices
-from primaledger.llm.html_blocks import Block, Page, Region, read_page
+from primaledger.llm.html_blocks import Block, Mark, Page, Region, read_page
 from primaledger.llm.stop_words import STOP_WORDS
 
 
@@ -40,6 +46,9 @@ class Label(Enum):
     UNDECIDED = auto()
 
 
+_PROSE = (Label.CONTENT, Label.LIKELY)
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add `text`: the main blocks of each page's whole `html`, joined by single spaces.
 
@@ -60,21 +69,30 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = read_page(html)
-    if blocks := _marked_article(page, rules) or _titled_article(page, rules):
-        kept = _judge_as_article(blocks, rules)
-    else:
-        blocks, bulk = page.blocks, _bulk_of_text(page, rules)
-        kept = inherit(blocks, [classify(block, rules) for block in blocks], Label.BOILERPLATE)
-        kept[bulk] = _judge_as_article(blocks[bulk], rules)
+    if misleading := _misleading_marks(page, rules):
+        page = read_page(html, misleading)
+    blocks, article = page.blocks, _article(page, rules)
+    labels = [
+        Label.BOILERPLATE if block.is_furniture else classify(block, rules, place in article)
+        for place, block in enumerate(blocks)
+    ]
+    for place in _strays(blocks, labels, article):
+        labels[place] = Label.BOILERPLATE
+    kept = inherit(blocks, labels, Label.BOILERPLATE)
+    # Seen from within, an article's ends are content, so its first and last short blocks stay.
+    inner = sorted(article)
+    within = inherit([blocks[at] for at in inner], [labels[at] for at in inner], Label.CONTENT)
+    for place, keep in zip(inner, within):
+        kept[place] |= keep
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
     """The first pass: what can be told from a block alone."""
-    length = _own_length(block, rules)
+    length = len(block.text)
     if block.is_title and in_article:
         return Label.CONTENT
-    if not length:
+    if _is_links(block, rules):
         return Label.BOILERPLATE
     if length < rules.short_length or block.heading:
         return Label.UNDECIDED
@@ -94,7 +112,8 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> li
     An open block between two of a kind follows them. Where content meets boilerplate, likely
     blocks join the content, a heading goes with what follows it, and other blocks go as the edge.
     """
-    has_content = edge is Label.CONTENT or Label.CONTENT in labels
+    body = (label for block, label in zip(blocks, labels) if not block.heading)
+    has_content = edge is Label.CONTENT or Label.CONTENT in body
     settled = list(labels)
     for place, around in enumerate(_decided_neighbours(labels, edge)):
         if labels[place] is Label.LIKELY:
@@ -122,45 +141,117 @@ def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Labe
     return list(zip(before, reversed(after)))
 
 
+def _is_links(block: Block, rules: BlockRules) -> bool:
+    return block.link_chars > rules.max_link_density * len(block.text)
+
+
 def _own_length(block: Block, rules: BlockRules) -> int:
     """The length of a block that is neither furniture nor mostly links, and else 0."""
-    is_links = block.link_chars > rules.max_link_density * len(block.text)
-    return 0 if is_links or block.region is Region.FURNITURE else len(block.text)
+    return 0 if block.is_furniture or _is_links(block, rules) else len(block.text)
+
 
+def _weight(block: Block, rules: BlockRules) -> int:
+    """The length of prose, and of a marked article's tables, verse or code; else 0."""
+    if block.region >= Region.MAIN:
+        return _own_length(block, rules)
+    return len(block.text) if classify(block, rules) in _PROSE else 0
 
-def _marked_article(page: Page, rules: BlockRules) -> list[Block]:
-    """The blocks that the markup calls the article, unless they are too little to be believed."""
-    total = sum(_own_length(block, rules) for block in page.blocks)
-    main = [block for block in page.blocks if block.region >= Region.MAIN]
+
+def _misleading_marks(page: Page, rules: BlockRules) -> frozenset[Mark]:
+    """The marks of furniture that would remove more prose than the page is left with.
+
+    The heaviest is tried first, so that what a wrapper held counts against the furniture within.
+    Comments may well outweigh the text that they follow, so there their mark stands.
+    """
+    blocks = page.blocks
+    if sum(_weight(block, rules) for block in blocks if block.is_furniture) < rules.long_length:
+        return frozenset()
+    weights = np.array([_weight(block, rules) for block in blocks])
+    is_furniture = np.array([block.is_furniture for block in blocks])
+    is_title = np.array([block.is_title for block in blocks])
+    covers = np.zeros(len(blocks), int)
+    removed = {}
+    for mark, elements in page.marked.items():
+        for held in elements:
+            covers[held] += is_furniture[held]
+        # A notice that the page repeats counts once.
+        distinct = {tuple(blocks[held]): held for held in elements}
+        removed[mark] = sum(weights[held] @ is_furniture[held] for held in distinct.values())
+
+    misleading = set()
+    for mark in sorted(removed, key=removed.get, reverse=True):
+        elements, left = page.marked[mark], weights * (covers == 0)
+        if removed[mark] < rules.long_length or removed[mark] <= left.sum():
+            break
+        follows_text = left[: elements[0].start].sum() >= rules.long_length
+        if mark.names_comments and follows_text and not is_title[elements[0]].any():
+            continue
+        misleading.add(mark)
+        for held in elements:
+            covers[held] -= is_furniture[held]
+    return frozenset(misleading)
+
+
+def _strays(blocks: Sequence[Block], labels: Sequence[Label], article: set[int]) -> list[int]:
+    """The places of prose that stands alone outside the article, if the article has more."""
+
+    def prose_length(places: Iterable[int]) -> int:
+        return sum(len(blocks[place].text) for place in places if labels[place] in _PROSE)
+
+    def divides(place: int) -> bool:
+        return place in article or labels[place] is Label.BOILERPLATE
+
+    places = (place for place, block in enumerate(blocks) if not block.is_furniture)
+    lone = []
+    for is_divide, run in groupby(places, divides):
+        prose = [place for place in run if labels[place] in _PROSE]
+        if not is_divide and len(prose) == 1:
+            lone += prose
+    return lone if prose_length(lone) < prose_length(article) else []
+
+
+def _article(page: Page, rules: BlockRules) -> set[int]:
+    """The places of the article's blocks. Weaker signs add to it until it has most of the text."""
+    lengths = [_own_length(block, rules) for block in page.blocks]
+    article = set()
+    for find in (_marked_article, _titled_article, _bulk_of_text):
+        article.update(find(page, rules))
+        if 2 * sum(lengths[place] for place in article) > sum(lengths):
+            break
+    return article
+
+
+def _marked_article(page: Page, rules: BlockRules) -> Sequence[int]:
+    """What the markup calls the article, if it has enough text or the page's only titles."""
+    blocks = page.blocks
+    lengths = [_own_length(block, rules) for block in blocks]
+    main = [place for place, block in enumerate(blocks) if block.region >= Region.MAIN]
+    titles = {place for place, block in enumerate(blocks) if block.is_title and lengths[place]}
     for region in (Region.ARTICLE, Region.MAIN):
-        blocks = [block for block in main if block.region >= region]
-        length = sum(_own_length(block, rules) for block in blocks)
-        has_title = any(block.is_title for block in blocks[:-1])
-        if has_title or length > rules.least_article_share * total:
-            return [block for block in main if block.region >= region or block.is_title]
+        places = [place for place in main if blocks[place].region >= region]
+        length = sum(lengths[place] for place in places)
+        has_titles = titles and titles.issubset(places[:-1])
+        if has_titles or length > rules.least_article_share * sum(lengths):
+            return [at for at in main if blocks[at].region >= region or blocks[at].is_title]
     return []
 
 
-def _titled_article(page: Page, rules: BlockRules) -> list[Block]:
-    """The blocks of the smallest element that opens with the page's title and holds enough text."""
+def _titled_article(page: Page, rules: BlockRules) -> Sequence[int]:
+    """The smallest element that opens with the page's title and holds enough text."""
     for group in _groups_holding(rules.least_article_share, page, rules):
         opening = page.blocks[group.start]
         if opening.is_title and _own_length(opening, rules):
-            return [block for block in page.blocks[group] if block.region is not Region.FURNITURE]
+            return [at for at in range(group.start, group.stop) if not page.blocks[at].is_furniture]
     return []
 
 
-def _bulk_of_text(page: Page, rules: BlockRules) -> slice:
+def _bulk_of_text(page: Page, rules: BlockRules) -> Sequence[int]:
     """The smallest element with most of the page's text, if it has nothing else."""
-    group = next(_groups_holding(0.5, page, rules), slice(0))
-    return group if all(_own_length(block, rules) for block in page.blocks[group]) else slice(0)
+    group = next(_groups_holding(0.5, page, rules), slice(0, 0))
+    is_all_text = all(_own_length(block, rules) for block in page.blocks[group])
+    return range(group.start, group.stop) if is_all_text else []
 
 
 def _groups_holding(share: float, page: Page, rules: BlockRules) -> Iterator[slice]:
     before = list(accumulate((_own_length(block, rules) for block in page.blocks), initial=0))
     return (g for g in page.groups if before[g.stop] - before[g.start] > share * before[-1])
-
-
-def _judge_as_article(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
-    labels = [classify(block, rules, in_article=True) for block in blocks]
-    return inherit(blocks, labels, Label.CONTENT)

@@ -17,6 +17,9 @@ MEDIUM = "It is the bridge at the mill that was the first of them to be built in
 OTHER = LONG.replace("river", "notice")
 KEYWORDS = "cheap flights hotels cruises rentals tours tickets deals offers bargains discounts"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+PARAGRAPHS = [LONG.replace("river", name) for name in ("brook", "canal", "creek", "firth")]
+BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+PROSE = " ".join(PARAGRAPHS)
 
 
 @pytest.mark.parametrize(
@@ -66,7 +69,7 @@ def test_a_heading_goes_with_what_follows_it():
 def test_an_article_keeps_its_header_and_its_blocks_without_stop_words():
     article = f"<header><h1>Rivers</h1></header>{MENU}<p>{KEYWORDS}<p>Short."
     page = f"<body class=has-sidebar><header>Site</header><article>{article}</article><p>{OTHER}"
-    assert main_text(page) == f"Rivers {KEYWORDS} Short."
+    assert main_text(page) == f"Rivers {KEYWORDS} Short. {OTHER}"
 
 
 @pytest.mark.parametrize("opening", ["<div class=post-body>", "<div class=x7>", "<table><tr><td>"])
@@ -104,6 +107,71 @@ def test_a_wrapper_does_not_hide_the_main_element():
     assert main_text(f"<form><div class=sidebar-left><main><p>{LONG}</main></div></form>") == LONG
 
 
+@pytest.mark.parametrize(
+    ("opening", "kept"),
+    [
+        ("<div class=post-title><h1>Rivers</h1><p>By us</p></div>", "Rivers By us"),
+        ("<article><h1>Rivers</h1><p>By us</p></article>", "Rivers By us"),
+        (f"<main><h1>Rivers</h1>{MENU}</main>", "Rivers"),
+        (f"<article><p>{LONG}<p>{LONG}</article>", f"{LONG} {LONG}"),
+        (f"<div><h1>Rivers</h1><p>{LONG}<p>{LONG}</div>", f"Rivers {LONG} {LONG}"),
+    ],
+    ids=["named title", "titled article", "titled main", "marked lead", "titled lead"],
+)
+@pytest.mark.parametrize(
+    "body", [BODY, f"<div>{BODY}</div>", "<br>".join(PARAGRAPHS)], ids=["bare", "div", "one block"]
+)
+def test_a_marked_opening_does_not_displace_the_prose_after_it(opening, kept, body):
+    assert main_text(f"{MENU}{opening}{body}<footer>{OTHER}</footer>") == f"{kept} {PROSE}"
+
+
+def test_a_marked_title_does_not_displace_paragraphs_of_medium_length():
+    page = f"<div class=post-title><h1>Rivers</h1><p>By us</div>{MENU}<p>{MEDIUM}<p>{MEDIUM}"
+    assert main_text(page) == f"Rivers By us {MEDIUM} {MEDIUM}"
+
+
+def test_a_teaser_with_a_title_of_its_own_does_not_displace_the_text():
+    page = f"<h1>Rivers</h1>{BODY}{MENU}<article><h1>Lakes</h1><p>Next week</article>"
+    assert main_text(page) == f"Rivers {PROSE}"
+
+
+def test_the_rules_judge_the_blocks_outside_a_large_article():
+    rest = f"<p>{LONG}<p>Short.<p>{MEDIUM}<p>{KEYWORDS}<p>All rights reserved"
+    assert main_text(f"<article>{BODY}</article>{rest}") == f"{PROSE} {LONG} Short. {MEDIUM}"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id=page>{}</form>",
+        "<div class=content-sidebar-wrap>{}</div>",
+        "<article class='post comments-open'>{}</article>",
+        "<form><div class=side-by-side>{}</div></form>",
+        "<span class=share-area>{}</span>",
+        "<header>{}",
+        "<nav>{}",
+    ],
+)
+def test_furniture_that_holds_the_bulk_of_the_prose_is_layout(wrapper):
+    page = wrapper.format(f"{MENU}<h1>Rivers</h1>{BODY}<div class=sidebar>{OTHER}</div>")
+    assert main_text(page) == f"Rivers {PROSE}"
+
+
+def test_one_name_on_every_paragraph_does_not_remove_them_all():
+    body = BODY.replace("<p>", "<p class=share-quote>")
+    assert main_text(f"<p>{LONG}</p>{body}<footer>{OTHER}</footer>") == f"{LONG} {PROSE}"
+
+
+def test_comments_go_even_if_they_outweigh_the_text_that_they_follow():
+    assert main_text(f"<p>{LONG}</p><section id=comments>{BODY}</section>") == LONG
+    assert main_text(f"{MENU}<section id=comments>{BODY}</section>") == PROSE
+
+
+@pytest.mark.parametrize(("end", "kept"), [("</span>.", "One."), ("</p>", "One"), ("", "One")])
+def test_inline_furniture_leaves_the_block_around_it_whole(end, kept):
+    assert main_text(f"<article><p>One<span class=share>Share{end}") == kept
+
+
 def test_references_spaces_and_inline_markup():
     page = "<article><p> a&amp;b &#233;&#x1F600;\n\t<b>bo</b>ld<br>x &lt;p&gt; <a href=/>link</a>."
     assert main_text(page) == "a&b é😀 bold x <p> link."
