@@ -33,6 +33,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if there is no such folder."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, location = _locate(spark, path)

@@ -22,11 +22,11 @@ from primaledger.operators.filters import where_cleaned
 from primaledger.operators.ranking import highest_total_first, top_k
 from primaledger.operators.summaries import total_by
 from primaledger.operators.versions import keep_greatest
-from primaledger.sources.change_log import ChangeLog
 from primaledger.sources.merge_table import MergeTable
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
+from primaledger.streaming.change_log import ChangeLog
 from primaledger.streaming.runner import run_batches, working_folders
 from primaledger.workspace import persisted
 

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from primaledger.operators.versions import latest_versions, record_versions
 from primaledger.schema import ENVELOPE_SCHEMA, LEDGER_SCHEMA, POSITION_COLUMNS
-from primaledger.sources.change_log import ChangeLog
 from primaledger.sources.messages import decode
 from primaledger.sources.tables import archived_topic
 from primaledger.sources.topics import Topic
+from primaledger.streaming.change_log import ChangeLog
 from primaledger.streaming.runner import run_batches, working_folders
 
 _SCHEMA = StructType(

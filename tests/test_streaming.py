@@ -142,7 +142,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, feed, nam
 
     job, read_result = JOBS[name]
     run_on(range(30_000), "string(id)")
-    stored = {file: file.read_bytes() for file in Path(feed.output).rglob("run-*/*.parquet")}
+    stored = {file: file.read_bytes() for file in Path(feed.output).rglob("batch_id=*/*.parquet")}
     # While the small batch runs, reading any of the large table would fail.
     for file in stored:
         file.write_bytes(b"damaged on purpose")
@@ -150,7 +150,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, feed, nam
     for file, content in stored.items():
         file.write_bytes(content)
 
-    added = set(Path(feed.output).rglob("run-*/*.parquet")) - set(stored)
+    added = set(Path(feed.output).rglob("batch_id=*/*.parquet")) - set(stored)
     assert 0 < sum(file.stat().st_size for file in added) < sum(map(len, stored.values())) / 100
     [changed] = read_result(spark, feed.output).where("client = md5('0')").collect()
     assert 99_999.0 in tuple(changed)
