@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from primaledger.functions.text import file_name
-from primaledger.sources.raw_files import read_bytes, read_lines
+from primaledger.sources.raw_files import can_read_ranges, read_bytes, read_lines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,15 +66,19 @@ def read_pieces(
     """One row per piece: `source_file`, that file's `header` names and the piece's `records`.
 
     Empty lines are skipped and the header is not among the records. A file that has no record has
-    a null header, or no row at all if it has no bytes.
+    a null header, or no row at all if it has no bytes. On a store that only Spark can read, every
+    file is one piece.
     """
     files = spark.read.format("binaryFile").load(path)
     uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size")
     no_head = F.lit(None).cast("binary").alias("head")
-    pieces = files.where(size <= chunk_bytes).select(uri, no_head, "content")
     large = files.where(size > chunk_bytes).select(uri, size.alias("size"))
-    if large_bytes := large.agg(F.sum("size")).first()[0]:
-        pieces = pieces.union(_cut_up(large, large_bytes, chunk_bytes))
+    large_bytes, large_uri = large.agg(F.sum("size"), F.min("uri")).first()
+    if large_bytes and can_read_ranges(spark, large_uri):
+        small = files.where(size <= chunk_bytes).select(uri, no_head, "content")
+        pieces = small.union(_cut_up(large, large_bytes, chunk_bytes))
+    else:
+        pieces = files.select(uri, no_head, "content")
 
     records, is_first = F.col("records"), F.col("head").isNull()
     head_record = F.regexp_substr(F.decode("head", encoding), F.lit(_RECORD))

@@ -7,7 +7,7 @@ import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,6 +37,18 @@ def read_bytes(uri: str, start: int, stop: int) -> bytes:
         return file.read_at(stop - start, start)
 
 
+def can_read_ranges(spark: SparkSession, uri: str) -> bool:
+    """Whether a task can open the file by itself. Some stores are open to Spark's sources only."""
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException):
+                read_bytes(uri, 0, 1)
+                yield batch
+
+    return bool(spark.range(0, 1, 1, 1).mapInArrow(attempt, "id bigint").collect())
+
+
 def read_lines(uri: str, start: int, stop: int) -> tuple[int, bytes]:
     """The offset and the bytes of the lines that begin in a range. CR and LF each end a line."""
     store, path = _resolve(uri)

@@ -93,6 +93,19 @@ def test_every_short_well_quoted_text_splits_as_in_python(spark, tmp_path):
         assert_same_rows(records, plain.values(plain.by_header(content)))
 
 
+def test_large_files_are_read_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    content = b"ID_Ingreso,Nombre_Cliente\r\n" + b'1,"A\r\nB"\r\n2,C\n3,"D\rE"\r' * 50
+    (tmp_path / "large.csv").write_bytes(content)
+    hadoop, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.exports.link./landing"
+    hadoop.set(link, tmp_path.as_uri())
+    try:
+        pieces = read_pieces(spark, "viewfs://exports/landing", EXPORT_ENCODING, chunk_bytes=100)
+        records = bind_by_header(pieces, EXTERNAL_NAMES).drop("source_file")
+        assert_same_rows(records, plain.values(plain.by_header(content)))
+    finally:
+        hadoop.unset(link)
+
+
 def test_very_long_cells_are_read_whole(spark, tmp_path):
     name = 'A "B", C\n' * 50_000
     with open(tmp_path / "long.csv", "w", newline="") as file:
