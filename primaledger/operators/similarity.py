Shuffle halves of names, not deletions, in similar_client_names

Symptom: similar_client_names wrote 456 MB of shuffle and read 690 MB for a ledger of 0.05 GB.
Evidence: 374,000 names became 11.5 million deletion rows, written twice and read three times, to find 33,410 pairs.
Fix: Gather names by the half that one edit leaves alone and drop deletions that meet nothing inside the task, ahead of the same joins. Names with a very common half stay spread over all tasks.
Effect: at 1 GB of input CPU 711 -> 391 s, shuffle 5.00 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.53 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 340 -> 107 MB; at 6 GB of input CPU 3357 -> 1702 s, shuffle 30.17 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 3.15 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 571 -> 336 MB; with hot keys, at 1 GB of input CPU 701 -> 400 s, shuffle 4.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 340 -> 107 MB.

@@ -5,11 +5,15 @@ them equal, and by one inserted character if a deletion from the longer gives th
 text is filed under the hash of each of its deletions, and an equi-join on that hash finds the
 pairs. How many texts can meet under one hash is bounded by the alphabet, not by the data.
 
+Nearly all deletions meet nothing, and they are dropped before they are shuffled. One edit leaves
+the first or the last half of a text as it is, so texts that share a half are brought into one task,
+which makes the deletions from their other halves and keeps those that meet.
+
 To keep long texts cheap, deletions are made stretch by stretch: what lies before and after a
 stretch is hashed once for all its positions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primaledger.workspace import materialize
@@ -17,6 +21,10 @@ from primaledger.workspace import materialize
 STRETCH = 64
 # Stands for the position of the deletion when nothing is deleted.
 _INTACT = -1
+# A half is crowded if its texts would make up this much of an average task.
+_CROWDED_SHARE = 0.25
+# The least share of all rows that `freqItems` can look for.
+_LEAST_SUPPORT = 1e-4
 
 
 def one_edit_pairs(rows: DataFrame, column: str, stretch: int = STRETCH) -> DataFrame:
@@ -28,9 +36,7 @@ def one_edit_pairs(rows: DataFrame, column: str, stretch: int = STRETCH) -> Data
         rows.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
     )
     texts = numbered.select("id", F.col("row")[column].alias("text"))
-    # Every text grows into dozens of rows, so use all cores however small the stored table is.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = _file_under_deletions(texts.repartition(partitions, "id"), stretch)
+    filed = materialize(_deletions_that_meet(texts, stretch))
 
     deleted = filed.where(F.col("at") != _INTACT)
     left, right = deleted.toDF("left_id", "at", "key"), deleted.toDF("right_id", "at", "key")
@@ -67,8 +73,51 @@ def _one_edit_apart(left: Column, right: Column, at: Column) -> Column:
     return as_hashed | (F.levenshtein(left, right, 1) == 1)
 
 
-def _file_under_deletions(texts: DataFrame, stretch: int) -> DataFrame:
-    """Rows of `id`, the zero-based position `at` that was deleted, and the hash `key`.
+def _deletions_that_meet(texts: DataFrame, stretch: int) -> DataFrame:
+    """The `id`, `at` and `key` of what is filed under the same key as another text."""
+    # Every text grows into dozens of rows, so use all cores however small the stored table is.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = _halves(texts)
+    support = max(_CROWDED_SHARE / partitions, _LEAST_SUPPORT)
+    is_crowded = F.col("half").isin(halves.freqItems(["half"], support).first()[0])
+    gathered = halves.where(~is_crowded).repartition(partitions, "half")
+    # The texts of a crowded half stay spread over all tasks, and their deletions are shuffled.
+    spread = halves.where(is_crowded).repartition(partitions, "id")
+    within_tasks, across_tasks = (
+        _shared(_file_under_deletions(some, stretch), "key", "half") for some in (gathered, spread)
+    )
+    return within_tasks.union(across_tasks).drop("half")
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys also occur with another `id`."""
+    alike = Window.partitionBy(*keys)
+    is_shared = F.min("id").over(alike) < F.max("id").over(alike)
+    return rows.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+
+
+def _halves(texts: DataFrame) -> DataFrame:
+    """Each text cut in three ways: the hash of one `half`, and the other as `text` at `offset`.
+
+    Cut n sets n // 2 characters aside, the first if n is even and else the last. One of the cuts
+    n - 1 and n therefore misses any one edit of a text of length n. Cut n + 1 serves only to meet
+    longer texts, beside which this one `is_shorter`.
+    """
+    text, length, cut = F.col("text"), F.length("text"), F.col("cut")
+    size, is_first = (cut / 2).cast("int"), cut % 2 == 0
+    half = F.when(is_first, F.left(text, size)).otherwise(F.right(text, size))
+    offset = F.when(is_first, size).otherwise(0)
+    return texts.withColumn("cut", F.explode(F.sequence(length - 1, length + 1))).select(
+        "id",
+        F.xxhash64(cut, half).alias("half"),
+        F.substr(text, offset + 1, length - size).alias("text"),
+        offset.alias("offset"),
+        (cut > length).alias("is_shorter"),
+    )
+
+
+def _file_under_deletions(halves: DataFrame, stretch: int) -> DataFrame:
+    """Rows of `id`, `half`, the zero-based position `at` that was deleted, and the hash `key`.
 
     A stretch left intact is one character shorter, to match a longer text's stretch after a
     deletion.
@@ -76,18 +125,21 @@ def _file_under_deletions(texts: DataFrame, stretch: int) -> DataFrame:
     text, start, inside, at = F.col("text"), F.col("start"), F.col("inside"), F.col("at")
     starts = F.sequence(F.lit(0), F.length(text), F.lit(stretch))
     before = F.left(text, start)
-    stretches = texts.withColumn("start", F.explode(starts)).select(
+    stretches = halves.withColumn("start", F.explode(starts)).select(
         "id",
-        "start",
+        "half",
+        "is_shorter",
+        (F.col("offset") + start).alias("start"),
         F.substring(text, start + 1, stretch).alias("inside"),
-        F.xxhash64(before, F.substr(text, start + stretch + 1)).alias("around"),
-        F.xxhash64(before, F.substr(text, start + stretch)).alias("around_intact"),
+        F.xxhash64("half", before, F.substr(text, start + stretch + 1)).alias("around"),
+        F.xxhash64("half", before, F.substr(text, start + stretch)).alias("around_intact"),
     )
     intact = F.xxhash64("around_intact", F.left(inside, F.lit(stretch - 1)))
     shortened = F.xxhash64("around", _without(inside, at))
-    positions = F.sequence(F.lit(_INTACT), F.length(inside) - 1)
-    return stretches.withColumn("at", F.explode(positions)).select(
+    last = F.when(F.col("is_shorter"), _INTACT).otherwise(F.length(inside) - 1)
+    return stretches.withColumn("at", F.explode(F.sequence(F.lit(_INTACT), last))).select(
         "id",
+        "half",
         F.when(at == _INTACT, at).otherwise(start + at).alias("at"),
         F.when(at == _INTACT, intact).otherwise(shortened).alias("key"),
     )

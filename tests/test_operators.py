@@ -1,6 +1,7 @@
 """The distributed operators against brute force, on both their small and their large paths."""
 
 import random
+import re
 from itertools import accumulate, combinations, product
 
 import numpy as np
@@ -12,7 +13,7 @@ from primaledger.operators.joins import lookup
 from primaledger.operators.percentiles import exact_percentiles
 from primaledger.operators.ranking import largest_first, top_k, with_place
 from primaledger.operators.running import with_earlier_maximum, with_running_totals
-from primaledger.operators.similarity import one_edit_pairs
+from primaledger.operators.similarity import STRETCH, _deletions_that_meet, one_edit_pairs
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.plain import grouped
 
@@ -141,3 +142,47 @@ def test_one_edit_pairs_are_complete(spark, stretch):
     frame = spark.createDataFrame([(text,) for text in texts], "name string")
     found = one_edit_pairs(frame, "name", stretch).select("a.name", "b.name")
     assert_same_rows(found, [pair for pair in combinations(texts, 2) if one_edit_apart(*pair)])
+
+
+def test_one_edit_pairs_of_null_empty_and_repeated_texts(spark):
+    frame = spark.createDataFrame(zip([None, None, "", "", "A", "BC", "BC"]), "name string")
+    found = one_edit_pairs(frame, "name").select("a.name", "b.name")
+    assert_same_rows(found, [("", "A"), ("", "A"), ("BC", "BC")])
+    for few in (frame.where("name IS NULL"), frame.limit(0)):
+        assert one_edit_pairs(few, "name").isEmpty()
+
+
+def made_up_names(count: int, length: int) -> list[str]:
+    chance = random.Random(7)
+    return ["".join(chance.choices("ABCDEFGHIJÑ ", k=length)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("form", ["{}", "CONJUNTO RESIDENCIAL {}", "{} Y ASOCIADOS LIMITADA"])
+def test_one_edit_pairs_are_found_on_both_sides_of_every_cut(spark, form):
+    names = [form.format(name) for length in (9, 10) for name in made_up_names(4, length)]
+    edits = list(product(range(32), (("x", 0), ("x", 1), ("", 1))))
+    texts = sorted({n[:at] + new + n[at + gone :] for n in names for at, (new, gone) in edits})
+    frame = spark.createDataFrame(zip(texts), "name string")
+    found = one_edit_pairs(frame, "name").select("a.name", "b.name")
+    assert_same_rows(found, [pair for pair in combinations(texts, 2) if one_edit_apart(*pair)])
+
+
+def test_deletions_that_meet_nothing_are_not_shuffled(spark):
+    names = [*made_up_names(2000, 30), "MORENO", "MORENA"]
+    pairs = one_edit_pairs(spark.createDataFrame(zip(names), "name string"), "name")
+    assert len(pairs.collect()) == 1
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(pairs))
+    assert max(map(float, shuffled)) <= len(names)
+
+    texts = spark.createDataFrame(enumerate(names), "id bigint, text string")
+    filed = _deletions_that_meet(texts, STRETCH)
+    assert {row.id for row in filed.collect()} == {2000, 2001}
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(filed))
+    assert 0 < sum(map(float, shuffled)) < 4 * len(names)
+
+
+def test_texts_with_the_same_half_are_shared_among_tasks(spark):
+    texts = spark.range(4000).withColumn("text", F.format_string("CONJUNTO TORRE %04d", "id"))
+    filed = _deletions_that_meet(texts, STRETCH)
+    sizes = [row[1] for row in filed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
