Merge the top lists of exact_neighbours without comparing all pairs

Symptom: exact_neighbours spent about half of its JVM time merging the lists that its blocks had found.
Evidence: The last stage took 5 s of JVM CPU for 17,955 rows. array_distinct compares every struct with every other, so a query's cost grew with the square of its blocks.
Fix: Sort the hits first and drop those equal to their neighbour. approximate_neighbours shares this merge.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 185 -> 156 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8823 -> 1006 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 428 -> 21 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 151 -> 138 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -103,12 +103,15 @@ def search_blocks(
         .cogroup(visitors.groupBy("block", "copy"))
         .applyInArrow(search_if_any, _FOUND.format(score_type))
     )
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
+    best = F.slice("found", 1, k)
+    in_order = F.sort_array(F.flatten(F.collect_list(best))).alias("found")
+    # Once sorted, repeats are neighbours; `array_distinct` would compare all pairs of structs.
+    distinct = F.filter("found", lambda hit, place: ~hit.eqNullSafe(F.get("found", place - 1)))
     while blocks > 1:
         wider = F.floor(F.col("block") / _LISTS_PER_MERGE).alias("block")
-        found = found.groupBy("query_id", wider).agg(best.alias("found"))
+        found = found.groupBy("query_id", wider).agg(in_order).withColumn("found", distinct)
         blocks = ceil(blocks / _LISTS_PER_MERGE)
-    return found.select("query_id", F.posexplode("found").alias("place", "hit")).select(
+    return found.select("query_id", F.posexplode(best).alias("place", "hit")).select(
         "query_id",
         (F.col("place") + 1).alias("rank"),
         "hit.vec_id",

@@ -12,7 +12,7 @@ from primaledger.llm.posting_lists import (
     searchable_vectors,
 )
 from primaledger.llm.queries import approximate_neighbours
-from tests.llm.made_up import embeddings, true_best, with_clashes
+from tests.llm.made_up import embeddings, plan_of, true_best, with_clashes
 
 ODD_ROWS = [
     *[(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0]), (3, [-1.0, 0.0, 5.0])],
@@ -75,6 +75,17 @@ def test_exact_search_of_odd_rows(spark):
         assert exact_top_k(build_files(few), few, k=20).isEmpty()
 
 
+def test_merging_sorts_once_and_drops_repeats_without_comparing_all_pairs(spark):
+    vectors = clustered(300, seed=5)
+    whole = integer_vectors(embeddings(spark, vectors.items()))
+    queries = whole.where("vec_id < 2")
+    found = exact_top_k(build_files(whole, block_rows=30), queries.union(queries), k=20)
+    plan = plan_of(found)
+    assert "array_distinct" not in plan and "filter(sort_array" not in plan
+    rounded = {key: np.floor(64 * vector).astype(int) for key, vector in vectors.items()}
+    assert sorted(found.collect()) == true_best(rounded, [0, 1], 20)
+
+
 def test_the_graph_finds_the_centroids_within_the_ratio():
     chance = np.random.default_rng(3)
     points = chance.normal(size=(8000, 8)).astype(np.float32)
