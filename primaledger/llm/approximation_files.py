Refine the queries of exact_neighbours in batches

Symptom: With the merge mended, Python took 275 of the 644 CPU seconds a GB of exact_neighbours.
Evidence: A profile of one block shows the time in small numpy calls made for each query and turn, and in a partition of all lower bounds for each query.
Fix: Let 32 queries take their turns together, on single-precision bounds that are widened to stay safe, and take the first bar from the maxima of stretches. Scores stay exact integers.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 185 -> 156 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8823 -> 1006 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 428 -> 21 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 151 -> 138 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.llm.arrays import for_group
+from primaledger.llm.arrays import bounds_of, for_group, list_array
 from primaledger.llm.vector_search import (
     BLOCK_ROWS,
     few_at_a_time,
@@ -32,6 +32,10 @@ from primaledger.workspace import materialize
 SCALE = 64
 CELL_BITS = 5
 _GRID = pa.list_(pa.int64())
+# Queries that are refined together each hold two bounds for every vector of the block.
+_REFINED_AT_ONCE = 32
+# With so many stretches for each place, few of a query's best vectors share one.
+_STRETCHES_PER_PLACE = 4
 
 
 @dataclass(frozen=True)
@@ -85,23 +89,39 @@ def exact_top_k(files: ApproximationFiles, queries: DataFrame, k: int) -> DataFr
 
 
 def refine(
-    query: np.ndarray, lower: np.ndarray, upper: np.ndarray, vectors: np.ndarray, k: int
+    queries: np.ndarray, lower: np.ndarray, upper: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Read rows `k` at a time by falling upper bound, with their scores, while any can still place.
 
-    Among equal scores the earlier row is the better.
+    Several queries, each with a row of bounds, take their turns together. What is read is given by
+    its place in the flattened bounds. Among equal scores the earlier row is the better.
     """
+    queries, lower, upper = np.atleast_2d(queries, lower, upper)
     k = min(k, len(vectors))
-    waiting = np.flatnonzero(upper >= np.partition(lower, -k)[-k])
-    waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
-    best = np.empty(0, np.int64)
-    for start in range(0, len(waiting), k):
-        rows = waiting[start : start + k]
-        if start and upper[rows[0]] < best[0]:
+    hopeful = np.flatnonzero(upper >= _reached_by(k, lower)[:, None])
+    counts = np.bincount(hopeful // len(vectors))
+    waiting = matrix(list_array(bounds_of(counts), hopeful))
+    is_filled = np.arange(waiting.shape[1]) < counts[:, None]
+    order = np.argsort(np.where(is_filled, -upper.take(waiting), np.inf), kind="stable")
+    waiting = np.take_along_axis(waiting, order, axis=1)
+
+    best = np.full((len(queries), k), np.iinfo(np.int64).min)
+    for start in range(0, waiting.shape[1], k):
+        unsure = is_filled[:, start] & (upper.take(waiting[:, start]) >= best[:, 0])
+        if not unsure.any():
             return
-        scores = vectors[rows] @ query
-        best = np.sort(np.concatenate([best, scores]))[-k:]
-        yield rows, scores
+        places, is_read = waiting[unsure, start : start + k], is_filled[unsure, start : start + k]
+        scores = np.einsum("qkd,qd->qk", vectors[places % len(vectors)], queries[unsure])
+        # Padding comes only in a query's last turn, after which its best no longer matter.
+        best[unsure] = np.sort(np.hstack([best[unsure], scores]))[:, -k:]
+        yield places[is_read], scores[is_read]
+
+
+def _reached_by(k: int, values: np.ndarray) -> np.ndarray:
+    """A value that `k` or more of each row reach: the k-th highest of its stretches' maxima."""
+    step = max(values.shape[1] // (_STRETCHES_PER_PLACE * k), 1)
+    maxima = np.maximum.reduceat(values, np.arange(0, values.shape[1], step), axis=1)
+    return np.partition(maxima, -k)[:, -k]
 
 
 def _approximate(cell_bits: int, block: pa.Table) -> pa.Table:
@@ -121,20 +141,23 @@ def _search_file(k: int, block: pa.Table, queries: pa.Table) -> pa.Table:
     origins, widths = (matrix(block[name].drop_null())[0] for name in ("origins", "widths"))
     cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(len(block), -1)
     radii = (widths - 1) / 2
-    centres = origins + cells * widths + radii
-    # Bounds are computed in floating point, so they are widened by more than it can be off.
-    radii += 1e-9 * np.abs(centres).max(axis=0)
+    centres = (origins + cells * widths + radii).astype(np.float32)
+    # Bounds are computed in single precision, so they are widened by more than it can be off.
+    radii += (len(radii) + 4) * np.finfo(np.float32).eps * (np.abs(centres).max(axis=0) + radii)
 
     vectors, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
     points, own_ids = matrix(queries["vector"], len(origins)), queries["vec_id"].to_numpy()
-    hits = []
-    for some in few_at_a_time(np.arange(len(queries))):
-        for row, middle in zip(some, points[some] @ centres.T):
-            slack = np.abs(points[row]) @ radii
-            # One more than k, since the query's own row may be among the best.
-            read = refine(points[row], middle - slack, middle + slack, vectors, k + 1)
-            found, scores = map(np.concatenate, zip(*read))
-            best = np.lexsort((found, -scores))
-            best = best[ids[found[best]] != own_ids[row]][:k]
-            hits.append((np.full(len(best), row), ids[found[best]], scores[best]))
-    return top_lists(queries, *map(np.concatenate, zip(*hits)), k)
+
+    def search(some: np.ndarray) -> pa.Table:
+        middle = points[some].astype(np.float32) @ centres.T
+        slack = (np.abs(points[some]) @ radii[:, None]).astype(np.float32)
+        # One more than k, since the query's own row may be among the best.
+        read = refine(points[some], middle - slack, middle + slack, vectors, k + 1)
+        places, scores = map(np.concatenate, zip(*read))
+        rows, found = places // len(ids), ids[places % len(ids)]
+        other = found != own_ids[some[rows]]
+        rows, found, scores = rows[other], found[other], scores[other]
+        return top_lists(queries.slice(some[0], len(some)), rows, found, scores, k)
+
+    lists = map(search, few_at_a_time(np.arange(len(queries)), _REFINED_AT_ONCE))
+    return pa.concat_tables(lists).combine_chunks()

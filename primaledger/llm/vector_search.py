@@ -59,8 +59,8 @@ def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.einsum("qd,vd->qv", queries, vectors)
 
 
-def few_at_a_time(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[start : start + QUERIES_AT_ONCE] for start in range(0, len(rows), QUERIES_AT_ONCE))
+def few_at_a_time(rows: np.ndarray, count: int = QUERIES_AT_ONCE) -> Iterator[np.ndarray]:
+    return (rows[start : start + count] for start in range(0, len(rows), count))
 
 
 def hashed_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:

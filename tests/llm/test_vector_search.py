@@ -12,7 +12,7 @@ from primaledger.llm.posting_lists import (
     searchable_vectors,
 )
 from primaledger.llm.queries import approximate_neighbours
-from tests.llm.made_up import embeddings, plan_of, true_best, with_clashes
+from tests.llm.made_up import embeddings, plan_of, table, true_best, with_clashes
 
 ODD_ROWS = [
     *[(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0]), (3, [-1.0, 0.0, 5.0])],
@@ -60,6 +60,23 @@ def test_refinement_stops_once_the_kth_is_certain():
     assert np.concatenate([found for _, found in read]).tolist() == list(range(999, 969, -1))
 
 
+def test_queries_that_are_refined_together_each_stop_in_their_own_turn():
+    vectors, queries = np.arange(1000)[:, None], np.array([[1], [-1], [2]])
+    scores, slack = queries @ vectors.T, np.array([[20], [2], [0]])
+    read = list(refine(queries, scores - slack, scores + slack, vectors, k=10))
+    places, found = map(np.concatenate, zip(*read))
+    assert len(read) == 3 and found.tolist() == scores.take(places).tolist()
+    assert sorted(places) == [*range(970, 1000), *range(1000, 1020), *range(2990, 3000)]
+
+
+def test_exact_search_tells_apart_what_single_precision_cannot(spark):
+    near_limit = 2**28 + np.random.default_rng(6).integers(-40, 40, (400, 16))
+    vectors = dict(enumerate(near_limit))
+    whole = table(spark, enumerate(near_limit.tolist()), "vec_id bigint, vector array<bigint>")
+    found = exact_top_k(build_files(whole), whole.where("vec_id < 50"), k=5)
+    assert sorted(found.collect()) == true_best(vectors, range(50), 5)
+
+
 def test_exact_search_of_odd_rows(spark):
     rows = with_clashes(embeddings(spark, [*ODD_ROWS, (10, [1e30, 0.0])]), "vector", "block")
     vectors = integer_vectors(rows)
