Score only the pairs that can place in approximate_neighbours

Symptom: approximate_neighbours took 1,275 CPU seconds a GB, 679 of them in Python.
Evidence: The list search took 11 s in its tasks, 1 s of it in the JVM. A profile shows every list scored and sorted in full for each reader, and most of the hits kept for one last sort.
Fix: Keep each query's k-th best score across lists, rule out lower pairs by a matrix product with a rounding margin, and score the rest as before. Calibration takes the same path.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 280 -> 187 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5484 -> 1640 s, shuffle 12.18 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.56 GB, longest task 152 -> 48 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 186 -> 215 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from primaledger.llm.arrays import bounds_of, group_bounds, list_array, ranges
 from primaledger.llm.centroid_graph import CentroidGraph, squared_distances
 from primaledger.llm.vector_search import (
-    best_hits,
     brute_force,
     few_at_a_time,
     matrix,
     search_blocks,
+    search_parts,
     squared_norm,
-    top_lists,
     usable_vectors,
 )
 from primaledger.workspace import materialize
@@ -231,22 +230,11 @@ def _route(
 def _search_lists(k: int, block: pa.Table, queries: pa.Table) -> pa.Table:
     block = block.sort_by([("list", "ascending"), ("vec_id", "ascending")])
     held = block["list"].to_numpy()
-    vectors, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
-    points, own_ids = matrix(queries["vector"], vectors.shape[1]), queries["vec_id"].to_numpy()
     lists = queries["lists"].combine_chunks()
-    order = np.argsort(wanted := lists.flatten().to_numpy())
+    order = np.argsort(wanted := lists.flatten().to_numpy(), kind="stable")
     wanted, readers = wanted[order], lists.value_parent_indices().to_numpy()[order]
-
-    # A query's k-th best score in any one list is a bar that later hits must reach.
-    bars, hits = np.full(len(queries), -np.inf), []
-    for start, stop in pairwise(group_bounds(wanted)):
-        members = slice(*np.searchsorted(held, [wanted[start], wanted[start] + 1]))
-        for some in few_at_a_time(readers[start:stop]):
-            rows, found, scores = best_hits(
-                points[some], own_ids[some], vectors[members], ids[members], k
-            )
-            is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
-            np.maximum.at(bars, some[rows[is_kth]], scores[is_kth])
-            reaches = scores >= bars[some[rows]]
-            hits.append((some[rows[reaches]], found[reaches], scores[reaches]))
-    return top_lists(queries, *map(np.concatenate, zip(*hits)), k)
+    parts = (
+        (slice(*np.searchsorted(held, [wanted[start], wanted[start] + 1])), readers[start:stop])
+        for start, stop in pairwise(group_bounds(wanted))
+    )
+    return search_parts(block, queries, parts, k)

@@ -4,7 +4,7 @@ An index is a table whose rows are grouped into numbered blocks. Queries are sen
 they need, one task searches one block for a bounded batch of them, and the lists are merged.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from math import ceil
 
@@ -20,9 +20,11 @@ BLOCK_ROWS = 4096
 QUERIES_PER_TASK = 4096
 QUERIES_AT_ONCE = 128
 _LISTS_PER_MERGE = 256
+_PART_ROWS = 128
 _SCORE_TYPES = {"bigint": np.int64, "double": np.float64}
 _FOUND = "query_id bigint, block int, found array<struct<cost:{},vec_id:bigint>>"
 
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 Searcher = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -56,7 +58,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this sums every pair in the same order, so equal vectors tie."""
-    return np.einsum("qd,vd->qv", queries, vectors)
+    return np.einsum("...qd,...vd->...qv", queries, vectors)
 
 
 def few_at_a_time(rows: np.ndarray, count: int = QUERIES_AT_ONCE) -> Iterator[np.ndarray]:
@@ -123,19 +125,27 @@ def top_lists(
     queries: pa.Table, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
 ) -> pa.Table:
     """A searcher's result from its hits, each with a row of `queries`, an id and a score."""
+    (_, ids, scores), counts = _leading(rows, ids, scores, len(queries), k)
+    hits = pa.StructArray.from_arrays([-scores, ids], ["cost", "vec_id"])
+    found = list_array(bounds_of(counts), hits)
+    return pa.table({"query_id": queries["vec_id"], "block": queries["block"], "found": found})
+
+
+def _leading(
+    rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, queries: int, k: int
+) -> tuple[Hits, np.ndarray]:
+    """The `k` best distinct hits of one query after the other, and how many each has."""
     order = np.lexsort((ids, -scores, rows))
     order = order[group_bounds(rows[order], ids[order])[:-1]]
-    bounds = np.searchsorted(rows[order], np.arange(len(queries) + 1))
+    bounds = np.searchsorted(rows[order], np.arange(queries + 1))
     counts = np.minimum(np.diff(bounds), k)
     best = order[ranges(bounds[:-1], counts)]
-    hits = pa.StructArray.from_arrays([-scores[best], ids[best]], ["cost", "vec_id"])
-    found = list_array(bounds_of(counts), hits)
-    return pa.table({"query_id": queries["vec_id"], "block": queries["block"], "found": found})
+    return (rows[best], ids[best], scores[best]), counts
 
 
 def best_hits(
     queries: np.ndarray, own_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> Hits:
     """The query's row, the id and the score of each one's `k` best, among vectors in id order."""
     scores = inner_products(queries, vectors)
     best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
@@ -143,6 +153,61 @@ def best_hits(
     return rows, ids[best[rows, places]], scores[rows, best[rows, places]]
 
 
+def search_parts(
+    block: pa.Table, queries: pa.Table, parts: Iterable[tuple[slice, np.ndarray]], k: int
+) -> pa.Table:
+    """A searcher's result. Each part is a slice of `block` in id order, and its readers in order.
+
+    A query's k-th best score so far is a bar that later hits must reach. A matrix product rules out
+    what is surely below it, and only the rest is scored by `inner_products`.
+    """
+    vectors, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
+    points, own_ids = matrix(queries["vector"], vectors.shape[1]), queries["vec_id"].to_numpy()
+    slack = _rounding_slack(points, vectors)
+    bars = np.full(len(queries), -np.inf)
+
+    def raising_bars(rows: np.ndarray, found: np.ndarray, scores: np.ndarray) -> Hits:
+        """Raise the bars by hits that are ranked query by query, and keep those that reach them."""
+        is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+        np.maximum.at(bars, rows[is_kth], scores[is_kth])
+        reaches = scores >= bars[rows]
+        return rows[reaches], found[reaches], scores[reaches]
+
+    def read(members: slice, some: np.ndarray) -> Iterator[Hits]:
+        may_place = ~(points[some] @ vectors[members].T < (bars[some] - slack[some])[:, None])
+        # A query without a bar yet, or with many ties, is cheaper to score against all at once.
+        is_crowded = may_place.sum(axis=1) > k
+        if len(crowded := some[is_crowded]):
+            rows, found, scores = best_hits(
+                points[crowded], own_ids[crowded], vectors[members], ids[members], k
+            )
+            yield raising_bars(crowded[rows], found, scores)
+            may_place[is_crowded] = False
+        for pairs in few_at_a_time(np.flatnonzero(may_place)):
+            rows, places = np.unravel_index(pairs, may_place.shape)
+            rows, places = some[rows], members.start + places
+            scores = inner_products(points[rows, None], vectors[places, None]).ravel()
+            other = ids[places] != own_ids[rows]
+            yield rows[other], ids[places[other]], scores[other]
+
+    hits, unranked = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    for members, readers in parts:
+        fresh = [more for some in few_at_a_time(readers) for more in read(members, some)]
+        hits += fresh
+        unranked += sum(len(rows) for rows, _, _ in fresh)
+        # Ranking across parts takes a sort, so it waits until there is a new hit for every place.
+        if unranked > k * len(queries):
+            ranked, _ = _leading(*map(np.concatenate, zip(*hits)), len(queries), k)
+            hits, unranked = [raising_bars(*ranked)], 0
+    return top_lists(queries, *map(np.concatenate, zip(*hits)), k)
+
+
+def _rounding_slack(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each query, more than the order of summation can change any of its scores."""
+    highest = np.abs(queries).sum(axis=1) * max(vectors.max(), -vectors.min())
+    return 2 * vectors.shape[1] * np.finfo(float).eps * highest + np.finfo(float).tiny
+
+
 def brute_force(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The true `k` largest inner products of each query, against which to measure an index."""
     index, blocks = hashed_blocks(vectors, BLOCK_ROWS)
@@ -151,10 +216,6 @@ def brute_force(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _compare_all(k: int, block: pa.Table, queries: pa.Table) -> pa.Table:
-    vectors, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
-    points, own_ids = matrix(queries["vector"], vectors.shape[1]), queries["vec_id"].to_numpy()
-    hits = []
-    for some in few_at_a_time(np.arange(len(queries))):
-        rows, found, scores = best_hits(points[some], own_ids[some], vectors, ids, k)
-        hits.append((some[rows], found, scores))
-    return top_lists(queries, *map(np.concatenate, zip(*hits)), k)
+    starts, everyone = range(0, len(block), _PART_ROWS), np.arange(len(queries))
+    parts = ((slice(start, start + _PART_ROWS), everyone) for start in starts)
+    return search_parts(block, queries, parts, k)

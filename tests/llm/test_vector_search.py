@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from primaledger.llm import vector_search
@@ -6,6 +7,7 @@ from primaledger.llm.approximation_files import build_files, exact_top_k, intege
 from primaledger.llm.centroid_graph import CentroidGraph, squared_distances
 from primaledger.llm.posting_lists import (
     IndexSettings,
+    _search_lists,
     build_index,
     calibrate,
     nearest_neighbours,
@@ -142,6 +144,50 @@ def test_approximate_search_prunes_lists_and_keeps_its_recall(spark, small_tasks
     assert np.median(read) < 0.2 * index.sizes.sum()
 
 
+def search_of_lists(vectors: np.ndarray, points: np.ndarray, read: range, k: int) -> list[list]:
+    """Each point's costs and ids from the lists `read`, with every vector in two of fifty lists."""
+    ids = np.arange(len(vectors))
+    lists = np.concatenate([ids % 50, (ids + 7) % 50])
+    block = pa.table({"vec_id": np.tile(ids, 2), "vector": [*vectors] * 2, "list": lists})
+    visits = [
+        {"vec_id": key, "vector": point, "block": 0, "lists": list(read)}
+        for key, point in enumerate(points)
+    ]
+    found = _search_lists(k, block, pa.Table.from_pylist(visits))["found"].to_pylist()
+    return [[(hit["cost"], hit["vec_id"]) for hit in hits] for hits in found]
+
+
+def test_only_pairs_that_can_place_are_scored(monkeypatch):
+    inner_products, scored = vector_search.inner_products, []
+
+    def counting(queries, vectors):
+        scored.append(inner_products(queries, vectors))
+        return scored[-1]
+
+    monkeypatch.setattr(vector_search, "inner_products", counting)
+    vectors = np.random.default_rng(7).normal(size=(3000, 16))
+    search_of_lists(vectors, vectors[:100], range(50), k=10)
+    assert 0 < sum(scores.size for scores in scored) < 0.1 * 100 * 2 * len(vectors)
+
+
+def test_ruling_out_pairs_keeps_ties_and_the_last_digit():
+    chance = np.random.default_rng(8)
+    repeated = np.array(list(clustered(1000, seed=8).values()))
+    # Against a query of ones, these differ only by how their sums are rounded.
+    reordered = chance.permuted(np.tile(chance.normal(size=16), (1000, 1)), axis=1)
+    for vectors in (repeated, reordered):
+        points = np.vstack([vectors[:30], np.ones((5, 16)), np.zeros((1, 16))])
+        expected = [
+            sorted((-score, key) for key, score in enumerate(scores) if key != own)[:5]
+            for own, scores in enumerate(vector_search.inner_products(points, vectors))
+        ]
+        assert search_of_lists(vectors, points, range(50), k=5) == expected
+
+
+def test_a_list_without_rows_in_the_block_finds_nothing():
+    assert search_of_lists(np.eye(3), np.eye(3), range(60, 61), k=5) == [[], [], []]
+
+
 def test_approximate_search_of_odd_rows(spark):
     vectors = searchable_vectors(with_clashes(embeddings(spark, ODD_ROWS), "vector", "list"))
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), k=20)
