Store each vector of approximate_neighbours once, with its lists

Symptom: Writing the postings was the costliest JVM stage of approximate_neighbours.
Evidence: It sent 108,730 whole vectors from Python to Parquet for 51,282 that it read, one copy for each list.
Fix: Store a vector once with the numbers of its lists, and let Spark repeat it when the postings are read.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 280 -> 187 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5484 -> 1640 s, shuffle 12.18 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.56 GB, longest task 152 -> 48 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 186 -> 215 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -106,8 +106,9 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """Index every row of the result of `searchable_vectors`."""
     vectors = materialize(vectors)
     router = _fit_router(vectors, settings)
-    columns = "vec_id bigint, vector array<double>, list bigint"
-    posted = materialize(vectors.mapInArrow(partial(_post, router), columns))
+    columns = "vec_id bigint, vector array<double>, lists array<bigint>"
+    listed = materialize(vectors.mapInArrow(partial(_post, router), columns))
+    posted = listed.withColumn("list", F.explode("lists"))
     counts = posted.groupBy("list").count().toArrow()
     sizes = np.zeros(len(router.graph.centroids), np.int64)
     sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
@@ -192,10 +193,11 @@ def _fit_router(vectors: DataFrame, settings: IndexSettings) -> Router:
 
 
 def _post(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector once, with all its lists, so that no copies of it are stored."""
     for vectors in filter(len, batches):
         lists = router.lists_of(vectors["vector"])
-        rows, turns = np.nonzero(lists >= 0)
-        yield vectors.take(rows).append_column("list", pa.array(lists[rows, turns]))
+        chosen = lists >= 0
+        yield vectors.append_column("lists", list_array(bounds_of(chosen.sum(1)), lists[chosen]))
 
 
 def _route(

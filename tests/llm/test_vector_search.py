@@ -144,6 +144,13 @@ def test_approximate_search_prunes_lists_and_keeps_its_recall(spark, small_tasks
     assert np.median(read) < 0.2 * index.sizes.sum()
 
 
+def test_a_vector_in_several_lists_is_stored_once(spark):
+    vectors = np.random.default_rng(9).normal(size=(500, 16))
+    index = build_index(searchable_vectors(embeddings(spark, enumerate(vectors))))
+    stored = spark.read.parquet(*index.postings.inputFiles())
+    assert stored.count() == len(vectors) < index.postings.count() == index.sizes.sum()
+
+
 def search_of_lists(vectors: np.ndarray, points: np.ndarray, read: range, k: int) -> list[list]:
     """Each point's costs and ids from the lists `read`, with every vector in two of fifty lists."""
     ids = np.arange(len(vectors))
