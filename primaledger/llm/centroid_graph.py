Mark reached centroids in the graph walk of approximate_neighbours

Symptom: Routing 2,565 queries of approximate_neighbours took 2 s in its tasks, most of it in Python.
Evidence: A profile shows nearly half of the walk in np.unique, which hashes and sorts the edges of every step.
Fix: Mark the centroids that the edges reach in a mask. The walk visits the same ones in the same order.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 280 -> 187 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5484 -> 1640 s, shuffle 12.18 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.56 GB, longest task 152 -> 48 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 186 -> 215 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -55,6 +55,7 @@ class CentroidGraph:
         """
         distances = np.full(len(self.centroids), np.inf, np.float32)
         is_expanded = np.zeros(len(self.centroids), bool)
+        is_reached = np.zeros(len(self.centroids), bool)
         seen = frontier = np.arange(0, len(self.centroids), len(self.centroids) // _BEAM + 1)
         while len(frontier):
             distances[frontier] = ((self.centroids[frontier] - point) ** 2).sum(axis=1)
@@ -62,7 +63,8 @@ class CentroidGraph:
             within = np.searchsorted(distances[seen], ratio**2 * distances[seen[0]], side="right")
             wanted = max(within, at_least)
             leading = seen[: max(wanted, _BEAM)]
-            reached = np.unique(self.edges[leading[~is_expanded[leading]]])
+            is_reached[self.edges[leading[~is_expanded[leading]]]] = True
+            reached = np.flatnonzero(is_reached)
             is_expanded[leading] = True
             frontier = reached[np.isinf(distances[reached])]
             seen = np.concatenate([seen, frontier])

@@ -120,6 +120,15 @@ def test_the_graph_finds_the_centroids_within_the_ratio():
     assert missed <= 0.01 * wanted
 
 
+def test_the_walk_reaches_each_centroid_once_without_sorting_its_edges(monkeypatch):
+    places = np.arange(2000)[:, None]
+    graph = CentroidGraph(places.astype(np.float32), (places + [-2, -1, 0, 1, 1, 2]) % 2000)
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "unique")
+        found = graph.search(np.float32([1040.25]), ratio=8, at_least=1)
+    assert found.tolist() == [1040, 1041, 1039, 1042]
+
+
 def test_only_boundary_points_are_replicated():
     graph = CentroidGraph(np.array([[0.0], [10.0], [10.1]]), np.zeros((3, 1), int))
     closures = graph.closures(np.array([[1.0], [4.9]]), ratio=1.1, replicas=3)
