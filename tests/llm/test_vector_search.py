@@ -14,7 +14,8 @@ from primaledger.llm.posting_lists import (
     searchable_vectors,
 )
 from primaledger.llm.queries import approximate_neighbours
-from tests.llm.made_up import embeddings, plan_of, table, true_best, with_clashes
+from tests.comparison import plan_of
+from tests.llm.made_up import embeddings, table, true_best, with_clashes
 
 ODD_ROWS = [
     *[(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0]), (3, [-1.0, 0.0, 5.0])],
